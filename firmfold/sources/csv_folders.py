@@ -1,0 +1,52 @@
+"""CSV in one folder per value of a column, for values of any length."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from firmfold.functions.text import filled
+from firmfold.operators.joins import lookup
+from firmfold.sources.files import exists
+from firmfold.sources.sinks import read_csv, write_csv, write_parquet
+
+# Escaping can triple a value's length, and file systems allow 255 bytes in a name.
+_MAX_FOLDER_BYTES = 72
+_SPARK_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_DIGEST_MARK = "~"
+_DIGEST_TABLE = "_folder_names/digests"
+
+
+def write_csv_folders(rows: DataFrame, path: str, column: str) -> None:
+    """Replace the folder at `path` by one folder of CSV files per value of `column`.
+
+    A value that cannot be a folder name is replaced by its digest and listed in a table beside
+    the folders. Rebalancing gathers each small value into one file and spreads large ones.
+    """
+    value = F.col(column)
+    unfit = (
+        (F.octet_length(value) > _MAX_FOLDER_BYTES)
+        | value.rlike(r"\p{Cntrl}")
+        | value.startswith(_DIGEST_MARK)
+        | (value == _SPARK_NULL_FOLDER)
+    )
+    digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(value, 256))
+    seen = Observation()
+    foldered = rows.observe(seen, F.count_if(unfit).alias("unfit")).withColumn(
+        column, F.when(unfit, digest).otherwise(filled(value))
+    )
+    write_csv(foldered.hint("rebalance", F.col(column)), path, partition_by=[column])
+    if seen.get.get("unfit"):
+        digests = rows.where(unfit).select(digest.alias(column), value.alias("_value"))
+        write_parquet(digests.distinct(), f"{path}/{_DIGEST_TABLE}")
+
+
+def read_csv_folders(
+    spark: SparkSession, path: str, columns: Sequence[str], column: str
+) -> DataFrame:
+    """Read back what `write_csv_folders` wrote, with all `columns` as text."""
+    rows = read_csv(spark, path, columns)
+    if not exists(spark, f"{path}/{_DIGEST_TABLE}"):
+        return rows
+    restored = lookup(rows, spark.read.parquet(f"{path}/{_DIGEST_TABLE}"), [column])
+    return restored.withColumn(column, F.coalesce("_value", column)).select(*columns)
