@@ -82,11 +82,6 @@ def words(value: Text) -> Column:
     return F.lower(F.trim(F.regexp_replace(value, f"[^{_WORD_CHARACTERS}]+", " ")))
 
 
-def tokens(value: Text) -> Column:
-    """The lower-cased tokens as an array, in their original order."""
-    return F.array_remove(F.split(words(value), " "), "")
-
-
 def token_form(value: Text) -> Column:
     """The tokens sorted by code point and joined by single spaces; '' if there are none."""
     return F.array_join(F.sort_array(F.split(words(value), " ")), " ")

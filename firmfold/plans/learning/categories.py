@@ -6,7 +6,7 @@ from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.functions.text import or_empty, tokens
+from firmfold.functions.text import or_empty
 from firmfold.operators.frames import spread
 from firmfold.sources.catalog import MAP
 from firmfold.sources.sinks import write_report
@@ -15,13 +15,14 @@ from firmfold.workspace import checkpoint, new_folder
 
 # Rarer values are mostly cells that slipped into the column. This also bounds the model's size.
 MIN_CATEGORY_SHARE = 0.002
-HASHED_WORDS = 2**14
+HASHED_WORDS = 2**13
 
 
 def train_category_model(training: DataFrame, path: str) -> PipelineModel | None:
     """Fit naive Bayes to the words of `name` and `text`; store it and load it back.
 
-    Without training rows there is no model.
+    The complement variant is used, since the plain one drifts to the largest categories. Without
+    training rows there is no model.
     """
     categories = _common_categories(training)
     if not categories:
@@ -29,7 +30,8 @@ def train_category_model(training: DataFrame, path: str) -> PipelineModel | None
     label = F.array_position(F.lit(categories), F.col("category")) - 1
     examples = _with_words(training.withColumn("label", label).where(F.col("label") >= 0))
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
-    classifier = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(hashing.transform(examples))
+    learner = NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol="")
+    classifier = learner.fit(hashing.transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
     PipelineModel([hashing, classifier, naming]).write().overwrite().save(path)
     return PipelineModel.load(path)
@@ -52,7 +54,9 @@ def _common_categories(training: DataFrame) -> list[str]:
 
 
 def _with_words(listings: DataFrame) -> DataFrame:
-    return spread(listings).withColumn("words", tokens(F.concat_ws(" ", "name", "text")))
+    """Numbers are left out: ratings, years and opening hours say nothing about a trade."""
+    text = F.lower(F.concat_ws(" ", "name", "text"))
+    return spread(listings).withColumn("words", F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
 
 
 def learned_category_fill(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.text import filled
@@ -31,14 +31,11 @@ def write_csv_folders(rows: DataFrame, path: str, column: str) -> None:
         | (value == _SPARK_NULL_FOLDER)
     )
     digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(value, 256))
-    seen = Observation()
-    foldered = rows.observe(seen, F.count_if(unfit).alias("unfit")).withColumn(
-        column, F.when(unfit, digest).otherwise(filled(value))
-    )
-    write_csv(foldered.hint("rebalance", F.col(column)), path, partition_by=[column])
-    if seen.get.get("unfit"):
-        digests = rows.where(unfit).select(digest.alias(column), value.alias("_value"))
-        write_parquet(digests.distinct(), f"{path}/{_DIGEST_TABLE}")
+    foldered = rows.withColumn(column, F.when(unfit, digest).otherwise(filled(value)))
+    write_csv(foldered.hint("rebalance", value), path, partition_by=[column])
+    digests = rows.where(unfit).select(digest.alias(column), value.alias("_value")).distinct()
+    if not digests.isEmpty():
+        write_parquet(digests, f"{path}/{_DIGEST_TABLE}")
 
 
 def read_csv_folders(
