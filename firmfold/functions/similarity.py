@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from firmfold.functions import window_lcs
-from firmfold.functions.text import Text, token_form
+from firmfold.functions.text import Text, as_column, has_token, token_form
 
 # The helper travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(window_lcs)
@@ -21,4 +21,7 @@ def similarity(left: Text, right: Text) -> Column:
     when one form contains the other, and is 0 when a side is null or has no token. Callers
     that already hold token forms can use `form_similarity`.
     """
-    return form_similarity(token_form(left), token_form(right))
+    left, right = as_column(left), as_column(right)
+    # Most linked values are equal or missing, and need not be taken apart.
+    forms = [F.when(left != right, token_form(side)) for side in (left, right)]
+    return F.when((left == right) & has_token(left), 100).otherwise(form_similarity(*forms))

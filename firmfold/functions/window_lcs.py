@@ -3,45 +3,67 @@
 For a batch of text pairs, find the longest common subsequence between the shorter text and
 any equally long window of the other. Seaweed combing (Tiskin, "Semi-local string comparison",
 2008) answers this for all windows in one pass over the alignment grid. The pass is vectorised
-along the grid's anti-diagonals and across all pairs of similar lengths.
+along the grid's anti-diagonals and across pairs of similar lengths.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# How many characters of the longer texts are combed at once. This bounds the memory, and keeps
+# the working arrays in the processor's cache.
+_CHUNK_CHARACTERS = 2**17
+
 
 def window_scores(left: pa.Array, right: pa.Array) -> pa.Array:
     """100 * best window LCS / shorter length, halves upward; 0 if a side is null or empty."""
-    left, right = left.fill_null(""), right.fill_null("")
-    flip = pc.greater(pc.utf8_length(left), pc.utf8_length(right))
-    short, long = pc.if_else(flip, right, left), pc.if_else(flip, left, right)
-    short_length, long_length = pc.utf8_length(short).to_numpy(), pc.utf8_length(long).to_numpy()
-    equal = pc.equal(left, right).to_numpy(zero_copy_only=False)
-
-    common = np.where(equal, short_length, 0).astype(np.int64)
-    pending = np.flatnonzero(~equal & (short_length > 0))
-    shapes = _size_class(short_length[pending]) * 64 + _size_class(long_length[pending])
-    for shape in np.unique(shapes):
-        rows = pending[shapes == shape]
-        origins = _comb(_code_points(short.take(rows), 0), _code_points(long.take(rows), 1))
-        common[rows] = _best_window(origins, short_length[rows])
-    return pa.array((200 * common + short_length) // np.maximum(2 * short_length, 1), pa.int32())
+    encoded = pa.concat_arrays([left, right]).fill_null("").dictionary_encode()
+    texts, sides = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1).astype(np.int64)
+    lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
 
+    # Categories and regions repeat a lot, so each distinct pair is scored once.
+    short, long = np.where(lengths[sides[0]] <= lengths[sides[1]], sides, sides[::-1])
+    distinct, rows = np.unique(short * len(texts) + long, return_inverse=True)
+    short, long = np.divmod(distinct, len(texts))
 
-def _size_class(lengths: np.ndarray) -> np.ndarray:
-    return np.ceil(np.log2(np.maximum(lengths, 16))).astype(np.int64)
+    window = lengths[short]
+    common = np.where(short == long, window, 0)
+    pending = np.flatnonzero((short != long) & (window > 0))
+    for pairs in _chunks_of_one_shape(pending, window, lengths[long]):
+        grid = _code_points(texts.take(short[pairs]), 0), _code_points(texts.take(long[pairs]), 1)
+        common[pairs] = _best_window(_comb(*grid), window[pairs])
+    scores = (200 * common + window) // np.maximum(2 * window, 1)
+    return pa.array(scores[rows], pa.int32())
+
+
+def _chunks_of_one_shape(
+    pairs: np.ndarray, heights: np.ndarray, widths: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Group the pairs by their lengths, taken up to powers of two, so that little is padding."""
+    height, width = np.ceil(np.log2(np.maximum([heights[pairs], widths[pairs]], 16)))
+    shapes = height * 64 + width
+    for shape in np.unique(shapes):
+        alike = pairs[shapes == shape]
+        alike = alike[np.argsort(widths[alike])]
+        size = max(_CHUNK_CHARACTERS // widths[alike[-1]], 1)
+        yield from np.split(alike, range(size, len(alike), size))
 
 
 def _code_points(texts: pa.Array, padding: int) -> np.ndarray:
     """One column per text. The two sides use different paddings, which match nothing."""
-    points = np.array(texts.to_pylist(), dtype=str).view(np.uint32).reshape(len(texts), -1)
-    points = np.maximum(points, padding)
-    return np.ascontiguousarray(points.T, dtype=np.min_scalar_type(points.max()))
+    padded = texts.to_numpy(zero_copy_only=False).astype(str)
+    points = np.maximum(padded.view(np.uint32).reshape(len(texts), -1), padding)
+    return np.ascontiguousarray(points.astype(np.min_scalar_type(points.max())).T)
 
 
 def _comb(short: np.ndarray, long: np.ndarray) -> np.ndarray:
-    """For each grid column, where the seaweed that leaves it entered; negative at the left."""
+    """For each grid column, where the seaweed that leaves it entered; negative at the left.
+
+    Two seaweeds meet in each cell. They turn if its characters match or if they have crossed
+    before; otherwise they cross.
+    """
     height, width = len(short), len(long)
     labels = np.arange(height + width, dtype=np.min_scalar_type(height + width))
     seaweeds = np.repeat(labels[:, None], short.shape[1], axis=1)
@@ -50,18 +72,18 @@ def _comb(short: np.ndarray, long: np.ndarray) -> np.ndarray:
         first, end = max(0, diagonal - height + 1), min(width, diagonal + 1)
         rows = slice(first + height - 1 - diagonal, end + height - 1 - diagonal)
         horizontal, vertical = across[rows], down[first:end]
-        turn = (upward[rows] == long[first:end]) | (horizontal > vertical)
-        swap = (horizontal ^ vertical) * turn
-        horizontal ^= swap
-        vertical ^= swap
-    return down.astype(np.int64) - height
+        both = horizontal ^ vertical
+        vertical *= (upward[rows] != long[first:end]).view(np.uint8)
+        np.maximum(vertical, horizontal, out=vertical)
+        np.bitwise_xor(both, vertical, out=horizontal)
+    return down.astype(np.int32) - height
 
 
 def _best_window(origins: np.ndarray, window: np.ndarray) -> np.ndarray:
     """A column counts towards a window's LCS if its seaweed entered before the window."""
     width, pairs = origins.shape
-    columns = np.arange(width + 1)[:, None]
-    counts_from = np.maximum(np.maximum(origins, columns[:width] - window) + 1, 0)
-    cells = (counts_from * pairs + np.arange(pairs)).ravel()
+    columns = np.arange(width + 1, dtype=np.int32)[:, None]
+    counts_from = np.maximum(np.maximum(origins, columns[:width] - window.astype(np.int32)) + 1, 0)
+    cells = (counts_from * pairs + np.arange(pairs, dtype=np.int32)).ravel()
     opened = np.bincount(cells, minlength=(width + 1) * pairs).reshape(width + 1, pairs)
     return (opened.cumsum(axis=0) - columns).max(axis=0)

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.operators.frames import union_all
-from firmfold.operators.joins import lookup, plain_join, route_by_crowding, tiled_join
-from firmfold.operators.similarity_join import score_pairs
+from firmfold.operators.joins import lookup, route_by_crowding
+from firmfold.operators.similarity_join import score_calm_groups, score_crowded_groups
 from firmfold.session import task_budget
 from firmfold.workspace import stage
 
@@ -20,14 +20,14 @@ def match_one_to_one(
 ) -> DataFrame:
     """Within each group of `keys`, accept pairs by falling score while both texts are free.
 
-    The sides hold distinct rows with `left_text` and `right_text`. Ties go to the smaller left
-    text, then the smaller right one.
+    The sides hold the keys and `left_text` or `right_text`; repeats count once. Ties go to the
+    smaller left text, then the smaller right one.
     """
     return route_by_crowding(
         {"left": left, "right": right},
         keys,
-        calm=lambda sides: _accept_in_order(score_pairs(sides, keys, min_score, plain_join), keys),
-        crowded=lambda sides: _accept_in_steps(score_pairs(sides, keys, min_score, tiled_join), keys),
+        calm=lambda sides: _accept_in_order(score_calm_groups(sides, keys, min_score), keys),
+        crowded=lambda sides: _accept_in_steps(score_crowded_groups(sides, keys, min_score), keys),
     )
 
 

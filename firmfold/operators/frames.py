@@ -1,13 +1,20 @@
 """Small helpers for shaping DataFrames."""
 
+import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmfold.sources.files import file_size
+
+# Spark's default size of a scan's split, which is also that of a Parquet row group.
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     """All rows of all frames, matched by column name. With `pad`, absent columns are null."""
@@ -46,9 +53,22 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan of few files, ahead of costly work on each row."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores else frame
+    """Give every core a share of a small scan, ahead of costly work on each row.
+
+    A scan with a file or a split for every core is left as it is, so large inputs never shuffle.
+    """
+    spark, files = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return frame
+    totals = accumulate(file_size(spark, file) for file in files)
+    is_large = any(total >= cores * _SPLIT_BYTES for total in totals)
+    return frame if is_large else frame.repartition(cores)
+
+
+def complete(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the scan."""
+    return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
 
 
 def sum_if(amount: Column | str, condition: Column) -> Column:

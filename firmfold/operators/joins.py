@@ -14,9 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.operators.frames import union_all
+from firmfold.operators.frames import complete, union_all
 from firmfold.session import broadcast_bytes, task_budget
-from firmfold.workspace import checkpoint
+from firmfold.workspace import checkpoint, checkpoint_all
 
 Sides = Mapping[str, DataFrame]
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
@@ -26,7 +26,12 @@ _MAX_BLOCKS = 8192
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure a stored frame, and mark it for broadcast only if it is within the size limit."""
+    """Compute the frame once, and mark it for broadcast if its measured size is within the limit.
+
+    Spark cannot foresee that an aggregate of a huge table is small, and would shuffle the other
+    side of a join before finding out.
+    """
+    frame = checkpoint(frame)
     size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(frame) if size <= broadcast_bytes(frame.sparkSession) else frame
 
@@ -47,11 +52,22 @@ def lookup(
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     if not nulls_match:
-        table = table.dropna(subset=list(keys))
+        table = table.where(complete(*keys))
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that cuts a large table down to the rows with the keys in `wanted`.
+
+    Only hashes of the keys are kept, so that a batch's worth can be broadcast and the table is
+    scanned but not shuffled. Nulls are equal. Very rarely, another key's rows pass as well.
+    """
+    key_hash = F.xxhash64(*wanted.columns)
+    hashes = broadcast_if_small(wanted.select(key_hash.alias("_wanted")).distinct())
+    return lambda table: table.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+
+
 def plain_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spark's own join on equally named keys."""
     return left.join(right, list(keys), how)
@@ -83,10 +99,10 @@ def route_by_crowding(
     """
     key_hash = F.xxhash64(*keys)
     hashed = [side.select(key_hash.alias("_crowded")) for side in sides.values()]
-    hot = _over_budget(hashed, ["_crowded"]).select("_crowded")
-    if hot.count() == 0:
+    hot = checkpoint(_over_budget(hashed, ["_crowded"]).select("_crowded"))
+    if hot.isEmpty():
         return calm(sides)
-    hot = broadcast_if_small(checkpoint(hot))
+    hot = broadcast_if_small(hot)
 
     def part(how: str) -> Sides:
         is_hot = key_hash == F.col("_crowded")
@@ -103,9 +119,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     first, so a task that is run again puts every row into the same block.
     """
     deal = F.xxhash64(F.monotonically_increasing_id())
-    left = checkpoint(left.withColumn("_deal", deal))
-    right = checkpoint(right.withColumn("_deal", deal))
-    grid = broadcast_if_small(checkpoint(_tile_grid(left, right, keys)))
+    left, right = checkpoint_all(side.withColumn("_deal", deal) for side in (left, right))
+    grid = broadcast_if_small(_tile_grid(left, right, keys))
     tile = [*keys, "_left_block", "_right_block"]
     # A fixed count keeps adaptive execution from merging tiles that are small only as input.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -143,7 +158,7 @@ def _tile_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         block_rows = F.greatest(F.lit(math.sqrt(budget)), budget / F.col(other))
         return F.least(F.ceil(F.col(own) / block_rows), F.lit(_MAX_BLOCKS))
 
-    joinable = [side.dropna(subset=list(keys)) for side in (left, right)]
+    joinable = [side.where(complete(*keys)) for side in (left, right)]
     return _over_budget(joinable, keys).select(
         *keys,
         blocks("_rows_0", "_rows_1").alias("_left_blocks"),
@@ -156,8 +171,7 @@ def _into_tiles(
 ) -> DataFrame:
     """Put each row into one of its own side's blocks, once for each block of the other side."""
     own_blocks, other_blocks = (F.coalesce(f"_{name}_blocks", F.lit(1)) for name in (own, other))
-    has_null = reduce(operator.or_, (F.col(key).isNull() for key in keys))
-    block = F.when(has_null, F.col("_deal")).otherwise(F.pmod("_deal", own_blocks))
+    block = F.when(complete(*keys), F.pmod("_deal", own_blocks)).otherwise(F.col("_deal"))
     return (
         lookup(side, grid, keys)
         .withColumns({f"_{own}_block": block, f"_{own}_copies": other_blocks})

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.operators.frames import fan_out
+from firmfold.operators.frames import complete, fan_out, union_all
 from firmfold.operators.joins import Join, Sides, plain_join, route_by_crowding, tiled_join
 
 
@@ -46,6 +46,16 @@ class LinkRule:
             linked = join(linked, partner, keys[tag], self.how)
         return linked.drop("_anchor", "_open")
 
+    def linkable(self, sides: Sides) -> Sides:
+        """The rows that have all keys. Only these have to be shuffled."""
+        return {tag: rows.where(complete(*self.keys)) for tag, rows in sides.items()}
+
+    def with_unlinkable(self, linked: DataFrame, sides: Sides) -> DataFrame:
+        """Add the rows that `linkable` left out, as far as the rule keeps unmatched rows."""
+        first, *others = sides.values()
+        kept = [first, *others] if self.how == "full" else [first]
+        return union_all([linked, *(rows.where(~complete(*self.keys)) for rows in kept)], pad=True)
+
 
 def prefixed(tag: str, column: str) -> str:
     """The name of one source's column in a linked row."""
@@ -55,12 +65,13 @@ def prefixed(tag: str, column: str) -> str:
 def link(sources: Sides, rule: LinkRule, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per combination of matching rows: the keys, and each source's `columns` prefixed."""
     sides = _side_by_side(sources, rule, columns)
-    return route_by_crowding(
-        sides,
+    linked = route_by_crowding(
+        rule.linkable(sides),
         rule.keys,
         calm=partial(rule.chain, join=plain_join),
         crowded=partial(rule.chain, join=tiled_join),
     )
+    return rule.with_unlinkable(linked, sides)
 
 
 @dataclass(frozen=True)
@@ -81,7 +92,9 @@ def linked_values(
     """The values that meet in those linked rows in which some source has the `required` column.
 
     The columns are the rule's keys, `comparison` (a position in `comparisons`), each source's
-    prefixed `value`, and `linked_rows`, the number of linked rows that the row stands for.
+    prefixed `value`, and `linked_rows`, the number of linked rows that the row stands for. Rows
+    with a null in the key meet nothing and are left out.
+
     Crowded keys are reduced to counts per value before they are joined, so their cost follows
     the number of distinct values that meet and not the number of linked rows.
     """
@@ -118,7 +131,7 @@ def linked_values(
 
     has_required = F.col(required).isNotNull()
     flagged = {tag: rows.withColumn("qualifies", has_required) for tag, rows in sources.items()}
-    return route_by_crowding(flagged, rule.keys, calm=row_by_row, crowded=by_counts)
+    return route_by_crowding(rule.linkable(flagged), rule.keys, calm=row_by_row, crowded=by_counts)
 
 
 def _side_by_side(sources: Sides, rule: LinkRule, columns: Mapping[str, Sequence[str]]) -> Sides:

@@ -40,7 +40,8 @@ class OrderedGroups:
     def _with_neighbour(self, sliced: DataFrame, name: str, value: Column, step: int) -> DataFrame:
         boxed = F.struct(value.alias("value"))
         at_edge = F.max_by if step < 0 else F.min_by
-        edge_row = at_edge(F.struct(*self.keys, boxed.alias("_handed")), F.struct(*self._position()))
+        position = F.struct(*self._position())
+        edge_row = at_edge(F.struct(*self.keys, boxed.alias("_handed")), position)
         # One row per slice, so the shuffle's partition count bounds this window and broadcast.
         handed = (
             sliced.groupBy("_slice")

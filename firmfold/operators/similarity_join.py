@@ -1,6 +1,6 @@
 """Find the pairs of similar texts without scoring every pair. Every filter here is exact.
 
-Both joins take two frames of distinct rows, with their texts in `left_text` and `right_text`.
+Both joins take two frames with their texts in `left_text` and `right_text`. Repeats count once.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from firmfold.operators.joins import (
     Join,
     Sides,
     balanced_join,
+    broadcast_if_small,
     lookup,
     plain_join,
     route_by_crowding,
@@ -25,7 +26,7 @@ from firmfold.workspace import checkpoint
 _SIDES = ("left", "right")
 _MASK_WORDS = 2
 
-# Below this score, the segments that must survive are too short to narrow the search.
+# Below this score, the bigrams and segments that must survive are too few to narrow the search.
 _MIN_INDEXED_SCORE = 80
 _MAX_SEGMENT = 3
 
@@ -45,29 +46,42 @@ def partial_similarity_join(
 
     def crowded(sides: Sides) -> DataFrame:
         if min_score < _MIN_INDEXED_SCORE:
-            return score_pairs(sides, keys, min_score, tiled_join)
+            return score_crowded_groups(sides, keys, min_score)
         return _scored(_segment_matches(sides, keys, min_score), keys, min_score)
 
     return route_by_crowding(
         {"left": left, "right": right},
         keys,
-        calm=lambda sides: score_pairs(sides, keys, min_score, plain_join),
+        calm=lambda sides: score_calm_groups(sides, keys, min_score),
         crowded=crowded,
     )
 
 
-def score_pairs(sides: Sides, keys: Sequence[str], min_score: int, join: Join) -> DataFrame:
-    """Join the two sides on `keys`, ruling pairs out within the join, and score the others."""
-    left, right = (_with_form(sides[side], side) for side in _SIDES)
+def score_calm_groups(sides: Sides, keys: Sequence[str], min_score: int) -> DataFrame:
+    """The qualifying pairs of small groups. One shuffle removes the repeats and joins the sides."""
+    texts = {side: rows.repartition(*keys).distinct() for side, rows in sides.items()}
+    return _join_and_score(texts, keys, min_score, plain_join)
+
+
+def score_crowded_groups(sides: Sides, keys: Sequence[str], min_score: int) -> DataFrame:
+    """The qualifying pairs of large groups, with each group's work spread over tiles."""
+    texts = {side: rows.distinct() for side, rows in sides.items()}
+    return _join_and_score(texts, keys, min_score, tiled_join)
+
+
+def _join_and_score(texts: Sides, keys: Sequence[str], min_score: int, join: Join) -> DataFrame:
+    left, right = (_with_form(texts[side], side, min_score) for side in _SIDES)
     return _scored(join(left, right, keys, "inner").where(_may_reach(min_score)), keys, min_score)
 
 
-def _with_form(rows: DataFrame, side: str) -> DataFrame:
-    forms = rows.where(has_token(f"{side}_text")).withColumn(
-        f"{side}_form", token_form(f"{side}_text")
-    )
-    measured = forms.withColumn(f"{side}_length", F.length(f"{side}_form"))
-    return _with_mask(measured, side, F.transform(ngrams(f"{side}_form", 2), lambda g: F.hash(g)))
+def _with_form(rows: DataFrame, side: str, min_score: int) -> DataFrame:
+    """Add the token form, and what `_may_reach` needs to know about it."""
+    text, form = f"{side}_text", f"{side}_form"
+    forms = rows.where(has_token(text)).withColumn(form, token_form(text))
+    if min_score < _MIN_INDEXED_SCORE:
+        return forms
+    bigrams = F.transform(ngrams(form, 2), lambda gram: F.hash(gram))
+    return _with_mask(forms.withColumn(f"{side}_length", F.length(form)), side, bigrams)
 
 
 def _with_mask(rows: DataFrame, side: str, hashes: Column) -> DataFrame:
@@ -99,6 +113,8 @@ def _allowed_misses(length: Column, min_score: int) -> Column:
 
 def _may_reach(min_score: int) -> Column:
     """A miss breaks two bigrams, and the window's extra character in its place at most one."""
+    if min_score < _MIN_INDEXED_SCORE:
+        return F.lit(True)
     lengths = F.col("left_length"), F.col("right_length")
     broken = F.when(lengths[0] <= lengths[1], _only_in("left", "right")).otherwise(
         _only_in("right", "left")
@@ -108,7 +124,7 @@ def _may_reach(min_score: int) -> Column:
 
 def _segment_matches(sides: Sides, keys: Sequence[str], min_score: int) -> DataFrame:
     """With m misses and m extra characters, one of 2m + 1 segments of the shorter stays whole."""
-    forms = {side: checkpoint(_with_form(sides[side], side)) for side in _SIDES}
+    forms = {s: checkpoint(_with_form(sides[s].distinct(), s, min_score)) for s in _SIDES}
 
     def pieces(side: str) -> DataFrame:
         form, length = F.col(f"{side}_form"), F.col(f"{side}_length").cast("long")
@@ -153,7 +169,7 @@ def trigram_jaccard_join(left: DataFrame, right: DataFrame, threshold: float) ->
         rows.select(F.lit(side).alias("side"), F.col(f"{side}_text").alias("text"))
         for side, rows in zip(_SIDES, (left, right), strict=True)
     )
-    ranked = checkpoint(_rank_trigrams(checkpoint(texts)))
+    ranked = checkpoint(_rank_trigrams(checkpoint(texts.distinct())))
     met = balanced_join(*(_trigram_keys(ranked, side, threshold) for side in _SIDES), ["key"])
 
     sizes = F.col("left_size") + F.col("right_size")
@@ -180,7 +196,7 @@ def _rank_trigrams(texts: DataFrame) -> DataFrame:
     grams = texts.select("*", F.explode(ngrams("text", 3)).alias("gram"))
     frequency = F.least(F.count("*"), F.lit(2**30))
     ranks = grams.groupBy("gram").agg((F.shiftleft(frequency, 32) + F.hash("gram")).alias("rank"))
-    per_text = lookup(grams, ranks, ["gram"], "inner").groupBy("side", "text")
+    per_text = lookup(grams, broadcast_if_small(ranks), ["gram"], "inner").groupBy("side", "text")
     return per_text.agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
 
 

@@ -1,6 +1,7 @@
 """Merge linked rows into one record in which the best-ranked value of each field survives."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +11,15 @@ from firmfold.operators.frames import named
 from firmfold.operators.joins import (
     Join,
     Sides,
+    broadcast_if_small,
     lookup,
     plain_join,
     route_by_crowding,
     tiled_join,
 )
 from firmfold.operators.linking import LinkRule
-from firmfold.workspace import checkpoint
 
 _OFFER_TYPE = "struct<rank: int, value: string>"
-_NO_RANK = 2**31 - 1
 
 
 def offer(value: Column, rank: Column | int) -> Column:
@@ -32,13 +32,13 @@ def merge_sources(
 ) -> DataFrame:
     """Link the sources and resolve every combination of rows to one record.
 
-    `offers` holds, for each field and source tag, the source's `offer`. The result has the
-    rule's keys, each field's winning value and its `<field>_rank`, the `sources` that took
-    part, joined by '-', and the number of `combinations` that the row stands for. Equal
-    records may appear in several rows.
+    `offers` holds, for each field and source tag, the source's `offer`; no two sources may bid
+    with the same rank. The result has the rule's keys, each field's winning value and its
+    `<field>_rank`, the `sources` that took part, joined by '-', and the number of `combinations`
+    that the row stands for. Equal records may appear in several rows.
 
     Crowded keys never have their combinations spelled out: values that are bound to lose are
-    erased before each join, and rows that have become equal are counted. The work for such a
+    erased before the joins, and rows that have become equal are counted. The work for such a
     key therefore follows the size of its result.
     """
     fields = list(offers)
@@ -53,12 +53,12 @@ def merge_sources(
         for tag, rows in sources.items()
     }
     merged = route_by_crowding(
-        sides,
+        rule.linkable(sides),
         rule.keys,
         calm=partial(rule.chain, join=partial(_merge, fields, plain_join)),
-        crowded=partial(rule.chain, join=partial(_merge_crowded, fields)),
+        crowded=partial(_merge_crowded, rule, fields),
     )
-    return merged.withColumns(
+    return rule.with_unlinkable(merged, sides).withColumns(
         {name: F.col(name)["value"] for name in fields}
         | {f"{name}_rank": F.col(name)["rank"] for name in fields}
     )
@@ -82,37 +82,37 @@ def _merge(
     return joined.withColumns(merged | {"combinations": combinations}).drop(*rival.values())
 
 
-def _merge_crowded(
-    fields: Sequence[str], left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
-) -> DataFrame:
-    """Which side wins a field depends only on the two rows' ranks, and those take few shapes."""
-    shape = F.array(*(F.coalesce(F.col(name)["rank"], F.lit(_NO_RANK)) for name in fields))
-    left = checkpoint(_count_equal_rows(left).withColumn("_left_shape", shape))
-    right = checkpoint(_count_equal_rows(right).withColumn("_right_shape", shape))
-
-    def without_losers(rows: DataFrame, rivals: DataFrame, rival_shape: str) -> DataFrame:
-        facing = lookup(rows, rivals.select(*keys, rival_shape).distinct(), keys)
-        rival_ranks = [
-            F.coalesce(F.col(rival_shape)[index], F.lit(_NO_RANK)) for index in range(len(fields))
-        ]
-        survivors = {
-            name: F.when(F.col(name)["rank"] <= rival_rank, F.col(name))
-            for name, rival_rank in zip(fields, rival_ranks, strict=True)
-        }
-        return _count_equal_rows(facing.withColumns(survivors))
-
-    shapes = ["_left_shape", "_right_shape"]
-    return _merge(
-        fields,
-        tiled_join,
-        without_losers(left, right, "_right_shape"),
-        without_losers(right, left, "_left_shape"),
-        [*keys, *shapes],
-        how,
-    ).drop(*shapes)
-
-
-def _count_equal_rows(rows: DataFrame) -> DataFrame:
-    columns = [column for column in rows.columns if column != "combinations"]
-    total = F.coalesce(F.try_sum("combinations"), F.lit(2**63 - 1))
-    return rows.groupBy(*columns).agg(total.alias("combinations"))
+def _merge_crowded(rule: LinkRule, fields: Sequence[str], sides: Sides) -> DataFrame:
+    """Settle who wins each field on the ranks alone, and then join only the winning values.
+
+    However many rows a key has, their ranks take few patterns. Merging these patterns gives the
+    key's possible outcomes. Rows meet once per outcome, with the values that win in it.
+    """
+    keys = rule.key_columns(list(sides))
+    ranks = F.array(*(F.col(name)["rank"] for name in fields))
+    ranked = {tag: rows.withColumn(f"_{tag}_ranks", ranks) for tag, rows in sides.items()}
+
+    blank_offers = {name: F.col(name).withField("value", F.lit("")) for name in fields}
+    patterns = {tag: rows.withColumns(blank_offers).distinct() for tag, rows in ranked.items()}
+    settled = rule.chain(patterns, partial(_merge, fields, plain_join))
+    outcome = F.struct("sources", ranks.alias("ranks"))
+    outcomes = broadcast_if_small(settled.withColumn("_outcome", outcome))
+
+    winning_offers = {
+        name: F.when(F.col(name)["rank"] == F.col("_outcome.ranks")[index], F.col(name))
+        for index, name in enumerate(fields)
+    }
+
+    def winners(tag: str) -> DataFrame:
+        pattern = [*keys[tag], f"_{tag}_ranks"]
+        possible = outcomes.select(*pattern, "_outcome").distinct()
+        rows = (
+            lookup(ranked[tag], possible, pattern, "inner", nulls_match=True)
+            .withColumns(winning_offers)
+            .drop(f"_{tag}_ranks", "combinations")
+        )
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("combinations"))
+
+    per_outcome = replace(rule, keys=(*rule.keys, "_outcome"))
+    reduced = {tag: winners(tag) for tag in sides}
+    return per_outcome.chain(reduced, partial(_merge, fields, tiled_join)).drop("_outcome")

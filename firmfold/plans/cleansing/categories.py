@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.text import lower_trimmed
+from firmfold.operators.frames import complete
 from firmfold.operators.joins import lookup
 from firmfold.operators.votes import count_votes, elect
 from firmfold.sources.catalog import COMPANY, FB, GG, LOCATION, Sources, named_records, stack
@@ -14,8 +15,9 @@ from firmfold.workspace import new_folder
 
 def split_labels(records: DataFrame) -> DataFrame:
     """One row per record and distinct lower-case `label`. Social pages list several, with '|'."""
-    listed = F.array_distinct(F.transform(F.split("category", r"\|"), lower_trimmed))
-    labels = F.when(F.col("src") == FB, listed).otherwise(F.array(lower_trimmed("category")))
+    whole = lower_trimmed("category")
+    listed = F.array_distinct(F.split(whole, r" *\| *"))
+    labels = F.when(F.col("src") == FB, listed).otherwise(F.array(whole))
     return records.withColumn("label", F.explode(labels)).where(F.col("label") != "")
 
 
@@ -40,7 +42,7 @@ def propose_crosswalk(sources: Sources) -> DataFrame:
 
     Only locations with a single map label vote, once each.
     """
-    labels = split_labels(stack(sources).dropna(subset=LOCATION))
+    labels = split_labels(stack(sources).where(complete(*LOCATION)))
     clear = (
         labels.where(F.col("src") == GG)
         .groupBy(*LOCATION)
@@ -60,7 +62,8 @@ def _with_sector(labels: DataFrame, category_map: DataFrame) -> DataFrame:
 def remap_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each company's sectors. Labels that the mapping table lacks are reported in `output`."""
     write_parquet(unmapped_labels(spark, data_dir), output or new_folder(spark, "unmapped-labels"))
-    return map_to_sectors(read_sources(spark, data_dir), read_table(spark, data_dir, "category_map"))
+    category_map = read_table(spark, data_dir, "category_map")
+    return map_to_sectors(read_sources(spark, data_dir), category_map)
 
 
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.text import Text, filled, lower_trimmed
-from firmfold.operators.frames import named, nth
-from firmfold.operators.joins import lookup
+from firmfold.operators.frames import complete, named, nth
+from firmfold.operators.joins import broadcast_if_small, lookup
 from firmfold.operators.votes import elect
 from firmfold.sources.catalog import FB, GG, WB, Sources, stack
 from firmfold.sources.sinks import write_parquet
@@ -49,12 +49,12 @@ def match_places(
     edits = F.col("edits")
     near = (edits > 0) & ~F.col("is_alias") & (F.col("length") >= MIN_NEAR_LENGTH)
     kind = F.when(edits == 0, F.col("is_alias").cast("int")).when(near, MATCH_KINDS.index("near"))
-    match = F.when(kind.isNotNull(), F.struct(kind.alias("kind"), edits, "place_id", "standard_city"))
+    match = F.struct(kind.alias("kind"), edits, "place_id", "standard_city")
     match_kind = F.coalesce(nth(MATCH_KINDS, "best.kind"), F.lit("none"))
     return (
         candidates.withColumn("edits", F.levenshtein("asked", "known", MAX_EDITS))
         .groupBy(*spellings.columns)
-        .agg(F.min(match).alias("best"))
+        .agg(F.min(F.when(kind.isNotNull(), match)).alias("best"))
         .select(
             *spellings.columns,
             match_kind.alias("match_kind"),
@@ -80,14 +80,15 @@ def enrich_site_codes(sources: Sources) -> DataFrame:
     )
     scopes = {"country_code": ["country_name"], "region_code": ["country_name", "region_name"]}
     for code, scope in scopes.items():
-        tally = evidence.dropna(subset=code).groupBy(*scope, code).agg(F.sum("count").alias("votes"))
-        sites = lookup(sites, elect(tally, scope, [code]).select(*scope, code), scope)
+        ballots = evidence.where(complete(code)).groupBy(*scope, code)
+        winners = elect(ballots.agg(F.sum("count").alias("votes")), scope, [code])
+        sites = lookup(sites, broadcast_if_small(winners.select(*scope, code)), scope)
     return sites.drop("country_name", "region_name")
 
 
 def standardize_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored mapping table from the sources' city spellings to the gazetteer's places."""
-    located = stack(read_sources(spark, data_dir)).dropna(subset=_SPELLING)
+    located = stack(read_sources(spark, data_dir)).where(complete(*_SPELLING))
     spellings = located.groupBy(*_SPELLING).agg(F.count("*").alias("row_count"))
     mapping = match_places(spellings, read_table(spark, data_dir, "gazetteer"))
     return write_parquet(mapping, output or new_folder(spark, "place-mapping"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmfold.functions.postal import plain_words, with_address_parts
 from firmfold.functions.text import filled, has_token, or_empty, squeeze_spaces
 from firmfold.operators.frames import spread
-from firmfold.operators.joins import lookup
+from firmfold.operators.joins import broadcast_if_small, lookup
 from firmfold.plans.cleansing.places import match_places
 from firmfold.sources.catalog import MAP, SOCIAL, Sources, stack
 from firmfold.sources.tables import read_sources, read_table
@@ -31,7 +31,8 @@ def split_addresses(sources: Sources, gazetteer: DataFrame) -> DataFrame:
         "postcode": F.coalesce("postcode", own_postcode),
         "city": F.coalesce("town", filled(F.lower(squeeze_spaces("city")))),
     }
-    parsed = checkpoint(parsed.withColumns(completed).select(*_ORIGINAL, *_PARTS, *_PLACE, "remarks"))
+    kept = [*_ORIGINAL, *_PARTS, *_PLACE, "remarks"]
+    parsed = checkpoint(parsed.withColumns(completed).select(*kept))
 
     places = match_places(parsed.select(*_PLACE).distinct(), gazetteer, plain_words)
     is_known = F.col("match_kind").isin("exact", "alias")
@@ -45,7 +46,7 @@ def split_addresses(sources: Sources, gazetteer: DataFrame) -> DataFrame:
     key_parts = [F.col("town_key"), delivery_point, or_empty("house_number"), or_empty("unit")]
     is_complete = F.col("town_key").isNotNull() & delivery_point.isNotNull()
     address_key = F.when(is_complete, F.concat_ws("|", *key_parts)).alias("address_key")
-    return lookup(parsed, towns, _PLACE, nulls_match=True).select(
+    return lookup(parsed, broadcast_if_small(towns), _PLACE, nulls_match=True).select(
         *_ORIGINAL, *_PARTS, "town", "place_id", "remarks", address_key
     )
 

@@ -10,7 +10,8 @@ candidates AS (
            -- DuckDB counts edits in bytes, so each character is first given a one-byte stand-in.
            array_to_string(list_distinct(string_split(asked || known, '')), '') AS alphabet,
            array_to_string(list_transform(range(1, 128), lambda i: chr(i::INTEGER)), '') AS bytes,
-           levenshtein(translate(asked, alphabet, bytes), translate(known, alphabet, bytes)) AS edits,
+           levenshtein(translate(asked, alphabet, bytes), translate(known, alphabet, bytes))
+               AS edits,
            CASE WHEN asked = known THEN 1
                 WHEN asked IN list_transform(p.aliases, lambda a: lower(trim(a, ' '))) THEN 2
                 WHEN length(asked) >= 5 AND edits <= 2 THEN 2 + edits

@@ -10,9 +10,9 @@ from firmfold.functions.text import filled
 from firmfold.operators.linking import LinkRule, link, prefixed
 from firmfold.operators.survivorship import merge_sources, offer
 from firmfold.sources.catalog import FB, GG, LOCATION, WB, Sources, stack
-from firmfold.sources.sinks import write_csv
+from firmfold.sources.sinks import write_ordered_csv
 from firmfold.sources.tables import read_sources
-from firmfold.workspace import checkpoint, new_folder
+from firmfold.workspace import new_folder
 
 BY_LOCATION = LinkRule(LOCATION, {FB: ("country_code",)})
 BY_REGION = LinkRule(
@@ -218,13 +218,12 @@ def addresses_side_by_side(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each map listing beside its matches, with similarity scores; also written as CSV."""
-    compared = checkpoint(compare_listings(read_sources(spark, data_dir)))
-    write_csv(compared, output or new_folder(spark, "side-by-side"), order_by=SIDE_BY_SIDE_ORDER)
-    return compared
+    compared = compare_listings(read_sources(spark, data_dir))
+    output = output or new_folder(spark, "side-by-side")
+    return write_ordered_csv(compared, output, SIDE_BY_SIDE_ORDER)
 
 
 def address_provenance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Which sources report each address record; also written as CSV."""
-    traced = checkpoint(trace_provenance(read_sources(spark, data_dir)))
-    write_csv(traced, output or new_folder(spark, "provenance"), order_by=PROVENANCE_COLUMNS)
-    return traced
+    traced = trace_provenance(read_sources(spark, data_dir))
+    return write_ordered_csv(traced, output or new_folder(spark, "provenance"), PROVENANCE_COLUMNS)

@@ -1,4 +1,4 @@
-"""Successive full deliveries: reprocess each one, or reduce them to what changed."""
+"""Successive full deliveries: reprocess each one, reduce them to what changed, watch for drift."""
 
 import datetime
 import logging
@@ -6,13 +6,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmfold.operators.frames import fan_out, no_rows, union_all
+from firmfold.operators.frames import fan_out, named, no_rows, union_all
 from firmfold.operators.joins import broadcast_if_small, lookup
 from firmfold.plans.directory.addresses import ADDRESS_COLUMNS, consolidate
 from firmfold.sources.batch_tables import BatchLog
 from firmfold.sources.catalog import (
     COMMON_COLUMNS,
-    COMPANY,
     RECORD,
     SPECS,
     split_by_source,
@@ -23,10 +22,13 @@ from firmfold.sources.extracts import Extract, delivered_sources
 from firmfold.sources.landing import read_lines
 from firmfold.sources.sinks import write_parquet
 from firmfold.sources.tables import read_table
-from firmfold.workspace import checkpoint, new_folder
+from firmfold.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# A column is suspect if its fill rate falls by more than this from one delivery to the next.
+MAX_FILL_DROP = 0.1
+
 _CONTENT = ("region_name", "address", "phone", "category")
 
 
@@ -83,7 +85,7 @@ def diff_deliveries(records: DataFrame) -> DataFrame:
         ]
     )
     variants = (
-        lookup(records, broadcast_if_small(checkpoint(calendar)), ["src", "delivered_on"])
+        lookup(records, broadcast_if_small(calendar), ["src", "delivered_on"])
         .select(*RECORD, *_CONTENT, roles)
         .where(F.col("delivered_on").isNotNull())
         .groupBy("delivered_on", *RECORD, *_CONTENT)
@@ -104,9 +106,35 @@ def diff_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def track_fill_rates(records: DataFrame) -> DataFrame:
+    """Each common column's fill rate in each delivery of a source, beside that in the one before.
+
+    The deliveries are counted first, so a window holds one row per delivery.
+    """
+    rates = {column: F.count(column) / F.count("*") for column in COMMON_COLUMNS}
+    in_order = Window.partitionBy("src", "attribute").orderBy("delivered_on")
+    drop = F.col("previous_fill_rate") - F.col("fill_rate")
+    return (
+        records.groupBy("src", "delivered_on")
+        .agg(F.count("*").alias("row_count"), *named(rates))
+        .unpivot(["src", "delivered_on", "row_count"], list(rates), "attribute", "fill_rate")
+        .withColumn("previous_fill_rate", F.lag("fill_rate").over(in_order))
+        .withColumn("is_suspect", (drop > MAX_FILL_DROP).eqNullSafe(True))
+    )
+
+
+def _delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    extracts = Extract.by_stem(read_table(spark, data_dir, "extract_lines"), *SPECS)
+    return stack(delivered_sources(extracts), [*COMMON_COLUMNS, "delivered_on"])
+
+
 def delivery_diff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Successive full extracts as deltas, stored in one folder per delivery date."""
-    extracts = Extract.by_stem(read_table(spark, data_dir, "extract_lines"), *SPECS)
-    records = stack(delivered_sources(extracts), ["delivered_on", *COMPANY, *_CONTENT])
+    deltas = diff_deliveries(_delivered_records(spark, data_dir))
     output = output or new_folder(spark, "deltas")
-    return write_parquet(diff_deliveries(records), output, partition_by=["delivered_on"])
+    return write_parquet(deltas, output, partition_by=["delivered_on"])
+
+
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each column is in each delivery, and where it has suddenly become emptier."""
+    return track_fill_rates(_delivered_records(spark, data_dir))

@@ -23,8 +23,9 @@ from firmfold.workspace import new_folder
 def validate_extracts(lines: DataFrame, quarantine: str) -> DataFrame:
     """Count each file's lines by grade, and write the faulty ones to `quarantine`."""
     graded = union_all(extract.graded_lines() for extract in Extract.by_stem(lines, *SPECS))
-    faulty = graded.where(F.col("grade").isin(BADLY_QUOTED, SHORT, LONG))
-    write_parquet(faulty.withColumnRenamed("grade", "reason").select(*QUARANTINE_COLUMNS), quarantine)
+    is_faulty = F.col("grade").isin(BADLY_QUOTED, SHORT, LONG)
+    faulty = graded.where(is_faulty).withColumnRenamed("grade", "reason")
+    write_parquet(faulty.select(*QUARANTINE_COLUMNS), quarantine)
     counts = {
         f"{grade}_lines": F.count_if(F.col("grade") == grade)
         for grade in (BLANK, BADLY_QUOTED, SHORT, LONG, GOOD)

@@ -29,7 +29,9 @@ def train_category_model(training: DataFrame, path: str) -> PipelineModel | None
         return None
     label = F.array_position(F.lit(categories), F.col("category")) - 1
     examples = _with_words(training.withColumn("label", label).where(F.col("label") >= 0))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True
+    )
     learner = NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol="")
     classifier = learner.fit(hashing.transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
@@ -76,9 +78,8 @@ def learned_category_fill(
     listings = read_table(spark, data_dir, MAP.table).withColumn("data_split", split)
     model = train_category_model(listings.where(F.col("data_split") == "train"), f"{output}/model")
     predicted = predict_categories(listings.where(F.col("data_split") != "train"), model)
-    predicted = checkpoint(
-        predicted.select("domain", "name", "zip_code", "category", "data_split", "predicted_category")
-    )
+    kept = ["domain", "name", "zip_code", "category", "data_split", "predicted_category"]
+    predicted = checkpoint(predicted.select(*kept))
     is_right = (F.col("predicted_category") == F.col("category")).cast("int")
     quality = predicted.where(F.col("data_split") == "test").agg(
         F.count("*").alias("listings"), F.avg(is_right).alias("accuracy")

@@ -1,14 +1,14 @@
 """Group the records of all sources into companies, and vote on one record for each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.functions.text import filled, fingerprint, phone_number
+from firmfold.functions.text import fingerprint, is_filled, phone_number
 from firmfold.operators.components import connected_components
-from firmfold.operators.frames import fan_out, named
-from firmfold.operators.joins import lookup
+from firmfold.operators.frames import complete, named
+from firmfold.operators.joins import broadcast_if_small, lookup
 from firmfold.operators.votes import vote_on_fields
-from firmfold.sources.catalog import COMPANY, TAGS, named_records
+from firmfold.sources.catalog import COMPANY, TAGS, stack
 from firmfold.sources.sinks import write_parquet
 from firmfold.sources.tables import read_sources
 from firmfold.workspace import checkpoint, new_folder
@@ -28,61 +28,82 @@ GOLDEN_FIELDS = {
 }
 
 
-def assign_clusters(records: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
-    """Each distinct named company with its `cluster`, following shared domains and phones.
+def with_cluster(records: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """The named records with their `cluster`, following shared domains and phones.
 
-    Every holder of an identifier is tied to one of its holders only, so there is one edge per
-    holding rather than one per pair.
+    The companies of one domain start out as one node of the graph, unless it is a platform. That
+    leaves as edges only the phones that several nodes share, and each of their holders is tied to
+    just one of the others.
     """
+    records = records.where(complete("name")).withColumn("company", fingerprint(*COMPANY))
     sightings = checkpoint(
-        records.where(F.col("name").isNotNull())
-        .select(*COMPANY, phone_number("phone").alias("number"))
-        .distinct()
-        .withColumn("node", fingerprint(*COMPANY))
+        records.select("company", "domain", phone_number("phone").alias("number")).distinct()
     )
-    identifiers = fan_out(
-        [
-            {"kind": "domain", "identifier": filled("domain")},
-            {"kind": "phone", "identifier": F.col("number")},
-        ]
+    platforms = broadcast_if_small(_platforms(sightings, max_holders))
+
+    def with_node(rows: DataFrame) -> DataFrame:
+        has_own_domain = is_filled("domain") & F.col("is_platform").isNull()
+        node = F.when(has_own_domain, fingerprint("domain")).otherwise(F.col("company"))
+        return lookup(rows, platforms, ["domain"]).withColumn("node", node)
+
+    components = connected_components(_phone_ties(with_node(sightings), max_holders))
+    return (
+        lookup(with_node(records), components, ["node"])
+        .withColumn("cluster", F.coalesce("component", "node"))
+        .drop("company", "is_platform", "node", "component")
     )
-    holdings = sightings.select("node", identifiers).dropna().distinct()
+
+
+def _platforms(sightings: DataFrame, max_holders: int) -> DataFrame:
+    is_platform = (F.count_distinct("company") > max_holders).alias("is_platform")
+    return sightings.groupBy("domain").agg(is_platform).where("is_platform")
+
+
+def _phone_ties(sightings: DataFrame, max_holders: int) -> DataFrame:
+    holdings = sightings.where(complete("number")).select("number", F.col("node").alias("b"))
     hubs = (
-        holdings.groupBy("kind", "identifier")
-        .agg(F.min("node").alias("a"), F.count("*").alias("holders"))
-        .where(F.col("holders").between(2, max_holders))
+        holdings.groupBy("number")
+        .agg(F.min("b").alias("a"), F.max("b").alias("last"), F.count("*").alias("holders"))
+        .where((F.col("holders") <= max_holders) & (F.col("a") != F.col("last")))
     )
-    spokes = lookup(holdings, hubs, ["kind", "identifier"], "inner").withColumnRenamed("node", "b")
-    components = connected_components(spokes.where(F.col("a") != F.col("b")))
-    nodes = sightings.select(*COMPANY, "node").distinct()
-    cluster = F.coalesce("component", "node").alias("cluster")
-    return lookup(nodes, components, ["node"]).select(*COMPANY, cluster)
+    return lookup(holdings, hubs, ["number"], "inner").where(F.col("a") != F.col("b"))
+
+
+def assign_clusters(records: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """Each distinct named company with its `cluster`."""
+    return with_cluster(records, max_holders).select(*COMPANY, "cluster").distinct()
 
 
 def describe_clusters(members: DataFrame) -> DataFrame:
     """Replace each member's `cluster` by that cluster's lead columns and size."""
     members = checkpoint(members)
-    lead = F.min(F.struct(*named({name: F.col(c) for name, c in LEAD_COLUMNS.items()})))
-    leads = members.groupBy("cluster").agg(lead.alias("lead"), F.count("*").alias("cluster_size"))
+    leads = members.groupBy("cluster").agg(_lead(), F.count("*").alias("cluster_size"))
     return lookup(members, leads, ["cluster"], "inner").select(*COMPANY, "lead.*", "cluster_size")
 
 
+def _lead() -> Column:
+    member = F.struct(*named({name: F.col(column) for name, column in LEAD_COLUMNS.items()}))
+    return F.min(member).alias("lead")
+
+
 def build_master(records: DataFrame, output: str) -> DataFrame:
-    """Store `<output>/members`, the records with their leads, and `<output>/master`; return it."""
-    clusters = describe_clusters(assign_clusters(records))
-    members = lookup(records, clusters.drop("cluster_size"), COMPANY, "inner", nulls_match=True)
-    members = write_parquet(members, f"{output}/members")
-    master = vote_on_fields(members, list(LEAD_COLUMNS), GOLDEN_FIELDS, TAGS)
-    return write_parquet(master, f"{output}/master")
+    """Store the records in `<output>/members` and their golden records in `<output>/master`.
+
+    The column `cluster` joins the two tables. The result is the master table without it.
+    """
+    members = write_parquet(with_cluster(records), f"{output}/members")
+    golden = vote_on_fields(members, ["cluster"], GOLDEN_FIELDS, TAGS)
+    leads = members.groupBy("cluster").agg(_lead()).select("cluster", "lead.*")
+    return write_parquet(leads.join(golden, "cluster"), f"{output}/master").drop("cluster")
 
 
 def company_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored mapping from records to companies, through chains of any length."""
-    clusters = describe_clusters(assign_clusters(named_records(read_sources(spark, data_dir))))
+    clusters = describe_clusters(assign_clusters(stack(read_sources(spark, data_dir))))
     return write_parquet(clusters, output or new_folder(spark, "clusters"))
 
 
 def golden_companies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One record per clustered company, with the values that most of its source rows report."""
-    records = named_records(read_sources(spark, data_dir))
+    records = stack(read_sources(spark, data_dir))
     return build_master(records, output or new_folder(spark, "golden"))

@@ -34,7 +34,10 @@ def rate_thresholds(reviews: DataFrame) -> DataFrame:
         scored.unpivot("is_match", list(COMPARED), "attribute", "threshold")
         .unionByName(every_threshold, allowMissingColumns=True)
         .groupBy("attribute", "threshold")
-        .agg(F.count_if("is_match").alias("matches"), F.count_if(~F.col("is_match")).alias("others"))
+        .agg(
+            F.count_if("is_match").alias("matches"),
+            F.count_if(~F.col("is_match")).alias("others"),
+        )
     )
     attribute = Window.partitionBy("attribute")
     accepted = attribute.orderBy(F.desc("threshold"))

@@ -3,8 +3,7 @@
 Linked rows are counted by multiplying row counts per key; they are never spelled out.
 """
 
-import operator
-from functools import reduce
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 
 from firmfold.functions.conflict import SCORE_BANDS, in_band
 from firmfold.functions.similarity import similarity
-from firmfold.functions.text import is_filled
-from firmfold.operators.frames import constant_rows, fan_out, named, nth, sum_if
+from firmfold.functions.text import has_token, is_filled
+from firmfold.operators.frames import complete, constant_rows, fan_out, named, nth, sum_if
 from firmfold.operators.joins import lookup
 from firmfold.plans.resolution.conflicts import rival_values
 from firmfold.sources.catalog import FB, GG, LOCATION, WB, Sources, stack
@@ -49,9 +48,8 @@ def _row_counts(*tags: str) -> list[Column]:
 def _link_groups(sources: Sources) -> DataFrame:
     """One row per group of map and social rows that link, with each source's row counts."""
     # With a null in the key the two sources do not meet, so they form groups of their own.
-    has_null = reduce(operator.or_, (F.col(key).isNull() for key in _LINK_KEY))
     pairs = stack({tag: sources[tag] for tag in (GG, FB)}).groupBy(
-        *_LINK_KEY, F.when(has_null, F.col("src")).alias("alone")
+        *_LINK_KEY, F.when(~complete(*_LINK_KEY), F.col("src")).alias("alone")
     )
     sites = sources[WB].groupBy(*LOCATION).agg(*_row_counts(WB))
     attached = {
@@ -67,7 +65,7 @@ def _product(count: str) -> Column:
         F.when(F.col(f"{prefix}_rows") > 0, F.col(f"{prefix}_{count}")).otherwise(1)
         for prefix in ("gg", "fb", "wb")
     ]
-    return reduce(operator.mul, factors)
+    return math.prod(factors)
 
 
 def measure_coverage(sources: Sources) -> DataFrame:
@@ -93,7 +91,7 @@ def rank_fanout(sources: Sources, top: int = 100) -> DataFrame:
     """The `top` link keys of the map source that give the most linked rows."""
     order = [F.desc("linked_rows"), *map(F.asc_nulls_first, _LINK_KEY)]
     leaders = (
-        _link_groups({tag: rows.dropna(subset=LOCATION) for tag, rows in sources.items()})
+        _link_groups({tag: rows.where(complete(*LOCATION)) for tag, rows in sources.items()})
         .where(F.col("gg_rows") > 0)
         .select(*_LINK_KEY, "gg_rows", "fb_rows", "wb_rows", _product("rows").alias("linked_rows"))
         .orderBy(*order)
@@ -136,13 +134,17 @@ def profile_keys(sources: Sources) -> DataFrame:
 
 def measure_agreement(sources: Sources) -> DataFrame:
     """How the map source's values score against each other source's, over all linked rows."""
-    subject = ["other_src", "attribute"]
+    subject, values = ["other_src", "attribute"], ["gg_value", "other_value"]
+    identical = F.col("gg_value") == F.col("other_value")
+    # Identical values with a token all score 100, so one stand-in is shuffled for all of them.
+    stand_in = F.when(identical & has_token("gg_value"), "same")
     scored = (
         rival_values(sources, AGREEMENT_ATTRIBUTES)
         .where(is_filled("gg_value") & is_filled("other_value"))
-        .groupBy(*subject, "gg_value", "other_value")
+        .withColumns({value: F.coalesce(stand_in, value) for value in values})
+        .groupBy(*subject, *values)
         .agg(F.sum("linked_rows").alias("rows"))
-        .withColumn("score", similarity("gg_value", "other_value"))
+        .withColumn("score", similarity(*values))
     )
     subjects = [
         {"other_src": tag, "attribute": attribute}
@@ -151,7 +153,7 @@ def measure_agreement(sources: Sources) -> DataFrame:
     ]
     figures = {
         "compared": F.coalesce(F.sum("rows"), F.lit(0)),
-        "identical": sum_if("rows", F.col("gg_value") == F.col("other_value")),
+        "identical": sum_if("rows", identical),
         **{band: sum_if("rows", in_band("score", band)) for band in SCORE_BANDS},
         "mean_score": F.sum(F.col("rows") * F.col("score")) / F.sum("rows"),
     }

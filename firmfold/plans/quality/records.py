@@ -3,15 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmfold.functions.text import (
-    MIN_PHONE_DIGITS,
-    digits,
-    has_token,
-    is_filled,
-    phone_number,
-    token_form,
-)
-from firmfold.operators.frames import fan_out, named, union_all
+from firmfold.functions.cleaning import is_well_formed_phone
+from firmfold.functions.text import has_token, is_filled, phone_number, token_form
+from firmfold.operators.frames import complete, fan_out, named, union_all
 from firmfold.operators.joins import lookup
 from firmfold.operators.votes import count_votes, elect
 from firmfold.sources.catalog import MAP, SOCIAL, Sources, priority, stack
@@ -30,8 +24,6 @@ MEASURED_ATTRIBUTES = (
     "category",
 )
 
-MAX_PHONE_DIGITS = 15
-
 
 def measure_completeness(sources: Sources) -> DataFrame:
     """Each source's fill rate for each attribute, and its rank among the sources there."""
@@ -54,14 +46,12 @@ def measure_completeness(sources: Sources) -> DataFrame:
 
 def failed_rules() -> Column:
     """The names of the validation rules that a harmonised row fails, joined by commas."""
-    phone_digits = F.length(digits("phone")).between(MIN_PHONE_DIGITS, MAX_PHONE_DIGITS)
     passes = {
         "name": F.col("name").rlike(r"[\p{L}\p{N}]"),
         "domain": F.col("domain").rlike(r"\A[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++\z"),
         "country_code": F.col("country_code").isNull()
         | F.col("country_code").rlike(r"\A[A-Za-z]{2}\z"),
-        "phone": F.col("phone").isNull()
-        | (F.col("phone").rlike(r"\A[0-9 +.()-]*+\z") & phone_digits),
+        "phone": F.col("phone").isNull() | is_well_formed_phone("phone"),
     }
     return F.concat_ws(",", *(F.when(~ok.eqNullSafe(True), rule) for rule, ok in passes.items()))
 
@@ -98,7 +88,7 @@ def find_code_conflicts(sources: Sources) -> DataFrame:
 
 
 def find_shared_domains(sources: Sources, min_names: int = 10) -> DataFrame:
-    """The domains with at least `min_names` names. A chain has one dominant name; a platform not."""
+    """The domains with `min_names` names or more. Unlike a platform, a chain has a dominant one."""
     rows = stack(sources).where(is_filled("domain") & is_filled("name"))
     ballots = rows.select("domain", F.lower("name").alias("top_name"))
     names = elect(count_votes(ballots, "domain", "top_name"), ["domain"], ["top_name"])
@@ -121,7 +111,7 @@ def find_duplicates(sources: Sources) -> DataFrame:
     """Groups of one source's rows with the same city, name tokens and phone digits."""
     group = ["src", "city", "name_key", "phone_digits"]
     variants = count_votes(
-        stack(sources).dropna(subset=["name", "phone"]),
+        stack(sources).where(complete("name", "phone")),
         *("src", "city", "domain", "name", "address", "phone"),
     )
     keys = {"name_key": token_form("name"), "phone_digits": phone_number("phone")}

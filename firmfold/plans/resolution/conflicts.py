@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.conflict import AGREEMENT_SCORE
-from firmfold.functions.similarity import form_similarity, similarity
-from firmfold.functions.text import filled, has_token, token_form
+from firmfold.functions.similarity import similarity
+from firmfold.functions.text import filled, has_token
 from firmfold.operators.frames import named, nth
 from firmfold.operators.linking import Comparison, linked_values, prefixed
 from firmfold.plans.directory.addresses import BY_LOCATION
@@ -52,7 +52,6 @@ def list_conflicts(sources: Sources) -> DataFrame:
 def pick_by_agreement(sources: Sources) -> DataFrame:
     """Wherever several values meet, choose the one whose scores against the others add up most."""
     values = {tag: prefixed(tag, "value") for tag in sources}
-    forms = {tag: prefixed(tag, "form") for tag in sources}
     comparisons = [Comparison(attribute, tuple(sources)) for attribute in WEIGHED_ATTRIBUTES]
     cases = (
         linked_values(sources, BY_LOCATION, comparisons, required="name")
@@ -65,8 +64,8 @@ def pick_by_agreement(sources: Sources) -> DataFrame:
         .distinct()
     )
     scores = {pair: "_".join(pair) for pair in combinations(sources, 2)}
-    scored = cases.withColumns({forms[tag]: token_form(values[tag]) for tag in sources}).withColumns(
-        {name: form_similarity(forms[a], forms[b]) for (a, b), name in scores.items()}
+    scored = cases.withColumns(
+        {name: similarity(values[left], values[right]) for (left, right), name in scores.items()}
     )
     standings = []
     for position, (tag, column) in enumerate(values.items()):

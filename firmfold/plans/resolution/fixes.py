@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.operators.frames import named
-from firmfold.operators.joins import lookup
+from firmfold.operators.joins import broadcast_if_small, key_filter, lookup
 from firmfold.plans.directory.addresses import ADDRESS_COLUMNS, resolve_named
 from firmfold.sources.catalog import LOCATION
 from firmfold.sources.sinks import write_parquet
@@ -20,7 +20,7 @@ def apply_fixes(addresses: DataFrame, fixes: DataFrame) -> DataFrame:
     """The distinct addresses with each field's latest fix applied, and their `fixed_fields`."""
     fix = F.struct("fixed_at", "fix_id", "new_value")
     latest = {f"{f}_fix": F.max(F.when(F.col("field_name") == f, fix)) for f in FIXABLE_FIELDS}
-    winners = fixes.groupBy(*_TARGET).agg(*named(latest))
+    winners = broadcast_if_small(fixes.groupBy(*_TARGET).agg(*named(latest)))
     corrected = {
         field: F.when(F.col(winner).isNull(), F.col(field)).otherwise(F.col(winner)["new_value"])
         for field, winner in zip(FIXABLE_FIELDS, latest, strict=True)
@@ -37,7 +37,7 @@ def apply_fixes(addresses: DataFrame, fixes: DataFrame) -> DataFrame:
 def find_unusable_fixes(addresses: DataFrame, fixes: DataFrame) -> DataFrame:
     """The fixes that change nothing, with the `reason`: 'unknown_field' or 'no_target'."""
     known = F.col("field_name").isin(*FIXABLE_FIELDS)
-    targets = addresses.select(*_TARGET).distinct()
+    targets = addresses.select(*_TARGET).transform(key_filter(fixes.select(*_TARGET))).distinct()
     orphans = lookup(fixes.where(known), targets, _TARGET, "left_anti", nulls_match=True)
     unknown = fixes.where(~known).withColumn("reason", F.lit("unknown_field"))
     return unknown.unionByName(orphans.withColumn("reason", F.lit("no_target")))

@@ -1,5 +1,7 @@
 """Other consolidations: on equal terms, by fullness, by vote, or keeping everything."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from firmfold.sources.catalog import (
     stack,
 )
 from firmfold.sources.tables import read_sources
-from firmfold.workspace import checkpoint
 
 KEPT_ATTRIBUTES = ("address", "phone", "category")
 
@@ -34,7 +35,10 @@ def consolidate_symmetric(sources: Sources) -> DataFrame:
         field: {tag: offer(filled(column), rank) for rank, tag in enumerate(sources)}
         for field, column in ADDRESS_FIELDS.items()
     }
-    origins = {"name_src": nth(sources, "company_name_rank"), "phone_src": nth(sources, "phone_rank")}
+    origins = {
+        "name_src": nth(sources, "company_name_rank"),
+        "phone_src": nth(sources, "phone_rank"),
+    }
     return (
         merge_sources(sources, LinkRule(LOCATION, anchored=False), offers)
         .where(F.col("company_name").isNotNull())
@@ -45,7 +49,10 @@ def consolidate_symmetric(sources: Sources) -> DataFrame:
 
 def rank_by_fullness(sources: Sources) -> DataFrame:
     """For each country and source: `<field>_rank`, which is 1 for the fullest source there."""
-    rates = {f: F.count_if(is_filled(column)) / F.count("*") for f, column in ADDRESS_FIELDS.items()}
+    rates = {
+        field: F.count_if(is_filled(column)) / F.count("*")
+        for field, column in ADDRESS_FIELDS.items()
+    }
     in_country = Window.partitionBy("country_name")
     ranks = {
         f"{field}_rank": F.row_number().over(in_country.orderBy(F.desc(field), priority(sources)))
@@ -57,7 +64,7 @@ def rank_by_fullness(sources: Sources) -> DataFrame:
 
 def consolidate_by_fullness(sources: Sources) -> DataFrame:
     """Consolidate, trusting for each country and field the source that fills it most often."""
-    ranks = broadcast_if_small(checkpoint(rank_by_fullness(sources)))
+    ranks = broadcast_if_small(rank_by_fullness(sources))
     ranked = {
         tag: lookup(rows, ranks, ["country_name", "src"], nulls_match=True)
         for tag, rows in sources.items()
@@ -89,7 +96,7 @@ def vote_on_addresses(sources: Sources) -> DataFrame:
 
 
 def list_values(sources: Sources) -> DataFrame:
-    """One row per company, attribute and distinct value, with a flag for each source giving it.
+    """One row per company, attribute and distinct value, with its rows and their sources.
 
     This is the form to use when one company may have more values than one cell should hold.
     """
@@ -99,22 +106,37 @@ def list_values(sources: Sources) -> DataFrame:
         .unpivot(["src", *_COMPANY_KEY], list(KEPT_ATTRIBUTES), "attribute", "value")
         .where(is_filled("value"))
     )
-    flags = {tag: F.bool_or(F.col("src") == tag) for tag in sources}
-    return reported.groupBy(*_COMPANY_KEY, "attribute", "value").agg(*named(flags))
+    return reported.groupBy(*_COMPANY_KEY, "attribute", "value").agg(
+        F.count("*").alias("row_count"), _sources_giving("value", sources).alias("sources")
+    )
 
 
 def join_values(sources: Sources) -> DataFrame:
-    """`list_values` with the values of each company and attribute joined into one cell."""
+    """One row per company and attribute, with its distinct values joined into one cell."""
+
+    def summary(attribute: str) -> Column:
+        values = F.collect_set(filled(attribute))
+        cells = {
+            "attribute": attribute,
+            "all_values": F.array_join(F.sort_array(values), "/"),
+            "value_count": F.size(values).cast("long"),
+            "sources": _sources_giving(attribute, sources),
+        }
+        return F.struct(*named(cells))
+
+    return (
+        named_records(sources)
+        .groupBy(*LOCATION, F.lower("name").alias("name_key"))
+        .agg(F.array(*map(summary, KEPT_ATTRIBUTES)).alias("summaries"))
+        .select(*_COMPANY_KEY, F.inline("summaries"))
+        .where(F.col("value_count") > 0)
+    )
 
-    def tag_if_seen(tag: str) -> Column:
-        return F.when(F.bool_or(tag), tag)
 
-    cells = {
-        "all_values": F.array_join(F.sort_array(F.collect_list("value")), "/"),
-        "value_count": F.count("*"),
-        "sources": F.concat_ws("-", *map(tag_if_seen, sorted(sources))),
-    }
-    return list_values(sources).groupBy(*_COMPANY_KEY, "attribute").agg(*named(cells))
+def _sources_giving(column: str, tags: Iterable[str]) -> Column:
+    """An aggregate: the tags of the sources that fill the column, in alphabetical order."""
+    gives = {tag: F.bool_or((F.col("src") == tag) & is_filled(column)) for tag in sorted(tags)}
+    return F.concat_ws("-", *(F.when(seen, tag) for tag, seen in gives.items()))
 
 
 def addresses_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +157,8 @@ def address_frequency_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_all_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category, phone and address that any source reports for a company."""
     return join_values(read_sources(spark, data_dir))
+
+
+def company_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category, phone and address of a company in a row of its own, with its sources."""
+    return list_values(read_sources(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.text import phone_number
-from firmfold.operators.frames import named, nth
+from firmfold.operators.frames import complete, named, nth
 from firmfold.sources.catalog import LOCATION, Sources, stack
 from firmfold.sources.tables import read_sources
 
@@ -19,7 +19,7 @@ def count_agreement_patterns(sources: Sources) -> DataFrame:
     A source claims a number at a location if it reports no other there. In the array `sides`,
     sources that claim the same number have the same entry, and those without a claim have null.
     """
-    numbers = stack(sources).dropna(subset=LOCATION).withColumn("number", phone_number("phone"))
+    numbers = stack(sources).where(complete(*LOCATION)).withColumn("number", phone_number("phone"))
     claims = {}
     for tag in sources:
         own = F.when(F.col("src") == tag, F.col("number"))

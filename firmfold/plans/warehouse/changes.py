@@ -46,15 +46,16 @@ class RecordStore:
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply those changes that come after what each record has seen, as one batch."""
         order = F.struct(*CHANGE_ORDER)
-        changed = self.table.read().where(F.col("change_id").isNotNull())
+        changed = self.table.read(changes.select(*RECORD)).where(F.col("change_id").isNotNull())
         seen = changed.select(*RECORD, order.alias("seen"))
         compared = lookup(last_changes(changes), seen, RECORD, nulls_match=True)
         newer = compared.where(F.col("seen").isNull() | (order > F.col("seen")))
         self.table.commit(batch or self.table.batches()[-1] + 1, newer)
 
-    def read(self) -> DataFrame:
+    def read(self, around: DataFrame | None = None) -> DataFrame:
         """The rows that are not deleted, each with the `change_id` that made it, if any."""
-        return self.table.read().where(~F.col("deleted")).select(*RECORD, *DETAILS, "change_id")
+        living = self.table.read(around).where(~F.col("deleted"))
+        return living.select(*RECORD, *DETAILS, "change_id")
 
 
 class IncrementalDirectory:
@@ -66,7 +67,8 @@ class IncrementalDirectory:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.records = RecordStore(spark, f"{path}/records")
-        self.addresses = KeyedTable(spark, f"{path}/addresses", text_schema(ADDRESS_COLUMNS), LOCATION)
+        schema = text_schema(ADDRESS_COLUMNS)
+        self.addresses = KeyedTable(spark, f"{path}/addresses", schema, LOCATION)
 
     def initialise(self, sources: Sources) -> None:
         """Store the sources and their addresses, unless that was done before."""
@@ -96,8 +98,7 @@ class IncrementalDirectory:
         if batch in self.addresses.batches():
             return
         touched = self.records.table.written_by(batch).select(*LOCATION).distinct()
-        records = lookup(self.records.read(), touched, LOCATION, "left_semi", nulls_match=True)
-        rebuilt = consolidate(split_by_source(checkpoint(records)))
+        rebuilt = consolidate(split_by_source(checkpoint(self.records.read(around=touched))))
         cleared = touched.withColumn("_removed", F.lit(True))
         self.addresses.commit(batch, union_all([rebuilt, cleared], pad=True))
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,13 +69,14 @@ def load_star(addresses: DataFrame, warehouse: str) -> DataFrame:
 
 def check_keys(facts: DataFrame, tables: dict[Dimension, DataFrame]) -> None:
     """Raise unless every key in the facts has exactly one row in its dimension."""
-    used = facts.select(fan_out({"dimension": d.name, "key": F.col(d.key), "rows": 0} for d in tables))
-    offered = [
-        table.select(*named({"dimension": d.name, "key": F.col(d.key), "rows": 1}))
-        for d, table in tables.items()
-    ]
-    counts = union_all([used, *offered]).groupBy("dimension", "key").agg(F.sum("rows").alias("rows"))
-    faulty = counts.where(F.col("rows") != 1).count()
+
+    def entry(dimension: Dimension, rows: int) -> dict[str, Any]:
+        return {"dimension": dimension.name, "key": F.col(dimension.key), "rows": rows}
+
+    used = facts.select(fan_out(entry(dimension, 0) for dimension in tables))
+    offered = [table.select(*named(entry(dimension, 1))) for dimension, table in tables.items()]
+    keys = union_all([used, *offered]).groupBy("dimension", "key")
+    faulty = keys.agg(F.sum("rows").alias("rows")).where(F.col("rows") != 1).count()
     if faulty:
         raise ValueError(f"{faulty} keys do not have exactly one dimension row.")
 

@@ -18,6 +18,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams remember every key, which is more than should be kept on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -29,7 +34,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def task_budget(spark: SparkSession) -> int:
     """How many rows, or pairs of rows, one key may put into one task before it is split."""
-    return int(spark.conf.get(TASK_BUDGET, "250000"))
+    return int(spark.conf.get(TASK_BUDGET, "2000000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

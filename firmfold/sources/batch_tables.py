@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmfold.operators.frames import no_rows
-from firmfold.operators.joins import lookup
+from firmfold.operators.joins import key_filter, lookup
 from firmfold.sources.files import folders_with, touch
 
 _MARKER = "_COMMITTED"
@@ -46,7 +46,8 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all committed batches, or of those numbered below `before`."""
-        return self.read_batches(_below(self.batches(), before)).drop("batch")
+        batches = [batch for batch in self.batches() if before is None or batch < before]
+        return self.read_batches(batches).drop("batch")
 
 
 class KeyedTable:
@@ -81,31 +82,32 @@ class KeyedTable:
         """Replace the keys of `rows`. A row whose `_removed` is true only clears its key."""
         removed = F.col("_removed").eqNullSafe(True) if "_removed" in rows.columns else F.lit(False)
         self._changes.commit(batch, rows.withColumn("_removed", removed))
-        if len(self._layers(None)[1]) > self.snapshot_every:
+        if len(self._layers()[1]) > self.snapshot_every:
             self._snapshots.commit(batch, self.read().withColumn("_removed", F.lit(False)))
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""
         return self._changes.read_batches([batch]).where(~F.col("_removed")).select(*self.columns)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before the given batch."""
-        rows, later = self._layers(before)
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The current rows.
+
+        `around` may hold values of some key columns. Rows with other values are then dropped as
+        they are scanned, as by `key_filter`, so that the work follows the size of `around`.
+        """
+        wanted = (lambda rows: rows) if around is None else key_filter(around)
+        full_copy, later = self._layers()
+        rows = wanted(full_copy)
         if later:
-            changes = self._changes.read_batches(later)
+            changes = wanted(self._changes.read_batches(later))
             newest = changes.groupBy(*self.keys).agg(F.max("batch").alias("_newest"))
             stamped = lookup(rows.unionByName(changes), newest, self.keys, nulls_match=True)
             rows = stamped.where(F.col("batch") == F.coalesce("_newest", "batch"))
         return rows.where(~F.col("_removed")).select(*self.columns)
 
-    def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
+    def _layers(self) -> tuple[DataFrame, list[int]]:
         """The last full copy, which is at first the oldest batch, and the batches after it."""
-        batches = _below(self.batches(), before)
-        snapshot = _below(self._snapshots.batches(), before)[-1:]
+        batches, snapshot = self.batches(), self._snapshots.batches()[-1:]
         if not snapshot:
             return self._changes.read_batches(batches[:1]), batches[1:]
         return self._snapshots.read_batches(snapshot), [b for b in batches if b > snapshot[0]]
-
-
-def _below(batches: list[int], limit: int | None) -> list[int]:
-    return [batch for batch in batches if limit is None or batch < limit]

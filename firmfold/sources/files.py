@@ -1,6 +1,7 @@
 """The few file system calls that the DataFrame API lacks, on any storage Spark can reach."""
 
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of one of a DataFrame's `inputFiles`."""
+    file_system, resolved = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(resolved).getLen()
+
+
 def folders_with(spark: SparkSession, path: str, marker: str) -> list[str]:
     """The names of the folders directly below `path` that hold a file called `marker`."""
     file_system, pattern = _resolve(spark, f"{path}/*/{marker}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.sources.catalog import text_schema
+from firmfold.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +36,10 @@ def write_parquet(
 
     With `keep_other_partitions`, only the folders for which there are rows are replaced.
     """
-    mode = "dynamic" if keep_other_partitions else "static"
-    _writer(rows, partition_by, single_file).option("partitionOverwriteMode", mode).parquet(path)
+    options = {"partitionOverwriteMode": "dynamic" if keep_other_partitions else "static"}
+    options |= {"maxRecordsPerFile": "0"} if single_file else {}
+    writer = _gathered(rows, partition_by, single_file).write.mode("overwrite").options(**options)
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -52,17 +55,28 @@ def write_csv(
     delimiter: str = ",",
     partition_by: Sequence[str] = (),
     single_file: bool = False,
-    order_by: Sequence[str] = (),
 ) -> None:
-    """Replace the folder at `path` by CSV files with a header; `order_by` puts nulls first."""
-    _writer(rows, partition_by, single_file, order_by).options(
-        **_CSV_DIALECT,
-        sep=delimiter,
-        lineSep="\n",
-        quoteAll=True,
-        partitionOverwriteMode="static",
-        maxRecordsPerFile=0 if single_file else _CSV_ROWS_PER_FILE,
-    ).csv(path)
+    """Replace the folder at `path` by CSV files with a header."""
+    writer = _csv_writer(_gathered(rows, partition_by, single_file), single_file)
+    writer.partitionBy(*partition_by).csv(path, sep=delimiter)
+
+
+def write_ordered_csv(
+    rows: DataFrame, path: str, order_by: Sequence[str], *, single_file: bool = False
+) -> DataFrame:
+    """`write_csv` with the files and their rows in order, nulls first; returns the rows.
+
+    The rows are computed once and stored, since ordering reads them twice. Their stored position
+    breaks ties, so that rows with one and the same sort key can be cut into several ranges.
+    """
+    rows, order = checkpoint(rows), [F.asc_nulls_first(column) for column in order_by]
+    if single_file:
+        ordered = rows.repartition(1).sortWithinPartitions(*order)
+    else:
+        numbered = rows.withColumn("_position", F.monotonically_increasing_id())
+        ordered = numbered.orderBy(*order, "_position").drop("_position")
+    _csv_writer(ordered, single_file).csv(path)
+    return rows
 
 
 def read_csv(
@@ -82,16 +96,17 @@ def read_csv(
     return reader.schema(text_schema(columns)).csv(path).select(*columns)
 
 
-def _writer(
-    rows: DataFrame, partition_by: Sequence[str], single_file: bool, order_by: Sequence[str] = ()
-) -> DataFrameWriter:
+def _gathered(rows: DataFrame, partition_by: Sequence[str], single_file: bool) -> DataFrame:
     if single_file and partition_by:
         raise ValueError("One file cannot be spread over partition folders.")
-    order = [F.asc_nulls_first(column) for column in (*partition_by, *order_by)]
-    if single_file:
-        rows = rows.repartition(1)
-        rows = rows.sortWithinPartitions(*order) if order_by else rows
-    elif order_by:
-        rows = rows.orderBy(*order)
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-    return writer.option("maxRecordsPerFile", 0) if single_file else writer
+    return rows.repartition(1) if single_file else rows
+
+
+def _csv_writer(rows: DataFrame, single_file: bool) -> DataFrameWriter:
+    return rows.write.mode("overwrite").options(
+        **_CSV_DIALECT,
+        lineSep="\n",
+        quoteAll=True,
+        partitionOverwriteMode="static",
+        maxRecordsPerFile=0 if single_file else _CSV_ROWS_PER_FILE,
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.text import first_filled
-from firmfold.operators.frames import named
+from firmfold.operators.frames import complete, named
 from firmfold.plans.directory.addresses import ADDRESS_COLUMNS, ADDRESS_FIELDS, PRIORITY
 from firmfold.sources.batch_tables import KeyedTable
 from firmfold.sources.catalog import LOCATION, RECORD, TAGS
@@ -43,8 +43,7 @@ def maintain_locations(changes: DataFrame, output: str, interval: str | None = N
         return first_filled(*(if_present(tag, F.col(tag)[column]) for tag in order))
 
     resolved = (
-        changes.where(F.col("src").isin(*TAGS))
-        .dropna(subset=LOCATION)
+        changes.where(F.col("src").isin(*TAGS) & complete(*LOCATION))
         .groupBy(*LOCATION)
         .agg(*named(latest))
         .withColumns({field: resolve(field, column) for field, column in ADDRESS_FIELDS.items()})
@@ -81,8 +80,11 @@ def maintain_hourly_counts(
 
 def _maintain(rows: DataFrame, keys: Sequence[str], output: str, interval: str | None) -> LiveTable:
     table = KeyedTable(rows.sparkSession, f"{output}/table", rows.drop("_removed").schema, keys)
-    query = start_stream(rows, output, lambda updated, batch: table.commit(batch, updated), interval)
-    return LiveTable(query, table.read)
+
+    def write_batch(updated: DataFrame, batch: int) -> None:
+        table.commit(batch, updated)
+
+    return LiveTable(start_stream(rows, output, write_batch, interval), table.read)
 
 
 def stream_current_records(

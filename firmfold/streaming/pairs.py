@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.text import digits, filled
-from firmfold.operators.frames import named
-from firmfold.operators.joins import balanced_join
+from firmfold.operators.frames import complete, named, union_all
+from firmfold.operators.joins import balanced_join, key_filter
 from firmfold.operators.linking import prefixed
 from firmfold.sources.batch_tables import BatchLog
 from firmfold.sources.catalog import FB, GG
@@ -34,37 +34,53 @@ def pair_updates(changes: DataFrame, output: str, interval: str | None = None) -
     measured = {"at": F.unix_micros("changed_at"), "number": filled(digits("phone"))}
     upserts = (
         changes.where(F.col("src").isin(GG, FB) & ~is_delete())
-        .dropna(subset=_PLACE)
+        .where(complete(*_PLACE))
         .select("change_id", "src", *_PLACE, *named(measured))
     )
     seen = BatchLog(spark, f"{output}/seen", upserts.schema)
     pairs = BatchLog(spark, f"{output}/pairs", _PAIR_SCHEMA)
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        first, last = arrived.agg(F.min("at") - MAX_LAG, F.max("at") + MAX_LAG).first()
-        # Parquet statistics turn this range into skipped files.
-        in_reach = F.col("at").between(first, last)
-        earlier = seen.read(before=batch).where(in_reach)
-        seen.commit(batch, arrived.distinct().join(earlier, "change_id", "left_anti"))
-        nearby = seen.read_batches(seen.batches()).where(in_reach)
-        pairs.commit(batch, _new_pairs(nearby.withColumn("is_new", F.col("batch") == batch)))
+        seen.commit(batch, arrived)
+        new = seen.read_batches([batch]).drop("batch")
+        nearby = _within_reach(seen.read(before=batch), new)
+        pairs.commit(batch, _new_pairs(new, nearby))
 
-    return LiveTable(start_stream(upserts, output, write_batch, interval), pairs.read)
+    once = upserts.dropDuplicates(["change_id"])
+    return LiveTable(start_stream(once, output, write_batch, interval), pairs.read)
 
 
-def _new_pairs(upserts: DataFrame) -> DataFrame:
-    """Joining on the day as well keeps a location's long history from meeting itself whole."""
-    day = F.floor(F.col("at") / MAX_LAG)
+def _within_reach(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier changes at the new ones' places. The time range lets Parquet skip whole files."""
+    first, last = new.agg(F.min("at") - MAX_LAG, F.max("at") + MAX_LAG).first()
+    in_time = earlier.where(F.col("at").between(first, last))
+    return in_time.transform(key_filter(new.select(*_PLACE)))
 
-    def side(tag: str, days: Column) -> DataFrame:
-        own = {prefixed(tag, c): F.col(c) for c in ("change_id", "at", "number", "is_new")}
-        return upserts.where(F.col("src") == tag).select(*_PLACE, days.alias("day"), *named(own))
 
-    lag = F.col("fb_at") - F.col("gg_at")
-    near_days = F.explode(F.sequence(day - 1, day + 1))
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs with at least one new change.
+
+    The day is part of the join key, so that a location's history does not meet itself whole. So
+    is the social change's age: an earlier map change asks only for new partners.
+    """
+    upserts = union_all(
+        rows.withColumn("is_new", F.lit(is_new)) for rows, is_new in ((new, True), (earlier, False))
+    )
+
+    def side(tag: str, days: Column, partner_ages: Column) -> DataFrame:
+        own = {prefixed(tag, column): F.col(column) for column in ("change_id", "at", "number")}
+        return (
+            upserts.where(F.col("src") == tag)
+            .withColumn("day", F.explode(days))
+            .select(*_PLACE, "day", F.explode(partner_ages).alias("fb_is_new"), *named(own))
+        )
+
+    day, lag = F.floor(F.col("at") / MAX_LAG), F.col("fb_at") - F.col("gg_at")
+    listings = side(GG, F.array(day), F.array_distinct(F.array(F.lit(True), ~F.col("is_new"))))
+    pages = side(FB, F.sequence(day - 1, day + 1), F.array("is_new"))
     return (
-        balanced_join(side(GG, day), side(FB, near_days), [*_PLACE, "day"])
-        .where((F.col("gg_is_new") | F.col("fb_is_new")) & (F.abs(lag) <= MAX_LAG))
+        balanced_join(listings, pages, [*_PLACE, "day", "fb_is_new"])
+        .where(F.abs(lag) <= MAX_LAG)
         .withColumn("lag_seconds", (lag / _SECOND).cast("long"))
         .withColumn("same_phone", F.col("gg_number") == F.col("fb_number"))
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.functions.text import is_filled
-from firmfold.operators.frames import fan_out
-from firmfold.operators.joins import lookup
+from firmfold.functions.text import fingerprint, is_filled
+from firmfold.operators.frames import complete, nth
+from firmfold.operators.joins import key_filter, lookup
 from firmfold.plans.directory.addresses import resolve_named
 from firmfold.sources.batch_tables import BatchLog
 from firmfold.sources.catalog import COMPANY, LOCATION
@@ -13,7 +13,7 @@ from firmfold.sources.feed import is_delete
 from firmfold.sources.sinks import write_parquet
 from firmfold.sources.tables import read_sources, stream_table
 from firmfold.streaming.runner import LiveTable, start_stream
-from firmfold.workspace import new_folder
+from firmfold.workspace import checkpoint, new_folder
 
 # What the master may know of a record, from the most to the least.
 KNOWLEDGE = {"known_company": COMPANY, "known_location": LOCATION, "known_domain": ("domain",)}
@@ -22,36 +22,42 @@ KNOWLEDGE = {"known_company": COMPANY, "known_location": LOCATION, "known_domain
 def screen_changes(
     changes: DataFrame, master: DataFrame, output: str, interval: str | None = None
 ) -> LiveTable:
-    """Append each upsert once, with a `status` that says how much of it the master knows."""
-    index = _index_master(master, f"{output}/master")
+    """Append each upsert once, with a `status` that says how much of it the master knows.
+
+    The master is first reduced to a narrow index of its keys. Each batch scans that index for
+    its own keys, so the master is not shuffled again and again.
+    """
+    master_keys = master.select(*_folded("company_name")).select(F.explode(_keys()).alias("key"))
+    index = write_parquet(master_keys.distinct(), f"{output}/master")
     schema = "change_id bigint, src string, status string"
     screened = BatchLog(changes.sparkSession, f"{output}/screened", schema)
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        unseen = arrived.distinct().join(screened.read(before=batch), "change_id", "left_anti")
-        for level, key in KNOWLEDGE.items():
-            known = index.where(F.col("level") == level).select(*key, F.col("level").alias(level))
-            unseen = lookup(unseen, known, key)
-        status = F.coalesce(F.when(~is_filled("domain"), "no_domain"), *KNOWLEDGE, F.lit("new"))
-        screened.commit(batch, unseen.withColumn("status", status))
+        screened.commit(batch, _classify(checkpoint(arrived), index))
 
     upserts = changes.where(~is_delete()).select("change_id", "src", *_folded("name"))
-    return LiveTable(start_stream(upserts, output, write_batch, interval), screened.read)
+    once = upserts.dropDuplicates(["change_id"])
+    return LiveTable(start_stream(once, output, write_batch, interval), screened.read)
 
 
 def _folded(name: str) -> list[Column | str]:
     return [*LOCATION, F.lower(name).alias("name")]
 
 
-def _index_master(master: DataFrame, path: str) -> DataFrame:
-    """Store the master's distinct keys of each level, so that no batch has to derive them."""
-    nothing = F.lit(None).cast("string")
-    levels = fan_out(
-        {"level": level} | {c: F.col(c) if c in key else nothing for c in COMPANY}
-        for level, key in KNOWLEDGE.items()
+def _keys() -> Column:
+    """A record's key at each level of `KNOWLEDGE`; null where it lacks a part of the key."""
+    return F.array(*(F.when(complete(*key), fingerprint(*key)) for key in KNOWLEDGE.values()))
+
+
+def _classify(upserts: DataFrame, index: DataFrame) -> DataFrame:
+    change = ["change_id", "src", "has_domain"]
+    asked = upserts.withColumn("has_domain", is_filled("domain")).select(
+        *change, F.posexplode(_keys()).alias("level", "key")
     )
-    keys = master.select(*_folded("company_name")).select(levels).distinct()
-    return write_parquet(keys, path, partition_by=["level"])
+    known = index.transform(key_filter(asked.select("key"))).withColumn("is_known", F.lit(True))
+    best_known = nth(KNOWLEDGE, F.min(F.when(F.col("is_known"), F.col("level"))))
+    status = F.coalesce(F.when(~F.col("has_domain"), "no_domain"), best_known, F.lit("new"))
+    return lookup(asked, known, ["key"]).groupBy(*change).agg(status.alias("status"))
 
 
 def stream_check_against_master(

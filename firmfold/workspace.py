@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmfold.session import run_together
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -35,6 +39,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_all(frames: Iterable[DataFrame]) -> list[DataFrame]:
+    """`checkpoint` for several frames, which are computed at the same time."""
+    frames = list(frames)
+    return run_together(frames[0].sparkSession, *(partial(checkpoint, each) for each in frames))
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a Parquet table in the shared folder.
 

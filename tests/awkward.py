@@ -13,7 +13,14 @@ START = datetime.datetime(2025, 3, 1, tzinfo=datetime.UTC)
 BUSY_LOCATION = {"domain": "hub.example", "country_name": "norland", "city": "saint anna"}
 
 VALUES = {
-    "domain": ["a.example", "b.example", "c.test", "A.Example", "https://www.a.example/x?y", "www."],
+    "domain": [
+        "a.example",
+        "b.example",
+        "c.test",
+        "A.Example",
+        "https://www.a.example/x?y",
+        "www.",
+    ],
     "country_code": ["xa", "xa", "xa", "xb", "XA ", "xyz"],
     "country_name": ["norland", "norland", "Norland ", "süd/west, isles", "007"],
     "region_code": ["r1", "r1", "r2", "R1"],
@@ -27,7 +34,7 @@ VALUES = {
         "Acme Bakerry Ltd",
         "Acme",
         'Café "Été" \\',
-        "Café Eté",
+        "Cafe\u0301 Ete\u0301",
         "Пекарня 7",
         "😀 Mart_1",
         "𝒜 Ａ",
@@ -39,7 +46,7 @@ VALUES = {
         "1 Main Street, Ely",
         "ely, main street 1",
         "1 main st, 00120, ely",
-        "12 Mill \t Road Unit 3",
+        "12 Mill\xa0\t Road Unit 3",
         "po box 9",
         " lead,\r\ntrail\r ",
         "???",
@@ -58,7 +65,7 @@ VALUES = {
     ],
     "category": ["Bakers", "bakers ", "Bakers|Cafes| bakers|", "Cafes", "|", "Odd; Jobs"],
 }
-OTHER_VALUES = ["x", '"', "\\", "#first", "a,b;c", "NULL", "\\N", "﻿mark", "nul\x00"]
+OTHER_VALUES = ["x", '"', "\\", "#first", "a,b;c", "NULL", "\\N", "\ufeffmark", "nul\x00"]
 
 
 def tables(seed, size=60):

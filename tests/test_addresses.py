@@ -60,7 +60,8 @@ def test_a_location_with_trillions_of_combinations_costs_only_its_result(spark):
     size = 20_000
     own = {column: F.col("id").cast("string") for column in COMMON_COLUMNS}
     shared = {column: F.lit(value) for column, value in (HERE | {"region_name": "coast"}).items()}
-    sources = {tag: spark.range(size).withColumns(own | shared | {"src": F.lit(tag)}) for tag in TAGS}
+    rows = spark.range(size).withColumns(own | shared)
+    sources = {tag: rows.withColumn("src", F.lit(tag)) for tag in TAGS}
     assert consolidate(sources).count() == size
     assert list_domains(sources).count() == 1
     assert values(measure_coverage(sources)) == {("norland", "GG-FB-WB", size**3, 0)}
@@ -75,7 +76,8 @@ def test_the_checks_add_up(spark, awkward_dir):
 def test_reconciliation_notices_an_invented_address(spark):
     place = "domain string, country_name string, city string"
     listed = frame(spark, [{"name": "Acme"}], f"{place}, name string")
-    kept = frame(spark, [{"company_name": n} for n in ("ACME", "Other")], f"{place}, company_name string")
+    names = [{"company_name": name} for name in ("ACME", "Other")]
+    kept = frame(spark, names, f"{place}, company_name string")
     assert tuple(reconcile(listed, kept).first()) == (0, 1)
 
 

@@ -20,6 +20,7 @@ ROUTED = [
     "addresses_symmetric",
     "attribute_agreement",
     "company_clusters",
+    "golden_companies",
     "linked_sources",
     "low_similarity_count",
     "similarity_weighted_pick",

@@ -46,7 +46,8 @@ def test_ingest_maps_cells_by_header_and_sets_broken_lines_aside(spark, tmp_path
     table = ingest_extract(spark, f"{tmp_path}/in/map_dataset.*", f"{tmp_path}/out", load_date=DAY)
 
     records = Counter([("007", 'a, "b" \\ \\c'), ("1", None), (" 2 ", None), ("3", 'mid"quote')])
-    assert bag(table, "phone", "name") == bag(spark.table("map_dataset"), "phone", "name") == records
+    assert bag(table, "phone", "name") == records
+    assert bag(spark.table("map_dataset"), "phone", "name") == records
     assert "version" not in spark.table("map_dataset").columns
     assert (tmp_path / "out/version=0/ingestion_date=2025-02-14").is_dir()
     assert bag(spark.read.parquet(f"{tmp_path}/out/{QUARANTINE}"), "line_no", "reason") == Counter(
@@ -71,9 +72,10 @@ def test_headerless_files_get_columns_by_position(spark, tmp_path):
 
 
 def test_sources_are_loaded_as_views_and_drift_is_reported(spark, tmp_path):
-    write_file(tmp_path / "in/2025-02-14/site_dataset.csv", "legal_name;tld", "A, Inc;test")
-    write_file(tmp_path / "in/2025-02-14/social_dataset.1.csv", ",".join(SOCIAL.columns))
-    write_file(tmp_path / "in/2025-02-14/social_dataset.2.csv", ",".join(["x", *SOCIAL.columns[1:]]))
+    delivery = tmp_path / "in/2025-02-14"
+    write_file(delivery / "site_dataset.csv", "legal_name;tld", "A, Inc;test")
+    write_file(delivery / "social_dataset.1.csv", ",".join(SOCIAL.columns))
+    write_file(delivery / "social_dataset.2.csv", ",".join(["x", *SOCIAL.columns[1:]]))
     loaded = load_extracts(spark, f"{tmp_path}/in")
     assert list(bag(loaded, "delivered_on", "src", "name")) == [(DAY, "WB", "A, Inc")]
     assert spark.table(SITE.view).first().tld == "test"
@@ -104,7 +106,8 @@ def test_validation_quarantines_faulty_lines(spark, tmp_path):
 
 def test_reload_publishes_only_the_latest_delivery_and_mends_itself(spark, tmp_path):
     def published():
-        return list(bag(reload_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/out"), "company_name"))
+        table = reload_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        return list(bag(table, "company_name"))
 
     write_file(tmp_path / "in/2025-02-14/map_dataset.csv", "name", "Old")
     assert published() == [("Old",)]
@@ -120,7 +123,8 @@ def test_reloading_a_date_leaves_the_files_of_other_dates(spark, tmp_path):
     records = frame(spark, [("a", DAY), ("a", later)] * 2, "name string, delivered_on date")
     write_stamped(records, str(tmp_path), F.col("delivered_on"))
     files = set(tmp_path.glob("*/ingestion_date=2025-02-14/*"))
-    assert bag(reload_date(records, str(tmp_path), later), "ingestion_date") == {(DAY,): 2, (later,): 1}
+    reloaded = reload_date(records, str(tmp_path), later)
+    assert bag(reloaded, "ingestion_date") == {(DAY,): 2, (later,): 1}
     assert set(tmp_path.glob("*/ingestion_date=2025-02-14/*")) == files
 
 
@@ -135,14 +139,18 @@ def test_encoded_csv_reads_back_what_a_csv_writer_wrote(spark, tmp_path):
     draw, files, expected = random.Random(0), [], []
     for number, charset in enumerate(CHARSETS * 8):
         alphabet = 'a é",\r\n\\' + ("" if charset == "ISO-8859-1" else "Ж😀")
-        records = [["".join(draw.choices(alphabet, k=draw.randrange(4))) for _ in range(6)] for _ in range(5)]
+        records = [
+            ["".join(draw.choices(alphabet, k=draw.randrange(4))) for _ in FIELD_WIDTHS]
+            for _ in range(5)
+        ]
         records[-1][0] *= 5000
-        text = io.StringIO("" if charset == "ISO-8859-1" else "﻿" * (number % 2), newline="")
+        text = io.StringIO("" if charset == "ISO-8859-1" else "\ufeff" * (number % 2), newline="")
         text.seek(0, io.SEEK_END)
         csv.writer(text).writerows([list(FIELD_WIDTHS), *records])
         files.append((charset, text.getvalue().encode(charset)))
         expected += [(number, n, *(c or None for c in r)) for n, r in enumerate(records, start=1)]
-    assert read_legacy(spark, tmp_path, read_encoded_csv, "csv", files) == (Counter(expected), set())
+    accepted, rejects = read_legacy(spark, tmp_path, read_encoded_csv, "csv", files)
+    assert (accepted, rejects) == (Counter(expected), set())
 
 
 def test_encoded_csv_rejects_what_is_broken(spark, tmp_path):
@@ -170,7 +178,7 @@ def test_encoded_csv_rejects_what_is_broken(spark, tmp_path):
 def test_fixed_width_counts_code_points(spark, tmp_path, charset):
     values = ("😀.example", " Café\t", None, "x" * 28, "1 Lane", "0" * 16)
     line = "".join((v or "").ljust(w) for v, w in zip(values, FIELD_WIDTHS.values(), strict=True))
-    files = [(charset, f"﻿{line}beyond\r\n   \n\nshort".encode(charset)), (charset, b"\xff")]
+    files = [(charset, f"\ufeff{line}beyond\r\n   \n\nshort".encode(charset)), (charset, b"\xff")]
     records, rejects = read_legacy(spark, tmp_path, read_fixed_width, "fixed", files)
     assert records == Counter([(0, 1, *values), (0, 2, "short", *[None] * 5)])
     assert rejects == {(1, None, "invalid_bytes")}

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from firmfold.operators.joins import balanced_join, broadcast_if_small, lookup
+from firmfold.operators import frames
+from firmfold.operators.joins import balanced_join, broadcast_if_small, key_filter, lookup
 from firmfold.session import BROADCAST_BYTES, TASK_BUDGET
 from tests.support import bag, final_plan, frame, settings
 
@@ -30,7 +31,7 @@ def test_copies_of_one_key_are_spread_over_all_tasks(spark, key, rows, joined):
     copies = spark.range(rows).select(F.lit(key).cast("string").alias("key"))
     with settings(spark, {TASK_BUDGET: 400}):
         result = balanced_join(copies, copies, ["key"], "full")
-        per_task = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+        per_task = dict(result.groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(per_task) == joined
     assert max(per_task) < joined / 5
 
@@ -59,3 +60,21 @@ def test_broadcast_follows_the_measured_size(spark, limit, broadcast):
     with settings(spark, NO_BROADCAST | {BROADCAST_BYTES: limit}):
         joined = lookup(spark.range(100), broadcast_if_small(spark.range(50)), ["id"], "inner")
         assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
+
+
+def test_key_filter_keeps_null_keys_and_does_not_shuffle_the_table(spark):
+    table = frame(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, n int")
+    with settings(spark, NO_BROADCAST):
+        kept = table.transform(key_filter(frame(spark, [("a",), ("a",), (None,)], "key string")))
+        assert "Exchange hashpartitioning" not in final_plan(kept)
+    assert sorted(row.n for row in kept.collect()) == [1, 2, 4]
+
+
+@pytest.mark.parametrize(("split_bytes", "shuffled"), [(10**6, True), (1, False)])
+def test_only_small_scans_are_spread(spark, tmp_path, monkeypatch, split_bytes, shuffled):
+    path = f"{tmp_path}/100% odd+name"
+    spark.range(1000, numPartitions=1).write.parquet(path)
+    monkeypatch.setattr(frames, "_SPLIT_BYTES", split_bytes)
+    several_cores = spark.sparkContext.defaultParallelism > 1
+    plan = final_plan(frames.spread(spark.read.parquet(path)))
+    assert ("Exchange" in plan) == (shuffled and several_cores)

@@ -40,11 +40,13 @@ def test_unsupervised_matcher_is_accurate_without_any_label(spark, sample_dir, t
     reviews = table_rows(sample_dir, "match_reviews")
     scored = by_review(unsupervised_pair_matcher(spark, sample_dir, f"{tmp_path}/weights"))
     assert f1(scored, [r for r in reviews if r["is_match"] is not None]) >= 0.85
-    weights = {row[:2]: row.match_weight for row in spark.read.parquet(f"{tmp_path}/weights").collect()}
+    stored = spark.read.parquet(f"{tmp_path}/weights")
+    weights = {row[:2]: row.match_weight for row in stored.collect()}
     assert weights["phone", "equal"] > 0 > weights["phone", "different"]
 
     blind = [review | {"is_match": None, "tool_score": None} for review in reviews[::-1]]
-    assert by_review(unsupervised_pair_matcher(spark, write_tables(tmp_path, match_reviews=blind))) == scored
+    unlabelled = write_tables(tmp_path, match_reviews=blind)
+    assert by_review(unsupervised_pair_matcher(spark, unlabelled)) == scored
 
 
 @pytest.mark.parametrize("matcher", [learned_pair_matcher, unsupervised_pair_matcher])
@@ -68,9 +70,11 @@ def test_categories_are_predicted_well_for_held_out_listings(spark, sample_dir,
 
 @pytest.mark.parametrize(("training", "expected"), [([], None), ([{"category": "Only "}], "Only ")])
 def test_categories_with_hardly_any_training_rows(spark, tmp_path, training, expected):
-    listings = [*training, {"category": " "}, {"category": "Held out", "zip_code": "10", "name": "x"}]
+    held_out = {"category": "Held out", "zip_code": "10", "name": "x"}
+    listings = [*training, {"category": " "}, held_out]
     rows = learned_category_fill(spark, write_tables(tmp_path, map_listings=listings)).collect()
-    assert {row.data_split: row.predicted_category for row in rows} == {"missing": expected, "test": expected}
+    predicted = {row.data_split: row.predicted_category for row in rows}
+    assert predicted == {"missing": expected, "test": expected}
 
 
 def test_learned_consolidation_recovers_planted_companies(spark, sample_dir, tmp_path):
@@ -78,7 +82,8 @@ def test_learned_consolidation_recovers_planted_companies(spark, sample_dir, tmp
     draw, listings, pages, sites = random.Random(0), [], [], []
     for number in range(80):
         brand = "chainco" if number < 40 else "".join(draw.choices("abcdefghiklmnoprstu", k=9))
-        city, phone, domain = ("ely", "saint anna")[number % 2], f"155501{number:02}", f"{brand}.test"
+        city = ("ely", "saint anna")[number % 2]
+        phone, domain = f"155501{number:02}", f"{brand}.test"
         listings.append(
             {
                 "domain": domain if number < 40 else "platform.example",
@@ -98,7 +103,9 @@ def test_learned_consolidation_recovers_planted_companies(spark, sample_dir, tmp
                 "categories": str(number),
             }
         )
-        sites.append({"root_domain": domain, "main_city": city, "phone": phone, "s_category": str(number)})
+        sites.append(
+            {"root_domain": domain, "main_city": city, "phone": phone, "s_category": str(number)}
+        )
     vague = {"domain": "chainco.test", "name": "Chainco Bakery"}
     data_dir = write_tables(
         tmp_path,
@@ -113,3 +120,16 @@ def test_learned_consolidation_recovers_planted_companies(spark, sample_dir, tmp
     members = spark.read.parquet(f"{tmp_path}/out/members")
     assert members.count() == 3 * 80 + 7
     assert members.select("company_id", "category").dropna().distinct().count() == 80
+
+
+def test_branches_behind_one_switchboard_stay_apart(spark, sample_dir, tmp_path):
+    # A made-up chain whose branches differ in nothing but the address.
+    chain = {"domain": "chainco.test", "name": "Chainco", "city": "ely", "phone": "+15550100"}
+    data_dir = write_tables(
+        tmp_path,
+        map_listings=[chain | {"address": f"{number} Mill Road"} for number in range(1, 4)],
+        social_pages=[chain, chain | {"address": "2 mill rd"}],
+        match_reviews=table_rows(sample_dir, "match_reviews"),
+    )
+    companies = learned_consolidation(spark, data_dir).collect()
+    assert sorted(company.address for company in companies) == [f"{n} Mill Road" for n in (1, 2, 3)]

@@ -44,7 +44,8 @@ def test_components_follow_long_paths_and_hubs(spark, either_route):
     ids = random.Random(0).sample(range(10**6), 260)
     path, star, pair = ids[:200], ids[200:258], ids[258:]
     edges = [*zip(path, path[1:], strict=False), *((star[0], s) for s in star), tuple(pair)] * 2
-    labels = sorted(connected_components(frame(spark, edges, "a long, b long")).collect(), key=lambda r: r[1])
+    components = connected_components(frame(spark, edges, "a long, b long"))
+    labels = components.orderBy("component").collect()
     found = [sorted(row.node for row in rows) for _, rows in groupby(labels, lambda row: row[1])]
     assert sorted(found) == sorted(map(sorted, (path, star, pair)))
 
@@ -59,14 +60,15 @@ def test_neighbours_cross_slices_also_when_some_are_emptied(spark):
     kept = sliced.where(~F.col("n").between(50, 300))
     both = groups.with_next(groups.with_previous(kept, "before", F.col("n")), "after", F.col("n"))
     window = Window.partitionBy("key").orderBy("n")
-    expected = kept.withColumns({"before": F.lag("n").over(window), "after": F.lead("n").over(window)})
-    assert bag(both) == bag(expected)
+    expected = {"before": F.lag("n").over(window), "after": F.lead("n").over(window)}
+    assert bag(both) == bag(kept.withColumns(expected))
 
 
 @pytest.mark.parametrize("min_score", [60, 85])
 def test_partial_similarity_join_misses_no_pair(spark, either_route, min_score):
     draw = random.Random(min_score)
-    seeds = ["a", "ab", "kitchen", "brakrunaplace", "twentyletterslongabc", "the quick brown foxes ran"]
+    seeds = ["a", "ab", "kitchen", "brakrunaplace"]
+    seeds += ["twentyletterslongabc", "the quick brown foxes ran"]
     left, right = (
         [("big", text) for text in [*variants(draw, seeds, 70), None, "--"]] + [("small", "Ab Cd")]
         for _ in range(2)
@@ -78,7 +80,8 @@ def test_partial_similarity_join_misses_no_pair(spark, either_route, min_score):
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_trigram_join_misses_no_pair(spark, threshold):
     draw = random.Random(2)
-    seeds = ["aaaa", "abab"] + ["".join(draw.choices("abcdefgh ", k=n)) for n in (12, 20, 48, 67, 150)]
+    seeds = ["aaaa", "abab"]
+    seeds += ["".join(draw.choices("abcdefgh ", k=length)) for length in (12, 20, 48, 67, 150)]
     left, right = (variants(draw, seeds, 200) for _ in range(2))
 
     def jaccard(a, b):

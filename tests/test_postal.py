@@ -48,10 +48,13 @@ def test_spellings_of_one_address_share_a_key(spark, tmp_path):
 
 def test_parts_agree_with_what_the_listings_say_elsewhere(spark, sample_dir):
     listings = read_table(spark, sample_dir, "map_listings").where(
-        (F.trim("address") != "") & (F.trim("raw_address") != "") & F.col("zip_code").rlike(r"^\d+$")
+        (F.trim("address") != "")
+        & (F.trim("raw_address") != "")
+        & F.col("zip_code").rlike(r"^\d+$")
     )
     door = F.struct("house_number", "street", "unit")
     displayed = with_address_parts(listings, "raw_address").withColumn("displayed", door)
     agrees = (door == F.col("displayed")) & F.col("postcode").eqNullSafe(F.col("zip_code"))
     complete = agrees & F.col("street").isNotNull()
-    assert with_address_parts(displayed, "address").agg(F.avg(complete.cast("int"))).first()[0] > 0.98
+    parsed = with_address_parts(displayed, "address")
+    assert parsed.agg(F.avg(complete.cast("int"))).first()[0] > 0.98

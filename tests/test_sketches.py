@@ -23,7 +23,7 @@ def wide_dir(spark, tmp_path_factory):
     def row(spec):
         number = int(draw.paretovariate(0.6)) if draw.random() < 0.3 else draw.randrange(90_000)
         values = {"domain": f"D{number}.example", "name": f"é{number}", "phone": f"+{number}"}
-        return {column: values.get(spec.common_names.get(column, column)) for column in spec.columns}
+        return {name: values.get(spec.common_names.get(name, name)) for name in spec.columns}
 
     tables = {spec.table: [row(spec) for _ in range(70_000)] for spec in SPECS}
     return write_tables(tmp_path_factory.mktemp("wide"), **tables)
@@ -42,7 +42,8 @@ def counts(data_dir):
         rows = table_rows(data_dir, spec.table)
         for column in spec.columns:
             values = Counter(row[column] for row in rows)
-            found[spec.tag, column] = found[spec.tag, spec.common_names.get(column, column)] = values
+            found[spec.tag, column] = values
+            found[spec.tag, spec.common_names.get(column, column)] = values
     return found
 
 
@@ -58,7 +59,8 @@ def test_cardinality(spark, data_dir, counts):
 def test_overlap(spark, data_dir, counts):
     def values(src, attribute):
         present = counts[src, attribute].keys() - {None}
-        return {re.sub("[^0-9]", "", v) if attribute == "phone" else v.lower() for v in present} - {""}
+        forms = {re.sub("[^0-9]", "", v) if attribute == "phone" else v.lower() for v in present}
+        return forms - {""}
 
     overlaps = approx_source_overlap(spark, data_dir).collect()
     assert len(overlaps) == 9

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firmfold.sources.batch_tables import BatchLog, KeyedTable
 from firmfold.sources.csv_folders import read_csv_folders, write_csv_folders
-from firmfold.sources.sinks import read_csv, write_csv, write_parquet
+from firmfold.sources.sinks import read_csv, write_csv, write_ordered_csv, write_parquet
 from firmfold.workspace import new_folder, shared_root
 from tests.support import bag, frame, settings, write_file
 
@@ -22,11 +22,12 @@ PAIRS = "a string, b string"
 
 @pytest.mark.parametrize("delimiter", [",", ";"])
 def test_csv_keeps_every_mix_of_special_characters(spark, tmp_path, delimiter):
-    special = ['"', "\\", ",", ";", "\n", "\r", " ", "#", "\x00", "﻿", "é", ""]
+    special = ['"', "\\", ",", ";", "\n", "\r", " ", "#", "\x00", "\ufeff", "é", ""]
     texts = sorted({"".join(parts) for parts in product(special, repeat=3)} - {""})
     rows = [(text, text) for text in texts] + [(None, None), ("+007", "x" * 50_000)]
     write_csv(frame(spark, [*rows, ("", "")], PAIRS), str(tmp_path), delimiter=delimiter)
-    assert bag(read_csv(spark, str(tmp_path), ["a", "b"], delimiter)) == Counter([*rows, (None, None)])
+    back = read_csv(spark, str(tmp_path), ["a", "b"], delimiter)
+    assert bag(back) == Counter([*rows, (None, None)])
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
@@ -42,16 +43,28 @@ def test_csv_with_another_header_is_refused(spark, tmp_path):
 
 def test_single_csv_file_is_ordered_with_nulls_first(spark, tmp_path):
     rows = frame(spark, [("b", "1"), (None, "2"), ("a", "3")], PAIRS).repartition(3)
-    write_csv(rows, str(tmp_path), single_file=True, order_by=["a"])
+    write_ordered_csv(rows, str(tmp_path), ["a"], single_file=True)
     (file,) = tmp_path.glob("*.csv")
     assert [row[1] for row in csv.reader(file.read_text().splitlines())] == ["b", "2", "3", "1"]
 
 
+def test_ordered_csv_cuts_the_copies_of_one_row_over_several_files(spark, tmp_path):
+    key = F.when(F.col("id") % 2 == 0, "5").otherwise(F.col("id").cast("string")).alias("a")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_ordered_csv(spark.range(4000).select(key), str(tmp_path), ["a"])
+    files = [file.read_text().split()[1:] for file in sorted(tmp_path.glob("*.csv"))]
+    lines = [line for file in files for line in file]
+    assert (len(lines), lines) == (4000, sorted(lines))
+    assert max(map(len, files)) < 1000
+
+
 def test_csv_folders_keep_any_value_and_replace_earlier_folders(spark, tmp_path):
-    odd = ["a/b, é", "A/B, É", "007", " ", "%41", "~x", "ü" * 300, "__HIVE_DEFAULT_PARTITION__", "\x00"]
+    odd = ["a/b, é", "A/B, É", "007", " ", "%41"]
+    odd += ["~x", "ü" * 300, "__HIVE_DEFAULT_PARTITION__", "\x00"]
+    rows = frame(spark, [(value, "x") for value in [*odd, "", None]], PAIRS)
     write_csv_folders(frame(spark, [("old", "x")], PAIRS), str(tmp_path), "a")
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        write_csv_folders(frame(spark, [(v, "x") for v in [*odd, "", None]], PAIRS), str(tmp_path), "a")
+        write_csv_folders(rows, str(tmp_path), "a")
     back = read_csv_folders(spark, str(tmp_path), ["a", "b"], "a")
     assert bag(back) == Counter((value, "x") for value in [*odd, None, None])
     assert (tmp_path / "a=007").is_dir() and not (tmp_path / "a=old").exists()
@@ -94,7 +107,7 @@ def test_keyed_table_replaces_and_removes_keys(spark, tmp_path, snapshot_every):
     ]
     for number, rows in [*enumerate(batches), (3, batches[3])]:
         table.commit(number, frame(spark, rows, PAIRS).withColumn("_removed", F.col("b").isNull()))
-    expected = [("kept", "1"), ("kept", "1"), (None, "3"), ("new", "1"), ("new", "2"), ("back", "2")]
+    expected = [("kept", "1")] * 2 + [(None, "3"), ("new", "1"), ("new", "2"), ("back", "2")]
     assert bag(table.read()) == Counter(expected)
 
 

@@ -57,7 +57,8 @@ def test_conflict_rule_by_band(spark):
 
 
 def test_sql_functions_equal_the_column_functions(spark):
-    cases = [(a, b, score) for a in TEXTS for b in TEXTS[:6] for score in (None, -1, 0, 49, 50, 100)]
+    scores = (None, -1, 0, 49, 50, 100)
+    cases = [(a, b, score) for a in TEXTS for b in TEXTS[:6] for score in scores]
     rows = frame(spark, cases, "a string, b string, score int")
     statement = "SELECT *, token_form(a) f, similarity(a, b) s, pick_by_score(a, b, score) p FROM t"
     answer_sql(spark, statement, {"t": rows}, "answered")
@@ -83,7 +84,8 @@ def test_clean_values(spark, column, cleaned):
 
 def test_ngrams_count_code_points(spark):
     rows = frame(spark, [("𝒜b 𝒜b ",), ("ab",)], "text string")
-    assert [row[0] for row in rows.select(ngrams("text", 3)).collect()] == [["𝒜b ", "b 𝒜", " 𝒜b"], []]
+    trigrams = [row[0] for row in rows.select(ngrams("text", 3)).collect()]
+    assert trigrams == [["𝒜b ", "b 𝒜", " 𝒜b"], []]
 
 
 def test_fingerprint_tells_nulls_and_positions_apart(spark):

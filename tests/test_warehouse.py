@@ -8,7 +8,7 @@ from firmfold.plans.directory.addresses import ADDRESS_COLUMNS
 from firmfold.plans.master.identifiers import stable_company_ids, update_register
 from firmfold.plans.warehouse.changes import IncrementalDirectory, RecordStore
 from firmfold.plans.warehouse.star import DIMENSIONS, check_keys, load_star, warehouse_star_load
-from firmfold.sources.catalog import COMPANY, text_schema
+from firmfold.sources.catalog import COMPANY, SPECS, text_schema
 from firmfold.sources.tables import read_sources, read_table
 from tests.support import assert_same_rows, bag, frame, run_sql, table_rows, write_tables
 
@@ -60,7 +60,8 @@ def test_increments_resume_after_a_stop_between_the_two_tables(spark, awkward_di
     for _ in range(2):
         resumed.follow(changes, batches=1)
     assert len(resumed.addresses.batches()) == 3
-    assert_same_rows(resumed.addresses.read(), run_sql(awkward_dir, definition("addresses_incremental")))
+    expected = run_sql(awkward_dir, definition("addresses_incremental"))
+    assert_same_rows(resumed.addresses.read(), expected)
 
 
 def test_an_increment_rewrites_only_the_locations_that_it_touches(spark, sample_dir, tmp_path):
@@ -97,8 +98,9 @@ def groups(rows, *label):
 
 
 def test_ids_mirror_the_clusters_of_both_runs(spark, sample_dir, tmp_path):
-    tables = {t: table_rows(sample_dir, t) for t in ("map_listings", "social_pages", "site_profiles")}
-    tables["map_listings"] += [c for c in table_rows(sample_dir, "source_changes") if c["op"] != "delete"]
+    tables = {spec.table: table_rows(sample_dir, spec.table) for spec in SPECS}
+    changes = table_rows(sample_dir, "source_changes")
+    tables["map_listings"] += [change for change in changes if change["op"] != "delete"]
     lead = ("lead_name", "lead_domain", "lead_country_name", "lead_city")
     before, after = (
         groups(run_sql(folder, definition("company_clusters")), *lead)
