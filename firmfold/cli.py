@@ -4,6 +4,7 @@ import argparse
 import datetime
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from firmfold.plans.ingest.deliveries import reload_deliveries
 from firmfold.plans.ingest.loading import convert_headerless, ingest_extract
 from firmfold.plans.ingest.validation import validate_extracts
 from firmfold.session import build_session
-from firmfold.sources.catalog import SPECS
+from firmfold.sources.catalog import SPECS, SourceSpec
 from firmfold.sources.landing import read_lines
 from firmfold.sources.sinks import write_parquet
 from firmfold.sources.tables import read_table
@@ -23,15 +24,20 @@ from firmfold.streaming.ingest import ingest_as_landed
 _SPECS_BY_NAME = {spec.name: spec for spec in SPECS}
 
 
+def _specs(args: argparse.Namespace) -> list[SourceSpec]:
+    return [replace(spec, stem=stem) for spec, stem in zip(SPECS, args.stems, strict=True)]
+
+
 def _consolidate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """From a folder of three CSV extracts to checked domains and addresses."""
-    options = {"single_file": args.single_file, "preview": args.preview}
+    options = {"specs": _specs(args), "single_file": args.single_file, "preview": args.preview}
     return run_consolidation(spark, args.input, args.output, **options).addresses
 
 
 def _export_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage the three CSV extracts and write all seven derived data sets."""
-    return run_all_datasets(spark, args.input, args.output, args.date, single_file=args.single_file)
+    options = {"specs": _specs(args), "single_file": args.single_file}
+    return run_all_datasets(spark, args.input, args.output, args.date, **options)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -63,6 +69,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a SQL statement over the three sources of a data folder."""
     views = {spec.view: read_table(spark, args.data_dir, spec.table) for spec in SPECS}
+    views |= {name: all_jobs()[name](spark, args.data_dir) for name in args.view}
     return answer_sql(spark, args.statement, views, "answer")
 
 
@@ -100,10 +107,25 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--width", type=int, help="default: the cells of the first line")
     watch.add_argument("--source", choices=_SPECS_BY_NAME, required=True)
     watch.add_argument("--interval", help="keep running, with a batch this often: '1 minute'")
+    sql.add_argument(
+        "--view",
+        action="append",
+        default=[],
+        choices=sorted(all_jobs()),
+        metavar="JOB",
+        help="also offer this job's result as a view of the same name",
+    )
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="%(choices)s")
     job.add_argument("--output", help="where a job that stores tables of its own puts them")
     for run in (consolidate, export_all):
         run.add_argument("--single-file", action="store_true", help="one CSV file per data set")
+        run.add_argument(
+            "--stems",
+            nargs=len(SPECS),
+            metavar=tuple(spec.name.upper() for spec in SPECS),
+            default=[spec.stem for spec in SPECS],
+            help="the extracts' names without '.csv'; default: %(default)s",
+        )
     for stamping in (export_all, ingest):
         stamping.add_argument("--date", type=datetime.date.fromisoformat, help="default: today")
     for query in (sql, job):

@@ -16,10 +16,17 @@ from firmfold.functions.text import Text, as_column, filled
 _ESCAPED_CELL = r'"(?:[^"\\]++|\\.)*+"'
 
 # RFC 4180 files double their quotes and may hold line breaks within quoted cells.
-_RFC_CELL = r'(?>"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_DOUBLED_CELL = r'"(?:[^"]++|"")*+"'
+_RFC_CELL = rf'(?>{_DOUBLED_CELL}|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RFC_RECORD = f"{_RFC_CELL}(?:,{_RFC_CELL})*+"
 
 
+def without_return(line: Text) -> Column:
+    """A line that was cut at its line feed, less the carriage return before that."""
+    line = as_column(line)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def is_blank(line: Text) -> Column:
     """Whether the line holds only spaces, or nothing."""
     return F.trim(line) == ""
@@ -56,9 +63,18 @@ def rfc_records(text: Text) -> Column:
     return F.array_remove(F.regexp_extract_all(text, pattern, 1), "")
 
 
-def rfc_cells(record: Text) -> Column:
-    """The cells of one of `rfc_records`, still in their quotes; see `rfc_value`."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_RFC_CELL}),"), 1)
+def has_paired_quotes(record: Text, delimiter: str) -> Column:
+    """Whether each quote in an RFC 4180 record opens a cell, closes one or is doubled in one."""
+    separator = re.escape(delimiter)
+    cell = f'(?>{_DOUBLED_CELL}|[^"{separator}]*+)'
+    return as_column(record).rlike(rf"\A{cell}(?:{separator}{cell})*+\z")
+
+
+def rfc_cells(record: Text, delimiter: str = ",") -> Column:
+    """The cells of a well-quoted RFC 4180 record, still in their quotes; see `rfc_value`."""
+    separator = re.escape(delimiter)
+    pattern = F.lit(f'((?>{_DOUBLED_CELL}|(?!")[^{separator}]*+)){separator}')
+    return F.regexp_extract_all(F.concat(record, F.lit(delimiter)), pattern, 1)
 
 
 def rfc_value(cell: Column) -> Column:

@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmfold.session import split_bytes
 from firmfold.sources.files import file_size
 
-# Spark's default size of a scan's split, which is also that of a Parquet row group.
-_SPLIT_BYTES = 128 * 1024 * 1024
-
 
 def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     """All rows of all frames, matched by column name. With `pad`, absent columns are null."""
@@ -62,8 +60,8 @@ def spread(frame: DataFrame) -> DataFrame:
     if not 0 < len(files) < cores:
         return frame
     totals = accumulate(file_size(spark, file) for file in files)
-    is_large = any(total >= cores * _SPLIT_BYTES for total in totals)
-    return frame if is_large else frame.repartition(cores)
+    enough = cores * split_bytes(spark)
+    return frame if any(total >= enough for total in totals) else frame.repartition(cores)
 
 
 def complete(*columns: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmfold.operators.frames import fan_out, fresh_ids, named, union_all
 from firmfold.operators.joins import lookup
 from firmfold.plans.directory.addresses import ADDRESS_COLUMNS, consolidate
-from firmfold.session import run_together
+from firmfold.session import map_together
 from firmfold.sources.batch_tables import BatchLog
 from firmfold.sources.catalog import text_schema
 from firmfold.sources.sinks import write_parquet
@@ -53,8 +53,8 @@ def load_star(addresses: DataFrame, warehouse: str) -> DataFrame:
     Dimensions only ever grow, so keys stay the same from load to load.
     """
     addresses = checkpoint(addresses)
-    loads = [partial(dimension.extend, addresses, warehouse) for dimension in DIMENSIONS]
-    tables = dict(zip(DIMENSIONS, run_together(addresses.sparkSession, *loads), strict=True))
+    extend = partial(Dimension.extend, rows=addresses, warehouse=warehouse)
+    tables = map_together(addresses.sparkSession, extend, DIMENSIONS)
     keys = [dimension.key for dimension in DIMENSIONS]
 
     for dimension, table in tables.items():

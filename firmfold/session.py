@@ -1,15 +1,23 @@
 """Session defaults and the library's own tuning settings."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 TASK_BUDGET = "spark.firmfold.taskBudget"
 BROADCAST_BYTES = "spark.firmfold.broadcastBytes"
 
+_SHUFFLED_ROW_BYTES = 32
+_MIN_TASK_BUDGET = 10_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,13 +41,32 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def task_budget(spark: SparkSession) -> int:
-    """How many rows, or pairs of rows, one key may put into one task before it is split."""
-    return int(spark.conf.get(TASK_BUDGET, "2000000"))
+    """How many rows, or pairs of rows, one key may put into one task before it is split.
+
+    Unless it is set, this follows the partition size that adaptive execution aims at. Spark's
+    default of 64 MiB gives about two million.
+    """
+    partition_bytes = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    default = max(partition_bytes // _SHUFFLED_ROW_BYTES, _MIN_TASK_BUDGET)
+    return int(spark.conf.get(TASK_BUDGET, str(default)))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which the library asks for a table to be broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    return _bytes(spark.conf.get(BROADCAST_BYTES, "32m"))
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The size of the splits that Spark cuts files into."""
+    return _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
+def _bytes(setting: str) -> int:
+    """The bytes of a size as Spark's settings write it, such as '64m' or '67108864b'."""
+    size = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting.strip().lower())
+    if not size:
+        raise ValueError(f"Not a size: {setting!r}")
+    return int(size[1]) * 1024 ** "bkmgtp".index(size[2] or "b")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -47,3 +74,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def map_together(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """`run_together` for one action on several items; the results are returned by item."""
+    actions = {item: partial(action, item) for item in items}
+    return dict(zip(actions, run_together(spark, *actions.values()), strict=True))

@@ -1,0 +1,93 @@
+"""Read RFC 4180 files of any size in parallel, even if their cells hold line breaks.
+
+Spark gives such a file to one task, because a split cannot tell whether it starts within a quoted
+cell. The quotes before it can: it does exactly if their number is odd. So the file is scanned as
+lines, the quotes are counted up across the splits, and the lines of one record are joined again.
+"""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from firmfold.functions.csv_syntax import has_paired_quotes, rfc_cells, rfc_value, without_return
+from firmfold.operators.frames import named
+from firmfold.operators.joins import broadcast_if_small, lookup
+from firmfold.session import split_bytes
+from firmfold.sources.sinks import read_csv
+from firmfold.workspace import checkpoint
+
+log = logging.getLogger(__name__)
+
+# Up to this many splits' worth, one task reads a file sooner than its lines are shuffled.
+_MAX_SPLITS_PER_TASK = 8
+
+_SPLIT = ("file_path", "file_block_start")
+
+
+def read_csv_of_any_size(
+    spark: SparkSession, path: str, columns: Sequence[str], delimiter: str = ","
+) -> DataFrame:
+    """The result of `read_csv`, without giving a large file to a single task."""
+    files = spark.read.format("binaryFile").load(path).select("length")
+    if files.where(F.col("length") > _MAX_SPLITS_PER_TASK * split_bytes(spark)).isEmpty():
+        return read_csv(spark, path, columns, delimiter)
+    lines = checkpoint(_count_quotes(spark.read.option("lineSep", "\n").text(path)))
+    if _has_stray_quotes(lines, delimiter):
+        log.warning("%s has quotes outside quoted cells, so its files cannot be split.", path)
+        return read_csv(spark, path, columns, delimiter)
+
+    cells = rfc_cells(without_return("value"), delimiter)
+    is_declared = F.transform(cells, rfc_value).eqNullSafe(F.lit(list(columns)))
+    if not lines.where(F.col("is_header") & ~is_declared).isEmpty():
+        raise ValueError(f"A header in {path} is not: {delimiter.join(columns)}")
+    values = {column: rfc_value(F.get("cells", index)) for index, column in enumerate(columns)}
+    records = _join_lines(lines.where(~F.col("is_header")))
+    return records.select(cells.alias("cells")).select(*named(values))
+
+
+def _count_quotes(text: DataFrame) -> DataFrame:
+    """Number the lines with an odd count of quotes: `turns` is how many there were so far."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    measured = {"position": F.monotonically_increasing_id(), "turn": quotes % 2}
+    # The scan is stored, because Spark may cut the files differently the next time.
+    lines = checkpoint(text.select("value", *(f"_metadata.{c}" for c in _SPLIT), *named(measured)))
+
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    before_split = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.sum("turn").alias("own"))
+        .select(*_SPLIT, (F.sum("own").over(in_file) - F.col("own")).alias("earlier"))
+    )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    counted = {
+        "turns": F.col("earlier") + F.sum("turn").over(in_split),
+        "is_header": (F.col("file_block_start") == 0) & (F.row_number().over(in_split) == 1),
+    }
+    state = {
+        "starts_quoted": (F.col("turns") - F.col("turn")) % 2 == 1,
+        "ends_quoted": F.col("turns") % 2 == 1,
+    }
+    located = lookup(lines, broadcast_if_small(before_split), _SPLIT, "inner")
+    return located.withColumns(counted).withColumns(state)
+
+
+def _has_stray_quotes(lines: DataFrame, delimiter: str) -> bool:
+    """A quote within an unquoted cell is mere text, and would throw the count off."""
+    opening, closing = (F.when(F.col(end), '"') for end in ("starts_quoted", "ends_quoted"))
+    closed = F.concat_ws("", opening, without_return("value"), closing)
+    return not lines.where(~has_paired_quotes(closed, delimiter)).isEmpty()
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """One `value` per record. Only the lines of records with line breaks are shuffled."""
+    is_part = F.col("starts_quoted") | F.col("ends_quoted")
+    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "position", "value")))
+    joined = (
+        lines.where(is_part)
+        .groupBy("file_path", F.ceil(F.col("turns") / 2))
+        .agg(F.array_join(parts["value"], "\n").alias("value"))
+    )
+    whole = lines.where(~is_part & (without_return("value") != ""))
+    return whole.select("value").unionByName(joined.select("value"))

@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from firmfold.operators import frames
+from firmfold.operators.frames import spread
 from firmfold.operators.joins import balanced_join, broadcast_if_small, key_filter, lookup
-from firmfold.session import BROADCAST_BYTES, TASK_BUDGET
+from firmfold.session import BROADCAST_BYTES, TASK_BUDGET, task_budget
 from tests.support import bag, final_plan, frame, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -70,11 +70,19 @@ def test_key_filter_keeps_null_keys_and_does_not_shuffle_the_table(spark):
     assert sorted(row.n for row in kept.collect()) == [1, 2, 4]
 
 
-@pytest.mark.parametrize(("split_bytes", "shuffled"), [(10**6, True), (1, False)])
-def test_only_small_scans_are_spread(spark, tmp_path, monkeypatch, split_bytes, shuffled):
+@pytest.mark.parametrize(("split_bytes", "shuffled"), [("1m", True), ("20b", False)])
+def test_only_small_scans_are_spread(spark, tmp_path, split_bytes, shuffled):
     path = f"{tmp_path}/100% odd+name"
     spark.range(1000, numPartitions=1).write.parquet(path)
-    monkeypatch.setattr(frames, "_SPLIT_BYTES", split_bytes)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = spread(spark.read.parquet(path))
     several_cores = spark.sparkContext.defaultParallelism > 1
-    plan = final_plan(frames.spread(spark.read.parquet(path)))
-    assert ("Exchange" in plan) == (shuffled and several_cores)
+    assert ("Exchange" in final_plan(rows)) == (shuffled and several_cores)
+
+
+def test_the_task_budget_follows_the_partition_size_unless_it_is_set(spark):
+    assert task_budget(spark) == 2**21
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB"}):
+        assert task_budget(spark) == 2**22
+    with settings(spark, {TASK_BUDGET: 5}):
+        assert task_budget(spark) == 5

@@ -1,0 +1,49 @@
+"""Files that are read in splits give what a CSV writer put in. The odd cells are made up."""
+
+import csv
+import random
+from collections import Counter
+
+import pytest
+
+from firmfold.sources import large_csv
+from tests.support import bag, settings, write_file
+
+COLUMNS = ["a", "b", "c"]
+
+
+@pytest.fixture(autouse=True)
+def tiny_splits(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        yield
+
+
+@pytest.mark.parametrize(("delimiter", "ending"), [(",", "\n"), (";", "\r\n")])
+def test_line_breaks_in_cells_survive_the_splits(spark, tmp_path, monkeypatch, delimiter, ending):
+    draw = random.Random(0)
+    rows = [
+        ["".join(draw.choices('a é",;\r\n\n\\😀', k=draw.randrange(6))) for _ in COLUMNS]
+        for _ in range(600)
+    ]
+    rows += [COLUMNS, ["over several splits", "line\n" * 400, ""]]
+    for name, part in (("1.csv", rows[:50]), ("2.csv", rows[50:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.writer(file, delimiter=delimiter, lineterminator=ending)
+            writer.writerows([COLUMNS, *part, [], ["short"], ["1", "2", "3", "surplus"]])
+
+    monkeypatch.delattr(large_csv, "read_csv")
+    found = large_csv.read_csv_of_any_size(spark, str(tmp_path), COLUMNS, delimiter)
+    expected = rows + [["short", "", ""], ["1", "2", "3"]] * 2
+    assert bag(found) == Counter(tuple(cell or None for cell in row) for row in expected)
+
+
+def test_a_quote_within_an_unquoted_cell_joins_no_lines(spark, tmp_path):
+    path = write_file(tmp_path / "x.csv", "a,b,c", '5" nails,,', *["plain,,"] * 1000)
+    found = large_csv.read_csv_of_any_size(spark, path, COLUMNS)
+    assert bag(found, "a") == {('5" nails',): 1, ("plain",): 1000}
+
+
+def test_another_header_is_refused(spark, tmp_path):
+    path = write_file(tmp_path / "x.csv", "b,a,c", *["plain,,"] * 1000)
+    with pytest.raises(ValueError, match="header"):
+        large_csv.read_csv_of_any_size(spark, path, COLUMNS)

@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+import shutil
 
 import pytest
 
@@ -85,6 +86,18 @@ def test_command_line_consolidates(spark, extracts, tmp_path, capsys):
     assert list(tmp_path.glob("out/domainsV3/*.csv"))
 
 
+def test_command_line_takes_extracts_with_other_names(spark, extracts, tmp_path, capsys):
+    for spec in SPECS:
+        shutil.copy(f"{extracts}/{spec.stem}.csv", tmp_path / f"{spec.tag}.csv")
+    main(["consolidate", str(tmp_path), f"{tmp_path}/out", "--stems", "GG", "FB", "WB"])
+    assert "Elsewhere" in capsys.readouterr().out
+
+
+def test_command_line_offers_jobs_as_views(spark, awkward_dir, capsys):
+    main(["sql", awkward_dir, "SELECT max(company_name) FROM addresses", "--view", "addresses"])
+    assert "Mart_1" in capsys.readouterr().out
+
+
 def test_command_line_runs_jobs_and_sql(spark, awkward_dir, tmp_path, capsys):
     main(["job", awkward_dir, "regions", "--output", f"{tmp_path}/csv", "--save", f"{tmp_path}/t"])
     assert len(list(tmp_path.glob("csv/*.csv"))) == 1
