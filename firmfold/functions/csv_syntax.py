@@ -38,18 +38,19 @@ def is_badly_quoted(line: Text, delimiter: str) -> Column:
     return line.contains('"') & ~line.rlike(rf"(?s)\A{cell}(?:{re.escape(delimiter)}{cell})*+\z")
 
 
-def line_cells(line: Text, delimiter: str) -> Column:
-    """The cells of a well-quoted extract line, still in their quotes; see `cell_value`."""
-    line, separator = as_column(line), re.escape(delimiter)
-    pattern = F.lit(f"(?s)({_extract_cell(delimiter)}){separator}")
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), pattern, 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
+def line_values(line: Text, delimiter: str) -> Column:
+    """The texts that a well-quoted extract line stands for; null for empty cells, quoted or not."""
+
+    def value(cell: Column) -> Column:
+        unescaped = F.regexp_replace(_inside_quotes(cell), r'\\(["\\])', "$1")
+        return F.when(~cell.startswith('"'), filled(cell)).when(cell != '""', unescaped)
+
+    return F.transform(_line_cells(line, delimiter), value)
 
 
-def cell_value(cell: Column) -> Column:
-    """The text that an extract cell stands for; null if it is empty, quoted or not."""
-    unescaped = F.regexp_replace(_inside_quotes(cell), r'\\(["\\])', "$1")
-    return F.when(~cell.startswith('"'), filled(cell)).when(cell != '""', unescaped)
+def cell_count(line: Text, delimiter: str) -> Column:
+    """How many cells a well-quoted extract line has."""
+    return F.size(_line_cells(line, delimiter))
 
 
 def is_rfc_text(text: Text) -> Column:
@@ -83,6 +84,13 @@ def rfc_value(cell: Column) -> Column:
     return F.when(~cell.startswith('"'), filled(cell)).when(cell != '""', undoubled)
 
 
+def _line_cells(line: Text, delimiter: str) -> Column:
+    line, separator = as_column(line), re.escape(delimiter)
+    pattern = F.lit(f"(?s)({_extract_cell(delimiter)}){separator}")
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), pattern, 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
+
+
 def _extract_cell(delimiter: str) -> str:
     if len(delimiter) != 1 or delimiter in '"\\':
         raise ValueError(f"Not a usable delimiter: {delimiter!r}")

@@ -29,6 +29,14 @@ def fan_out(variants: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*(F.struct(*named(variant)) for variant in variants)))
 
 
+def computed_once(value: Column) -> Column:
+    """`value` as the output of a generator, for a costly column that is filtered on afterwards.
+
+    Otherwise Spark copies the expression into the filter, and pushes that below aggregations.
+    """
+    return F.explode(F.array(value))
+
+
 def nth(constants: Iterable[Any], position: Column | str) -> Column:
     """The constant at a position counted from 0; null if the position is null."""
     return F.get(F.lit(list(constants)), position)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmfold.functions.similarity import form_similarity
 from firmfold.functions.text import has_token, ngrams, token_form
-from firmfold.operators.frames import named, union_all
+from firmfold.operators.frames import computed_once, named, union_all
 from firmfold.operators.joins import (
     Join,
     Sides,
@@ -152,8 +152,7 @@ def _segment_matches(sides: Sides, keys: Sequence[str], min_score: int) -> DataF
 
 
 def _scored(pairs: DataFrame, keys: Sequence[str], min_score: int) -> DataFrame:
-    # As a generator's output, the score is computed once instead of for the filter and again.
-    score = F.explode(F.array(form_similarity("left_form", "right_form"))).alias("score")
+    score = computed_once(form_similarity("left_form", "right_form")).alias("score")
     return pairs.select(*keys, "left_text", "right_text", score).where(F.col("score") >= min_score)
 
 
@@ -184,7 +183,7 @@ def trigram_jaccard_join(left: DataFrame, right: DataFrame, threshold: float) ->
         met.where((at_most >= needed) & (F.col("left_text") != F.col("right_text")))
         .select("left_text", "right_text", sizes.alias("sizes"))
         .distinct()
-        .withColumn("shared", F.explode(F.array(shared)))
+        .withColumn("shared", computed_once(shared))
         .withColumn("jaccard", F.col("shared") / (F.col("sizes") - F.col("shared")))
         .where(F.col("jaccard") >= threshold)
         .drop("sizes", "shared")

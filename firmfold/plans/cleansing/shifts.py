@@ -6,13 +6,12 @@ repaired if its cells fit far better one column to the left.
 """
 
 import math
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.operators.frames import named, nth, spread
-from firmfold.session import run_together
+from firmfold.session import map_together
 from firmfold.sources.catalog import COMMON_COLUMNS, SPECS, SourceSpec, stack
 from firmfold.sources.sinks import write_parquet
 from firmfold.sources.tables import read_table
@@ -33,68 +32,75 @@ def realign(rows: DataFrame) -> DataFrame:
     A repaired row has the `stray_column` in which the cell stood, and its `stray_value`. Its last
     column is null, because that cell was pushed out before the row was stored.
     """
-    columns = rows.columns
-    shapes = [f"_shape_{index}" for index in range(len(columns))]
-    shaped = spread(rows).withColumns(dict(zip(shapes, map(_shape, columns), strict=True)))
-    surprises = _learn_surprises(shaped.select(*shapes))
-
-    def surprise(cell: int, column: int) -> Column:
-        return F.coalesce(surprises[column][F.col(shapes[cell])], F.lit(_MAX_SURPRISE))
-
-    cells = range(len(columns))
-    gains = {f"_gain_{cell}": surprise(cell, cell) - surprise(cell, cell - 1) for cell in cells[1:]}
-
-    def repair(stray: int) -> Column:
-        moved = [F.col(f"_gain_{cell}") for cell in cells[stray + 1 :]]
-        evidence = sum(moved, surprise(stray, stray) - _STRAY_SURPRISE)
-        return F.struct(*named({"evidence": F.round(evidence, 6), "stray": stray}))
-
-    stray, values = F.col("_stray"), F.array(*columns)
-    realigned = {
-        column: F.when(stray <= index, F.get(values, index + 1)).otherwise(F.col(column))
-        for index, column in enumerate(columns)
-    }
-    found = {"stray_column": nth(columns, stray), "stray_value": F.get(values, stray)}
+    shaped = (
+        spread(rows)
+        .select(F.array(*rows.columns).alias("cells"))
+        .withColumn("shapes", F.transform("cells", _shape))
+    )
+    stray = F.col("stray")
+    realigned = {column: F.get("kept", index) for index, column in enumerate(rows.columns)}
+    found = {"stray_column": nth(rows.columns, stray), "stray_value": F.get("cells", stray)}
     return (
-        shaped.withColumns(gains)
-        .withColumn("_best", F.greatest(*map(repair, cells)))
-        .withColumn("_stray", F.when(F.col("_best.evidence") >= MIN_EVIDENCE, F.col("_best.stray")))
+        _with_stray_position(shaped, _learn_surprises(shaped, len(rows.columns)))
+        .withColumn("kept", F.filter("cells", lambda _, position: ~position.eqNullSafe(stray)))
         .select(*named(realigned | found))
     )
 
 
-def _shape(column: str) -> Column:
+def _shape(text: Column) -> Column:
     """One of 513 numbers, from the text's rough length and the kinds of character in it."""
-    text = F.col(column)
     traits = [
         text.startswith(" "),
         text.contains(" "),
         text.contains("."),
         text.contains(","),
         text.rlike("[0-9]"),
-        text != F.lower(text),
+        text.rlike(r"\p{Lu}"),
     ]
-    length_class = F.least(F.floor(F.log2(F.length(text) + 1)), F.lit(7)).cast("int")
+    length_class = F.least(F.log2(F.length(text) + 1).cast("int"), F.lit(7))
     kinds = sum(trait.cast("int") * 2**bit for bit, trait in enumerate(traits))
     return F.coalesce(kinds * 8 + length_class, F.lit(-1))
 
 
-def _learn_surprises(shapes: DataFrame) -> list[Column]:
-    """For each column, a constant map from its shapes to their surprise in bits.
+def _learn_surprises(shaped: DataFrame, width: int) -> Column:
+    """A constant array with a map for each column, from its shapes to their surprise in bits.
 
     Spark counts the shapes. There are at most 513 per column, however large the table is.
     """
-    cells = shapes.select(F.posexplode(F.array("*")).alias("column", "shape"))
+    cells = shaped.select(F.posexplode("shapes").alias("column", "shape"))
     counted = cells.groupBy("column", "shape").count().collect()
 
-    def surprises(column: int) -> Column:
+    def surprises(column: int) -> str:
         counts = {row["shape"]: row["count"] for row in counted if row["column"] == column}
         total = sum(counts.values())
-        bits = {shape: min(math.log2(total / n), _MAX_SURPRISE) for shape, n in counts.items()}
-        entries = ", ".join(f"{shape}, {bits[shape]}D" for shape in sorted(bits, key=bits.get))
-        return F.expr(f"CAST(map({entries}) AS MAP<INT, DOUBLE>)")
+        usual_first = sorted(counts, key=counts.get, reverse=True)
+        return ", ".join(f"{shape}, {math.log2(total / counts[shape])}D" for shape in usual_first)
+
+    maps = ", ".join(f"map({surprises(column)})" for column in range(width))
+    return F.expr(f"array({maps})").cast("array<map<int, double>>")
+
+
+def _with_stray_position(shaped: DataFrame, surprises: Column) -> DataFrame:
+    """Add `stray`: the position of the cell without which the row is far less surprising."""
+
+    def surprise(shape: Column, column: Column) -> Column:
+        return F.least(F.get(surprises, column)[shape], F.lit(_MAX_SURPRISE))
 
-    return [surprises(column) for column in range(len(shapes.columns))]
+    def gain_if_moved(shape: Column, position: Column) -> Column:
+        return surprise(shape, position) - surprise(shape, position - 1)
+
+    def gain_if_stray(shape: Column, position: Column) -> Column:
+        later = F.slice("gains", position + 2, F.size("gains"))
+        own = surprise(shape, position) - _STRAY_SURPRISE
+        return F.aggregate(later, own, lambda total, gain: total + gain)
+
+    best = F.array_max("evidence")
+    position = F.array_position("evidence", best).cast("int") - 1
+    return (
+        shaped.withColumn("gains", F.transform("shapes", gain_if_moved))
+        .withColumn("evidence", F.transform("shapes", gain_if_stray))
+        .withColumn("stray", F.when(best >= MIN_EVIDENCE, position))
+    )
 
 
 def repair_shifted_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,10 +110,10 @@ def repair_shifted_rows(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or new_folder(spark, "repaired")
 
-    def repair(spec: SourceSpec) -> tuple[str, DataFrame]:
+    def repair(spec: SourceSpec) -> DataFrame:
         realigned = realign(read_table(spark, data_dir, spec.table))
-        return spec.tag, spec.harmonise(write_parquet(realigned, f"{output}/{spec.table}.parquet"))
+        return spec.harmonise(write_parquet(realigned, f"{output}/{spec.table}.parquet"))
 
-    sources = dict(run_together(spark, *(partial(repair, spec) for spec in SPECS)))
+    sources = {spec.tag: rows for spec, rows in map_together(spark, repair, SPECS).items()}
     records = stack(sources, [*COMMON_COLUMNS, "stray_column", "stray_value"])
     return records.where(F.col("stray_column").isNotNull())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firmfold.functions.similarity import similarity
 from firmfold.functions.text import filled
+from firmfold.operators.frames import spread
 from firmfold.operators.linking import LinkRule, link, prefixed
 from firmfold.operators.survivorship import merge_sources, offer
 from firmfold.sources.catalog import FB, GG, LOCATION, WB, Sources, stack
@@ -176,7 +177,7 @@ def compare_listings(sources: Sources) -> DataFrame:
         name: similarity(prefixed(GG, column), prefixed(tag, column))
         for name, (tag, column) in _RATIOS.items()
     }
-    scored = link(sources, BY_REGION, columns).withColumns(ratios)
+    scored = spread(link(sources, BY_REGION, columns)).withColumns(ratios)
     return scored.withColumnsRenamed(_PUBLISHED_NAMES).select(*_SIDE_BY_SIDE_LAYOUT)
 
 

@@ -36,21 +36,18 @@ def reload_deliveries(spark: SparkSession, landing: str, output: str) -> DataFra
     """Consolidate each new full delivery below `landing`, oldest first, and return the last.
 
     Every delivery replaces the table `<output>/addresses` and is then noted in
-    `<output>/published`. A later run starts with the last delivery noted there, so it also
-    mends a publication that was stopped halfway.
+    `<output>/published`. A later run starts with the last delivery noted there, so it mends a
+    publication that was stopped halfway, and does not read the files of older deliveries.
     """
-    lines = read_lines(spark, landing, *(spec.stem for spec in SPECS))
-    extracts = Extract.by_stem(lines, *SPECS)
-    write_parquet(union_all(each.set_aside() for each in extracts), f"{output}/quarantine")
-
     published = BatchLog(spark, f"{output}/published", "addresses bigint")
     resume_at = datetime.date.fromordinal(max(published.batches(), default=1))
-    records = stack(delivered_sources(extracts), [*COMMON_COLUMNS, "delivered_on"])
-    pending = write_parquet(
-        records.where(F.col("delivered_on") >= F.lit(resume_at.isoformat()).cast("date")),
-        new_folder(spark, "deliveries"),
-        partition_by=["delivered_on"],
-    )
+    lines = read_lines(spark, landing, *(spec.stem for spec in SPECS), since=resume_at)
+    extracts, by_date = Extract.by_stem(lines, *SPECS), ["delivered_on"]
+
+    broken = union_all(extract.set_aside() for extract in extracts)
+    write_parquet(broken, f"{output}/quarantine", partition_by=by_date, keep_other_partitions=True)
+    records = stack(delivered_sources(extracts), [*COMMON_COLUMNS, *by_date])
+    pending = write_parquet(records, new_folder(spark, "deliveries"), partition_by=by_date)
     dates = pending.agg(F.sort_array(F.collect_set("delivered_on"))).first()[0]
 
     target, schema = f"{output}/addresses", text_schema(ADDRESS_COLUMNS)

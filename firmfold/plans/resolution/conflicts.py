@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firmfold.functions.conflict import AGREEMENT_SCORE
 from firmfold.functions.similarity import similarity
 from firmfold.functions.text import filled, has_token
-from firmfold.operators.frames import named, nth
+from firmfold.operators.frames import computed_once, named, nth
 from firmfold.operators.linking import Comparison, linked_values, prefixed
 from firmfold.plans.directory.addresses import BY_LOCATION
 from firmfold.sources.catalog import FB, GG, LOCATION, WB, Sources
@@ -36,16 +36,16 @@ def rival_values(sources: Sources, attributes: Mapping[str, Sequence[str]]) -> D
 
 def list_conflicts(sources: Sources) -> DataFrame:
     """The distinct pairs of linked values that both have tokens and yet disagree."""
+    conflict = [*LOCATION, "attribute", "other_src", "gg_value", "other_value"]
     return (
         rival_values(sources, QUEUED_ATTRIBUTES)
         .where(F.col("gg_value") != F.col("other_value"))
         .where(has_token("gg_value") & has_token("other_value"))
-        .groupBy(*LOCATION, "attribute", "other_src", "gg_value", "other_value")
-        .agg(
-            similarity("gg_value", "other_value").alias("score"),
-            F.sum("linked_rows").alias("linked_rows"),
-        )
+        .groupBy(*conflict)
+        .agg(F.sum("linked_rows").alias("linked_rows"))
+        .withColumn("score", computed_once(similarity("gg_value", "other_value")))
         .where(F.col("score") < AGREEMENT_SCORE)
+        .select(*conflict, "score", "linked_rows")
     )
 
 

@@ -118,6 +118,12 @@ def test_reload_publishes_only_the_latest_delivery_and_mends_itself(spark, tmp_p
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1
 
 
+def test_files_of_earlier_deliveries_are_not_opened(spark, tmp_path):
+    write_file(tmp_path / "2025-02-07/unreadable.csv.gz", "not compressed")
+    write_file(tmp_path / "2025-02-14/a.csv", "text")
+    assert list(bag(read_lines(spark, str(tmp_path), since=DAY), "line_text")) == [("text",)]
+
+
 def test_reloading_a_date_leaves_the_files_of_other_dates(spark, tmp_path):
     later = DAY + datetime.timedelta(days=7)
     records = frame(spark, [("a", DAY), ("a", later)] * 2, "name string, delivered_on date")
