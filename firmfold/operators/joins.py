@@ -7,14 +7,12 @@ and whose output is the product of both sides. `route_by_crowding` finds such ke
 """
 
 import math
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.operators.frames import complete, union_all
+from firmfold.operators.frames import complete, named, union_all
 from firmfold.session import broadcast_bytes, task_budget
 from firmfold.workspace import checkpoint, checkpoint_all
 
@@ -24,6 +22,9 @@ Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 # More blocks than a cluster has cores would add copies and no parallelism; tiles grow instead.
 _MAX_BLOCKS = 8192
 
+# Fewer combinations than this are spelled out sooner than they are avoided.
+_LOAD_WORTH_SAVING = 20_000
+
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute the frame once, and mark it for broadcast if its measured size is within the limit.
@@ -90,19 +91,26 @@ def route_by_crowding(
     keys: Sequence[str],
     calm: Callable[[Sides], DataFrame],
     crowded: Callable[[Sides], DataFrame],
+    *,
+    saves_work: bool = False,
 ) -> DataFrame:
     """Apply `crowded` to the rows of crowded keys and `calm` to the others, and unite the two.
 
-    A key is crowded if the product of its row counts on all sides exceeds the task budget.
+    A key's load is the product of its row counts on all sides, and the key is crowded if that
+    exceeds the task budget. Say `saves_work` if `crowded` does not just spread the combinations
+    but avoids them. It is then given smaller keys too, once these exceed the budget together.
+
     Keys with nulls are counted like any other. The count runs at once and shuffles only key
     hashes; when it finds nothing, the plan is that of `calm` alone.
     """
     key_hash = F.xxhash64(*keys)
-    hashed = [side.select(key_hash.alias("_crowded")) for side in sides.values()]
-    hot = checkpoint(_over_budget(hashed, ["_crowded"]).select("_crowded"))
-    if hot.isEmpty():
+    loads = _loads([side.select(key_hash.alias("_crowded")) for side in sides.values()])
+    budget = task_budget(loads.sparkSession)
+    limit = min(budget, _LOAD_WORTH_SAVING) if saves_work else budget
+    hot = checkpoint(loads.where(F.col("_load") > limit))
+    if (hot.agg(F.sum("_load")).first()[0] or 0) <= budget:
         return calm(sides)
-    hot = broadcast_if_small(hot)
+    hot = broadcast_if_small(hot.select("_crowded"))
 
     def part(how: str) -> Sides:
         is_hot = key_hash == F.col("_crowded")
@@ -135,19 +143,15 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return joined.drop("_left_block", "_right_block", "_left_copies", "_right_copies")
 
 
-def _over_budget(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The crowded keys, with the row count `_rows_<i>` of each frame, 0 taken as 1."""
-    tagged = union_all(
-        frame.select(*keys, F.lit(index).alias("_side")) for index, frame in enumerate(frames)
-    )
-    names = [f"_rows_{index}" for index in range(len(frames))]
-    counts = tagged.groupBy(*keys).agg(
-        *(
-            F.greatest(F.count_if(F.col("_side") == index), F.lit(1.0)).alias(name)
-            for index, name in enumerate(names)
-        )
-    )
-    return counts.where(reduce(operator.mul, map(F.col, names)) > task_budget(tagged.sparkSession))
+def _loads(frames: Sequence[DataFrame]) -> DataFrame:
+    """Each key's `_rows_<i>` in each frame of keys, 0 taken as 1, and their product `_load`."""
+    tagged = union_all(keys.withColumn("_side", F.lit(index)) for index, keys in enumerate(frames))
+    counts = {
+        f"_rows_{index}": F.greatest(F.count_if(F.col("_side") == index), F.lit(1.0))
+        for index in range(len(frames))
+    }
+    counted = tagged.groupBy(*frames[0].columns).agg(*named(counts))
+    return counted.withColumn("_load", math.prod(map(F.col, counts)))
 
 
 def _tile_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -158,8 +162,8 @@ def _tile_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         block_rows = F.greatest(F.lit(math.sqrt(budget)), budget / F.col(other))
         return F.least(F.ceil(F.col(own) / block_rows), F.lit(_MAX_BLOCKS))
 
-    joinable = [side.where(complete(*keys)) for side in (left, right)]
-    return _over_budget(joinable, keys).select(
+    loads = _loads([side.select(*keys).where(complete(*keys)) for side in (left, right)])
+    return loads.where(F.col("_load") > budget).select(
         *keys,
         blocks("_rows_0", "_rows_1").alias("_left_blocks"),
         blocks("_rows_1", "_rows_0").alias("_right_blocks"),

@@ -131,7 +131,9 @@ def linked_values(
 
     has_required = F.col(required).isNotNull()
     flagged = {tag: rows.withColumn("qualifies", has_required) for tag, rows in sources.items()}
-    return route_by_crowding(rule.linkable(flagged), rule.keys, calm=row_by_row, crowded=by_counts)
+    return route_by_crowding(
+        rule.linkable(flagged), rule.keys, calm=row_by_row, crowded=by_counts, saves_work=True
+    )
 
 
 def _side_by_side(sources: Sides, rule: LinkRule, columns: Mapping[str, Sequence[str]]) -> Sides:

@@ -57,6 +57,7 @@ def merge_sources(
         rule.keys,
         calm=partial(rule.chain, join=partial(_merge, fields, plain_join)),
         crowded=partial(_merge_crowded, rule, fields),
+        saves_work=True,
     )
     return rule.with_unlinkable(merged, sides).withColumns(
         {name: F.col(name)["value"] for name in fields}

@@ -3,18 +3,25 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from firmfold.plans.learning import consolidation
 from firmfold.plans.learning.categories import learned_category_fill
 from firmfold.plans.learning.consolidation import learned_consolidation
-from firmfold.plans.learning.supervised import learned_pair_matcher
+from firmfold.plans.learning.supervised import build_matcher, learned_pair_matcher
 from firmfold.plans.learning.unsupervised import unsupervised_pair_matcher
-from tests.support import table_rows, write_tables
+from firmfold.sources.tables import read_sources, read_table
+from tests.support import bag, table_rows, write_tables
 
 
 def by_review(result):
     return {row.review_id: row for row in result.collect()}
 
 
+def random_brand(draw):
+    return "".join(draw.choices("abcdefghiklmnoprstu", k=9))
+
+
 def f1(scored, reviews):
     predicted = {r["review_id"] for r in reviews if scored[r["review_id"]].predicted}
     actual = {r["review_id"] for r in reviews if r["is_match"]}
@@ -81,7 +88,7 @@ def test_learned_consolidation_recovers_planted_companies(spark, sample_dir, tmp
     # Made-up companies: 40 branches of one chain, and 40 firms that the map lists on a platform.
     draw, listings, pages, sites = random.Random(0), [], [], []
     for number in range(80):
-        brand = "chainco" if number < 40 else "".join(draw.choices("abcdefghiklmnoprstu", k=9))
+        brand = "chainco" if number < 40 else random_brand(draw)
         city = ("ely", "saint anna")[number % 2]
         phone, domain = f"155501{number:02}", f"{brand}.test"
         listings.append(
@@ -133,3 +140,31 @@ def test_branches_behind_one_switchboard_stay_apart(spark, sample_dir, tmp_path)
     )
     companies = learned_consolidation(spark, data_dir).collect()
     assert sorted(company.address for company in companies) == [f"{n} Mill Road" for n in (1, 2, 3)]
+
+
+def test_a_platform_and_a_town_in_common_make_no_match(spark, sample_dir, tmp_path):
+    # Made-up firms on one platform, and a nameless listing that agrees with all of them.
+    draw, shared = random.Random(0), {"domain": "platform.example", "city": "ely"}
+    firms = [shared | {"name": random_brand(draw)} for _ in range(40)]
+    data_dir = write_tables(
+        tmp_path,
+        map_listings=[*firms, shared | {"address": "1 Mill Road"}],
+        match_reviews=table_rows(sample_dir, "match_reviews"),
+    )
+    assert learned_consolidation(spark, data_dir).count() == len(firms)
+
+
+def test_blocking_finds_nearly_all_ties_of_an_exhaustive_search(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    def all_pairs_with_a_shared_key(nodes, keys, refiner):
+        holders = nodes.select("node", F.posexplode(F.array(*keys)))
+        ends = [holders.withColumnRenamed("node", end) for end in ("a", "b")]
+        return ends[0].join(ends[1], ["pos", "col"]).where("a < b").select("a", "b").distinct()
+
+    model, _ = build_matcher(read_table(spark, sample_dir, "match_reviews"), str(tmp_path))
+    records = consolidation.profile_records(read_sources(spark, sample_dir))
+    found = bag(consolidation.find_matches(records, model))
+    monkeypatch.setattr(consolidation, "candidate_pairs", all_pairs_with_a_shared_key)
+    exhaustive = bag(consolidation.find_matches(records, model))
+    assert len(found & exhaustive) >= 0.99 * len(exhaustive)
