@@ -1,6 +1,6 @@
-"""Find the pairs of similar texts without scoring every pair. Every filter here is exact.
+"""Find the pairs of similar texts in each group without scoring every pair. All filters are exact.
 
-Both joins take two frames with their texts in `left_text` and `right_text`. Repeats count once.
+The two sides hold their texts in `left_text` and `right_text`. Repeats count once.
 """
 
 from collections.abc import Sequence
@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from firmfold.functions.similarity import form_similarity
 from firmfold.functions.text import has_token, ngrams, token_form
-from firmfold.operators.frames import computed_once, named, union_all
+from firmfold.operators.frames import computed_once, union_all
+from firmfold.operators.gram_masks import only_in, with_mask
 from firmfold.operators.joins import (
     Join,
     Sides,
     balanced_join,
-    broadcast_if_small,
-    lookup,
     plain_join,
     route_by_crowding,
     tiled_join,
@@ -24,16 +23,11 @@ from firmfold.operators.joins import (
 from firmfold.workspace import checkpoint
 
 _SIDES = ("left", "right")
-_MASK_WORDS = 2
 
 # Below this score, the bigrams and segments that must survive are too few to narrow the search.
 _MIN_INDEXED_SCORE = 80
 _MAX_SEGMENT = 3
 
-# Texts with more trigrams than this are keyed by single trigrams; pairs would be too many.
-_MAX_PAIRED_SIZE = 64
-_SLACK = 1e-9
-
 
 def partial_similarity_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], min_score: int
@@ -80,30 +74,7 @@ def _with_form(rows: DataFrame, side: str, min_score: int) -> DataFrame:
     forms = rows.where(has_token(text)).withColumn(form, token_form(text))
     if min_score < _MIN_INDEXED_SCORE:
         return forms
-    bigrams = F.transform(ngrams(form, 2), lambda gram: F.hash(gram))
-    return _with_mask(forms.withColumn(f"{side}_length", F.length(form)), side, bigrams)
-
-
-def _with_mask(rows: DataFrame, side: str, hashes: Column) -> DataFrame:
-    """Add a bit set of the hashes, spread over a few long columns."""
-
-    def word(index: int) -> Column:
-        def add(mask: Column, hashed: Column) -> Column:
-            own = F.pmod(F.shiftright(hashed, 6), F.lit(_MASK_WORDS)) == index
-            return mask.bitwiseOR(F.call_function("shiftleft", own.cast("long"), hashed))
-
-        return F.aggregate("_hashes", F.lit(0).cast("long"), add)
-
-    words = {f"{side}_mask_{index}": word(index) for index in range(_MASK_WORDS)}
-    return rows.withColumn("_hashes", hashes).withColumns(words).drop("_hashes")
-
-
-def _only_in(own: str, other: str) -> Column:
-    """A lower bound on the number of grams that one side has and the other lacks."""
-    return sum(
-        F.bit_count(F.col(f"{own}_mask_{index}").bitwiseAND(F.bitwise_not(f"{other}_mask_{index}")))
-        for index in range(_MASK_WORDS)
-    )
+    return with_mask(forms.withColumn(f"{side}_length", F.length(form)), side, ngrams(form, 2))
 
 
 def _allowed_misses(length: Column, min_score: int) -> Column:
@@ -116,8 +87,8 @@ def _may_reach(min_score: int) -> Column:
     if min_score < _MIN_INDEXED_SCORE:
         return F.lit(True)
     lengths = F.col("left_length"), F.col("right_length")
-    broken = F.when(lengths[0] <= lengths[1], _only_in("left", "right")).otherwise(
-        _only_in("right", "left")
+    broken = F.when(lengths[0] <= lengths[1], only_in("left", "right")).otherwise(
+        only_in("right", "left")
     )
     return broken <= 3 * _allowed_misses(F.least(*lengths), min_score)
 
@@ -154,74 +125,3 @@ def _segment_matches(sides: Sides, keys: Sequence[str], min_score: int) -> DataF
 def _scored(pairs: DataFrame, keys: Sequence[str], min_score: int) -> DataFrame:
     score = computed_once(form_similarity("left_form", "right_form")).alias("score")
     return pairs.select(*keys, "left_text", "right_text", score).where(F.col("score") >= min_score)
-
-
-def trigram_jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of unequal texts whose sets of trigrams have a `jaccard` of `threshold` or more.
-
-    Trigrams are ordered from rare to common. Two similar sets share at least two among their
-    first few, so texts are joined on pairs of rare trigrams (Wang, Li and Feng, "Can we beat
-    the prefix filtering?", 2012). Bounds from positions and bit sets rule out most of the texts
-    that meet; the rest are compared in full.
-    """
-    texts = union_all(
-        rows.select(F.lit(side).alias("side"), F.col(f"{side}_text").alias("text"))
-        for side, rows in zip(_SIDES, (left, right), strict=True)
-    )
-    ranked = checkpoint(_rank_trigrams(checkpoint(texts.distinct())))
-    met = balanced_join(*(_trigram_keys(ranked, side, threshold) for side in _SIDES), ["key"])
-
-    sizes = F.col("left_size") + F.col("right_size")
-    needed = sizes * (threshold / (1 + threshold)) - _SLACK
-    at_most = F.least(
-        "left_reach",
-        "right_reach",
-        (sizes - _only_in("left", "right") - _only_in("right", "left")) / 2,
-    )
-    shared = F.size(F.array_intersect(ngrams("left_text", 3), ngrams("right_text", 3)))
-    return (
-        met.where((at_most >= needed) & (F.col("left_text") != F.col("right_text")))
-        .select("left_text", "right_text", sizes.alias("sizes"))
-        .distinct()
-        .withColumn("shared", computed_once(shared))
-        .withColumn("jaccard", F.col("shared") / (F.col("sizes") - F.col("shared")))
-        .where(F.col("jaccard") >= threshold)
-        .drop("sizes", "shared")
-    )
-
-
-def _rank_trigrams(texts: DataFrame) -> DataFrame:
-    """Each text's trigrams as sorted numbers: frequency in the high bits, a hash in the low."""
-    grams = texts.select("*", F.explode(ngrams("text", 3)).alias("gram"))
-    frequency = F.least(F.count("*"), F.lit(2**30))
-    ranks = grams.groupBy("gram").agg((F.shiftleft(frequency, 32) + F.hash("gram")).alias("rank"))
-    per_text = lookup(grams, broadcast_if_small(ranks), ["gram"], "inner").groupBy("side", "text")
-    return per_text.agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-
-
-def _trigram_keys(ranked: DataFrame, side: str, threshold: float) -> DataFrame:
-    """A text's join keys, each with its `reach`: the most it can share if that key comes first."""
-    ranks, size = F.col("ranks"), F.size("ranks")
-    spare = size - F.ceil(size * threshold - _SLACK).cast("int")
-
-    def key(reach: Column, *positions: Column) -> Column:
-        hashed = F.xxhash64(*(ranks[position] for position in positions))
-        return F.struct(*named({"key": hashed, f"{side}_reach": reach}))
-
-    def ending_at(second: Column) -> Column:
-        firsts = F.sequence(F.lit(0), second - 1)
-        return F.transform(firsts, lambda first: key(size - second + 1, first, second))
-
-    pairs = F.flatten(F.transform(F.sequence(F.lit(1), F.least(spare + 1, size - 1)), ending_at))
-    singles = F.transform(F.sequence(F.lit(0), spare), lambda first: key(size - first, first))
-    # Single keys serve partners that are too large for pairs, or need share only one trigram.
-    needs_singles = (size > threshold * _MAX_PAIRED_SIZE) | (size - spare < 2)
-    keys = F.concat(
-        F.when(size.between(2, _MAX_PAIRED_SIZE), pairs).otherwise(F.array()),
-        F.when(needs_singles, singles).otherwise(F.array()),
-    )
-    own = ranked.where(F.col("side") == side).select(
-        "ranks", *named({f"{side}_text": F.col("text"), f"{side}_size": size})
-    )
-    masked = _with_mask(own, side, F.transform(ranks, lambda rank: F.hash(rank)))
-    return masked.select("*", F.inline(keys)).drop("ranks")

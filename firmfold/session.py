@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, which halves the speed of wide text projections.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and increments run the same few hundred generated classes for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams remember every key, which is more than should be kept on the executors' heaps.

@@ -12,7 +12,8 @@ from firmfold.operators.assignment import match_one_to_one
 from firmfold.operators.blocking import candidate_pairs
 from firmfold.operators.components import connected_components
 from firmfold.operators.neighbours import OrderedGroups
-from firmfold.operators.similarity_join import partial_similarity_join, trigram_jaccard_join
+from firmfold.operators.similarity_join import partial_similarity_join
+from firmfold.operators.trigram_join import trigram_jaccard_join
 from tests.support import bag, frame, settings, slow_similarity
 
 

@@ -16,6 +16,12 @@ EXAMPLES = {
     "10250 5th Ave, Suite B, Port Ely": "10250|5th avenue|b|||port ely|",
     "Mill Lane, Ely, CB7 4AA": "|mill lane|||cb7 4aa|ely|",
     "3 Stela Way, Ely; past 4 Oak Road Unit 8": "3|stela way||||ely|past 4 Oak Road Unit 8",
+    "12 N Main St, Ely": "12|north main street||||ely|",
+    "1600 Elm Ave. NW, Ely, CO 20500-1234": "1600|elm avenue northwest|||20500-1234|ely|",
+    "9 E St, Ely": "9|e street||||ely|",
+    "Via Molino, 15, 00184 Ely": "15|via molino|||00184|ely|",
+    "The Old Mill, 4 Mill Lane, Ely": "4|mill lane||||ely|",
+    "5 Oak Road Ely CB7 4AA": "5|oak road|||cb7 4aa|ely|",
     "P.O. Box 2558": "|||2558|||",
     "ely, norland": "|||||ely|",
     "???": "||||||",

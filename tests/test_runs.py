@@ -49,6 +49,7 @@ def test_consolidation_publishes_checks_and_replaces(spark, extracts, tmp_path):
     assert len(run.checks) == 15
     some = {"all": 3, "gg_except_fb": 2, "companies_not_in_addresses": 1, "low_count": 2}
     assert run.checks.items() >= some.items()
+    assert dict(spark.read.parquet(f"{tmp_path}/out/checks").collect()) == run.checks
 
 
 def test_full_export_writes_ten_data_sets(spark, extracts, tmp_path):
@@ -66,7 +67,7 @@ def test_full_export_writes_ten_data_sets(spark, extracts, tmp_path):
         "adressesV2": (1, 9),
         "adressesV3": (2, 7),
     }
-    assert {folder.name for folder in (tmp_path / "out").iterdir()} == set(shapes)
+    assert {folder.name for folder in (tmp_path / "out").iterdir()} == {*shapes, "checks"}
     assert (tmp_path / "out/map/version=0/ingestion_date=2025-03-01").is_dir()
 
 
