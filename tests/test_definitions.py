@@ -43,6 +43,13 @@ def test_splitting_crowded_keys_changes_no_result(spark, awkward_dir, tiny_budge
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", sorted(set(JOBS) - set(DEFINED)))
+def test_job_without_a_definition_copes_with_odd_tables(spark, request, name, data):
+    result = JOBS[name](spark, request.getfixturevalue(data))
+    assert result.toArrow().column_names == result.columns
+
+
 def test_unknown_definition_is_an_error():
     with pytest.raises(LookupError):
         definition("no_such_data_set")

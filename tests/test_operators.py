@@ -14,7 +14,9 @@ from firmfold.operators.components import connected_components
 from firmfold.operators.neighbours import OrderedGroups
 from firmfold.operators.similarity_join import partial_similarity_join
 from firmfold.operators.trigram_join import trigram_jaccard_join
-from tests.support import bag, frame, settings, slow_similarity
+from firmfold.plans.matching.fuzzy import one_to_one_branch_match
+from firmfold.sources.catalog import LOCATION
+from tests.support import bag, frame, settings, slow_similarity, table_rows
 
 
 def variants(draw, seeds, count):
@@ -41,6 +43,16 @@ def scored_pairs(left, right, min_score):
     return [pair for pair in pairs if pair[3] >= min_score]
 
 
+def greedy_pairs(left, right):
+    accepted, taken = [], set()
+    for key, a, b, score in sorted(scored_pairs(left, right, 50), key=lambda p: (-p[3], p[1:3])):
+        ends = {(key, "left", a), (key, "right", b)}
+        if not ends & taken:
+            taken |= ends
+            accepted.append((key, a, b, score))
+    return accepted
+
+
 def test_components_follow_long_paths_and_hubs(spark, either_route):
     ids = random.Random(0).sample(range(10**6), 260)
     path, star, pair = ids[:200], ids[200:258], ids[258:]
@@ -105,15 +117,22 @@ def test_one_to_one_match_equals_the_sequential_greedy_one(spark, either_route):
         + [("small", "1 elm"), ("small", None)]
         for _ in range(2)
     )
-    expected, taken = [], set()
-    for key, a, b, score in sorted(scored_pairs(left, right, 50), key=lambda p: (-p[3], p[1:3])):
-        ends = {(key, "left", a), (key, "right", b)}
-        if not ends & taken:
-            taken |= ends
-            expected.append((key, a, b, score))
+    expected = greedy_pairs(left, right)
     assert bag(match_one_to_one(*sides(spark, left, right), ["key"], 50)) == Counter(expected)
 
 
+def test_branches_of_awkward_tables_are_paired_greedily(spark, awkward_dir):
+    def located_addresses(table):
+        rows = table_rows(awkward_dir, table)
+        found = {(tuple(row[column] for column in LOCATION), row["address"]) for row in rows}
+        return [(location, address) for location, address in found if None not in location]
+
+    pairs = greedy_pairs(located_addresses("map_listings"), located_addresses("social_pages"))
+    expected = Counter((*location, *rest) for location, *rest in pairs)
+    assert expected
+    assert bag(one_to_one_branch_match(spark, awkward_dir)) == expected
+
+
 def test_blocking_splits_common_keys_and_stays_linear(spark):
     rare = [(n, "rare", None, None) for n in range(3)]
     chain = [(10 + n, "chain", "brand", f"town {n // 2}") for n in range(40)]
