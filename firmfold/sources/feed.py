@@ -26,3 +26,14 @@ def last_changes(changes: DataFrame) -> DataFrame:
     """The last change of each record, in a batch or a stream. Redeliveries make no difference."""
     latest = changes.groupBy(*RECORD).agg(last_change(*DETAILS).alias("last"))
     return latest.select(*RECORD, "last.*")
+
+
+def without_redeliveries(changes: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Each change of a stream once.
+
+    Every change id is remembered, so that any lateness is handled. If the feed guarantees that no
+    change is later than some `horizon`, such as '30 days', passing it lets Spark forget older ids.
+    """
+    if horizon:
+        changes = changes.withWatermark("changed_at", horizon)
+    return changes.dropDuplicates(list(CHANGE_ORDER))

@@ -15,7 +15,13 @@ from firmfold.operators.frames import complete, named
 from firmfold.plans.directory.addresses import ADDRESS_COLUMNS, ADDRESS_FIELDS, PRIORITY
 from firmfold.sources.batch_tables import KeyedTable
 from firmfold.sources.catalog import LOCATION, RECORD, TAGS
-from firmfold.sources.feed import DETAILS, is_delete, last_change, last_changes
+from firmfold.sources.feed import (
+    DETAILS,
+    is_delete,
+    last_change,
+    last_changes,
+    without_redeliveries,
+)
 from firmfold.sources.tables import stream_table
 from firmfold.streaming.runner import LiveTable, start_stream
 from firmfold.workspace import new_folder
@@ -56,21 +62,15 @@ def maintain_locations(changes: DataFrame, output: str, interval: str | None = N
 def maintain_hourly_counts(
     changes: DataFrame, output: str, interval: str | None = None, horizon: str | None = None
 ) -> LiveTable:
-    """Changes, deletes and late arrivals per source and UTC hour, each change counted once.
-
-    Every change id is remembered, so that any lateness is handled. If the feed guarantees a
-    `horizon`, such as '30 days', passing it lets Spark forget what is older.
-    """
+    """Changes, deletes and late arrivals per source and UTC hour, `without_redeliveries`."""
     events = changes.select("change_id", "src", "op", "changed_at", "received_at")
-    if horizon:
-        events = events.withWatermark("changed_at", horizon)
     figures = {
         "change_count": F.count("*"),
         "delete_count": F.count_if(is_delete()),
         "late_count": F.count_if(F.col("received_at") > F.col("changed_at") + F.expr(LATE_AFTER)),
     }
     counts = (
-        events.dropDuplicates(["change_id", "changed_at"])
+        without_redeliveries(events, horizon)
         .groupBy("src", F.window("changed_at", "1 hour"))
         .agg(*named(figures))
         .select("src", F.col("window.start").alias("window_start"), *figures)

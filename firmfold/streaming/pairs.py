@@ -14,7 +14,7 @@ from firmfold.operators.joins import balanced_join, key_filter
 from firmfold.operators.linking import prefixed
 from firmfold.sources.batch_tables import BatchLog
 from firmfold.sources.catalog import FB, GG
-from firmfold.sources.feed import is_delete
+from firmfold.sources.feed import CHANGE_ORDER, is_delete, without_redeliveries
 from firmfold.sources.tables import stream_table
 from firmfold.streaming.runner import LiveTable, start_stream
 from firmfold.workspace import new_folder
@@ -28,15 +28,18 @@ _PAIR_SCHEMA = """
     lag_seconds bigint, same_phone boolean"""
 
 
-def pair_updates(changes: DataFrame, output: str, interval: str | None = None) -> LiveTable:
-    """Append each pair of a map and a social upsert once, when the later of the two arrives."""
+def pair_updates(
+    changes: DataFrame, output: str, interval: str | None = None, horizon: str | None = None
+) -> LiveTable:
+    """Append each pair of a map and a social upsert once, when the later of the two arrives.
+
+    `horizon` is that of `without_redeliveries`.
+    """
     spark = changes.sparkSession
+    pairable = changes.where(F.col("src").isin(GG, FB) & ~is_delete() & complete(*_PLACE))
+    once = without_redeliveries(pairable.select(*CHANGE_ORDER, "src", *_PLACE, "phone"), horizon)
     measured = {"at": F.unix_micros("changed_at"), "number": filled(digits("phone"))}
-    upserts = (
-        changes.where(F.col("src").isin(GG, FB) & ~is_delete())
-        .where(complete(*_PLACE))
-        .select("change_id", "src", *_PLACE, *named(measured))
-    )
+    upserts = once.select("change_id", "src", *_PLACE, *named(measured))
     seen = BatchLog(spark, f"{output}/seen", upserts.schema)
     pairs = BatchLog(spark, f"{output}/pairs", _PAIR_SCHEMA)
 
@@ -46,8 +49,7 @@ def pair_updates(changes: DataFrame, output: str, interval: str | None = None) -
         nearby = _within_reach(seen.read(before=batch), new)
         pairs.commit(batch, _new_pairs(new, nearby))
 
-    once = upserts.dropDuplicates(["change_id"])
-    return LiveTable(start_stream(once, output, write_batch, interval), pairs.read)
+    return LiveTable(start_stream(upserts, output, write_batch, interval), pairs.read)
 
 
 def _within_reach(earlier: DataFrame, new: DataFrame) -> DataFrame:

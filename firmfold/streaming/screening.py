@@ -9,20 +9,24 @@ from firmfold.operators.joins import key_filter, lookup
 from firmfold.plans.directory.addresses import resolve_named
 from firmfold.sources.batch_tables import BatchLog
 from firmfold.sources.catalog import COMPANY, LOCATION
-from firmfold.sources.feed import is_delete
+from firmfold.sources.feed import CHANGE_ORDER, is_delete, without_redeliveries
 from firmfold.sources.sinks import write_parquet
 from firmfold.sources.tables import read_sources, stream_table
 from firmfold.streaming.runner import LiveTable, start_stream
-from firmfold.workspace import checkpoint, new_folder
+from firmfold.workspace import new_folder
 
 # What the master may know of a record, from the most to the least.
 KNOWLEDGE = {"known_company": COMPANY, "known_location": LOCATION, "known_domain": ("domain",)}
 
 
 def screen_changes(
-    changes: DataFrame, master: DataFrame, output: str, interval: str | None = None
+    changes: DataFrame,
+    master: DataFrame,
+    output: str,
+    interval: str | None = None,
+    horizon: str | None = None,
 ) -> LiveTable:
-    """Append each upsert once, with a `status` that says how much of it the master knows.
+    """Append the upserts `without_redeliveries`, with a `status` for what the master knows of each.
 
     The master is first reduced to a narrow index of its keys. Each batch scans that index for
     its own keys, so the master is not shuffled again and again.
@@ -33,10 +37,13 @@ def screen_changes(
     screened = BatchLog(changes.sparkSession, f"{output}/screened", schema)
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        screened.commit(batch, _classify(checkpoint(arrived), index))
+        # A stateful stream's own session has no adaptive execution, and so splits no hot keys.
+        write_parquet(arrived, f"{output}/arrived")
+        reread = changes.sparkSession.read.schema(arrived.schema).parquet(f"{output}/arrived")
+        screened.commit(batch, _classify(reread, index))
 
-    upserts = changes.where(~is_delete()).select("change_id", "src", *_folded("name"))
-    once = upserts.dropDuplicates(["change_id"])
+    upserts = changes.where(~is_delete()).select(*CHANGE_ORDER, "src", *_folded("name"))
+    once = without_redeliveries(upserts, horizon)
     return LiveTable(start_stream(once, output, write_batch, interval), screened.read)
 
 

@@ -65,6 +65,16 @@ def test_feed_streams_survive_disorder_and_a_crash(spark, awkward_dir, tmp_path,
     assert_same_rows(run(), run_sql(awkward_dir, definition(name)))
 
 
+@pytest.mark.parametrize("name", ["stream_source_pairs", "stream_check_against_master"])
+def test_a_horizon_bounds_the_remembered_ids(spark, awkward_dir, tmp_path, name):
+    master = [addresses(spark, awkward_dir)] if name == "stream_check_against_master" else []
+    feed = stream_table(spark, awkward_dir, "source_changes")
+    live = STREAMS[name](feed, *master, str(tmp_path), horizon="1 day")
+    assert_same_rows(live.result(), run_sql(awkward_dir, definition(name)))
+    remembered = [batch.stateOperators[0].numRowsTotal for batch in live.query.recentProgress]
+    assert remembered[-1] < remembered[0] / 2
+
+
 def test_a_running_stream_publishes_counts_as_they_change(spark, awkward_dir, tmp_path):
     changes = table_rows(awkward_dir, "source_changes")
     deliver(tmp_path, "first", changes[:3])
