@@ -32,7 +32,7 @@ def window_scores(left: pa.Array, right: pa.Array) -> pa.Array:
     common = np.where(short == long, window, 0)
     pending = np.flatnonzero((short != long) & (window > 0))
     for pairs in _chunks_of_one_shape(pending, window, lengths[long]):
-        grid = _code_points(texts.take(short[pairs]), 0), _code_points(texts.take(long[pairs]), 1)
+        grid = _code_points(texts, short[pairs], 0), _code_points(texts, long[pairs], 1)
         common[pairs] = _best_window(_comb(*grid), window[pairs])
     scores = (200 * common + window) // np.maximum(2 * window, 1)
     return pa.array(scores[rows], pa.int32())
@@ -51,11 +51,12 @@ def _chunks_of_one_shape(
         yield from np.split(alike, range(size, len(alike), size))
 
 
-def _code_points(texts: pa.Array, padding: int) -> np.ndarray:
-    """One column per text. The two sides use different paddings, which match nothing."""
-    padded = texts.to_numpy(zero_copy_only=False).astype(str)
-    points = np.maximum(padded.view(np.uint32).reshape(len(texts), -1), padding)
-    return np.ascontiguousarray(points.astype(np.min_scalar_type(points.max())).T)
+def _code_points(texts: pa.Array, chosen: np.ndarray, padding: int) -> np.ndarray:
+    """One column per chosen text. The two sides use different paddings, which match nothing."""
+    used = pa.array(chosen).dictionary_encode()
+    padded = texts.take(used.dictionary).to_numpy(zero_copy_only=False).astype(str)
+    points = np.maximum(padded.view(np.uint32).reshape(len(padded), -1), padding)
+    return points.astype(np.min_scalar_type(points.max())).T.take(used.indices.to_numpy(), axis=1)
 
 
 def _comb(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -76,14 +77,22 @@ def _comb(short: np.ndarray, long: np.ndarray) -> np.ndarray:
         vertical *= (upward[rows] != long[first:end]).view(np.uint8)
         np.maximum(vertical, horizontal, out=vertical)
         np.bitwise_xor(both, vertical, out=horizontal)
-    return down.astype(np.int32) - height
+    return down.astype(np.min_scalar_type(-2 * (height + width))) - height
 
 
 def _best_window(origins: np.ndarray, window: np.ndarray) -> np.ndarray:
-    """A column counts towards a window's LCS if its seaweed entered before the window."""
-    width, pairs = origins.shape
-    columns = np.arange(width + 1, dtype=np.int32)[:, None]
-    counts_from = np.maximum(np.maximum(origins, columns[:width] - window.astype(np.int32)) + 1, 0)
-    cells = (counts_from * pairs + np.arange(pairs, dtype=np.int32)).ravel()
-    opened = np.bincount(cells, minlength=(width + 1) * pairs).reshape(width + 1, pairs)
-    return (opened.cumsum(axis=0) - columns).max(axis=0)
+    """A column counts towards a window's LCS if its seaweed entered before the window.
+
+    Each step of the window thus loses its first column, and gains those that count from there.
+    """
+    (width, pairs), small = origins.shape, origins.dtype
+    columns = np.arange(width, dtype=small)[:, None]
+    counts_from = np.maximum(np.maximum(origins, columns - window.astype(small)) + 1, 0)
+    cells = np.multiply(counts_from, pairs, dtype=np.intp)
+    cells += np.arange(pairs)
+    gains = np.bincount(cells.ravel(), minlength=(width + 1) * pairs).reshape(width + 1, pairs)
+    common = best = gains[0]
+    for gained in gains[1 : width - window.min() + 1]:
+        common = common + gained - 1
+        best = np.maximum(best, common)
+    return best

@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.operators.frames import union_all
-from firmfold.operators.joins import lookup, route_by_crowding
+from firmfold.operators.joins import Sides, count_pairs, lookup, route_by_crowding
 from firmfold.operators.similarity_join import score_calm_groups, score_crowded_groups
-from firmfold.session import task_budget
+from firmfold.session import map_together, shuffle_tasks, task_budget
 from firmfold.workspace import stage
 
 _ENDS = ("left_text", "right_text")
 
+# The scores down to which a crowded group is settled in turn, before its remaining texts all meet.
+_TIERS = (100, 95, 90, 85)
+
 
 def match_one_to_one(
     left: DataFrame, right: DataFrame, keys: Sequence[str], min_score: int
@@ -27,10 +30,42 @@ def match_one_to_one(
         {"left": left, "right": right},
         keys,
         calm=lambda sides: _accept_in_order(score_calm_groups(sides, keys, min_score), keys),
-        crowded=lambda sides: _accept_in_steps(score_crowded_groups(sides, keys, min_score), keys),
+        crowded=lambda sides: _accept_in_tiers(sides, keys, min_score),
     )
 
 
+def _accept_in_tiers(sides: Sides, keys: Sequence[str], min_score: int) -> DataFrame:
+    """Settle the high scores first, whose pairs are found without scoring all the others.
+
+    No lower pair can undo these decisions, so the texts that they pair drop out of the search.
+    The tiers end early once a single wave of tasks can score all that is left.
+    """
+    spark = sides["left"].sparkSession
+    one_wave = task_budget(spark) * shuffle_tasks(spark)
+
+    def settle(free: Sides, score: int) -> DataFrame:
+        return _accept_in_steps(score_crowded_groups(free, keys, score), keys)
+
+    accepted = []
+    for tier in _TIERS:
+        if tier <= min_score or count_pairs(*sides.values(), keys) <= one_wave:
+            break
+        accepted.append(settle(sides, tier))
+        sides = _still_free(sides, accepted[-1], keys)
+    return union_all([*accepted, settle(sides, min_score)])
+
+
+def _still_free(sides: Sides, accepted: DataFrame, keys: Sequence[str]) -> Sides:
+    def free(side: str) -> DataFrame:
+        return stage(_unpaired(sides[side], accepted, [*keys, f"{side}_text"]))
+
+    return map_together(accepted.sparkSession, free, sides)
+
+
+def _unpaired(rows: DataFrame, accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return lookup(rows, accepted.select(*columns), columns, "left_anti")
+
+
 def _precedence() -> Column:
     return F.struct(-F.col("score"), *_ENDS)
 
@@ -43,7 +78,8 @@ def _accept_in_order(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
         current, lefts, rights = None, set(), set()
         for batch in batches:
             accepted = []
-            for *group, left, right in zip(*(batch[c].to_pylist() for c in columns), strict=True):
+            values = (batch[column].to_numpy(zero_copy_only=False) for column in columns)
+            for *group, left, right in zip(*values, strict=True):
                 if group != current:
                     current, lefts, rights = group, set(), set()
                 free = left not in lefts and right not in rights
@@ -70,7 +106,7 @@ def _accept_in_steps(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
         leading = _accept_in_order(_leading_pairs(pairs, keys, seed=len(accepted)), keys)
         accepted.append(stage(leading.unionByName(_mutual_best(pairs, keys)).distinct()))
         for end in _ENDS:
-            pairs = lookup(pairs, accepted[-1].select(*keys, end), [*keys, end], "left_anti")
+            pairs = _unpaired(pairs, accepted[-1], [*keys, end])
         pairs = stage(pairs)
     return union_all(accepted)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.operators.frames import complete, named, union_all
-from firmfold.session import broadcast_bytes, task_budget
+from firmfold.session import broadcast_bytes, shuffle_tasks, task_budget
 from firmfold.workspace import checkpoint, checkpoint_all
 
 Sides = Mapping[str, DataFrame]
@@ -92,20 +92,21 @@ def route_by_crowding(
     calm: Callable[[Sides], DataFrame],
     crowded: Callable[[Sides], DataFrame],
     *,
+    budgets: int = 1,
     saves_work: bool = False,
 ) -> DataFrame:
     """Apply `crowded` to the rows of crowded keys and `calm` to the others, and unite the two.
 
     A key's load is the product of its row counts on all sides, and the key is crowded if that
-    exceeds the task budget. Say `saves_work` if `crowded` does not just spread the combinations
-    but avoids them. It is then given smaller keys too, once these exceed the budget together.
+    exceeds so many task `budgets`. Say `saves_work` if `crowded` does not just spread the
+    combinations but avoids them. It then gets smaller keys too, once these are crowded together.
 
     Keys with nulls are counted like any other. The count runs at once and shuffles only key
     hashes; when it finds nothing, the plan is that of `calm` alone.
     """
     key_hash = F.xxhash64(*keys)
     loads = _loads([side.select(key_hash.alias("_crowded")) for side in sides.values()])
-    budget = task_budget(loads.sparkSession)
+    budget = budgets * task_budget(loads.sparkSession)
     limit = min(budget, _LOAD_WORTH_SAVING) if saves_work else budget
     hot = checkpoint(loads.where(F.col("_load") > limit))
     if (hot.agg(F.sum("_load")).first()[0] or 0) <= budget:
@@ -131,7 +132,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     grid = broadcast_if_small(_tile_grid(left, right, keys))
     tile = [*keys, "_left_block", "_right_block"]
     # A fixed count keeps adaptive execution from merging tiles that are small only as input.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(left.sparkSession)
     left = _into_tiles(left, grid, keys, "left", "right").repartition(tasks, *tile)
     right = _into_tiles(right, grid, keys, "right", "left").repartition(tasks, *tile)
 
@@ -143,6 +144,16 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return joined.drop("_left_block", "_right_block", "_left_copies", "_right_copies")
 
 
+def count_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> float:
+    """How many rows the inner `plain_join` would have, worked out from counts per key."""
+    counts = [
+        side.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+        for name, side in (("_left_rows", left), ("_right_rows", right))
+    ]
+    pairs = F.sum(F.col("_left_rows") * F.col("_right_rows"))
+    return plain_join(*counts, keys, "inner").agg(pairs).first()[0] or 0.0
+
+
 def _loads(frames: Sequence[DataFrame]) -> DataFrame:
     """Each key's `_rows_<i>` in each frame of keys, 0 taken as 1, and their product `_load`."""
     tagged = union_all(keys.withColumn("_side", F.lit(index)) for index, keys in enumerate(frames))

@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmfold.functions.text import token_form
 from firmfold.operators.frames import complete, fan_out, union_all
-from firmfold.operators.joins import Join, Sides, plain_join, route_by_crowding, tiled_join
+from firmfold.operators.joins import Join, Sides, lookup, plain_join, route_by_crowding, tiled_join
 
 
 @dataclass(frozen=True)
@@ -89,17 +90,20 @@ class Comparison:
 def linked_values(
     sources: Sides, rule: LinkRule, comparisons: Sequence[Comparison], required: str
 ) -> DataFrame:
-    """The values that meet in those linked rows in which some source has the `required` column.
+    """The values that meet in the first source's linked rows, where some source has `required`.
 
     The columns are the rule's keys, `comparison` (a position in `comparisons`), each source's
-    prefixed `value`, and `linked_rows`, the number of linked rows that the row stands for. Rows
-    with a null in the key meet nothing and are left out.
+    prefixed `value` and its token `form`, and `linked_rows`, the number of linked rows that the
+    row stands for. Rows with a null in the key meet nothing and are left out.
 
     Crowded keys are reduced to counts per value before they are joined, so their cost follows
-    the number of distinct values that meet and not the number of linked rows.
+    the number of distinct values that meet and not the number of linked rows. The pairs of a
+    two-source comparison come out of the last join, and so are neither stored nor shuffled.
     """
+    first, *others = sources
     keys = rule.key_columns(list(sources))
     values = {tag: prefixed(tag, "value") for tag in sources}
+    forms = {prefixed(tag, "form"): token_form(value) for tag, value in values.items()}
     attributes = list(dict.fromkeys(comparison.attribute for comparison in comparisons))
     qualifies = F.greatest(*(prefixed(tag, "qualifies") for tag in sources))
 
@@ -111,23 +115,36 @@ def linked_values(
             | {"linked_rows": F.lit(1).cast("long")}
             for number, each in enumerate(comparisons)
         )
-        return rule.chain(sides, plain_join).where(qualifies).select(*rule.keys, meetings)
+        linked = replace(rule, how="left").chain(sides, plain_join)
+        return linked.where(qualifies).select(*rule.keys, meetings).withColumns(forms)
 
-    def value_counts(tag: str, rows: DataFrame) -> DataFrame:
+    def value_counts(tag: str, rows: DataFrame, compared: tuple[str, ...]) -> DataFrame:
         reported = fan_out(
             {"comparison": number, "value": each.value(tag, each.attribute)}
             for number, each in enumerate(comparisons)
+            if each.tags == compared
         )
         reports = rows.select(*keys[tag], "qualifies", reported)
-        return reports.groupBy(*reports.columns).count()
+        return reports.groupBy(*reports.columns).count().withColumn("form", token_form("value"))
 
-    def by_counts(part: Sides) -> DataFrame:
+    def meet_by_counts(part: Sides, compared: tuple[str, ...]) -> DataFrame:
+        counts = {tag: value_counts(tag, rows, compared) for tag, rows in part.items()}
         finer = replace(rule, keys=(*rule.keys, "comparison"))
-        counts = {tag: value_counts(tag, rows) for tag, rows in part.items()}
-        sides = _side_by_side(counts, finer, dict.fromkeys(part, ["value", "qualifies", "count"]))
+        carried = dict.fromkeys(part, ["value", "form", "qualifies", "count"])
+        sides = _side_by_side(counts, finer, carried)
+        linked = sides[first]
+        # A source that is not compared has at most two rows per key, and is attached first.
+        for tag in sorted(others, key=lambda tag: tag in compared):
+            join = tiled_join if tag in compared else lookup
+            linked = join(linked, sides[tag], [*keys[tag], "comparison"], "left")
         linked_rows = math.prod(F.coalesce(prefixed(tag, "count"), F.lit(1)) for tag in part)
-        linked = finer.chain(sides, tiled_join).where(qualifies)
-        return linked.select(*finer.keys, *values.values(), linked_rows.alias("linked_rows"))
+        return linked.where(qualifies).select(
+            *finer.keys, *values.values(), *forms, linked_rows.alias("linked_rows")
+        )
+
+    def by_counts(part: Sides) -> DataFrame:
+        groups = dict.fromkeys(comparison.tags for comparison in comparisons)
+        return union_all(meet_by_counts(part, compared) for compared in groups)
 
     has_required = F.col(required).isNotNull()
     flagged = {tag: rows.withColumn("qualifies", has_required) for tag, rows in sources.items()}

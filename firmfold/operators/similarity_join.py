@@ -3,6 +3,7 @@
 The two sides hold their texts in `left_text` and `right_text`. Repeats count once.
 """
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,62 +11,66 @@ from pyspark.sql import functions as F
 
 from firmfold.functions.similarity import form_similarity
 from firmfold.functions.text import has_token, ngrams, token_form
-from firmfold.operators.frames import computed_once, union_all
+from firmfold.operators.frames import computed_once
 from firmfold.operators.gram_masks import only_in, with_mask
 from firmfold.operators.joins import (
     Join,
     Sides,
     balanced_join,
+    lookup,
     plain_join,
     route_by_crowding,
     tiled_join,
 )
-from firmfold.workspace import checkpoint
-
-_SIDES = ("left", "right")
+from firmfold.workspace import checkpoint_all
 
 # Below this score, the bigrams and segments that must survive are too few to narrow the search.
 _MIN_INDEXED_SCORE = 80
 _MAX_SEGMENT = 3
 
+# Comparing bit sets is so cheap that only a group of more tiles than this repays an index.
+_TILES_WORTH_INDEXING = 1000
+
 
 def partial_similarity_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], min_score: int
 ) -> DataFrame:
-    """The pairs with equal `keys` whose similarity `score` is at least `min_score`.
-
-    Small groups are joined on their keys. In a crowded group, texts meet only if the longer
-    contains a segment of the shorter, as every qualifying pair does.
-    """
-
-    def crowded(sides: Sides) -> DataFrame:
-        if min_score < _MIN_INDEXED_SCORE:
-            return score_crowded_groups(sides, keys, min_score)
-        return _scored(_segment_matches(sides, keys, min_score), keys, min_score)
-
+    """The pairs with equal `keys` whose similarity `score` is at least `min_score`."""
     return route_by_crowding(
         {"left": left, "right": right},
         keys,
         calm=lambda sides: score_calm_groups(sides, keys, min_score),
-        crowded=crowded,
+        crowded=lambda sides: score_crowded_groups(sides, keys, min_score),
     )
 
 
 def score_calm_groups(sides: Sides, keys: Sequence[str], min_score: int) -> DataFrame:
     """The qualifying pairs of small groups. One shuffle removes the repeats and joins the sides."""
     texts = {side: rows.repartition(*keys).distinct() for side, rows in sides.items()}
-    return _join_and_score(texts, keys, min_score, plain_join)
+    forms = {side: _with_form(rows, side, min_score) for side, rows in texts.items()}
+    return _join_and_score(forms, keys, min_score, plain_join)
 
 
 def score_crowded_groups(sides: Sides, keys: Sequence[str], min_score: int) -> DataFrame:
-    """The qualifying pairs of large groups, with each group's work spread over tiles."""
-    texts = {side: rows.distinct() for side, rows in sides.items()}
-    return _join_and_score(texts, keys, min_score, tiled_join)
+    """The qualifying pairs of large groups, with each group's work spread over tiles.
+
+    In the largest groups, texts meet only if the longer contains a rare segment of the shorter.
+    """
+    forms = {side: _with_form(rows.distinct(), side, min_score) for side, rows in sides.items()}
+    if min_score < _MIN_INDEXED_SCORE:
+        return _join_and_score(forms, keys, min_score, tiled_join)
+    return route_by_crowding(
+        forms,
+        keys,
+        calm=lambda part: _join_and_score(part, keys, min_score, tiled_join),
+        crowded=lambda part: _score_segment_matches(part, keys, min_score),
+        budgets=_TILES_WORTH_INDEXING,
+    )
 
 
-def _join_and_score(texts: Sides, keys: Sequence[str], min_score: int, join: Join) -> DataFrame:
-    left, right = (_with_form(texts[side], side, min_score) for side in _SIDES)
-    return _scored(join(left, right, keys, "inner").where(_may_reach(min_score)), keys, min_score)
+def _join_and_score(forms: Sides, keys: Sequence[str], min_score: int, join: Join) -> DataFrame:
+    pairs = join(forms["left"], forms["right"], keys, "inner")
+    return _scored(pairs.where(_may_reach(min_score)), keys, min_score)
 
 
 def _with_form(rows: DataFrame, side: str, min_score: int) -> DataFrame:
@@ -93,33 +98,63 @@ def _may_reach(min_score: int) -> Column:
     return broken <= 3 * _allowed_misses(F.least(*lengths), min_score)
 
 
-def _segment_matches(sides: Sides, keys: Sequence[str], min_score: int) -> DataFrame:
-    """With m misses and m extra characters, one of 2m + 1 segments of the shorter stays whole."""
-    forms = {s: checkpoint(_with_form(sides[s].distinct(), s, min_score)) for s in _SIDES}
+def _score_segment_matches(forms: Sides, keys: Sequence[str], min_score: int) -> DataFrame:
+    """Each side in turn is the `shorter`, and looks up its probes among the other's pieces."""
+    stored = dict(zip(forms, checkpoint_all(forms.values()), strict=True))
+    pieces = {side: _pieces(rows, side) for side, rows in stored.items()}
 
-    def pieces(side: str) -> DataFrame:
-        form, length = F.col(f"{side}_form"), F.col(f"{side}_length").cast("long")
-        count = 2 * _allowed_misses(length, min_score) + 1
+    def entries(own: str, other: str) -> DataFrame:
+        probes = _probes(stored[own], own, pieces[other], keys, min_score)
+        asking = probes.withColumn("shorter", F.lit(own))
+        return asking.unionByName(pieces[own].withColumn("shorter", F.lit(other)))
 
-        def segment(index: Column) -> Column:
-            start, end = (F.floor(i * length / count).cast("int") for i in (index, index + 1))
-            return F.substring(form, start + 1, F.least(end - start, F.lit(_MAX_SEGMENT)))
+    index_keys = [*keys, "shorter", "piece"]
+    met = balanced_join(entries("left", "right"), entries("right", "left"), index_keys)
+    in_role = (F.col("left_length") <= F.col("right_length")) == (F.col("shorter") == "left")
+    return _scored(met.where(in_role & _may_reach(min_score)), keys, min_score).distinct()
 
-        segments = F.array_distinct(F.transform(F.sequence(F.lit(0), count - 1), segment))
-        grams = F.concat(*(ngrams(form, size + 1) for size in range(_MAX_SEGMENT)))
-        return union_all(
-            forms[side].select(
-                "*",
-                F.lit(shorter).alias("shorter"),
-                F.explode(segments if shorter == side else grams).alias("piece"),
-            )
-            for shorter in _SIDES
-        )
 
-    in_role = (F.col("left_length") <= F.col("right_length")) == (F.col("shorter") == "left")
-    met = balanced_join(pieces("left"), pieces("right"), [*keys, "shorter", "piece"])
-    columns = [f"{side}_{column}" for side in _SIDES for column in ("text", "form")]
-    return met.where(in_role & _may_reach(min_score)).select(*keys, *columns).distinct()
+def _pieces(forms: DataFrame, side: str) -> DataFrame:
+    """One row per text and `piece` of it that a segment can equal, the empty one included."""
+    grams = F.concat(*(ngrams(f"{side}_form", size + 1) for size in range(_MAX_SEGMENT)))
+    return forms.withColumn("piece", F.explode(F.array_append(grams, "")))
+
+
+def _probes(
+    forms: DataFrame, side: str, other_pieces: DataFrame, keys: Sequence[str], min_score: int
+) -> DataFrame:
+    """For each text, a few pieces of which every qualifying longer text contains one.
+
+    With m misses and m extra characters, one of any 2m + 1 disjoint segments stays whole, so the
+    rarest are taken. If even these have more holders than the group has texts, the empty piece is
+    taken instead, which meets each text once.
+    """
+    needed = 2 * _allowed_misses(F.col(f"{side}_length"), min_score) + 1
+    offered = forms.withColumn("piece", F.explode(F.array_append(_segments(side, needed), "")))
+    holders = other_pieces.groupBy(*keys, "piece").agg(F.count("*").alias("holders"))
+    segments = F.collect_list(F.when(F.col("piece") != "", F.struct("holders", "piece")))
+    rarest = F.array_distinct(F.slice(F.sort_array(segments), 1, needed))
+    meetings = F.aggregate("rarest.holders", F.lit(0).cast("long"), operator.add)
+    chosen = F.when(meetings < F.col("texts"), F.col("rarest.piece")).otherwise(F.lit([""]))
+    return (
+        lookup(offered, holders, [*keys, "piece"])
+        .fillna(0, ["holders"])
+        .groupBy(*forms.columns)
+        .agg(rarest.alias("rarest"), F.max("holders").alias("texts"))
+        .select(*forms.columns, F.explode(chosen).alias("piece"))
+    )
+
+
+def _segments(side: str, at_least: Column) -> Column:
+    """Disjoint pieces of the form, each of `_MAX_SEGMENT` characters if that gives enough."""
+    form, length = F.col(f"{side}_form"), F.col(f"{side}_length").cast("long")
+    count = F.greatest(at_least, F.floor(length / _MAX_SEGMENT))
+
+    def segment(index: Column) -> Column:
+        start, end = (F.floor(i * length / count).cast("int") for i in (index, index + 1))
+        return F.substring(form, start + 1, F.least(end - start, F.lit(_MAX_SEGMENT)))
+
+    return F.transform(F.sequence(F.lit(0), count - 1), segment)
 
 
 def _scored(pairs: DataFrame, keys: Sequence[str], min_score: int) -> DataFrame:

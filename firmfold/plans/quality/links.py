@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmfold.functions.conflict import SCORE_BANDS, in_band
-from firmfold.functions.similarity import similarity
-from firmfold.functions.text import has_token, is_filled
+from firmfold.functions.similarity import form_similarity
+from firmfold.functions.text import is_filled
 from firmfold.operators.frames import complete, constant_rows, fan_out, named, nth, sum_if
 from firmfold.operators.joins import lookup
 from firmfold.plans.resolution.conflicts import rival_values
@@ -133,33 +133,30 @@ def profile_keys(sources: Sources) -> DataFrame:
 
 
 def measure_agreement(sources: Sources) -> DataFrame:
-    """How the map source's values score against each other source's, over all linked rows."""
-    subject, values = ["other_src", "attribute"], ["gg_value", "other_value"]
-    identical = F.col("gg_value") == F.col("other_value")
-    # Identical values with a token all score 100, so one stand-in is shuffled for all of them.
-    stand_in = F.when(identical & has_token("gg_value"), "same")
+    """How the map source's values score against each other source's, over all linked rows.
+
+    Pairs are scored and summed up where they meet, so each task passes on nine rows.
+    """
     scored = (
         rival_values(sources, AGREEMENT_ATTRIBUTES)
         .where(is_filled("gg_value") & is_filled("other_value"))
-        .withColumns({value: F.coalesce(stand_in, value) for value in values})
-        .groupBy(*subject, *values)
-        .agg(F.sum("linked_rows").alias("rows"))
-        .withColumn("score", similarity(*values))
+        .withColumn("score", form_similarity("gg_form", "other_form"))
     )
     subjects = [
         {"other_src": tag, "attribute": attribute}
         for tag, attributes in AGREEMENT_ATTRIBUTES.items()
         for attribute in attributes
     ]
+    rows = F.col("linked_rows")
     figures = {
-        "compared": F.coalesce(F.sum("rows"), F.lit(0)),
-        "identical": sum_if("rows", identical),
-        **{band: sum_if("rows", in_band("score", band)) for band in SCORE_BANDS},
-        "mean_score": F.sum(F.col("rows") * F.col("score")) / F.sum("rows"),
+        "compared": F.coalesce(F.sum(rows), F.lit(0)),
+        "identical": sum_if(rows, F.col("gg_value") == F.col("other_value")),
+        **{band: sum_if(rows, in_band("score", band)) for band in SCORE_BANDS},
+        "mean_score": F.sum(rows.cast("double") * F.col("score")) / F.sum(rows),
     }
     every_subject = constant_rows(scored.sparkSession, subjects)
     padded = scored.unionByName(every_subject, allowMissingColumns=True)
-    return padded.groupBy(*subject).agg(*named(figures))
+    return padded.groupBy("other_src", "attribute").agg(*named(figures))
 
 
 def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.conflict import AGREEMENT_SCORE
-from firmfold.functions.similarity import similarity
-from firmfold.functions.text import filled, has_token
+from firmfold.functions.similarity import form_similarity, similarity
+from firmfold.functions.text import filled, is_filled
 from firmfold.operators.frames import computed_once, named, nth
 from firmfold.operators.linking import Comparison, linked_values, prefixed
 from firmfold.plans.directory.addresses import BY_LOCATION
@@ -22,30 +22,35 @@ WEIGHED_ATTRIBUTES = ("name", "region_name", "phone", "category")
 
 
 def rival_values(sources: Sources, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The map source's value beside another source's, for each of that source's `attributes`."""
+    """The map source's value and token form beside another source's, for its `attributes`."""
     comparisons = [Comparison(a, (GG, tag)) for tag, names in attributes.items() for a in names]
+    others = {
+        f"other_{column}": F.coalesce(*(prefixed(tag, column) for tag in attributes))
+        for column in ("value", "form")
+    }
     return linked_values(sources, BY_LOCATION, comparisons, required="name").select(
         *LOCATION,
         nth((each.attribute for each in comparisons), "comparison").alias("attribute"),
         nth((each.tags[1] for each in comparisons), "comparison").alias("other_src"),
         "gg_value",
-        F.coalesce(*(prefixed(tag, "value") for tag in attributes)).alias("other_value"),
+        "gg_form",
+        *named(others),
         "linked_rows",
     )
 
 
 def list_conflicts(sources: Sources) -> DataFrame:
-    """The distinct pairs of linked values that both have tokens and yet disagree."""
-    conflict = [*LOCATION, "attribute", "other_src", "gg_value", "other_value"]
+    """The distinct pairs of linked values that both have tokens and yet disagree.
+
+    Pairs are scored where they meet, so only the conflicts are shuffled.
+    """
     return (
         rival_values(sources, QUEUED_ATTRIBUTES)
         .where(F.col("gg_value") != F.col("other_value"))
-        .where(has_token("gg_value") & has_token("other_value"))
-        .groupBy(*conflict)
+        .withColumn("score", computed_once(form_similarity("gg_form", "other_form")))
+        .where((F.col("score") < AGREEMENT_SCORE) & is_filled("gg_form") & is_filled("other_form"))
+        .groupBy(*LOCATION, "attribute", "other_src", "gg_value", "other_value", "score")
         .agg(F.sum("linked_rows").alias("linked_rows"))
-        .withColumn("score", computed_once(similarity("gg_value", "other_value")))
-        .where(F.col("score") < AGREEMENT_SCORE)
-        .select(*conflict, "score", "linked_rows")
     )
 
 

@@ -55,6 +55,11 @@ def task_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BUDGET, str(default)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which the library asks for a table to be broadcast."""
     return _bytes(spark.conf.get(BROADCAST_BYTES, "32m"))

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmfold.operators.frames import spread
-from firmfold.operators.joins import balanced_join, broadcast_if_small, key_filter, lookup
+from firmfold.operators.joins import (
+    balanced_join,
+    broadcast_if_small,
+    count_pairs,
+    key_filter,
+    lookup,
+)
 from firmfold.session import BROADCAST_BYTES, TASK_BUDGET, task_budget
 from tests.support import bag, final_plan, frame, settings
 
@@ -36,6 +42,13 @@ def test_copies_of_one_key_are_spread_over_all_tasks(spark, key, rows, joined):
     assert max(per_task) < joined / 5
 
 
+def test_pairs_are_counted_without_joining_the_rows(spark):
+    left = random_side(spark, "x", {"both": 30, "left": 40, None: 25})
+    right = random_side(spark, "y", {"both": 9, "right": 40, None: 25})
+    assert count_pairs(left, right, ["key"]) == 270
+    assert count_pairs(left, right.limit(0), ["key"]) == 0
+
+
 def test_lookup_matches_nulls_only_when_asked(spark):
     rows = frame(spark, [("a",), ("",), (None,)], "key string")
     table = frame(spark, [("", 1), (None, 2)], "key string, found int")

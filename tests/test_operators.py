@@ -15,8 +15,9 @@ from firmfold.operators.neighbours import OrderedGroups
 from firmfold.operators.similarity_join import partial_similarity_join
 from firmfold.operators.trigram_join import trigram_jaccard_join
 from firmfold.plans.matching.fuzzy import one_to_one_branch_match
+from firmfold.session import TASK_BUDGET
 from firmfold.sources.catalog import LOCATION
-from tests.support import bag, frame, settings, slow_similarity, table_rows
+from tests.support import bag, final_plan, frame, settings, slow_similarity, table_rows
 
 
 def variants(draw, seeds, count):
@@ -77,19 +78,33 @@ def test_neighbours_cross_slices_also_when_some_are_emptied(spark):
     assert bag(both) == bag(kept.withColumns(expected))
 
 
-@pytest.mark.parametrize("min_score", [60, 85])
-def test_partial_similarity_join_misses_no_pair(spark, either_route, min_score):
-    draw = random.Random(min_score)
+def names_near_each_other(seed):
+    draw = random.Random(seed)
     seeds = ["a", "ab", "kitchen", "brakrunaplace"]
     seeds += ["twentyletterslongabc", "the quick brown foxes ran"]
-    left, right = (
+    return [
         [("big", text) for text in [*variants(draw, seeds, 70), None, "--"]] + [("small", "Ab Cd")]
         for _ in range(2)
-    )
+    ]
+
+
+@pytest.mark.parametrize("min_score", [60, 85])
+def test_partial_similarity_join_misses_no_pair(spark, either_route, min_score):
+    left, right = names_near_each_other(min_score)
     found = partial_similarity_join(*sides(spark, left, right), ["key"], min_score)
     assert bag(found) == Counter(scored_pairs(left, right, min_score))
 
 
+@pytest.mark.parametrize("min_score", [80, 90, 100])
+def test_the_segment_index_misses_no_pair(spark, min_score):
+    alike = [("alike", f"aaaaaaaaaaaaaaaaaaaa{n}") for n in range(40)]
+    left, right = (names + alike for names in names_near_each_other(min_score))
+    with settings(spark, {TASK_BUDGET: 1}):
+        found = partial_similarity_join(*sides(spark, left, right), ["key"], min_score)
+        assert "piece" in final_plan(found)
+        assert bag(found) == Counter(scored_pairs(left, right, min_score))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_trigram_join_misses_no_pair(spark, threshold):
     draw = random.Random(2)
@@ -121,6 +136,16 @@ def test_one_to_one_match_equals_the_sequential_greedy_one(spark, either_route):
     assert bag(match_one_to_one(*sides(spark, left, right), ["key"], 50)) == Counter(expected)
 
 
+def test_one_to_one_match_is_the_same_when_settled_tier_by_tier(spark, tiny_budget):
+    draw = random.Random(4)
+    streets = ["".join(draw.choices("abcdefgh", k=20)) for _ in range(36)]
+    left = [("hot", street) for street in streets]
+    right = [("hot", "x" * (n % 9) + street[n % 9 :]) for n, street in enumerate(streets)]
+    expected = greedy_pairs(left, right)
+    assert {score for *_, score in expected} >= {100, 95, 90, 85, 60}
+    assert bag(match_one_to_one(*sides(spark, left, right), ["key"], 50)) == Counter(expected)
+
+
 def test_branches_of_awkward_tables_are_paired_greedily(spark, awkward_dir):
     def located_addresses(table):
         rows = table_rows(awkward_dir, table)
