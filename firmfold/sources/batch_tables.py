@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmfold.operators.frames import no_rows
-from firmfold.operators.joins import key_filter, lookup
+from firmfold.operators.joins import broadcast_if_small, key_filter, lookup
 from firmfold.sources.files import folders_with, touch
 
 _MARKER = "_COMMITTED"
@@ -90,7 +90,7 @@ class KeyedTable:
         return self._changes.read_batches([batch]).where(~F.col("_removed")).select(*self.columns)
 
     def read(self, around: DataFrame | None = None) -> DataFrame:
-        """The current rows.
+        """The current rows. While the changed keys are few, the full copy is not shuffled.
 
         `around` may hold values of some key columns. Rows with other values are then dropped as
         they are scanned, as by `key_filter`, so that the work follows the size of `around`.
@@ -101,6 +101,8 @@ class KeyedTable:
         if later:
             changes = wanted(self._changes.read_batches(later))
             newest = changes.groupBy(*self.keys).agg(F.max("batch").alias("_newest"))
+            if around is None:
+                newest = broadcast_if_small(newest)
             stamped = lookup(rows.unionByName(changes), newest, self.keys, nulls_match=True)
             rows = stamped.where(F.col("batch") == F.coalesce("_newest", "batch"))
         return rows.where(~F.col("_removed")).select(*self.columns)
