@@ -46,13 +46,13 @@ def _accept_in_tiers(sides: Sides, keys: Sequence[str], min_score: int) -> DataF
     def settle(free: Sides, score: int) -> DataFrame:
         return _accept_in_steps(score_crowded_groups(free, keys, score), keys)
 
-    accepted = []
+    accepted, free = [], {side: rows.distinct() for side, rows in sides.items()}
     for tier in _TIERS:
-        if tier <= min_score or count_pairs(*sides.values(), keys) <= one_wave:
+        if tier <= min_score or count_pairs(*free.values(), keys) <= one_wave:
             break
-        accepted.append(settle(sides, tier))
-        sides = _still_free(sides, accepted[-1], keys)
-    return union_all([*accepted, settle(sides, min_score)])
+        accepted.append(settle(free, tier))
+        free = _still_free(free, accepted[-1], keys)
+    return union_all([*accepted, settle(free, min_score)])
 
 
 def _still_free(sides: Sides, accepted: DataFrame, keys: Sequence[str]) -> Sides:

@@ -157,10 +157,11 @@ def test_a_platform_and_a_town_in_common_make_no_match(spark, sample_dir, tmp_pa
 def test_blocking_finds_nearly_all_ties_of_an_exhaustive_search(
     spark, sample_dir, tmp_path, monkeypatch
 ):
-    def all_pairs_with_a_shared_key(nodes, keys, refiner):
-        holders = nodes.select("node", F.posexplode(F.array(*keys)))
-        ends = [holders.withColumnRenamed("node", end) for end in ("a", "b")]
-        return ends[0].join(ends[1], ["pos", "col"]).where("a < b").select("a", "b").distinct()
+    def all_pairs_with_a_shared_key(nodes, keys, refiner, veto):
+        holders = nodes.select("node", veto, F.posexplode(F.array(*keys)))
+        ends = [holders.toDF(end, f"{end}_veto", "pos", "col") for end in ("a", "b")]
+        pairs = ends[0].join(ends[1], ["pos", "col"])
+        return pairs.where("a < b AND coalesce(a_veto = b_veto, true)").select("a", "b").distinct()
 
     model, _ = build_matcher(read_table(spark, sample_dir, "match_reviews"), str(tmp_path))
     records = consolidation.profile_records(read_sources(spark, sample_dir))

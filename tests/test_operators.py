@@ -167,3 +167,14 @@ def test_blocking_splits_common_keys_and_stays_linear(spark):
     assert pairs >= {*combinations(range(3), 2), *((n, n + 1) for n in range(10, 50, 2))}
     assert pairs >= {(n, 299) for n in range(100, 299)}
     assert len(pairs) < 2 * nodes.count()
+
+
+def test_blocking_drops_only_the_vetoed_pairs(spark):
+    streets = ["elm", "oak", None]
+    rows = [(n, "chain" if n < 30 else "rare", "ely", streets[n % 3]) for n in range(2, 35)]
+    nodes = frame(spark, rows, "node int, domain string, city string, street string")
+    blocking = nodes, [F.col("domain")], F.col("city"), 5
+    every_pair = bag(candidate_pairs(*blocking))
+    allowed = Counter(pair for pair in every_pair if {n % 3 for n in pair} != {0, 1})
+    assert allowed != every_pair
+    assert bag(candidate_pairs(*blocking, veto=F.col("street"))) == allowed
