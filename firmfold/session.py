@@ -1,8 +1,9 @@
 """Session defaults and the library's own tuning settings."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -15,6 +16,7 @@ Result = TypeVar("Result")
 TASK_BUDGET = "spark.firmfold.taskBudget"
 BROADCAST_BYTES = "spark.firmfold.broadcastBytes"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHUFFLED_ROW_BYTES = 32
 _MIN_TASK_BUDGET = 10_000
 
@@ -78,6 +80,22 @@ def _bytes(setting: str) -> int:
     return int(size[1]) * 1024 ** "bkmgtp".index(size[2] or "b")
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of the queries in this block as soon as each has ended.
+
+    Otherwise they stay until the application happens to collect its garbage.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmfold.session import run_together
+from firmfold.session import freeing_shuffles, run_together
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,9 +49,11 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, the table has a measured size. Loops need that, because estimated
-    sizes multiply with every join and soon cost more to work out than the job itself.
+    sizes multiply with every join and soon cost more to work out than the job itself. The shuffle
+    files behind the table are freed at once, so a chain of stages needs the disk of only one.
     """
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
-    frame.write.parquet(path)
+    with freeing_shuffles(spark):
+        frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
