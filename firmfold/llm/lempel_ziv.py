@@ -53,10 +53,11 @@ class ReferenceBlock:
         cursor, stop = self._starts, self._ends - window + 1
         while (active := cursor < stop).any():
             cursor, stop = cursor[active], stop[active]
-            boundary = cursor + np.maximum(self.longest_match(cursor), 1)
+            factor_end = cursor + self.longest_match(cursor)
+            boundary = np.maximum(factor_end, cursor + 1)
             first = np.maximum(cursor + 1, boundary - window + 1)
             across = ranges(first, np.maximum(np.minimum(boundary, stop) - first, 0))
-            found += [(cursor, boundary), (across, across + self.longest_match(across))]
+            found += [(cursor, factor_end), (across, across + self.longest_match(across))]
             cursor = boundary
         starts, ends = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
         long = ends - starts >= window
