@@ -134,7 +134,7 @@ def slices_by_size(cells: pa.Array, size: int) -> Iterator[slice]:
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
-    """Recut batches that are sorted by `key` into tables of about so many rows, splitting no key."""
+    """Recut batches, sorted by `key`, into tables of about so many rows that split no key."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         for offset in range(0, len(batch), rows):

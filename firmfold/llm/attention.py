@@ -90,7 +90,8 @@ class GatedAttention:
         for step in range(1, steps + 1):
             bags = self._random.integers(len(labels), size=min(_BAGS_PER_STEP, len(labels)))
             batch = rows[ranges(bounds[bags], sizes[bags])], bounds_of(sizes[bags]), labels[bags]
-            rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+            unbiased = (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+            rate = _LEARNING_RATE * (1 - (step - 1) / steps) * unbiased
             for name, gradient in self.gradients(*batch).items():
                 gradient += _WEIGHT_DECAY * self.weights[name]
                 means[name] = 0.9 * means[name] + 0.1 * gradient

@@ -107,7 +107,9 @@ def _prefix_hashes(parts: DataFrame, outline: DataFrame) -> DataFrame:
     The hash rolls on by the exclusive or with a hash of the next turn's position, role and text.
     So each part can roll its own, starting from what the earlier parts add up to.
     """
-    contents = [F.xxhash64(F.lit(half), "turn.role", "turn.text").alias(half) for half in _HASH_HALVES]
+    contents = [
+        F.xxhash64(F.lit(half), "turn.role", "turn.text").alias(half) for half in _HASH_HALVES
+    ]
     position = F.col("before") + F.col("index") + 1
     turns = (
         parts.select(*_PART, F.posexplode("turns").alias("index", "turn"))
@@ -116,8 +118,12 @@ def _prefix_hashes(parts: DataFrame, outline: DataFrame) -> DataFrame:
         .withColumns({half: F.xxhash64(position, half) for half in _HASH_HALVES})
     )
     totals = turns.groupBy(*_PART).agg(*(F.bit_xor(half).alias(half) for half in _HASH_HALVES))
-    earlier = Window.partitionBy("conv_id").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
-    starts = [F.zeroifnull(F.bit_xor(half).over(earlier)).alias(f"{half}_before") for half in _HASH_HALVES]
+    earlier = Window.partitionBy("conv_id").orderBy("section").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    starts = [
+        F.zeroifnull(F.bit_xor(half).over(earlier)).alias(f"{half}_before") for half in _HASH_HALVES
+    ]
     so_far = Window.partitionBy(*_PART).orderBy("index")
     rolled = [
         F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"{half}_before")).alias(half)

@@ -65,7 +65,8 @@ class LeakSearch:
         as it is. An item or document that is null or shorter than one shingle matches nothing.
         Every document row stays, and columns of the added names are replaced.
         """
-        items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+        items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+        items = items.distinct()
         # Even the shortest item takes a signature's worth of room in the index.
         size = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(256)))).first()[0] or 1
         blocks = math.ceil(size / self.index_bytes)
@@ -75,7 +76,9 @@ class LeakSearch:
         for block in range(blocks):
             index = _Index(self, items.where(block_of == block).toArrow())
             docs = _add_leaks(stage(docs) if block else docs, index)
-        return docs.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
+        return docs.withColumns(
+            {"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0}
+        )
 
 
 def _add_leaks(docs: DataFrame, index: "_Index") -> DataFrame:
@@ -103,7 +106,8 @@ class _Partition:
         self.width = width
         self.functions = math.ceil(math.log(search.miss_rate) / math.log1p(-chance))
 
-        own, starts = shingles[ranges(bounds[items], sizes)].astype(np.uint32), bounds_of(sizes)[:-1]
+        own = shingles[ranges(bounds[items], sizes)].astype(np.uint32)
+        starts = bounds_of(sizes)[:-1]
         minima = [np.minimum.reduceat(own * each, starts) for each in _multipliers(self.functions)]
         keys = (np.arange(self.functions)[:, None] << 32 | np.stack(minima)).ravel()
         order = np.argsort(keys)
@@ -159,7 +163,9 @@ class _Index:
         leaks = np.concatenate(leaks, axis=1)
         owners, items, held = leaks[:, np.argsort(leaks[0])]
         lists = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return struct_lists(lists, item_id=self._ids.take(items), containment=held / self._sizes(items))
+        return struct_lists(
+            lists, item_id=self._ids.take(items), containment=held / self._sizes(items)
+        )
 
     def _sizes(self, items: np.ndarray) -> np.ndarray:
         bounds = self._sets[1]

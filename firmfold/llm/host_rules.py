@@ -79,7 +79,9 @@ def rate_hosts(measured: DataFrame, host: str = "source", rules: Rules = Rules()
     return counts.withColumns(verdict)
 
 
-def apply_host_rules(measured: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
+def apply_host_rules(
+    measured: DataFrame, host: str = "source", rules: Rules = Rules()
+) -> DataFrame:
     """Add `base_failed`, `host_failure_rate`, `host_rejected` and `kept` to measured documents.
 
     A document is kept unless it fails a base rule or `rate_hosts` rejects its domain. The `host`
@@ -91,7 +93,9 @@ def apply_host_rules(measured: DataFrame, host: str = "source", rules: Rules = R
     measured = stage(measured)
     name = unused_name(measured, "verdict")
     verdict = F.col(name)
-    verdicts = broadcast_if_small(rate_hosts(measured, host, rules).select(F.struct("*").alias(name)))
+    verdicts = broadcast_if_small(
+        rate_hosts(measured, host, rules).select(F.struct("*").alias(name))
+    )
     rejected = F.coalesce(verdict["host_rejected"], F.lit(False))
     added = {
         "base_failed": rules.base_failed(),

@@ -90,7 +90,9 @@ class JaccardJoin:
         text_id the smallest with the same text. `n_links` counts the other rows that the row links
         with. Repeated rows are copies like any other. A null doc_id links, but names no component.
         """
-        return self._members(docs).select("doc_id", "n_shingles", "component_id", "n_links", "text_id")
+        return self._members(docs).select(
+            "doc_id", "n_shingles", "component_id", "n_links", "text_id"
+        )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component, with all its columns: the row with the smallest doc_id.
@@ -107,19 +109,24 @@ class JaccardJoin:
         group = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(own)
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", own))
         winners = self._members(docs).groupBy(group).agg(first["identity"].alias("identity"))
+        winners = stage(winners.select("identity"))
 
         rows = docs.select(F.struct("*").alias("row"), identity(text_key()))
         repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
         single = rows.withColumn("repeat", repeat).where("repeat = 1")
-        return single.join(stage(winners.select("identity")), "identity", "left_semi").select("row.*")
+        return single.join(winners, "identity", "left_semi").select("row.*")
 
     def _members(self, docs: DataFrame) -> DataFrame:
         texts = DistinctTexts(docs, self.panel_bytes)
         matrix = self._matrix(texts)
-        forest = stage(self._multiply(texts, matrix, _emit_forest, "a binary, b binary, links long"))
+        forest = stage(
+            self._multiply(texts, matrix, _emit_forest, "a binary, b binary, links long")
+        )
         links = forest.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
         linked = stage(connected_components(forest).toDF("key", "component").join(links, "key"))
-        names = linked.join(texts.classes, "key").groupBy("component").agg(F.min("first_id").alias("name"))
+        names = linked.join(texts.classes, "key").groupBy("component").agg(
+            F.min("first_id").alias("name")
+        )
         per_text = texts.classes.join(matrix.select("key", "size"), "key").join(
             lookup(linked, names, ["component"]), "key", "left"
         )
@@ -175,7 +182,9 @@ class JaccardJoin:
         large = rows.groupBy("family").agg(F.ceil(fill).alias("blocks")).where("blocks > 1")
         block = F.xxhash64("family", F.pmod(F.xxhash64("key"), F.col("blocks"))).alias("block")
         entries = stage(
-            lookup(rows, large, ["family"]).select("key", size, block, F.explode("rarest").alias("column"))
+            lookup(rows, large, ["family"]).select(
+                "key", size, block, F.explode("rarest").alias("column")
+            )
         )
         holders = entries.groupBy("column", F.col("block").alias("partner")).agg(
             F.count("*").alias("rows"), F.min(size).alias("smallest"), F.max(size).alias("largest")
@@ -210,7 +219,9 @@ def _multiply_tiles(
 ) -> Iterator[pa.RecordBatch]:
     for rows in whole_groups(batches, "tile", _ROWS_AT_ONCE):
         columns, bounds = unpack(rows["columns"], np.int64)
-        sizes, is_left, is_right = (rows[name].to_numpy() for name in ("size", "is_left", "is_right"))
+        sizes, is_left, is_right = (
+            rows[name].to_numpy() for name in ("size", "is_left", "is_right")
+        )
         links = []
         for start, end in pairwise(run_bounds(rows["tile"].to_numpy())):
             left, right = np.flatnonzero(is_left[start:end]), np.flatnonzero(is_right[start:end])
@@ -225,8 +236,10 @@ def _multiply_tiles(
         yield from emit(rows, np.concatenate(links, axis=1)).to_batches()
 
 
-def _overlaps(rows: np.ndarray, columns: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The product of the `left` and the `right` rows of a sparse matrix, a slab of columns at a time."""
+def _overlaps(
+    rows: np.ndarray, columns: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """The product of the `left` and `right` rows of a sparse matrix, in slabs of columns."""
     order = np.argsort(columns)
     holders = np.diff(run_bounds(columns[order]))
     height = rows[-1] + 1
@@ -244,11 +257,13 @@ def _emit_pairs(rows: pa.Table, links: np.ndarray) -> pa.Table:
     left, right, overlap = links
     sizes, ids = rows["size"].to_numpy(), rows["first_id"].cast(pa.int64())
     jaccard = overlap / (sizes[left] + sizes[right] - overlap)
-    return pa.table({"a": ids.take(left), "b": ids.take(right), "overlap": overlap, "jaccard": jaccard})
+    return pa.table(
+        {"a": ids.take(left), "b": ids.take(right), "overlap": overlap, "jaccard": jaccard}
+    )
 
 
 def _emit_forest(rows: pa.Table, links: np.ndarray) -> pa.Table:
-    """For each linked row, an edge that keeps it connected, and how many documents it links with."""
+    """For each linked row, an edge that keeps it connected, and its number of linked documents."""
     ends = links[:2]
     root = np.arange(len(rows))
     while ((roots := root[ends])[0] != roots[1]).any():

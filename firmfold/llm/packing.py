@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.llm.arrays import bounds_of, pack, run_bounds, slices_by_size, unpack
+from firmfold.llm.arrays import bounds_of, pack, run_bounds, slices_by_size
 from firmfold.llm.tasks import SLICE_BYTES, whole_text
 from firmfold.llm.tokens import Encoder, TokenLookup
 from firmfold.session import shuffle_tasks
@@ -88,7 +89,9 @@ class Packer:
         joined = F.aggregate(ordered["ids"], F.lit(b""), lambda done, ids: F.concat(done, ids))
         padded = F.rpad(joined, 4 * self.capacity, F.lit(pad_id.to_bytes(4, "little")))
         return pieces.groupBy("sequence_id").agg(
-            F.sum("length").alias("n_tokens"), padded.alias("ids"), ordered["offset"].alias("offsets")
+            F.sum("length").alias("n_tokens"),
+            padded.alias("ids"),
+            ordered["offset"].alias("offsets"),
         )
 
     def _pack_lane(
@@ -130,8 +133,10 @@ class Packer:
         return full + (_top_up(unfinished, self.capacity) if self.top_up else unfinished)
 
 
-def place_by_squares(pieces: list[Piece], capacity: int) -> tuple[list[list[Piece]], list[list[Piece]]]:
-    """Place the pieces one by one; return the full sequences, and the others from fullest to emptiest.
+def place_by_squares(
+    pieces: list[Piece], capacity: int
+) -> tuple[list[list[Piece]], list[list[Piece]]]:
+    """Place the pieces one by one; return the full sequences, and the others fullest first.
 
     `counts[level]` is the number of open sequences that hold so many tokens. Each piece goes to
     the level, or to a new sequence, that leaves the sum of the squared counts smallest. On a tie
@@ -194,7 +199,7 @@ def _turns(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
         seen = 0
         for part in parts:
-            offsets = seen + unpack(part["text"], np.uint8)[1] + _ROW_BYTES * np.arange(len(part) + 1)
+            offsets = seen + bounds_of(pc.binary_length(part["text"]).to_numpy() + _ROW_BYTES)
             seen, turns = offsets[-1], offsets[:-1] // size
             for start, end in pairwise(run_bounds(turns)):
                 yield turns[start], part[start:end]

@@ -122,7 +122,9 @@ class DistinctTexts:
             return pa.table(kernel(*_distinct(panel), count)).cast(arrow_schema)
 
         panels = self._panels.groupBy("panel")
-        reports = panels.applyInArrow(report, "panel long, bucket long, hashes binary, counts binary")
+        reports = panels.applyInArrow(
+            report, "panel long, bucket long, hashes binary, counts binary"
+        )
         by_bucket = reports.repartition(self._tasks, "bucket").groupBy("bucket")
         replies = by_bucket.applyInArrow(reply, "asker long, hashes binary, totals binary")
         return panels.cogroup(replies.groupBy("asker")).applyInArrow(apply, schema)

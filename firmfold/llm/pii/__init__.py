@@ -1 +1 @@
-"""Personal data: generators propose spans, boosted trees judge them, and the chosen are redacted."""
+"""Personal data: generators propose spans, and boosted trees choose those to redact."""

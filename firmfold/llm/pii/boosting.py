@@ -25,7 +25,9 @@ class BoostedTrees:
     def fit(cls, samples: np.ndarray, labels: np.ndarray, trees: int, depth: int) -> "BoostedTrees":
         """Boost on the logistic loss by Newton steps, with splits found on histograms."""
         edges = np.stack([_bin_edges(column) for column in samples.T])
-        bins = np.stack([np.searchsorted(*each) for each in zip(edges, samples.T, strict=True)], axis=1)
+        bins = np.stack(
+            [np.searchsorted(*each) for each in zip(edges, samples.T, strict=True)], axis=1
+        )
         width, rows = 1 << depth, np.arange(len(samples))
         model = cls(np.zeros((trees, width), np.int64), *np.zeros((2, trees, width)))
         margins = np.zeros(len(samples))
@@ -46,7 +48,9 @@ class BoostedTrees:
     def margins(self, samples: np.ndarray) -> np.ndarray:
         """The summed leaf values of each sample: its log odds before calibration."""
         rows, margins = np.arange(len(samples)), np.zeros(len(samples))
-        for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves, strict=True):
+        for features, thresholds, leaves in zip(
+            self.features, self.thresholds, self.leaves, strict=True
+        ):
             node = np.ones(len(samples), np.int64)
             for _ in range(len(leaves).bit_length() - 1):
                 node = 2 * node + (samples[rows, features[node]] > thresholds[node])

@@ -43,12 +43,20 @@ _GENERATORS = (
     ),
     ("ip", re.compile(r"(?i)(?<![\w:])(?=[a-f:]*[0-9])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}\b")),
     ("card", re.compile(r"(?<![0-9])[0-9]{12,20}(?![0-9])")),
-    ("card", re.compile(r"(?<![0-9])[0-9]{4}([ ./-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})")),
+    (
+        "card",
+        re.compile(
+            r"(?<![0-9])[0-9]{4}([ ./-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"
+        ),
+    ),
     ("phone", re.compile(r"(?<![\w+])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])")),
     ("phone", re.compile(r"(?<![\w+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")),
     ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b")),
     ("national_id", re.compile(r"\b[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}\b")),
-    ("secret", re.compile(r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+")),
+    (
+        "secret",
+        re.compile(r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"),
+    ),
 )
 
 # Words that tend to stand before each kind, and before harmless numbers and codes.
@@ -71,6 +79,7 @@ _SEPARATORS = " .-/:()+_@"
 _DIGIT_GROUP = re.compile(r"[0-9]+")
 _LETTER_GROUP = re.compile(r"[^\W\d_]+")
 _DATE = re.compile(r"(?:19|20)\d\d[./-]\d\d?[./-]\d\d?\b|\d\d?[./-]\d\d?[./-](?:19|20)\d\d\b")
+_ACCOUNT = re.compile(r"[A-Z0-9]{15,34}")
 _HEX = re.compile(r"[0-9a-fA-F]+")
 
 
@@ -89,7 +98,9 @@ def propose(line: str, base: list[Span]) -> list[Span]:
     ordered = sorted((span.start, span.end) for span in base)
     starts = [start for start, _ in ordered]
     reach = list(accumulate((end for _, end in ordered), max, initial=0))
-    found = {Span(kind, *each.span()) for kind, pattern in _GENERATORS for each in pattern.finditer(line)}
+    found = {
+        Span(kind, *each.span()) for kind, pattern in _GENERATORS for each in pattern.finditer(line)
+    }
     return sorted(span for span in found if span.end > reach[bisect_right(starts, span.start)])
 
 
@@ -141,7 +152,7 @@ def _format_features(value: str) -> list[float]:
         bool(_HEX.fullmatch(value)),
         bool(_DATE.match(value)),
         13 <= len(digits) <= 19 and passes_luhn(digits),
-        len(compact) <= 34 and compact.isascii() and compact.isalnum() and iban_remainder(compact) == 1,
+        bool(_ACCOUNT.fullmatch(compact)) and iban_remainder(compact) == 1,
         *(signs[separator] for separator in _SEPARATORS),
     ]
 

@@ -32,8 +32,16 @@ _FORMATS = {
         "~~~~## @ ~~~~~~~.net",
         "~~é~~@~~ü~~~.de",
     ),
-    "ip": ("2001:%%%:%%%%:%%%%:%%%%:%%%%:%%%:%%%%", "2a0#:%%%%:%%::%%%", "fe80::%%%%:%%%%:%%%%:%%%%"),
-    "card": ("#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"),
+    "ip": (
+        "2001:%%%:%%%%:%%%%:%%%%:%%%%:%%%:%%%%", "2a0#:%%%%:%%::%%%", "fe80::%%%%:%%%%:%%%%:%%%%"
+    ),
+    "card": (
+        "#" * 16,
+        "#### #### #### ####",
+        "####-####-####-####",
+        "####.####.####.####",
+        "3### ###### #####",
+    ),
     "phone": (
         "(###) ###-####",
         "###-###-####",
@@ -81,12 +89,15 @@ def planted_examples(
     schema = to_arrow_schema(StructType.fromDDL(ANNOTATED))
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts = [_PLAIN_WORD.findall(text) for batch in batches for text in batch["text"].to_pylist()]
+        contexts = [
+            _PLAIN_WORD.findall(text) for batch in batches for text in batch["text"].to_pylist()
+        ]
         random = Random(seed)
         rows = [_example(random, random.choice(contexts or [[]])) for _ in range(examples)]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return sample_texts(docs, context_texts, _MAX_TEXT_BYTES).coalesce(1).mapInArrow(plant, ANNOTATED)
+    sample = sample_texts(docs, context_texts, _MAX_TEXT_BYTES)
+    return sample.coalesce(1).mapInArrow(plant, ANNOTATED)
 
 
 def _example(random: Random, words: list[str]) -> dict:
@@ -102,7 +113,7 @@ def _example(random: Random, words: list[str]) -> dict:
 
 
 def _draw(random: Random, kind: str) -> tuple[bool, str, tuple[str, ...]]:
-    """Whether the example is personal data of the kind, its value, and the cues to put before it."""
+    """Whether the example is personal data of the kind, its value, and its possible cues."""
     harmless_cues = random.choice([CUES["harmless"], ()])
     lot = random.random()
     if lot < 0.3 and kind in _AMBIGUOUS:

@@ -19,7 +19,9 @@ from firmfold.llm.pii.candidates import KINDS, TRIGGER, Span, base_spans, featur
 from firmfold.llm.tasks import annotate, bounded_sample, share
 
 _SPANS = "array<struct<kind: string, start: long, end: long, chance: double>>"
-_SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "chance": pa.float64()})
+_SPAN_TYPE = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "chance": pa.float64()}
+)
 _SAMPLES = "array<struct<kind: string, label: boolean, features: binary>>"
 _SAMPLE_TYPE = pa.struct({"kind": pa.string(), "label": pa.bool_(), "features": pa.binary()})
 
@@ -106,7 +108,8 @@ class Redactor:
                 candidates.append((text, span))
                 samples.append(sample)
         slope, intercept = self.calibration
-        chances = sigmoid(slope * self.trees.margins(np.stack(samples)) + intercept) if samples else []
+        margins = self.trees.margins(np.stack(samples)) if samples else np.zeros(0)
+        chances = sigmoid(slope * margins + intercept)
         for (text, span), chance in zip(candidates, chances, strict=True):
             if chance > self.thresholds[span.kind]:
                 likely[text].append(Finding(*span, float(chance)))
@@ -115,7 +118,9 @@ class Redactor:
 
         spans, redacted = [[]] * len(texts), [None] * len(texts)
         for text, findings in found.items():
-            spans[text] = sorted(findings, key=lambda each: (KINDS.index(each.kind), each.start, each.end))
+            spans[text] = sorted(
+                findings, key=lambda each: (KINDS.index(each.kind), each.start, each.end)
+            )
             redacted[text] = _replace(texts[text].as_py(), findings)
         return {
             "spans": pa.array(spans, pa.list_(_SPAN_TYPE)),
@@ -135,7 +140,9 @@ def _scan(texts: pa.Array) -> Iterator[tuple[int, Span, np.ndarray | None]]:
     for index in pc.indices_nonzero(pc.match_substring_regex(lines, TRIGGER)).to_pylist():
         line, text, offset = lines[index].as_py(), int(owners[index]), int(offsets[index])
         base = base_spans(line)
-        described = [(span, np.array(features(line, span), np.float32)) for span in propose(line, base)]
+        described = [
+            (span, np.array(features(line, span), np.float32)) for span in propose(line, base)
+        ]
         for (kind, start, end), sample in [(span, None) for span in base] + described:
             yield text, Span(kind, offset + start, offset + end), sample
 
@@ -154,7 +161,9 @@ def _labelled_candidates(texts: pa.Array, spans: pa.Array) -> dict[str, pa.Array
 
 def _without_overlaps(findings: list[Finding]) -> list[Finding]:
     chosen: list[Finding] = []
-    for finding in sorted(findings, key=lambda each: (-each.chance, each.start - each.end, each.start)):
+    for finding in sorted(
+        findings, key=lambda each: (-each.chance, each.start - each.end, each.start)
+    ):
         place = bisect_left(chosen, finding.end, key=attrgetter("start"))
         if not place or chosen[place - 1].end <= finding.start:
             chosen.insert(place, finding)

@@ -64,7 +64,9 @@ class QualityModel:
         drawn = F.broadcast(bounded_sample(known, max_documents))
         texts = docs.select("doc_id", "text").join(drawn, "doc_id")
         texts = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text", "label").distinct()
-        bags = stage(annotate(texts, _packed_passages, "passages long, features binary").drop("text"))
+        bags = stage(
+            annotate(texts, _packed_passages, "passages long, features binary").drop("text")
+        )
 
         # The sample bounds this window and broadcast.
         sizes = bags.where(F.col("passages") <= max_passages).select("draw", "passages")
@@ -110,8 +112,11 @@ def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds, place = bounds_of(counts), ranges(0, counts)
     text = owners_of(bounds)
     first_words = words.bounds[text] + place * words.counts[text] // counts[text]
-    first_bytes = np.where(place > 0, np.append(words.starts, 0)[first_words], words.text_bounds[text])
-    word_bounds, byte_bounds = np.append(first_words, len(words)), np.append(first_bytes, len(words.data))
+    first_bytes = np.where(
+        place > 0, np.append(words.starts, 0)[first_words], words.text_bounds[text]
+    )
+    word_bounds = np.append(first_words, len(words))
+    byte_bounds = np.append(first_bytes, len(words.data))
 
     hashes, passage = words.hashes(), owners_of(word_bounds)
     in_passage = hashes + passage.astype(np.uint64)
@@ -122,7 +127,9 @@ def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     )
     features = [
         _shares(translate(words.data, _KIND_OF_BYTE), byte_bounds, len(_BYTE_KINDS) + 1),
-        _shares(np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, word_bounds, _WORD_LENGTHS),
+        _shares(
+            np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, word_bounds, _WORD_LENGTHS
+        ),
         _shares(hashes.astype(np.uint8) % _WORD_BUCKETS, word_bounds, _WORD_BUCKETS),
         *(_shares(marks, word_bounds, 2)[:, 1] for marks in repeats),
         np.diff(word_bounds) / PASSAGE_WORDS,

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a data folder, with a compact result to audit."""
+"""Each corpus operator applied to a whole table of a data folder, with a compact result."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +48,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        own = F.filter(base, lambda span: span.kind == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
 
     docs = _documents(spark, data_dir)
     base = F.filter("spans", lambda span: span.chance.isNull())
@@ -71,7 +72,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated windows of 35, and a digest of the others."""
     cleaned = RepeatRemover(window=35).remove(_documents(spark, data_dir))
     spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256")
+    )
 
 
 def attention_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +84,18 @@ def attention_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     scored = QualityModel.fit(docs, labels.where(~held_out)).score(docs)
     predicted = (F.col("score") >= 0.7).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 512 tokens."""
     counted = TokenLookup().count_tokens(_documents(spark, data_dir))
     n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
-    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+    return counted.select(
+        "doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > 512).alias("over_limit")
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

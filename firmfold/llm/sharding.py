@@ -41,7 +41,9 @@ def assign_shards(
 
     capacities = range(1, total + 1)
     capacity = 1 + bisect_left(capacities, True, key=lambda each: boundaries.fit(each, shards))
-    sharded = placed.withColumn("shard", _shard_at(start, boundaries.cuts(capacity, shards), capacity))
+    sharded = placed.withColumn(
+        "shard", _shard_at(start, boundaries.cuts(capacity, shards), capacity)
+    )
 
     # One row per shard bounds this broadcast.
     first_ranks = F.broadcast(sharded.groupBy("shard").agg(F.min("rank").alias("first_rank")))

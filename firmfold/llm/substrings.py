@@ -82,7 +82,9 @@ class RepeatRemover:
         name = unused_name(docs, "repeats")
         repeats = F.col(name)
         # A text has no more spans than segments, so its own length bounds this list.
-        listed = self._spans(docs).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        listed = self._spans(docs).groupBy("key").agg(
+            F.collect_list(F.struct("start", "end")).alias("spans")
+        )
         listed = stage(listed).select(F.struct("*").alias(name))
         joined = docs.join(listed, text_key() == repeats["key"], "left")
         return annotate(joined, self._cut_out, _ADDED, repeats["spans"]).drop(name)
@@ -91,7 +93,9 @@ class RepeatRemover:
         """The repeated spans of each distinct text. They may overlap, and reach beyond its end."""
         texts = DistinctTexts(docs, self.panel_bytes)
         segments = stage(texts.map_with_counts(self._anchors, self._segments, _SEGMENTS))
-        blocks = segments.where("NOT crowded").repartition(shuffle_tasks(docs.sparkSession), "anchor")
+        blocks = segments.where("NOT crowded").repartition(
+            shuffle_tasks(docs.sparkSession), "anchor"
+        )
         whole = F.lit(0).alias("start"), F.lit(_BEYOND_ANY_TEXT).alias("end")
         spans = [
             blocks.sortWithinPartitions("anchor").mapInArrow(self._parse_blocks, _SPANS),
@@ -102,10 +106,13 @@ class RepeatRemover:
         return union_all(spans)
 
     def _crowded_spans(self, segments: DataFrame) -> DataFrame:
-        texts = DistinctTexts(segments.withColumn("doc_id", F.xxhash64("key", "start")), self.panel_bytes)
+        texts = DistinctTexts(
+            segments.withColumn("doc_id", F.xxhash64("key", "start")), self.panel_bytes
+        )
         within = texts.map_with_counts(self._windows, self._repeated_windows, _SPANS, exact=True)
         copied = texts.classes.where("copies > 1").select("key", F.lit(0), F.lit(_BEYOND_ANY_TEXT))
-        within = within.join(copied, "key", "left_anti").union(copied).toDF("segment", "first", "last")
+        within = within.join(copied, "key", "left_anti").union(copied)
+        within = within.toDF("segment", "first", "last")
         placed = segments.select("key", "start", "end", text_key().alias("segment"))
         start = F.col("start")
         return lookup(placed, within, ["segment"], "inner").select(
@@ -115,7 +122,7 @@ class RepeatRemover:
         )
 
     def _window_anchors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word: whether a window starts there, that window's anchor, and its own n-gram."""
+        """For each word: whether a window starts there, its anchor, and the word's n-gram."""
         grams = gram_hashes(words.hashes(), self.anchor_words)
         fits = words.fits(self.window)
         return fits, _sliding(np.minimum, grams, self._grams_per_window()) * fits, grams
@@ -169,7 +176,9 @@ class RepeatRemover:
     def _repeated_windows(self, keys: pa.Array, texts: pa.Array, count: Counter) -> dict:
         words = Words(texts)
         starts = np.flatnonzero(words.fits(self.window))[count(self._windows(texts)) > 1]
-        text, start, end = marked_runs(cover(len(words), starts, starts + self.window), words.bounds)
+        text, start, end = marked_runs(
+            cover(len(words), starts, starts + self.window), words.bounds
+        )
         return {"key": keys.take(text), "start": start, "end": end}
 
     def _cut_out(self, texts: pa.Array, spans: pa.Array) -> dict:

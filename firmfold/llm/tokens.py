@@ -61,7 +61,9 @@ class TokenLookup:
         empty text has 0 tokens. Every row stays, and a column of that name is replaced.
         """
         encoder = self.broadcast(docs, with_ids=False)
-        return annotate(docs, lambda texts: {"n_tokens": encoder.value.count(texts)}, "n_tokens long")
+        return annotate(
+            docs, lambda texts: {"n_tokens": encoder.value.count(texts)}, "n_tokens long"
+        )
 
     def broadcast(self, docs: DataFrame, *, with_ids: bool) -> Broadcast:
         """An `Encoder` that knows the frequent pre-tokens of `docs`, shared with all workers."""
@@ -102,11 +104,13 @@ class Encoder:
         ids = np.empty(piece_bounds[-1], np.uint32)
         for table, pieces, slots in tiers:
             lengths = table.lengths[slots]
-            ids[ranges(piece_bounds[pieces], lengths)] = table.ids[ranges(table.starts[slots], lengths)]
+            ids[ranges(piece_bounds[pieces], lengths)] = table.ids[
+                ranges(table.starts[slots], lengths)
+            ]
         return ids, piece_bounds[first_pieces]
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list]:
-        """The token bounds of the pieces, each text's first piece, and each tier's pieces and slots."""
+        """The pieces' token bounds, each text's first piece, and each tier's pieces and slots."""
         data, text_bounds = unpack(texts, np.uint8)
         cuts = self.pre_tokenizer.cut(data, text_bounds)
         keys = _keys(data, cuts)
@@ -214,7 +218,9 @@ def _special_strings(definition: dict) -> list[str]:
         or not splitter.get("use_regex", True)
         or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
     ):
-        raise ValueError("Only byte-level BPE tokenizers that leave the text as it is are supported.")
+        raise ValueError(
+            "Only byte-level BPE tokenizers that leave the text as it is are supported."
+        )
     return [token["content"] for token in added]
 
 

@@ -38,7 +38,9 @@ class Words:
     `bounds` and `counts` give each text's words. `fold_case` turns A to Z into lower case.
     """
 
-    def __init__(self, texts: pa.Array, *, fold_case: bool = False, separators: bytes = WHITE_SPACE):
+    def __init__(
+        self, texts: pa.Array, *, fold_case: bool = False, separators: bytes = WHITE_SPACE
+    ):
         data, bounds = unpack(texts, np.uint8)
         data = np.insert(data, bounds[1:], ord("\n"))
         self.data = translate(data, bytes(range(256)).lower()) if fold_case else data

@@ -31,7 +31,9 @@ def fold_case(text):
 def prose(seed, count):
     """So many made-up words; different seeds share next to no run of three."""
     random = Random(seed)
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(2, 4))) for _ in range(count))
+    return " ".join(
+        "".join(random.choices(_SYLLABLES, k=random.randint(2, 4))) for _ in range(count)
+    )
 
 
 def edited(text, seed, edits):
@@ -60,7 +62,15 @@ def odd_documents():
         prose("long", 150_000),
     ]
     rows = list(enumerate(texts))
-    return [*rows, rows[11], (12, prose(8, 70)), (None, prose(9, 70)), (None, story), (None, None), (-5, "")]
+    return [
+        *rows,
+        rows[11],
+        (12, prose(8, 70)),
+        (None, prose(9, 70)),
+        (None, story),
+        (None, None),
+        (-5, ""),
+    ]
 
 
 def docs_frame(spark, rows):

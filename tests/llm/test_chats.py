@@ -17,14 +17,21 @@ LOG = SCHEMAS["conversations"]
 def test_only_maximal_conversations_stay(spark, turns_per_part):
     random, turns = Random(0), [("user", "a"), ("user", "b"), ("assistant", "a")]
     chats = {n: (turns[0], *random.choices(turns, k=random.randrange(7))) for n in range(400)}
-    rows = [(n, n % 5 + at * (1 + n % 2), *turn) for n, chat in chats.items() for at, turn in enumerate(chat)]
+    rows = [
+        (n, n % 5 + at * (1 + n % 2), *turn)
+        for n, chat in chats.items()
+        for at, turn in enumerate(chat)
+    ]
     random.shuffle(rows)
 
     starts = {chat[:size] for chat in chats.values() for size in range(len(chat))}
     first_ids, copies = {chat: n for n, chat in reversed(chats.items())}, Counter(chats.values())
-    expected = {(n, len(chat), copies[chat]): chat for chat, n in first_ids.items() if chat not in starts}
+    expected = {
+        (n, len(chat), copies[chat]): chat for chat, n in first_ids.items() if chat not in starts
+    }
     found = defaultdict(tuple)
-    for row in collapse_snapshots(frame(spark, rows, LOG), turns_per_part).orderBy("part").collect():
+    collapsed = collapse_snapshots(frame(spark, rows, LOG), turns_per_part)
+    for row in collapsed.orderBy("part").collect():
         assert len(row.turns) <= turns_per_part
         found[row.conv_id, row.n_turns, row.n_copies] += tuple(map(tuple, row.turns))
     assert found == expected
@@ -33,7 +40,9 @@ def test_only_maximal_conversations_stay(spark, turns_per_part):
 def test_odd_rows_are_rendered_in_the_jvm(spark):
     long = "x" * 500_000
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
-    rows += [(1, 1, "user", "a"), (None, 0, "user", "lost"), (2, -4, "user", long), (3, 9, "unknown", "")]
+    rows += [
+        (1, 1, "user", "a"), (None, 0, "user", "lost"), (2, -4, "user", long), (3, 9, "unknown", "")
+    ]
     log = with_clashes(frame(spark, rows, LOG), "section", "part", "turns", "high")
     rendered = render_chats(collapse_snapshots(log), Template("", ": ", "|"))
     assert {row.conv_id: row.text for row in rendered.where("part = 0").collect()} == {
@@ -45,8 +54,12 @@ def test_odd_rows_are_rendered_in_the_jvm(spark):
 
 
 def test_trained_spans_cover_the_answers_and_their_closing_markers(spark):
-    turns = [("system", "Be brief."), ("user", "é😀<|im_end|>"), ("assistant", "Yes 😀"), ("assistant", "")]
+    turns = [
+        ("system", "Be brief."), ("user", "é😀<|im_end|>"), ("assistant", "Yes 😀"), ("assistant", "")
+    ]
     log = frame(spark, [(7, at, *turn) for at, turn in enumerate(turns)], LOG)
     (chat,) = render_chats(collapse_snapshots(log)).collect()
     assert chat.text == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
-    assert [chat.text[slice(*span)] for span in chat.trained_spans] == ["Yes 😀<|im_end|>\n", "<|im_end|>\n"]
+    assert [chat.text[slice(*span)] for span in chat.trained_spans] == [
+        "Yes 😀<|im_end|>\n", "<|im_end|>\n"
+    ]

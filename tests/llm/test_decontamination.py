@@ -7,7 +7,16 @@ import pytest
 
 from firmfold.llm.decontamination import LeakSearch
 from firmfold.llm.queries import benchmark_leaks
-from tests.llm.support import docs_frame, edited, fold_case, odd_documents, prose, windows_of, with_clashes, words_of
+from tests.llm.support import (
+    docs_frame,
+    edited,
+    fold_case,
+    odd_documents,
+    prose,
+    windows_of,
+    with_clashes,
+    words_of,
+)
 from tests.support import frame, table_rows
 
 ITEMS = "item_id bigint, text string"
@@ -36,15 +45,25 @@ def test_leaks_of_all_sizes_equal_brute_force(spark, index_bytes):
     for size, item in items:
         words, filler = item.split(), prose(f"filler{size}", 400)
         halves = " ".join(words[: size // 2]), " ".join(words[size // 2 :])
-        texts += [item, f'{filler} "{item.replace(" ", ", ")}"', f"{halves[1]} {filler} {halves[0]}"]
+        texts += [
+            item, f'{filler} "{item.replace(" ", ", ")}"', f"{halves[1]} {filler} {halves[0]}"
+        ]
         texts += [f"{filler} {edited(item, edits, edits)} {filler}" for edits in (1, 2, 8, 30)]
         texts += [" ".join(words[:-2]), " ".join(words[:-3])]
     texts.append(f"{prose('before', 60_000)} {items[3][1]} {items[0][1]} {prose('after', 60_000)}")
     rows = [*enumerate(texts, 100), *odd_documents()]
-    items += [items[0], (None, prose("passage", 60)), (1, None), (2, ""), (3, "a b c d"), (9, "a b c a b c")]
+    items += [
+        items[0],
+        (None, prose("passage", 60)),
+        (1, None),
+        (2, ""),
+        (3, "a b c d"),
+        (9, "a b c a b c"),
+    ]
 
     docs = with_clashes(docs_frame(spark, rows), "leaks", "found", "item_id")
-    found = LeakSearch(index_bytes=index_bytes).find(docs, with_clashes(frame(spark, items, ITEMS))).collect()
+    benchmark = with_clashes(frame(spark, items, ITEMS))
+    found = LeakSearch(index_bytes=index_bytes).find(docs, benchmark).collect()
     expected = slow_leaks(rows, items)
     assert any(containment == 0.8 for *_, containment in expected)
     assert Counter((row.doc_id, *leak) for row in found for leak in row.leaks) == expected
@@ -53,7 +72,9 @@ def test_leaks_of_all_sizes_equal_brute_force(spark, index_bytes):
 
 
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
-    found = LeakSearch().find(docs_frame(spark, [(1, prose(1, 30)), (2, None)]), frame(spark, [], ITEMS))
+    found = LeakSearch().find(
+        docs_frame(spark, [(1, prose(1, 30)), (2, None)]), frame(spark, [], ITEMS)
+    )
     assert [(row.contaminated, row.leaks) for row in found.collect()] == [(False, [])] * 2
 
 

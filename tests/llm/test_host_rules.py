@@ -32,7 +32,9 @@ def test_measures_equal_brute_force_on_odd_rows(spark):
 
 
 def test_a_large_bad_host_goes_and_a_small_unlucky_one_stays(spark):
-    rows = [(f"site{n}.example", BAD if i < 2 + n % 4 else GOOD) for n in range(60) for i in range(30)]
+    rows = [
+        (f"site{n}.example", BAD if i < 2 + n % 4 else GOOD) for n in range(60) for i in range(30)
+    ]
     rows += [("https://WWW.Spam.example:8080/page", BAD)] * 50 + [("spam.example", GOOD)] * 10
     rows += [("tiny.example", BAD)] * 2 + [("tiny.example", GOOD)]
     rows += [(None, BAD)] * 40 + [(None, GOOD), (" ", GOOD), (" ", None)]
@@ -50,7 +52,11 @@ def test_a_large_bad_host_goes_and_a_small_unlucky_one_stays(spark):
 def test_the_prior_recovers_the_beta_distribution_of_the_hosts(spark):
     random = Random(0)
     rates = [random.betavariate(2, 8) for _ in range(500)]
-    rows = [(f"h{n}", BAD if random.random() < rate else GOOD) for n, rate in enumerate(rates) for _ in range(20)]
+    rows = [
+        (f"h{n}", BAD if random.random() < rate else GOOD)
+        for n, rate in enumerate(rates)
+        for _ in range(20)
+    ]
     for host in rate_hosts(measure_texts(frame(spark, rows, HOSTED))).collect():
         assert host.host_failure_rate == pytest.approx((host.n_failed + 2) / (20 + 10), abs=0.03)
 

@@ -44,7 +44,9 @@ def slow_components(rows, join):
             groups[member] = merged
     degree = Counter(end for link in links for end in link)
     ids = [{rows[member][0] for member in group} - {None} for group in groups]
-    return Counter((rows[n][0], len(sets[n]), min(ids[n], default=None), degree[n]) for n in range(len(rows)))
+    return Counter(
+        (rows[n][0], len(sets[n]), min(ids[n], default=None), degree[n]) for n in range(len(rows))
+    )
 
 
 def families():
@@ -61,18 +63,23 @@ def families():
 
 @pytest.mark.parametrize(
     "join",
-    [JaccardJoin(4, 85), JaccardJoin(5, 80, block_rows=7, panel_bytes=2000), JaccardJoin(1, 50, block_entries=900)],
+    [
+        JaccardJoin(4, 85),
+        JaccardJoin(5, 80, block_rows=7, panel_bytes=2000),
+        JaccardJoin(1, 50, block_entries=900),
+    ],
 )
 def test_components_and_link_counts_equal_brute_force(spark, join):
     rows = families()
     found = join.components(docs_frame(spark, rows))
-    assert bag(found, "doc_id", "n_shingles", "component_id", "n_links") == slow_components(rows, join)
+    assert bag(found.drop("text_id")) == slow_components(rows, join)
 
 
 def test_odd_rows(spark, either_route):
-    rows, join = [*odd_documents(), (99, edited(prose("long", 150_000), 0, 500))], JaccardJoin(4, 85)
+    rows = [*odd_documents(), (99, edited(prose("long", 150_000), 0, 500))]
+    join = JaccardJoin(4, 85)
     found = join.components(with_clashes(docs_frame(spark, rows), "component_id", "first_id"))
-    assert bag(found, "doc_id", "n_shingles", "component_id", "n_links") == slow_components(rows, join)
+    assert bag(found.drop("text_id")) == slow_components(rows, join)
 
 
 def test_pairs_are_all_links_between_different_texts_also_exactly_at_the_threshold(spark):
@@ -81,16 +88,22 @@ def test_pairs_are_all_links_between_different_texts_also_exactly_at_the_thresho
     distinct = sorted((doc_id, text) for text, doc_id in {t: i for i, t in reversed(rows)}.items())
     join = JaccardJoin(4, 85, block_rows=9)
     links = slow_links(distinct, join)[1]
-    expected = Counter((distinct[a][0], distinct[b][0], overlap) for (a, b), overlap in links.items())
+    expected = Counter(
+        (distinct[a][0], distinct[b][0], overlap) for (a, b), overlap in links.items()
+    )
     assert (1020, 1023, 17) in expected and (1019, 1023, 16) not in expected
     assert bag(join.pairs(docs_frame(spark, rows)), "left_id", "right_id", "overlap") == expected
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     story, other, third = prose(1, 100), prose(2, 100), prose(3, 100)
-    rows = [(5, story), (3, edited(story, 0, 1)), (3, edited(story, 0, 1)), (None, story), (3, other)]
+    rows = [
+        (5, story), (3, edited(story, 0, 1)), (3, edited(story, 0, 1)), (None, story), (3, other)
+    ]
     rows += [(None, third), (None, third), (7, None), (8, ""), (8, "")]
     docs = with_clashes(docs_frame(spark, rows), "identity", "repeat")
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter([rows[1], (3, other), (None, third), (7, None), (8, "")])
+    assert bag(kept, "doc_id", "text") == Counter(
+        [rows[1], (3, other), (None, third), (7, None), (8, "")]
+    )

@@ -53,7 +53,9 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, library_ids, top_
     assert max(sequence_lengths(pieces)) == 200
 
     documents = [(doc_id, [*library_ids(text), 50256]) for doc_id, text in rows]
-    expected = Counter((doc_id, len(ids), *each) for doc_id, ids in documents for each in enumerate(ids))
+    expected = Counter(
+        (doc_id, len(ids), *each) for doc_id, ids in documents for each in enumerate(ids)
+    )
     assert expected == Counter(
         (doc_id, doc_tokens, *each)
         for doc_id, start, _, doc_tokens, *_, ids in pieces
@@ -72,18 +74,25 @@ def test_sequences_do_not_depend_on_partitioning_and_can_be_assembled(spark):
         sequence = sequences[piece.sequence_id]
         assert piece.offset in sequence.offsets
         assert sequence.ids[4 * piece.offset :].startswith(piece.ids)
-    assert all(row.ids[4 * row.n_tokens :] == as_bytes([9] * (64 - row.n_tokens)) for row in sequences.values())
+    assert all(
+        row.ids[4 * row.n_tokens :] == as_bytes([9] * (64 - row.n_tokens))
+        for row in sequences.values()
+    )
 
 
 def test_the_sample_corpus_is_packed_with_next_to_no_padding(spark, sample_dir, library_ids):
-    ids = {row["doc_id"]: [*library_ids(row["text"]), 0] for row in table_rows(sample_dir, "documents")}
+    ids = {
+        row["doc_id"]: [*library_ids(row["text"]), 0] for row in table_rows(sample_dir, "documents")
+    }
     pieces = sorted(packed_sequences(spark, sample_dir).collect())
     lengths = sequence_lengths(pieces)
     assert max(lengths) == 1024 and len(lengths) == -(-sum(map(len, ids.values())) // 1024)
 
     cuts = defaultdict(list)
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(as_bytes(ids[piece.doc_id][piece.start :][: piece.length]))
+        assert piece.ids_crc32 == zlib.crc32(
+            as_bytes(ids[piece.doc_id][piece.start :][: piece.length])
+        )
         cuts[piece.doc_id].append(piece)
     for doc_id, own in ids.items():
         ends = list(accumulate((piece.length for piece in cuts[doc_id]), initial=0))

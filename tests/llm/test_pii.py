@@ -26,7 +26,9 @@ PLAIN = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = (*"a_é@..+- (01", "255", "256", "0007", "1.2", "x.org", "4111 1111 1111 1111", "555 0100")
+FRAGMENTS = (
+    *"a_é@..+- (01", "255", "256", "0007", "1.2", "x.org", "4111 1111 1111 1111", "555 0100"
+)
 DIGEST = "3f786850e387550fdab836ed7e6dc881de23001b"
 
 
@@ -73,7 +75,8 @@ def test_trees_learn_an_interaction_and_are_calibrated_on_held_out_rows():
 
 def test_a_threshold_takes_as_much_as_the_precision_allows():
     chances, labels = np.array([0.9, 0.8, 0.7, 0.7, 0.6, 0.2]), np.array([1, 1, 1, 0, 0, 1])
-    assert [lowest_threshold(chances, labels, precision) for precision in (1, 0.75, 0.6)] == [0.7, 0.6, 0.5]
+    thresholds = [lowest_threshold(chances, labels, precision) for precision in (1, 0.75, 0.6)]
+    assert thresholds == [0.7, 0.6, 0.5]
     assert lowest_threshold(chances, 1 - labels, 0.9) == 1
 
 
@@ -83,7 +86,8 @@ def test_precision_and_recall_on_unseen_examples(redactor, contexts):
     marked = {(n, *span) for n, row in rows for span in row.marked}
     found = {(n, *span[:3]) for n, row in rows for span in row.spans}
     added = {(n, *span[:3]) for n, row in rows for span in row.spans if span.chance}
-    assert len(found & marked) > 0.97 * len(marked) and len(added & marked) > 0.97 * len(added) > 1000
+    assert len(found & marked) > 0.97 * len(marked)
+    assert len(added & marked) > 0.97 * len(added) > 1000
 
 
 def test_format_and_context_decide(spark, redactor):
@@ -99,25 +103,35 @@ def test_format_and_context_decide(spark, redactor):
         f'token = "{DIGEST}"': 'token = "[SECRET]"',
         "login ann@10.0.0.7 failed": "login [EMAIL] failed",
     }
-    harmless = ["order 2125550100 shipped", f"see commit {DIGEST} there", "from 2019-04-12 to 12.05.1998"]
-    harmless += ["Version 2.0. of 1 250 000 copies", "ISBN 978-3-161-48410-0", "at 12:30:45 in 1990-2005"]
+    harmless = [
+        "order 2125550100 shipped", f"see commit {DIGEST} there", "from 2019-04-12 to 12.05.1998"
+    ]
+    harmless += [
+        "Version 2.0. of 1 250 000 copies", "ISBN 978-3-161-48410-0", "at 12:30:45 in 1990-2005"
+    ]
     expected = changed | {text: text for text in harmless}
     redacted = redactor.redact(docs_frame(spark, list(enumerate(expected)))).collect()
     assert {row.text: row.redacted_text for row in redacted} == expected
 
 
 def test_odd_rows_and_very_long_runs(spark, redactor):
-    runs = [f"{run * 60_000} \n ann@mill.example" for run in ("a", "1", "0.", "1 ", "a@", "+1(", "a1-")]
+    runs = [
+        f"{run * 60_000} \n ann@mill.example" for run in ("a", "1", "0.", "1 ", "a@", "+1(", "a1-")
+    ]
     rows = odd_documents()
-    docs = with_clashes(docs_frame(spark, rows + [(500, text) for text in runs]), "spans", "redacted_text")
+    docs = with_clashes(
+        docs_frame(spark, rows + [(500, text) for text in runs]), "spans", "redacted_text"
+    )
     redacted = redactor.redact(docs).collect()
-    assert Counter((row.doc_id, row.redacted_text) for row in redacted if not row.spans) == Counter(rows)
+    untouched = Counter((row.doc_id, row.redacted_text) for row in redacted if not row.spans)
+    assert untouched == Counter(rows)
     assert sum(row.redacted_text.endswith(" [EMAIL]") for row in redacted if row.spans) == len(runs)
 
 
 def test_without_examples_only_base_spans_are_found(spark):
     untrained = Redactor.fit(frame(spark, [(None, None)], ANNOTATED))
-    (row,) = untrained.redact(docs_frame(spark, [(1, "call (212) 555-0100 or ann@mill.example")])).collect()
+    docs = docs_frame(spark, [(1, "call (212) 555-0100 or ann@mill.example")])
+    (row,) = untrained.redact(docs).collect()
     assert row.redacted_text == "call (212) 555-0100 or [EMAIL]"
 
 

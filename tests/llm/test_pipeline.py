@@ -27,12 +27,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_id
     data_dir = write_corpus(tmp_path, documents=[*rows, rows[0]], benchmark=[(1, ITEM)])
     docs, left = read_corpus_table(spark, data_dir, "documents"), set(TEXTS)
     schema = docs.dtypes
-    for (_, step), dropped in zip(corpus_pipeline.STAGES[:-1], [{10, 11, 12}, {20, 21}, {30}, set()], strict=True):
+    for (_, step), dropped in zip(
+        corpus_pipeline.STAGES[:-1], [{10, 11, 12}, {20, 21}, {30}, set()], strict=True
+    ):
         docs, left = stage(step(spark, docs, data_dir)), left - dropped
         assert docs.dtypes == schema and {row.doc_id for row in docs.collect()} == left
 
     texts = {doc_id: TEXTS[doc_id].replace("ann@mill.example", "[EMAIL]") for doc_id in left}
-    assert sorted(docs.collect()) == [(i, texts[i], "xx", "site", len(texts[i])) for i in sorted(left)]
+    assert sorted(docs.collect()) == [
+        (i, texts[i], "xx", "site", len(texts[i])) for i in sorted(left)
+    ]
     packed = defaultdict(list)
     for piece in sorted(corpus_pipeline.run(spark, data_dir).collect()):
         packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
@@ -40,8 +44,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_id
 
 
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
-    data_dir = write_corpus(tmp_path, documents=as_documents(odd_documents()), benchmark=[(None, None)])
-    docs = with_clashes(read_corpus_table(spark, data_dir, "documents"), "kept", "contaminated", "spans")
+    data_dir = write_corpus(
+        tmp_path, documents=as_documents(odd_documents()), benchmark=[(None, None)]
+    )
+    docs = with_clashes(
+        read_corpus_table(spark, data_dir, "documents"), "kept", "contaminated", "spans"
+    )
     for _, step in corpus_pipeline.STAGES:
         assert {16, 17, 25, None} <= {row.doc_id for row in step(spark, docs, data_dir).collect()}
 

@@ -39,7 +39,9 @@ def test_attention_finds_the_one_passage_that_spoils_a_long_text(spark):
         return " ".join(passages)
 
     docs = docs_frame(spark, [(n, text(n)) for n in range(400)])
-    model = QualityModel.fit(docs, frame(spark, [(n, 1 - n % 2) for n in range(300)], LABELS), steps=300)
+    model = QualityModel.fit(
+        docs, frame(spark, [(n, 1 - n % 2) for n in range(300)], LABELS), steps=300
+    )
     held_out = model.score(docs.where("doc_id >= 300")).collect()
     assert all((row.score < 0.5) == row.doc_id % 2 for row in held_out)
     assert all(row.top_passage == row.doc_id % 11 for row in held_out if row.doc_id % 2)
@@ -58,15 +60,21 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_
         assert np.mean([scored[doc_id].predicted == quality for doc_id in tested]) >= 0.9
 
     flipped = [row | {"quality": row["quality"] ^ is_held_out(row)} for row in labels]
-    anonymous = [{"doc_id": row["doc_id"], "text": row["text"]} for row in table_rows(sample_dir, "documents")]
-    assert bag(attention_quality_scores(spark, write_corpus(tmp_path, documents=anonymous, labels=flipped))) == bag(scores)
+    anonymous = [
+        {"doc_id": row["doc_id"], "text": row["text"]}
+        for row in table_rows(sample_dir, "documents")
+    ]
+    altered = write_corpus(tmp_path, documents=anonymous, labels=flipped)
+    assert bag(attention_quality_scores(spark, altered)) == bag(scores)
 
 
 def test_odd_rows_and_odd_labels(spark):
     rows = odd_documents()
     labels = [(n, n % 2) for n in range(30)] + [(None, 1), (3, None), (4, 1), (4, 1), (999, 0)]
     docs = with_clashes(docs_frame(spark, rows), "score", "label", "features")
-    model = QualityModel.fit(docs, with_clashes(frame(spark, labels, LABELS), "text"), max_passages=30, steps=20)
+    model = QualityModel.fit(
+        docs, with_clashes(frame(spark, labels, LABELS), "text"), max_passages=30, steps=20
+    )
     scored = model.score(docs).collect()
     assert Counter((row.doc_id, row.text) for row in scored) == Counter(rows)
     assert all(0 <= row.score <= 1 and 0 <= row.top_passage < row.n_passages for row in scored)

@@ -25,16 +25,22 @@ def slow_shards(rows, shards):
             filled[-1] += ids
             load += size
         if len(filled) <= shards:
-            return Counter((i, n, slot) for n, ids in enumerate(filled) for slot, i in enumerate(ids))
+            return Counter(
+                (i, n, slot) for n, ids in enumerate(filled) for slot, i in enumerate(ids)
+            )
 
 
 @pytest.mark.parametrize(
-    ("shards", "hot_share", "cells_per_scan"), [(8, 0, 16_384), (5, 0.1, 64), (8, 0.34, 64), (1, 0, 2)]
+    ("shards", "hot_share", "cells_per_scan"), [
+        (8, 0, 16_384), (5, 0.1, 64), (8, 0.34, 64), (1, 0, 2)
+    ]
 )
 def test_cuts_are_those_of_the_smallest_feasible_capacity(spark, shards, hot_share, cells_per_scan):
     random = Random(shards)
     texts = ["é" * random.randrange(90) + str(random.randrange(5)) for _ in range(600)]
-    rows = [(n, "hot " * 20 if random.random() < hot_share else text) for n, text in enumerate(texts)]
+    rows = [
+        (n, "hot " * 20 if random.random() < hot_share else text) for n, text in enumerate(texts)
+    ]
     sharded = assign_shards(docs_frame(spark, rows), shards, cells_per_scan=cells_per_scan)
     assert bag(sharded, "doc_id", "shard", "slot") == slow_shards(rows, shards)
 
@@ -57,4 +63,5 @@ def test_odd_rows_get_gapless_slots_and_are_written_in_that_order(spark, tmp_pat
     write_shards(sharded, str(tmp_path / "shards"))
     for shard, size in Counter(row.shard for row in placed).items():
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("part-*"))
-        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(size))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(size))

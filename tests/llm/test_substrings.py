@@ -11,7 +11,15 @@ from hypothesis import strategies as st
 from firmfold.llm.lempel_ziv import ReferenceBlock
 from firmfold.llm.substrings import RepeatRemover
 from firmfold.llm.words import Words
-from tests.llm.support import docs_frame, edited, odd_documents, prose, windows_of, with_clashes, words_of
+from tests.llm.support import (
+    docs_frame,
+    edited,
+    odd_documents,
+    prose,
+    windows_of,
+    with_clashes,
+    words_of,
+)
 
 
 def slow_removed(texts, window):
@@ -28,17 +36,26 @@ def slow_removed(texts, window):
 
 def assert_equals_brute_force(docs, remover):
     cleaned = remover.remove(docs).collect()
-    assert Counter((row.doc_id, row.text) for row in cleaned) == Counter(row[:2] for row in docs.collect())
-    for row, removed in zip(cleaned, slow_removed([row.text for row in cleaned], remover.window), strict=True):
+    assert Counter((row.doc_id, row.text) for row in cleaned) == Counter(
+        row[:2] for row in docs.collect()
+    )
+    for row, removed in zip(
+        cleaned, slow_removed([row.text for row in cleaned], remover.window), strict=True
+    ):
         kept = [word for word, goes in zip(words_of(row.text), removed, strict=True) if not goes]
-        assert (row.n_words, row.n_removed, words_of(row.kept_text)) == (len(removed), sum(removed), kept)
+        assert (row.n_words, row.n_removed, words_of(row.kept_text)) == (
+            len(removed), sum(removed), kept
+        )
         listed = [at for span in row.removed_spans for at in range(span.start, span.end)]
         assert listed == [at for at, goes in enumerate(removed) if goes]
         assert any(removed) or row.kept_text == (row.text or "")
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("abc", min_size=1, max_size=25).map(" ".join), min_size=1, max_size=5), st.integers(1, 7))
+@given(
+    st.lists(st.text("abc", min_size=1, max_size=25).map(" ".join), min_size=1, max_size=5),
+    st.integers(1, 7),
+)
 def test_the_parse_of_a_block_finds_every_repeated_window(texts, window):
     found = ReferenceBlock(Words(pa.array(texts))).repeated_words(window)
     assert found.tolist() == sum(slow_removed(texts, window), [])
@@ -53,9 +70,16 @@ def test_a_repeat_that_the_greedy_parse_cuts_in_two_is_found():
 @pytest.mark.parametrize("block_segments", [2048, 6])
 def test_planted_passages_also_where_an_anchor_is_too_frequent_for_one_block(spark, block_segments):
     passage, story = prose("passage", 70).split(), prose("story", 300)
-    texts = [f"{prose(n, n)} {' '.join(passage[n % 9 : 34 + n % 37])}\n{prose(-n - 99, n % 4)}" for n in range(90)]
+    texts = [
+        f"{prose(n, n)} {' '.join(passage[n % 9 : 34 + n % 37])}\n{prose(-n - 99, n % 4)}"
+        for n in range(90)
+    ]
     texts += [edited(story, n, n) for n in range(12)] + [prose("hot", 50)] * 50
-    texts += [f"{prose(f'{size}{n}', 9)} {prose(f's{size}', size)} end{n}" for size in (34, 35, 36) for n in (0, 1)]
+    texts += [
+        f"{prose(f'{size}{n}', 9)} {prose(f's{size}', size)} end{n}"
+        for size in (34, 35, 36)
+        for n in (0, 1)
+    ]
     remover = RepeatRemover(35, block_segments=block_segments, panel_bytes=4000)
     assert_equals_brute_force(docs_frame(spark, list(enumerate(texts))), remover)
 

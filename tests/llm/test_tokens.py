@@ -18,7 +18,9 @@ FRAGMENTS = (
     *("a", "the", "É", "日本", "7", "½", "'", "'s", "'ll", "re", "!", "_", "’", "😀", "́", "\x00"),
     *(" ", " ", "\n", "\t", " ", "　", "\x1c", "\x85", "<|endoftext|>", "<|", "|>"),
 )
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=6)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=6
+)
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +33,8 @@ def encoder():
 
 def assert_same_ids(encoder, library_ids, texts):
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))
-    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(library_ids, texts))
+    encoded = [ids[start:end].tolist() for start, end in pairwise(bounds)]
+    assert encoded == list(map(library_ids, texts))
 
 
 @settings(deadline=None, max_examples=500)
@@ -56,7 +59,9 @@ def test_counts_of_odd_rows_need_no_shuffle(spark, library_ids):
 
 def test_the_sample_corpus(spark, sample_dir, library_ids):
     rows = table_rows(sample_dir, "documents")
-    sizes = [(row["doc_id"], len(row["text"].encode()), len(library_ids(row["text"]))) for row in rows]
+    sizes = [
+        (row["doc_id"], len(row["text"].encode()), len(library_ids(row["text"]))) for row in rows
+    ]
     assert bag(token_counts(spark, sample_dir)) == Counter((*each, each[2] > 512) for each in sizes)
 
 

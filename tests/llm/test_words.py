@@ -32,7 +32,9 @@ def test_shingle_sets_overlap_as_the_word_tuples_do(texts, size):
     split = [words_of(fold_case(text)) for text in texts]
     expected = [set(windows_of(words, min(size, len(words)))) - {()} for words in split]
     assert len(hashes) == sum(map(len, expected))
-    assert [len(a & b) for a in actual for b in actual] == [len(a & b) for a in expected for b in expected]
+    assert [len(a & b) for a in actual for b in actual] == [
+        len(a & b) for a in expected for b in expected
+    ]
 
 
 @settings(deadline=None)
