@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmfold.operators.joins import lookup
 from firmfold.session import task_budget
-from firmfold.workspace import stage
+from firmfold.workspace import release, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(stage(_merge_within_slices(edges, slices)))
         if slices <= 1:
             break
-        edges = stage(_contract(edges, passes[-1]))
+        edges, spent = stage(_contract(edges, passes[-1])), edges
+        release(spent)
+    release(edges)
 
     labels = passes.pop()
     for earlier in reversed(passes):

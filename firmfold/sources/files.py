@@ -8,29 +8,38 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     return file_system.exists(resolved)
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes of one of a DataFrame's `inputFiles`."""
-    file_system, resolved = _resolve(spark, unquote(uri))
+    file_system, resolved = resolve(spark, unquote(uri))
     return file_system.getFileStatus(resolved).getLen()
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
+    return [path.getName() for path in _glob(spark, pattern)]
+
+
 def folders_with(spark: SparkSession, path: str, marker: str) -> list[str]:
     """The names of the folders directly below `path` that hold a file called `marker`."""
-    file_system, pattern = _resolve(spark, f"{path}/*/{marker}")
-    found = file_system.globStatus(pattern) or []
-    return [status.getPath().getParent().getName() for status in found]
+    return [found.getParent().getName() for found in _glob(spark, f"{path}/*/{marker}")]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     file_system.create(resolved).close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for `path`."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[Any]:
+    file_system, resolved = resolve(spark, pattern)
+    return [status.getPath() for status in file_system.globStatus(resolved) or []]

@@ -2,12 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.session import freeing_shuffles, run_together
+from firmfold.sources.files import resolve
+
+# Staged tables lie apart from all outputs, so that this folder alone can be given an expiry rule.
+SCRATCH = "scratch"
+
+_STAGED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_STAGED_ON_THE_WAY: ContextVar[list[DataFrame]] = ContextVar("staged_on_the_way")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,7 +62,31 @@ def stage(frame: DataFrame) -> DataFrame:
     files behind the table are freed at once, so a chain of stages needs the disk of only one.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "stage")
+    path = new_folder(spark, f"{SCRATCH}/stage")
     with freeing_shuffles(spark):
         frame.write.parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+    staged = spark.read.schema(frame.schema).parquet(path)
+    _STAGED_AT[staged] = path
+    _STAGED_ON_THE_WAY.get([]).append(staged)
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete tables that `stage` returned and that nothing will read again; ignore other frames."""
+    for frame in frames:
+        if path := _STAGED_AT.pop(frame, None):
+            file_system, folder = resolve(frame.sparkSession, path)
+            file_system.delete(folder, True)
+
+
+def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the frame that `build` returns, and release the tables that it staged on the way."""
+    on_the_way: list[DataFrame] = []
+    outer = _STAGED_ON_THE_WAY.set(on_the_way)
+    try:
+        frame = build()
+    finally:
+        _STAGED_ON_THE_WAY.reset(outer)
+    result = stage(frame)
+    release(*on_the_way)
+    return result
