@@ -5,6 +5,8 @@ last return the columns of the documents table, and ignore any others. A row wit
 goes in the first stage, and a repeated row in the second. An empty table passes through them all.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from firmfold.llm.pii.examples import planted_examples
 from firmfold.llm.pii.redaction import Redactor
 from firmfold.llm.queries import piece_manifest
 from firmfold.llm.tables import read_corpus_table
-from firmfold.workspace import stage
+from firmfold.workspace import release, stage_result
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -44,7 +46,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Replace personal data by placeholders and update n_chars; all other rows stay as they are."""
     redacted = Redactor.fit(planted_examples(docs)).redact(docs)
     n_chars = F.when(F.size("spans") > 0, F.length("redacted_text")).otherwise(F.col("n_chars"))
-    return redacted.withColumns({"text": F.col("redacted_text"), "n_chars": n_chars}).select(COLUMNS)
+    changed = {"text": F.col("redacted_text"), "n_chars": n_chars}
+    return redacted.withColumns(changed).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +71,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder, through Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        docs, spent = stage_result(partial(step, spark, docs, sf_dir)), docs
+        release(spent)
     return docs
