@@ -3,14 +3,14 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmfold.operators.frames import union_all
 from firmfold.operators.joins import Sides, count_pairs, lookup, route_by_crowding
 from firmfold.operators.similarity_join import score_calm_groups, score_crowded_groups
 from firmfold.session import map_together, shuffle_tasks, task_budget
-from firmfold.workspace import stage
+from firmfold.workspace import release, stage
 
 _ENDS = ("left_text", "right_text")
 
@@ -26,10 +26,14 @@ def match_one_to_one(
     The sides hold the keys and `left_text` or `right_text`; repeats count once. Ties go to the
     smaller left text, then the smaller right one.
     """
+
+    def settle_calm(sides: Sides, tasks: int | None) -> DataFrame:
+        return _accept_in_order(score_calm_groups(sides, keys, min_score, tasks), keys)
+
     return route_by_crowding(
         {"left": left, "right": right},
         keys,
-        calm=lambda sides: _accept_in_order(score_calm_groups(sides, keys, min_score), keys),
+        calm=settle_calm,
         crowded=lambda sides: _accept_in_tiers(sides, keys, min_score),
     )
 
@@ -89,10 +93,24 @@ def _accept_in_order(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
                 accepted.append(free)
             yield batch.filter(pa.array(accepted, pa.bool_()))
 
-    ordered = pairs.repartition(*keys).sortWithinPartitions(*keys, F.desc("score"), *_ENDS)
+    contested = _without_beaten(pairs.repartition(*keys), keys)
+    ordered = contested.sortWithinPartitions(*keys, F.desc("score"), *_ENDS)
     return ordered.mapInArrow(accept, pairs.schema)
 
 
+def _without_beaten(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rivals of each pair that is the best of both its texts, and so is sure to win."""
+    left, right = (Window.partitionBy(*keys, end).orderBy(F.desc("score"), *_ENDS) for end in _ENDS)
+    return (
+        pairs.withColumn("_sure", F.row_number().over(left) == 1)
+        .withColumn("_sure", F.col("_sure") & (F.row_number().over(right) == 1))
+        .withColumn("_beaten", F.first("_sure").over(right))
+        .withColumn("_beaten", F.col("_beaten") | F.first("_sure").over(left))
+        .where(F.col("_sure") | ~F.col("_beaten"))
+        .select(*pairs.columns)
+    )
+
+
 def _accept_in_steps(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give the same result for groups of any size, a part at a time.
 
@@ -105,9 +123,11 @@ def _accept_in_steps(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     while not accepted or not pairs.isEmpty():
         leading = _accept_in_order(_leading_pairs(pairs, keys, seed=len(accepted)), keys)
         accepted.append(stage(leading.unionByName(_mutual_best(pairs, keys)).distinct()))
+        spent = pairs
         for end in _ENDS:
             pairs = _unpaired(pairs, accepted[-1], [*keys, end])
         pairs = stage(pairs)
+        release(spent)
     return union_all(accepted)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.operators.frames import complete, named, union_all
+from firmfold.operators.frames import complete, named, sum_if, union_all
 from firmfold.session import broadcast_bytes, shuffle_tasks, task_budget
 from firmfold.workspace import checkpoint, checkpoint_all
 
@@ -25,6 +25,9 @@ _MAX_BLOCKS = 8192
 # Fewer combinations than this are spelled out sooner than they are avoided.
 _LOAD_WORTH_SAVING = 20_000
 
+# Up to so many combinations per row, the bytes of a key's rows are a fair measure of its work.
+_LOAD_PER_ROW = 4
+
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute the frame once, and mark it for broadcast if its measured size is within the limit.
@@ -69,8 +72,17 @@ def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda table: table.join(hashes, key_hash == F.col("_wanted"), "left_semi")
 
 
-def plain_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spark's own join on equally named keys."""
+def gather(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Bring the rows of each key together: in so many `tasks`, or as many as their bytes need."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def plain_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, tasks: int | None = None
+) -> DataFrame:
+    """Spark's own join on equally named keys, in a fixed number of `tasks` if that is given."""
+    if tasks:
+        left, right = gather(left, keys, tasks), gather(right, keys, tasks)
     return left.join(right, list(keys), how)
 
 
@@ -81,7 +93,7 @@ def balanced_join(
     return route_by_crowding(
         {"left": left, "right": right},
         keys,
-        calm=lambda sides: plain_join(*sides.values(), keys, how),
+        calm=lambda sides, tasks: plain_join(*sides.values(), keys, how, tasks),
         crowded=lambda sides: tiled_join(*sides.values(), keys, how),
     )
 
@@ -89,7 +101,7 @@ def balanced_join(
 def route_by_crowding(
     sides: Sides,
     keys: Sequence[str],
-    calm: Callable[[Sides], DataFrame],
+    calm: Callable[[Sides, int | None], DataFrame],
     crowded: Callable[[Sides], DataFrame],
     *,
     budgets: int = 1,
@@ -101,23 +113,35 @@ def route_by_crowding(
     exceeds so many task `budgets`. Say `saves_work` if `crowded` does not just spread the
     combinations but avoids them. It then gets smaller keys too, once these are crowded together.
 
+    Adaptive execution sizes tasks by their input, and so would merge many keys that are each just
+    below the limit. If together they exceed a budget, `calm` is told how many tasks to use.
+
     Keys with nulls are counted like any other. The count runs at once and shuffles only key
     hashes; when it finds nothing, the plan is that of `calm` alone.
     """
     key_hash = F.xxhash64(*keys)
     loads = _loads([side.select(key_hash.alias("_crowded")) for side in sides.values()])
-    budget = budgets * task_budget(loads.sparkSession)
-    limit = min(budget, _LOAD_WORTH_SAVING) if saves_work else budget
-    hot = checkpoint(loads.where(F.col("_load") > limit))
-    if (hot.agg(F.sum("_load")).first()[0] or 0) <= budget:
-        return calm(sides)
-    hot = broadcast_if_small(hot.select("_crowded"))
+    spark, load = loads.sparkSession, F.col("_load")
+    budget = budgets * task_budget(spark)
+    is_over = load > (min(budget, _LOAD_WORTH_SAVING) if saves_work else budget)
+    multiplies = load > _LOAD_PER_ROW * sum(F.col(f"_rows_{index}") for index in range(len(sides)))
+    heavy = checkpoint(loads.where(is_over | multiplies))
+    hot_load, other_load = heavy.agg(sum_if(load, is_over), sum_if(load, ~is_over)).first()
+
+    def tasks_for(total: float) -> int | None:
+        # Hashing deals the keys unevenly, so the mean task gets a quarter of a budget.
+        wanted = min(math.ceil(4 * total / budget), _MAX_BLOCKS)
+        return max(wanted, shuffle_tasks(spark)) if total > budget else None
+
+    if hot_load <= budget:
+        return calm(sides, tasks_for(hot_load + other_load))
+    hot = broadcast_if_small(heavy.where(is_over).select("_crowded"))
 
     def part(how: str) -> Sides:
         is_hot = key_hash == F.col("_crowded")
         return {name: side.join(hot, is_hot, how) for name, side in sides.items()}
 
-    return calm(part("left_anti")).unionByName(crowded(part("left_semi")))
+    return calm(part("left_anti"), tasks_for(other_load)).unionByName(crowded(part("left_semi")))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

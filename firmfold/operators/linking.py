@@ -69,7 +69,7 @@ def link(sources: Sides, rule: LinkRule, columns: Mapping[str, Sequence[str]]) -
     linked = route_by_crowding(
         rule.linkable(sides),
         rule.keys,
-        calm=partial(rule.chain, join=plain_join),
+        calm=lambda calm, tasks: rule.chain(calm, partial(plain_join, tasks=tasks)),
         crowded=partial(rule.chain, join=tiled_join),
     )
     return rule.with_unlinkable(linked, sides)
@@ -107,7 +107,7 @@ def linked_values(
     attributes = list(dict.fromkeys(comparison.attribute for comparison in comparisons))
     qualifies = F.greatest(*(prefixed(tag, "qualifies") for tag in sources))
 
-    def row_by_row(part: Sides) -> DataFrame:
+    def row_by_row(part: Sides, tasks: int | None) -> DataFrame:
         sides = _side_by_side(part, rule, dict.fromkeys(part, [*attributes, "qualifies"]))
         meetings = fan_out(
             {"comparison": number}
@@ -115,7 +115,7 @@ def linked_values(
             | {"linked_rows": F.lit(1).cast("long")}
             for number, each in enumerate(comparisons)
         )
-        linked = replace(rule, how="left").chain(sides, plain_join)
+        linked = replace(rule, how="left").chain(sides, partial(plain_join, tasks=tasks))
         return linked.where(qualifies).select(*rule.keys, meetings).withColumns(forms)
 
     def value_counts(tag: str, rows: DataFrame, compared: tuple[str, ...]) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.functions.similarity import form_similarity
-from firmfold.functions.text import has_token, ngrams, token_form
+from firmfold.functions.text import has_token, ngrams, or_empty, token_form
 from firmfold.operators.frames import computed_once
 from firmfold.operators.gram_masks import only_in, with_mask
 from firmfold.operators.joins import (
     Join,
     Sides,
     balanced_join,
+    gather,
     lookup,
     plain_join,
     route_by_crowding,
@@ -39,14 +40,16 @@ def partial_similarity_join(
     return route_by_crowding(
         {"left": left, "right": right},
         keys,
-        calm=lambda sides: score_calm_groups(sides, keys, min_score),
+        calm=lambda sides, tasks: score_calm_groups(sides, keys, min_score, tasks),
         crowded=lambda sides: score_crowded_groups(sides, keys, min_score),
     )
 
 
-def score_calm_groups(sides: Sides, keys: Sequence[str], min_score: int) -> DataFrame:
+def score_calm_groups(
+    sides: Sides, keys: Sequence[str], min_score: int, tasks: int | None
+) -> DataFrame:
     """The qualifying pairs of small groups. One shuffle removes the repeats and joins the sides."""
-    texts = {side: rows.repartition(*keys).distinct() for side, rows in sides.items()}
+    texts = {side: gather(rows, keys, tasks).distinct() for side, rows in sides.items()}
     forms = {side: _with_form(rows, side, min_score) for side, rows in texts.items()}
     return _join_and_score(forms, keys, min_score, plain_join)
 
@@ -73,13 +76,35 @@ def _join_and_score(forms: Sides, keys: Sequence[str], min_score: int, join: Joi
     return _scored(pairs.where(_may_reach(min_score)), keys, min_score)
 
 
+def with_outline(rows: DataFrame, side: str, text: str) -> DataFrame:
+    """Add `<side>_form`, the token form of the text, and what `score_ceiling` needs of it."""
+    form = f"{side}_form"
+    forms = rows.withColumn(form, token_form(or_empty(text)))
+    return with_mask(forms.withColumn(f"{side}_length", F.length(form)), side, ngrams(form, 2))
+
+
+def score_ceiling(left: str, right: str) -> Column:
+    """A score that two outlined texts cannot exceed.
+
+    A miss breaks two bigrams, and the window's extra character in its place at most one.
+    """
+    length = F.least(f"{left}_length", f"{right}_length")
+    misses = F.ceil(_broken_bigrams(left, right) / 3)
+    return F.when(length > 0, F.ceil(100 * (length - misses) / length)).otherwise(0)
+
+
+def _broken_bigrams(left: str, right: str) -> Column:
+    """A lower bound on the bigrams of the shorter form that the longer one lacks."""
+    is_shorter = F.col(f"{left}_length") <= F.col(f"{right}_length")
+    return F.when(is_shorter, only_in(left, right)).otherwise(only_in(right, left))
+
+
 def _with_form(rows: DataFrame, side: str, min_score: int) -> DataFrame:
     """Add the token form, and what `_may_reach` needs to know about it."""
-    text, form = f"{side}_text", f"{side}_form"
-    forms = rows.where(has_token(text)).withColumn(form, token_form(text))
+    text = f"{side}_text"
     if min_score < _MIN_INDEXED_SCORE:
-        return forms
-    return with_mask(forms.withColumn(f"{side}_length", F.length(form)), side, ngrams(form, 2))
+        return rows.where(has_token(text)).withColumn(f"{side}_form", token_form(text))
+    return with_outline(rows.where(has_token(text)), side, text)
 
 
 def _allowed_misses(length: Column, min_score: int) -> Column:
@@ -88,14 +113,11 @@ def _allowed_misses(length: Column, min_score: int) -> Column:
 
 
 def _may_reach(min_score: int) -> Column:
-    """A miss breaks two bigrams, and the window's extra character in its place at most one."""
+    """Whether the bigrams leave room for the score, by the bound of `score_ceiling`."""
     if min_score < _MIN_INDEXED_SCORE:
         return F.lit(True)
-    lengths = F.col("left_length"), F.col("right_length")
-    broken = F.when(lengths[0] <= lengths[1], only_in("left", "right")).otherwise(
-        only_in("right", "left")
-    )
-    return broken <= 3 * _allowed_misses(F.least(*lengths), min_score)
+    allowed = _allowed_misses(F.least("left_length", "right_length"), min_score)
+    return _broken_bigrams("left", "right") <= 3 * allowed
 
 
 def _score_segment_matches(forms: Sides, keys: Sequence[str], min_score: int) -> DataFrame:

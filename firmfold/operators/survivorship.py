@@ -52,10 +52,14 @@ def merge_sources(
         )
         for tag, rows in sources.items()
     }
+
+    def merge_calm(calm: Sides, tasks: int | None) -> DataFrame:
+        return rule.chain(calm, partial(_merge, fields, partial(plain_join, tasks=tasks)))
+
     merged = route_by_crowding(
         rule.linkable(sides),
         rule.keys,
-        calm=partial(rule.chain, join=partial(_merge, fields, plain_join)),
+        calm=merge_calm,
         crowded=partial(_merge_crowded, rule, fields),
         saves_work=True,
     )
