@@ -92,6 +92,20 @@ def ngrams(value: Text, size: int) -> Column:
     return F.array_distinct(F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{{size}}}))."), 1))
 
 
+def typo_variants(value: Text) -> Column:
+    """The text and, if it has three characters or more, each form of it with one left out.
+
+    Two texts share a variant if they differ by a wrong, missing, extra or misplaced character.
+    """
+    text = as_column(value)
+
+    def without(position: Column) -> Column:
+        return F.concat(F.left(text, position), F.substr(text, position + 2))
+
+    variants = F.transform(F.sequence(F.lit(0), F.length(text)), without)
+    return F.when(F.length(text) < 3, F.array(text)).otherwise(F.array_distinct(variants))
+
+
 def fingerprint(*columns: str) -> Column:
     """A 128-bit id of the columns' values, never null. 64 bits would collide among billions."""
     return F.unhex(F.md5(F.to_json(F.struct(*columns))))

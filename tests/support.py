@@ -119,3 +119,9 @@ def slow_form_score(a, b):
 
 def slow_similarity(a, b):
     return slow_form_score(slow_token_form(a), slow_token_form(b))
+
+
+def slow_typo_variants(text):
+    if text is None or len(text) < 3:
+        return {text} - {None}
+    return {text[:at] + text[at + 1 :] for at in range(len(text) + 1)}

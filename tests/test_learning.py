@@ -1,17 +1,19 @@
 """The learned jobs: accuracy on held-out rows, no leaks, and odd or missing training data."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from firmfold.plans.learning import consolidation
 from firmfold.plans.learning.categories import learned_category_fill
 from firmfold.plans.learning.consolidation import learned_consolidation
+from firmfold.plans.learning.evidence import compare_reviews, find_common_values
 from firmfold.plans.learning.supervised import build_matcher, learned_pair_matcher
 from firmfold.plans.learning.unsupervised import unsupervised_pair_matcher
-from firmfold.sources.tables import read_sources, read_table
-from tests.support import bag, table_rows, write_tables
+from firmfold.sources.tables import SCHEMAS, read_sources, read_table
+from tests.support import bag, frame, slow_typo_variants, sources_of, table_rows, write_tables
 
 
 def by_review(result):
@@ -154,18 +156,51 @@ def test_a_platform_and_a_town_in_common_make_no_match(spark, sample_dir, tmp_pa
     assert learned_consolidation(spark, data_dir).count() == len(firms)
 
 
-def test_blocking_finds_nearly_all_ties_of_an_exhaustive_search(
-    spark, sample_dir, tmp_path, monkeypatch
-):
-    def all_pairs_with_a_shared_key(nodes, keys, refiner, veto):
-        holders = nodes.select("node", veto, F.posexplode(F.array(*keys)))
-        ends = [holders.toDF(end, f"{end}_veto", "pos", "col") for end in ("a", "b")]
-        pairs = ends[0].join(ends[1], ["pos", "col"])
-        return pairs.where("a < b AND coalesce(a_veto = b_veto, true)").select("a", "b").distinct()
+def test_a_chain_of_any_size_gives_one_company_per_branch(spark, sample_dir, tmp_path):
+    # Made-up chains whose branches differ only in the city, which the social pages mistype.
+    draw, sizes = random.Random(0), {"alderco": 10, "birchmart": 11, "cedarline": 500}
+    listings = [
+        {"domain": f"{brand}.test", "name": brand, "city": random_brand(draw)}
+        for brand, size in sizes.items()
+        for _ in range(size)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        map_listings=listings,
+        social_pages=[row | {"city": row["city"][:-1] + "x"} for row in listings],
+        match_reviews=table_rows(sample_dir, "match_reviews"),
+    )
+    companies = bag(learned_consolidation(spark, data_dir), "company_name", "source_count")
+    assert companies == {(brand, 2): size for brand, size in sizes.items()}
+
+
+def test_a_platform_is_a_level_of_evidence_and_a_large_chain_is_no_platform(spark):
+    # Made-up firms: a few on a platform, and many numbered branches of one chain.
+    draw = random.Random(0)
+    listings = [{"domain": "platform.example", "name": random_brand(draw)} for _ in range(6)]
+    listings += [{"domain": "chain.test", "name": f"Chainco {number}"} for number in range(200)]
+    records = consolidation.profile_records(sources_of(spark, GG=listings))
+    pairs = [dict.fromkeys(["left_domain", "right_domain"], row["domain"]) for row in listings[5:7]]
+    reviews = frame(spark, pairs, SCHEMAS["match_reviews"])
+    compared = compare_reviews(reviews, find_common_values(records.select("profile")))
+    levels = bag(compared, "left_domain", "domain_level")
+    assert set(levels) == {("platform.example", "common"), ("chain.test", "equal")}
+
+
+def test_blocking_finds_all_ties_of_an_exhaustive_search(spark, sample_dir, tmp_path, monkeypatch):
+    def all_pairs_with_a_shared_key(nodes, rules, tolerant):
+        holders = defaultdict(list)
+        for row in sorted(nodes.collect()):
+            for field in ("address", "phone", "domain"):
+                holders[field, row[field] or row.node].append(row.node)
+            for variant in slow_typo_variants(row.name):
+                holders["name", variant].append(row.node)
+        pairs = {pair for block in holders.values() for pair in combinations(block, 2)}
+        return frame(spark, list(pairs), "a binary, b binary")
 
-    model, _ = build_matcher(read_table(spark, sample_dir, "match_reviews"), str(tmp_path))
     records = consolidation.profile_records(read_sources(spark, sample_dir))
-    found = bag(consolidation.find_matches(records, model))
+    common = find_common_values(records.select("profile"))
+    model, _ = build_matcher(read_table(spark, sample_dir, "match_reviews"), str(tmp_path), common)
+    found = bag(consolidation.find_matches(records, model, common))
     monkeypatch.setattr(consolidation, "candidate_pairs", all_pairs_with_a_shared_key)
-    exhaustive = bag(consolidation.find_matches(records, model))
-    assert len(found & exhaustive) >= 0.99 * len(exhaustive)
+    assert found == bag(consolidation.find_matches(records, model, common))

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from firmfold.operators.assignment import match_one_to_one
-from firmfold.operators.blocking import candidate_pairs
+from firmfold.operators.blocking import Rule, candidate_pairs, widest_rules
 from firmfold.operators.components import connected_components
 from firmfold.operators.neighbours import OrderedGroups
 from firmfold.operators.similarity_join import partial_similarity_join
@@ -17,7 +17,15 @@ from firmfold.operators.trigram_join import trigram_jaccard_join
 from firmfold.plans.matching.fuzzy import one_to_one_branch_match
 from firmfold.session import TASK_BUDGET
 from firmfold.sources.catalog import LOCATION
-from tests.support import bag, final_plan, frame, settings, slow_similarity, table_rows
+from tests.support import (
+    bag,
+    final_plan,
+    frame,
+    settings,
+    slow_similarity,
+    slow_typo_variants,
+    table_rows,
+)
 
 
 def variants(draw, seeds, count):
@@ -158,23 +166,60 @@ def test_branches_of_awkward_tables_are_paired_greedily(spark, awkward_dir):
     assert bag(one_to_one_branch_match(spark, awkward_dir)) == expected
 
 
-def test_blocking_splits_common_keys_and_stays_linear(spark):
-    rare = [(n, "rare", None, None) for n in range(3)]
-    chain = [(10 + n, "chain", "brand", f"town {n // 2}") for n in range(40)]
-    alike = [(100 + n, "chain", "brand", "capital") for n in range(200)]
-    nodes = frame(spark, rare + chain + alike, "node int, domain string, name string, city string")
-    pairs = set(bag(candidate_pairs(nodes, [F.col("domain"), F.col("name")], F.col("city"), 5)))
-    assert pairs >= {*combinations(range(3), 2), *((n, n + 1) for n in range(10, 50, 2))}
-    assert pairs >= {(n, 299) for n in range(100, 299)}
-    assert len(pairs) < 2 * nodes.count()
+@pytest.mark.parametrize("match", [partial_similarity_join, match_one_to_one])
+def test_many_keys_just_under_the_budget_are_scored_in_several_tasks(spark, match):
+    left, right = (
+        frame(
+            spark, [(n % 24, f"{n} mill road") for n in range(24 * 30)], f"key int, {side} string"
+        )
+        for side in ("left_text", "right_text")
+    )
+    expected = bag(match(left, right, ["key"], 85))
+    with settings(spark, {TASK_BUDGET: 30 * 30 + 1}):
+        dealt = match(left, right, ["key"], 85)
+        plan = final_plan(dealt)
+    assert bag(dealt) == expected
+    # Below the scoring, both sides are dealt to a fixed number of tasks, which is never merged.
+    below_scoring = plan.partition("ArrowEvalPython")[2]
+    assert below_scoring.count("96), REPARTITION_BY_NUM") == 2 and "coalesced" not in below_scoring
+
+
+def test_blocking_finds_every_pair_that_meets_a_rule(spark, either_route):
+    draw, cities = random.Random(0), [None, "ely", "eli", "leyton", "lyeton", "leytn", "york"]
+    rows = [
+        {"node": n, "domain": draw.choice("aab"), "city": draw.choice(cities)}
+        | {"street": draw.choice([None, None, "elm", "oak"])}
+        for n in range(70)
+    ]
+    rules = [
+        Rule(frozenset(agree.split()), frozenset(lack.split()))
+        for agree, lack in (
+            ("domain city", "street"), ("street", "city"), ("street domain", "city")
+        )
+    ]
+
+    def agree(a, b, name):
+        spellings = slow_typo_variants if name == "city" else lambda value: {value} - {None}
+        return spellings(a[name]) & spellings(b[name])
 
+    def meet(a, b, rule):
+        lacking = all(None in (a[name], b[name]) for name in rule.lack)
+        return lacking and all(agree(a, b, name) for name in rule.agree)
 
-def test_blocking_drops_only_the_vetoed_pairs(spark):
-    streets = ["elm", "oak", None]
-    rows = [(n, "chain" if n < 30 else "rare", "ely", streets[n % 3]) for n in range(2, 35)]
+    assert set(widest_rules(rules)) == set(rules[:2])
     nodes = frame(spark, rows, "node int, domain string, city string, street string")
-    blocking = nodes, [F.col("domain")], F.col("city"), 5
-    every_pair = bag(candidate_pairs(*blocking))
-    allowed = Counter(pair for pair in every_pair if {n % 3 for n in pair} != {0, 1})
-    assert allowed != every_pair
-    assert bag(candidate_pairs(*blocking, veto=F.col("street"))) == allowed
+    assert bag(candidate_pairs(nodes, widest_rules(rules), ["city"])) == Counter(
+        (a["node"], b["node"])
+        for a, b in combinations(rows, 2)
+        if any(meet(a, b, r) for r in rules)
+    )
+
+
+def test_the_branches_of_a_chain_do_not_all_meet(spark):
+    nodes = frame(
+        spark,
+        [(n, "chain", str(n // 2)) for n in range(400)],
+        "node int, domain string, city string",
+    )
+    rules = [Rule(frozenset({"domain", "city"})), Rule(frozenset({"domain"}), frozenset({"city"}))]
+    assert bag(candidate_pairs(nodes, rules)) == Counter((n, n + 1) for n in range(0, 400, 2))
