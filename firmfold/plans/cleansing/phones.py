@@ -10,9 +10,17 @@ from firmfold.operators.joins import broadcast_if_small, lookup
 from firmfold.sources.catalog import Sources, stack
 from firmfold.sources.tables import read_sources
 
-MAX_CODE_DIGITS = 3
+# The country codes of E.164 that have one or two digits. All others have three, and none is the
+# start of another, so an international number starts with exactly one.
+SHORT_CODES = """
+    1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58
+    60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98
+""".split()
 
-# A country's code is the longest start that this share of its international numbers have.
+# Under these codes, the leading 0 of a national number is dialled from abroad too.
+CODES_KEEPING_ZERO = ("39", "225", "242", "378")
+
+# A country's code is the one that this share of its international numbers have.
 MIN_CODE_SHARE = 0.8
 
 
@@ -22,6 +30,7 @@ def internationalise(sources: Sources) -> DataFrame:
     The notation is 'international' after a '+' or '00', 'bare' if the digits start with the
     country's code, and 'national' after a trunk '0', which that code then replaces. Other numbers
     are 'ambiguous', and placeholders and mangled numbers 'invalid'; neither is guessed at.
+    A '(0)' behind the country code is dropped.
     """
     phones = _with_number(spread(stack(sources)).where(F.trim("phone") != ""))
     codes = broadcast_if_small(_dialling_codes(phones))
@@ -34,8 +43,9 @@ def internationalise(sources: Sources) -> DataFrame:
         .when(number.startswith("0") & code.isNotNull(), "national")
         .otherwise("ambiguous")
     )
+    after_trunk = F.when(code.isin(*CODES_KEEPING_ZERO), 1).otherwise(2)
     dialled = F.when(F.col("notation").isin("international", "bare"), number).when(
-        F.col("notation") == "national", F.concat(code, F.substr(number, F.lit(2)))
+        F.col("notation") == "national", F.concat(code, F.substr(number, after_trunk))
     )
     return (
         lookup(phones, codes, ["country"])
@@ -46,28 +56,27 @@ def internationalise(sources: Sources) -> DataFrame:
 
 
 def _with_number(records: DataFrame) -> DataFrame:
+    phone = F.regexp_replace("phone", r"([0-9]\)? *)\( *0 *\)", "$1")
     return records.withColumns(
         {
             "country": filled(lower_trimmed("country_name")),
-            "number": F.when(is_well_formed_phone("phone"), clean_phone("phone")),
+            "number": F.when(is_well_formed_phone(phone), clean_phone(phone)),
             "is_international": F.col("phone").rlike(r"\A[ (]*(?:\+|00)"),
         }
     )
 
 
 def _dialling_codes(phones: DataFrame) -> DataFrame:
-    """Each `country` with its `code`. A window holds at most the 1,000 possible starts."""
-    starts = F.array(*(F.left("number", F.lit(n + 1)) for n in range(MAX_CODE_DIGITS)))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("country", F.length("code")))
+    """Each `country` with its `code`. A window holds at most the few hundred possible codes."""
+    code = F.regexp_substr("number", F.lit(rf"\A(?:{'|'.join(SHORT_CODES)}|[2-9][0-9][0-9])"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("country"))
     return (
         phones.where(F.col("is_international") & F.col("number").isNotNull())
-        .select("country", F.explode(starts).alias("code"))
-        .groupBy("country", "code")
+        .groupBy("country", code.alias("code"))
         .count()
         .withColumn("share", share)
         .where(F.col("share") >= MIN_CODE_SHARE)
-        .groupBy("country")
-        .agg(F.max_by("code", F.length("code")).alias("code"))
+        .select("country", "code")
     )
 
 

@@ -1,18 +1,16 @@
 """Split free-text addresses into standard parts, so that sources can be merged on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.postal import plain_words, with_address_parts
 from firmfold.functions.text import filled, has_token, or_empty, squeeze_spaces
-from firmfold.operators.frames import spread
+from firmfold.operators.frames import named, spread
 from firmfold.operators.joins import broadcast_if_small, lookup
-from firmfold.plans.cleansing.places import match_places
 from firmfold.sources.catalog import MAP, SOCIAL, Sources, stack
 from firmfold.sources.tables import read_sources, read_table
 from firmfold.workspace import checkpoint
 
-_PLACE = ("country_name", "city")
 _ORIGINAL = ("src", "domain", "name", "address")
 _PARTS = ("house_number", "street", "unit", "po_box", "postcode")
 
@@ -22,33 +20,54 @@ def split_addresses(sources: Sources, gazetteer: DataFrame) -> DataFrame:
 
     A postcode or town that the text lacks is taken from the row's own columns. A town that the
     gazetteer knows by name or alias gets its spelling and `place_id`. A merely similar town is
-    left alone, since it may be a village that the gazetteer lacks. Rows with equal `address_key`
-    have the same address; the key is null without a town, or without both street and box.
+    left alone, since it may be a village that the gazetteer lacks, and so is one that the row's
+    region does not tell from its namesakes.
+
+    Rows with equal `address_key` have the same address. It holds the country, the postcode or
+    failing that the region, the town, and the door. It is null without a town, or without both
+    street and box.
     """
-    parsed = with_address_parts(spread(stack(sources).where(has_token("address"))), "address")
+    records = spread(stack(sources).where(has_token("address")))
     own_postcode = F.when(F.col("zip_code").rlike(r"\d"), F.lower(squeeze_spaces("zip_code")))
     completed = {
         "postcode": F.coalesce("postcode", own_postcode),
-        "city": F.coalesce("town", filled(F.lower(squeeze_spaces("city")))),
+        "town": F.coalesce("town", filled(F.lower(squeeze_spaces("city")))),
+        "country": F.coalesce(plain_words("country_name"), plain_words("country_code")),
+        "regions": _region_names(),
     }
-    kept = [*_ORIGINAL, *_PARTS, *_PLACE, "remarks"]
-    parsed = checkpoint(parsed.withColumns(completed).select(*kept))
-
-    places = match_places(parsed.select(*_PLACE).distinct(), gazetteer, plain_words)
-    is_known = F.col("match_kind").isin("exact", "alias")
-    towns = places.select(
-        *_PLACE,
-        F.when(is_known, F.col("standard_city")).otherwise(F.col("city")).alias("town"),
-        F.when(is_known, F.col("place_id")).alias("place_id"),
-    ).withColumn("town_key", plain_words("town"))
-
-    delivery_point = F.coalesce("street", F.concat(F.lit("po box "), "po_box"))
-    key_parts = [F.col("town_key"), delivery_point, or_empty("house_number"), or_empty("unit")]
-    is_complete = F.col("town_key").isNotNull() & delivery_point.isNotNull()
-    address_key = F.when(is_complete, F.concat_ws("|", *key_parts)).alias("address_key")
-    return lookup(parsed, broadcast_if_small(towns), _PLACE, nulls_match=True).select(
-        *_ORIGINAL, *_PARTS, "town", "place_id", "remarks", address_key
+    parsed = with_address_parts(records, "address", "city").withColumns(completed)
+    kept = [*_ORIGINAL, *_PARTS, "town", "remarks", "country", "regions"]
+    parsed = checkpoint(parsed.select(*kept, plain_words("town").alias("spelled")))
+
+    def may_be_meant(place: Column) -> Column:
+        is_open = (F.size("regions") == 0) | (F.size(place["regions"]) == 0)
+        return is_open | F.arrays_overlap("regions", place["regions"])
+
+    meant = F.filter("places", may_be_meant)
+    placed = (
+        lookup(parsed, _places_by_name(gazetteer), ["country", "spelled"])
+        .withColumn("place", F.when(F.size(meant) == 1, F.get(meant, 0)))
+        .withColumn("town", F.coalesce("place.city", "town"))
+    )
+    area = F.coalesce(F.substring_index("postcode", "-", 1), F.get("regions", 0))
+    town, door = plain_words("town"), F.coalesce("street", F.concat(F.lit("po box "), "po_box"))
+    parts = map(or_empty, ("country", area, town, door, "house_number", "unit"))
+    key = F.when(town.isNotNull() & door.isNotNull(), F.concat_ws("|", *parts)).alias("address_key")
+    return placed.select(*_ORIGINAL, *_PARTS, "town", "place.place_id", "remarks", key)
+
+
+def _region_names() -> Column:
+    return F.array_compact(F.array(plain_words("region_code"), plain_words("region_name")))
+
+
+def _places_by_name(gazetteer: DataFrame) -> DataFrame:
+    """For each `country` and name or alias as `spelled`, the gazetteer's `places` that bear it."""
+    names = gazetteer.withColumn(
+        "name", F.explode(F.concat(F.array("city"), F.coalesce("aliases", F.array())))
     )
+    keys = {"country": plain_words("country_name"), "spelled": plain_words("name")}
+    place = F.struct("place_id", "city", _region_names().alias("regions"))
+    return broadcast_if_small(names.groupBy(*named(keys)).agg(F.collect_set(place).alias("places")))
 
 
 def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

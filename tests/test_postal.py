@@ -22,6 +22,9 @@ EXAMPLES = {
     "Via Molino, 15, 00184 Ely": "15|via molino|||00184|ely|",
     "The Old Mill, 4 Mill Lane, Ely": "4|mill lane||||ely|",
     "5 Oak Road Ely CB7 4AA": "5|oak road|||cb7 4aa|ely|",
+    "5 Mill Rd, 2nd floor, Ely": "5|mill road|2|||ely|",
+    "Ground Floor, 5 Mill Rd, Ely": "5|mill road|0|||ely|",
+    "5 Mill Rd, Springfield IL 62701": "5|mill road|||62701|springfield|",
     "P.O. Box 2558": "|||2558|||",
     "ely, norland": "|||||ely|",
     "???": "||||||",
@@ -49,7 +52,36 @@ def test_spellings_of_one_address_share_a_key(spark, tmp_path):
     rows = standardize_addresses(spark, data_dir).drop("src", "address").collect()
     assert len(rows) == 3
     ((*_, postcode, town, place_id, _, key),) = set(rows)
-    assert (postcode, town, place_id, key) == ("0012", "sáint anna", 5, "saint anna|oak street|7|2")
+    assert (postcode, town, place_id) == ("0012", "sáint anna", 5)
+    assert key == "norland|0012|saint anna|oak street|7|2"
+
+
+def test_namesake_towns_get_keys_and_places_of_their_own(spark, tmp_path):
+    expected = {
+        ("12 High St, London", "UK", None, None): ("uk||london|high street|12|", None),
+        ("12 High St, London", "Canada", None, None): ("canada||london|high street|12|", None),
+        ("1 Oak Rd, Springfield", "US", "IL", None): ("us|il|springfield|oak road|1|", 1),
+        ("1 Oak Rd, Springfield MA", "US", "MA", "Springfield"): (
+            "us|ma|springfield|oak road|1|", 2
+        ),
+        ("1 Oak Rd, Springfield OR 97477", "US", None, None): (
+            "us|97477|springfield|oak road|1|", None
+        ),
+        ("1 Oak Rd, East Wing, Ely", "UK", None, "ely"): ("uk||ely|oak road|1|", None),
+        ("1 Oak Rd, Little Ely", "UK", None, "ely"): ("uk||little ely|oak road|1|", None),
+    }
+    columns = "address", "country_name", "region_code", "city", "name"
+    data_dir = write_tables(
+        tmp_path,
+        map_listings=[
+            dict(zip(columns, (*row, str(n)), strict=True)) for n, row in enumerate(expected)
+        ],
+        gazetteer=[
+            (n, "us", "us", r, None, "springfield", None) for n, r in ((1, "il"), (2, "ma"))
+        ],
+    )
+    rows = standardize_addresses(spark, data_dir).orderBy("name").collect()
+    assert [(row.address_key, row.place_id) for row in rows] == list(expected.values())
 
 
 def test_parts_agree_with_what_the_listings_say_elsewhere(spark, sample_dir):
