@@ -20,12 +20,12 @@ def update_register(members: DataFrame, path: str) -> DataFrame:
     Each old id is offered to the new cluster that has most of its members, and each cluster takes
     the largest offer. Clusters without an offer get ids above all that were ever given out. The
     `status` is 'new' without old members, 'kept' if they are one whole old cluster, and otherwise
-    'regrouped'.
+    'regrouped'. A member's `old_id` is the last that it had, even if it has been absent since.
     """
-    schema = text_schema([*COMPANY, "status"]).add("old_id", "long").add("company_id", "long")
-    register = BatchLog(members.sparkSession, path, schema)
+    register = _open_register(members.sparkSession, path)
     runs = register.batches()
-    known = register.read_batches(runs[-1:]).select(*COMPANY, F.col("company_id").alias("old_id"))
+    last_id = F.max_by("company_id", "batch").alias("old_id")
+    known = register.read_batches(runs).groupBy(*COMPANY).agg(last_id)
     members = checkpoint(lookup(members, known, COMPANY, nulls_match=True))
 
     overlaps = count_votes(members, "cluster", "old_id")
@@ -49,11 +49,20 @@ def update_register(members: DataFrame, path: str) -> DataFrame:
     return register.read_batches([run]).drop("batch")
 
 
+def _open_register(spark: SparkSession, path: str) -> BatchLog:
+    schema = text_schema([*COMPANY, "status"]).add("old_id", "long").add("company_id", "long")
+    return BatchLog(spark, path, schema)
+
+
 def stable_company_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Register the sources' companies, then again with the feed's records; return the register."""
+    """The ids of the companies in the sources and the feed, from the register in `output`.
+
+    An empty register is first filled from the sources alone. Running again changes no id.
+    """
     register = output or new_folder(spark, "id-register")
     stored = stack(read_sources(spark, data_dir), [*COMPANY, "phone"])
     arrived = read_table(spark, data_dir, "source_changes").where(~is_delete())
-    update_register(assign_clusters(stored), register)
+    if not _open_register(spark, register).batches():
+        update_register(assign_clusters(stored), register)
     extended = stored.unionByName(arrived.select(*stored.columns))
     return update_register(assign_clusters(extended), register)

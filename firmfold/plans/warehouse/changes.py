@@ -5,14 +5,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmfold.functions.text import fingerprint
 from firmfold.operators.frames import union_all
 from firmfold.operators.joins import lookup
 from firmfold.plans.directory.addresses import ADDRESS_COLUMNS, consolidate
-from firmfold.sources.batch_tables import KeyedTable
+from firmfold.sources.batch_tables import BatchLog, KeyedTable
 from firmfold.sources.catalog import LOCATION, RECORD, Sources, split_by_source, stack, text_schema
 from firmfold.sources.feed import CHANGE_ORDER, DETAILS, last_changes
 from firmfold.sources.tables import read_sources, read_table
-from firmfold.workspace import checkpoint, new_folder
+from firmfold.workspace import checkpoint, new_folder, release, stage
 
 _INITIAL_LOAD = 0
 
@@ -31,7 +32,7 @@ class RecordStore:
             .add("changed_at", "timestamp")
             .add("deleted", "boolean")
         )
-        self.table = KeyedTable(spark, path, schema, RECORD)
+        self.table = KeyedTable(spark, path, schema, RECORD, locality=LOCATION)
 
     def initialise(self, sources: Sources) -> None:
         """Store the sources' rows, unless that was done before."""
@@ -46,7 +47,7 @@ class RecordStore:
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply those changes that come after what each record has seen, as one batch."""
         order = F.struct(*CHANGE_ORDER)
-        changed = self.table.read(changes.select(*RECORD)).where(F.col("change_id").isNotNull())
+        changed = self.table.read(around=changes).where(F.col("change_id").isNotNull())
         seen = changed.select(*RECORD, order.alias("seen"))
         compared = lookup(last_changes(changes), seen, RECORD, nulls_match=True)
         newer = compared.where(F.col("seen").isNull() | (order > F.col("seen")))
@@ -61,14 +62,15 @@ class RecordStore:
 class IncrementalDirectory:
     """Stored source records, and the consolidated addresses that follow them.
 
-    A batch is numbered by the arrival time, in microseconds, up to which it holds the feed. The
-    numbers of the committed batches thus say where to go on, after a stop or when the feed grew.
+    Each batch notes the changes that it takes, before it applies them. A later run goes on with
+    the changes that no applied batch has noted, whenever they claim to have arrived.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.records = RecordStore(spark, f"{path}/records")
         schema = text_schema(ADDRESS_COLUMNS)
         self.addresses = KeyedTable(spark, f"{path}/addresses", schema, LOCATION)
+        self.taken = BatchLog(spark, f"{path}/taken", "change binary")
 
     def initialise(self, sources: Sources) -> None:
         """Store the sources and their addresses, unless that was done before."""
@@ -77,17 +79,21 @@ class IncrementalDirectory:
             self.addresses.commit(_INITIAL_LOAD, consolidate(sources))
 
     def follow(self, changes: DataFrame, batches: int = 2) -> None:
-        """Apply the changes that arrived since the last batch, in equal spans of arrival time."""
+        """Apply the changes that were not applied before, in equal spans of arrival time."""
         self._refresh_addresses()
-        applied = self.records.table.batches()[-1]
-        arrival = F.greatest(F.unix_micros("received_at"), F.lit(_INITIAL_LOAD + 1))
-        first, last = changes.where(arrival > applied).agg(F.min(arrival), F.max(arrival)).first()
-        if first is None:
-            return
-        ends = sorted({first + (last - first) * (step + 1) // batches for step in range(batches)})
-        for start, end in pairwise([applied, *ends]):
-            self.records.merge(changes.where((arrival > start) & (arrival <= end)), batch=end)
-            self._refresh_addresses()
+        next_batch = self.records.table.batches()[-1] + 1
+        named = changes.withColumn("change", fingerprint(*changes.columns))
+        pending = stage(named.join(self.taken.read(before=next_batch), "change", "left_anti"))
+        arrival = F.zeroifnull(F.unix_micros("received_at"))
+        first, last = pending.agg(F.min(arrival), F.max(arrival)).first()
+        if first is not None:
+            ends = {first + (last - first) * (step + 1) // batches for step in range(batches)}
+            for batch, (start, end) in enumerate(pairwise([first - 1, *sorted(ends)]), next_batch):
+                arrived = pending.where((arrival > start) & (arrival <= end))
+                self.taken.commit(batch, arrived)
+                self.records.merge(arrived, batch)
+                self._refresh_addresses()
+        release(pending)
 
     def _refresh_addresses(self) -> None:
         """Catch up with the last batch of records, at the locations that it touched only.

@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 TASK_BUDGET = "spark.firmfold.taskBudget"
 BROADCAST_BYTES = "spark.firmfold.broadcastBytes"
+TABLE_PARTS = "spark.firmfold.tableParts"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHUFFLED_ROW_BYTES = 32
@@ -67,6 +68,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return _bytes(spark.conf.get(BROADCAST_BYTES, "32m"))
 
 
+def table_parts(spark: SparkSession) -> int:
+    """Into how many parts a new table that is updated by key is divided."""
+    return int(spark.conf.get(TABLE_PARTS, "16"))
+
+
 def split_bytes(spark: SparkSession) -> int:
     """The size of the splits that Spark cuts files into."""
     return _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))

@@ -4,18 +4,22 @@ Each batch is one folder, and counts once its marker file exists. A half-written
 invisible, and writing a batch again replaces only that batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmfold.operators.frames import no_rows
+from firmfold.operators.frames import no_rows, union_all
 from firmfold.operators.joins import broadcast_if_small, key_filter, lookup
-from firmfold.sources.files import folders_with, touch
+from firmfold.session import table_parts
+from firmfold.sources.files import folders_with, names_matching, touch
 
 _MARKER = "_COMMITTED"
 
+# Up to so many hashes are handed to the Parquet reader, which then skips pages by their ranges.
+_MAX_PUSHED_HASHES = 256
+
 
 class BatchLog:
     """An append-only table. Batch numbers rise, but need not be consecutive."""
@@ -33,29 +37,64 @@ class BatchLog:
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store the rows as the given batch."""
         folder = f"{self.path}/batch={batch}"
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
+        self._writer(rows.select(*self.schema.names)).mode("overwrite").parquet(folder)
         touch(self.spark, f"{folder}/{_MARKER}")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its `batch`."""
-        schema = StructType(list(self.schema)).add("batch", "long")
-        if not batches:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        return self._read_folders([f"batch={batch}" for batch in batches])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all committed batches, or of those numbered below `before`."""
         batches = [batch for batch in self.batches() if before is None or batch < before]
         return self.read_batches(batches).drop("batch")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("batch", "long")
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+
+class _PartedLog(BatchLog):
+    """A log with a folder per `_part` in each batch, and files that are sorted by `_hash`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        super().__init__(spark, path, schema)
+        self._listed: dict[int, set[str]] = {}
+
+    def commit(self, batch: int, rows: DataFrame) -> None:
+        super().commit(batch, rows)
+        self._listed.pop(batch, None)
+
+    def batches_by_part(self, parts: Iterable[int]) -> dict[int, list[int]]:
+        """For each of the parts, the batches that have rows of it."""
+        batches = self.batches()
+        for batch in set(batches) - set(self._listed):
+            self._listed[batch] = set(names_matching(self.spark, f"{self.path}/batch={batch}/*"))
+        return {part: [b for b in batches if f"_part={part}" in self._listed[b]] for part in parts}
+
+    def read_layers(self, layers: Iterable[tuple[int, int]]) -> DataFrame:
+        """The rows of the given (batch, part) folders."""
+        return self._read_folders([f"batch={batch}/_part={part}" for batch, part in layers])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        ordered = rows.hint("rebalance", F.col("_part")).sortWithinPartitions("_part", "_hash")
+        return ordered.write.partitionBy("_part").option("partitionOverwriteMode", "static")
+
 
 class KeyedTable:
     """A table in which a batch replaces all earlier rows of the keys that it names.
 
-    A batch writes only what changed. Reading lays the later batches over the last full copy,
-    which is renewed every `snapshot_every` batches so that reads stay short. Superseded folders
-    are left to the storage's retention rules. Keys compare with nulls being equal.
+    Keys compare with nulls being equal. The rows are divided into `parts` by a hash of the
+    `locality` columns, which are some or all of the keys; a stored table keeps the number of parts
+    that it started with. A batch writes only what changed, as one more layer of the parts that it
+    touches. A part with more than `snapshot_every` such layers is rewritten, on its own, so that
+    reads stay short. Superseded folders are left to the storage's retention rules.
     """
 
     def __init__(
@@ -65,14 +104,22 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         snapshot_every: int = 50,
+        *,
+        locality: Sequence[str] = (),
+        parts: int | None = None,
     ) -> None:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        stored = StructType(list(schema)).add("_removed", "boolean")
-        self.columns = schema.names
-        self.keys = list(keys)
+        own = StructType.fromDDL("_removed boolean, _hash long, _part long")
+        self.spark, self.path, self.columns = spark, path, schema.names
+        self.keys, self.locality = list(keys), list(locality or keys)
         self.snapshot_every = snapshot_every
-        self._changes = BatchLog(spark, f"{path}/changes", stored)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", stored)
+        self._changes = _PartedLog(spark, f"{path}/changes", StructType([*schema, *own]))
+        self._snapshots = _PartedLog(spark, f"{path}/snapshots", self._changes.schema)
+
+        noted = [int(name.removeprefix("parts=")) for name in folders_with(spark, path, _MARKER)]
+        if self.batches() and not noted:
+            raise ValueError(f"The table {path} is not divided into parts; build it anew.")
+        self.parts = noted[0] if noted else parts or table_parts(spark)
 
     def batches(self) -> list[int]:
         """The numbers of the applied batches, in order."""
@@ -80,36 +127,65 @@ class KeyedTable:
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Replace the keys of `rows`. A row whose `_removed` is true only clears its key."""
-        removed = F.col("_removed").eqNullSafe(True) if "_removed" in rows.columns else F.lit(False)
-        self._changes.commit(batch, rows.withColumn("_removed", removed))
-        if len(self._layers()[1]) > self.snapshot_every:
-            self._snapshots.commit(batch, self.read().withColumn("_removed", F.lit(False)))
+        touch(self.spark, f"{self.path}/parts={self.parts}/{_MARKER}")
+        self._changes.commit(batch, self._to_store(rows))
+        layers = self._layers(range(self.parts))
+        if due := [
+            part for part, (_, _, later) in layers.items() if len(later) > self.snapshot_every
+        ]:
+            self._snapshots.commit(batch, self._to_store(self._current(due)))
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""
         return self._changes.read_batches([batch]).where(~F.col("_removed")).select(*self.columns)
 
     def read(self, around: DataFrame | None = None) -> DataFrame:
-        """The current rows. While the changed keys are few, the full copy is not shuffled.
+        """The current rows. While the changed keys are few, the bottom layers are not shuffled.
 
-        `around` may hold values of some key columns. Rows with other values are then dropped as
-        they are scanned, as by `key_filter`, so that the work follows the size of `around`.
+        With `around`, only the parts are opened that its values of the locality columns fall into,
+        and only rows with those values are returned. Very rarely, another value's rows pass too.
         """
-        wanted = (lambda rows: rows) if around is None else key_filter(around)
-        full_copy, later = self._layers()
-        rows = wanted(full_copy)
-        if later:
-            changes = wanted(self._changes.read_batches(later))
+        if around is None:
+            return self._current(range(self.parts))
+        hashes = around.select(F.xxhash64(*self.locality).alias("_hash")).distinct()
+        few = [row[0] for row in hashes.take(_MAX_PUSHED_HASHES + 1)]
+        if len(few) <= _MAX_PUSHED_HASHES:
+            parts = {value % self.parts for value in few}
+            return self._current(parts, lambda rows: rows.where(F.col("_hash").isin(few)))
+        parts = hashes.agg(F.collect_set(F.pmod("_hash", F.lit(self.parts)))).first()[0]
+        return self._current(parts, key_filter(hashes))
+
+    def _to_store(self, rows: DataFrame) -> DataFrame:
+        removed = F.col("_removed").eqNullSafe(True) if "_removed" in rows.columns else F.lit(False)
+        hashed = rows.withColumns({"_removed": removed, "_hash": F.xxhash64(*self.locality)})
+        return hashed.withColumn("_part", F.pmod("_hash", F.lit(self.parts)))
+
+    def _current(
+        self, parts: Iterable[int], wanted: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        bottoms, upper = {self._changes: [], self._snapshots: []}, []
+        for part, (log, bottom, later) in self._layers(parts).items():
+            bottoms[log].append((bottom, part))
+            upper += [(batch, part) for batch in later]
+        narrowed = wanted or (lambda rows: rows)
+        rows = narrowed(union_all(log.read_layers(layers) for log, layers in bottoms.items()))
+        if upper:
+            changes = narrowed(self._changes.read_layers(upper))
             newest = changes.groupBy(*self.keys).agg(F.max("batch").alias("_newest"))
-            if around is None:
-                newest = broadcast_if_small(newest)
+            newest = newest if wanted else broadcast_if_small(newest)
             stamped = lookup(rows.unionByName(changes), newest, self.keys, nulls_match=True)
             rows = stamped.where(F.col("batch") == F.coalesce("_newest", "batch"))
         return rows.where(~F.col("_removed")).select(*self.columns)
 
-    def _layers(self) -> tuple[DataFrame, list[int]]:
-        """The last full copy, which is at first the oldest batch, and the batches after it."""
-        batches, snapshot = self.batches(), self._snapshots.batches()[-1:]
-        if not snapshot:
-            return self._changes.read_batches(batches[:1]), batches[1:]
-        return self._snapshots.read_batches(snapshot), [b for b in batches if b > snapshot[0]]
+    def _layers(self, parts: Iterable[int]) -> dict[int, tuple[_PartedLog, int, list[int]]]:
+        """For each part with rows: the log and batch of its bottom layer, and the later batches.
+
+        The bottom layer is the part's last snapshot, or else the first batch that touched it.
+        """
+        changes, layers = self._changes.batches_by_part(parts), {}
+        for part, snapshots in self._snapshots.batches_by_part(changes).items():
+            if batches := changes[part]:
+                log = self._snapshots if snapshots else self._changes
+                bottom = max(snapshots, default=batches[0])
+                layers[part] = log, bottom, [batch for batch in batches if batch > bottom]
+        return layers

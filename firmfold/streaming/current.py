@@ -79,7 +79,9 @@ def maintain_hourly_counts(
 
 
 def _maintain(rows: DataFrame, keys: Sequence[str], output: str, interval: str | None) -> LiveTable:
-    table = KeyedTable(rows.sparkSession, f"{output}/table", rows.drop("_removed").schema, keys)
+    # The stream looks keys up in its own state, never in this table, so parts would save nothing.
+    schema = rows.drop("_removed").schema
+    table = KeyedTable(rows.sparkSession, f"{output}/table", schema, keys, parts=1)
 
     def write_batch(updated: DataFrame, batch: int) -> None:
         table.commit(batch, updated)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from firmfold.functions.text import fingerprint, is_filled
 from firmfold.operators.frames import complete, nth
-from firmfold.operators.joins import key_filter, lookup
+from firmfold.operators.joins import lookup
 from firmfold.plans.directory.addresses import resolve_named
-from firmfold.sources.batch_tables import BatchLog
+from firmfold.sources.batch_tables import BatchLog, KeyedTable
 from firmfold.sources.catalog import COMPANY, LOCATION
 from firmfold.sources.feed import CHANGE_ORDER, is_delete, without_redeliveries
 from firmfold.sources.sinks import write_parquet
@@ -28,11 +28,14 @@ def screen_changes(
 ) -> LiveTable:
     """Append the upserts `without_redeliveries`, with a `status` for what the master knows of each.
 
-    The master is first reduced to a narrow index of its keys. Each batch scans that index for
-    its own keys, so the master is not shuffled again and again.
+    The master is first reduced to a narrow index of its keys, of which each batch reads only the
+    parts with its own keys. A restart goes on with the stored index, so screening against a
+    changed master takes a new `output`.
     """
-    master_keys = master.select(*_folded("company_name")).select(F.explode(_keys()).alias("key"))
-    index = write_parquet(master_keys.distinct(), f"{output}/master")
+    index = KeyedTable(changes.sparkSession, f"{output}/index", "key binary", ["key"])
+    if not index.batches():
+        keys = master.select(*_folded("company_name")).select(F.explode(_keys()).alias("key"))
+        index.commit(0, keys.dropna().distinct())
     schema = "change_id bigint, src string, status string"
     screened = BatchLog(changes.sparkSession, f"{output}/screened", schema)
 
@@ -56,12 +59,12 @@ def _keys() -> Column:
     return F.array(*(F.when(complete(*key), fingerprint(*key)) for key in KNOWLEDGE.values()))
 
 
-def _classify(upserts: DataFrame, index: DataFrame) -> DataFrame:
+def _classify(upserts: DataFrame, index: KeyedTable) -> DataFrame:
     change = ["change_id", "src", "has_domain"]
     asked = upserts.withColumn("has_domain", is_filled("domain")).select(
         *change, F.posexplode(_keys()).alias("level", "key")
     )
-    known = index.transform(key_filter(asked.select("key"))).withColumn("is_known", F.lit(True))
+    known = index.read(around=asked.where(complete("key"))).withColumn("is_known", F.lit(True))
     best_known = nth(KNOWLEDGE, F.min(F.when(F.col("is_known"), F.col("level"))))
     status = F.coalesce(F.when(~F.col("has_domain"), "no_domain"), best_known, F.lit("new"))
     return lookup(asked, known, ["key"]).groupBy(*change).agg(status.alias("status"))

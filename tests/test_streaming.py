@@ -75,6 +75,14 @@ def test_a_horizon_bounds_the_remembered_ids(spark, awkward_dir, tmp_path, name)
     assert remembered[-1] < remembered[0] / 2
 
 
+def test_a_restart_does_not_rebuild_the_master_index(spark, awkward_dir, tmp_path):
+    def index_files():
+        screening.stream_check_against_master(spark, awkward_dir, str(tmp_path))
+        return set(tmp_path.glob("index/**/*.parquet"))
+
+    assert index_files() == index_files() != set()
+
+
 def test_a_running_stream_publishes_counts_as_they_change(spark, awkward_dir, tmp_path):
     changes = table_rows(awkward_dir, "source_changes")
     deliver(tmp_path, "first", changes[:3])

@@ -1,14 +1,21 @@
 """Jobs that keep state between runs: the star, merges, increments and the id register."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from firmfold.definitions import definition
 from firmfold.plans.directory.addresses import ADDRESS_COLUMNS
+from firmfold.plans.master import identifiers
 from firmfold.plans.master.identifiers import stable_company_ids, update_register
-from firmfold.plans.warehouse.changes import IncrementalDirectory, RecordStore
+from firmfold.plans.warehouse.changes import (
+    IncrementalDirectory,
+    RecordStore,
+    addresses_incremental,
+)
 from firmfold.plans.warehouse.star import DIMENSIONS, check_keys, load_star, warehouse_star_load
-from firmfold.sources.catalog import COMPANY, SPECS, text_schema
+from firmfold.sources.catalog import COMPANY, LOCATION, SPECS, text_schema
 from firmfold.sources.tables import read_sources, read_table
 from tests.support import assert_same_rows, bag, frame, run_sql, table_rows, write_tables
 
@@ -64,10 +71,27 @@ def test_increments_resume_after_a_stop_between_the_two_tables(spark, awkward_di
     assert_same_rows(resumed.addresses.read(), expected)
 
 
-def test_an_increment_rewrites_only_the_locations_that_it_touches(spark, sample_dir, tmp_path):
+def test_changes_count_even_if_they_claim_an_arrival_before_the_last_run(spark, tmp_path):
+    changes = []
+    for number, day in enumerate((5, 5, 2)):
+        at = datetime.datetime(2025, 3, day)
+        change = {"change_id": number, "src": "GG", "op": "upsert", "name": f"shop {number}"}
+        changes.append(change | {"changed_at": at, "received_at": at})
+        data_dir = write_tables(tmp_path / f"feed{number}", source_changes=changes)
+        stored = addresses_incremental(spark, data_dir, f"{tmp_path}/store")
+        assert set(bag(stored, "company_name")) == {(each["name"],) for each in changes}
+
+
+def test_an_increment_reads_and_rewrites_only_what_it_touches(spark, sample_dir, tmp_path):
     change = read_table(spark, sample_dir, "source_changes").dropna().orderBy("change_id").limit(1)
     directory = IncrementalDirectory(spark, str(tmp_path))
     directory.initialise(read_sources(spark, sample_dir))
+    # All parts but the one with the change's location are made unreadable on purpose.
+    part = change.select(F.pmod(F.xxhash64(*LOCATION), F.lit(directory.addresses.parts))).first()[0]
+    others = set(tmp_path.rglob("*.parquet")) - set(tmp_path.rglob(f"_part={part}/*"))
+    assert len(others) == 2 * (directory.addresses.parts - 1)
+    for file in others:
+        file.write_text("junk")
     directory.follow(change)
     written = directory.addresses.written_by(directory.addresses.batches()[-1])
     assert set(bag(written, "domain", "city")) == set(bag(change, "domain", "city"))
@@ -88,6 +112,21 @@ def test_ids_follow_growth_merges_and_splits_and_are_never_reused(spark, tmp_pat
         assert second[heir].company_id == first[ancestor].company_id
     fresh = {second["h"].company_id, second["y"].company_id, third["w"].company_id}
     assert len(fresh - {row.company_id for row in first.values()}) == 3
+    assert register("z")["z"].company_id == first["z"].company_id
+
+
+def test_running_again_changes_no_id_even_after_a_stop(spark, sample_dir, tmp_path, monkeypatch):
+    def register_and_stop(members, path):
+        update_register(members, path)
+        raise InterruptedError
+
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(identifiers, "update_register", register_and_stop)
+        stable_company_ids(spark, sample_dir, str(tmp_path))
+    first = bag(spark.read.parquet(str(tmp_path)), *COMPANY, "company_id")
+    second, third = (stable_company_ids(spark, sample_dir, str(tmp_path)) for _ in range(2))
+    assert bag(second.dropna(subset="old_id"), *COMPANY, "old_id") == first
+    assert bag(third, *COMPANY, "company_id") == bag(second, *COMPANY, "company_id")
 
 
 def groups(rows, *label):
