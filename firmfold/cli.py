@@ -2,42 +2,55 @@
 
 import argparse
 import datetime
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.jobs import all_jobs, stores_output
 from firmfold.plans.directory.explore import answer_sql
-from firmfold.plans.directory.runs import run_all_datasets, run_consolidation
+from firmfold.plans.directory.runs import query_run, run_all_datasets, run_consolidation
 from firmfold.plans.ingest.deliveries import reload_deliveries
 from firmfold.plans.ingest.loading import convert_headerless, ingest_extract
 from firmfold.plans.ingest.validation import validate_extracts
 from firmfold.session import build_session
-from firmfold.sources.catalog import SPECS, SourceSpec
+from firmfold.sources.catalog import SPECS
+from firmfold.sources.folders import FILE_FORMATS, save_result
+from firmfold.sources.inputs import Inputs, configured_inputs, extract_inputs
 from firmfold.sources.landing import read_lines
-from firmfold.sources.sinks import write_parquet
 from firmfold.sources.tables import read_table
 from firmfold.streaming.ingest import ingest_as_landed
 
 _SPECS_BY_NAME = {spec.name: spec for spec in SPECS}
+_ESCAPES = {"quote": '"', "backslash": "\\"}
 
 
-def _specs(args: argparse.Namespace) -> list[SourceSpec]:
-    return [replace(spec, stem=stem) for spec, stem in zip(SPECS, args.stems, strict=True)]
+def _inputs(args: argparse.Namespace) -> Inputs:
+    if args.input.endswith(".json"):
+        return configured_inputs(json.loads(Path(args.input).read_text(encoding="utf-8")))
+    specs = [replace(spec, stem=stem) for spec, stem in zip(SPECS, args.stems, strict=True)]
+    dialect = {"escape": _ESCAPES[args.escape], "multiline": not args.one_line}
+    return extract_inputs(args.input, specs, encoding=args.encoding, **dialect)
 
 
 def _consolidate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """From a folder of three CSV extracts to checked domains and addresses."""
-    options = {"specs": _specs(args), "single_file": args.single_file, "preview": args.preview}
-    return run_consolidation(spark, args.input, args.output, **options).addresses
+    """From the three sources' files to checked domains and addresses."""
+    options = {"single_file": args.single_file, "preview": args.preview}
+    return run_consolidation(spark, _inputs(args), args.output, **options).addresses
 
 
 def _export_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Stage the three CSV extracts and write all seven derived data sets."""
-    options = {"specs": _specs(args), "single_file": args.single_file}
-    return run_all_datasets(spark, args.input, args.output, args.date, **options)
+    """Stage the three sources' files and write all seven derived data sets."""
+    inputs = _inputs(args)
+    return run_all_datasets(spark, inputs, args.output, args.date, single_file=args.single_file)
+
+
+def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Consolidate the three sources' files, answer SQL over the results, and save the answer."""
+    return query_run(spark, _inputs(args), args.statement, args.run_output)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -93,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
 
     consolidate = command("consolidate", _consolidate, "input", "output")
     export_all = command("export-all", _export_all, "input", "output")
+    ask = command("ask", _ask, "input", "statement", "save")
     ingest = command("ingest", _ingest, "input", "output")
     convert = command("convert", _convert, "input", "output")
     command("validate", _validate, "input", "output")
@@ -104,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     consolidate.add_argument("--preview", action="store_true", help="show ten rows of each source")
     ingest.add_argument("--delimiter", help="default: that of the source, else a comma")
     convert.add_argument("--delimiter", default=",")
-    convert.add_argument("--width", type=int, help="default: the cells of the first line")
+    convert.add_argument("--width", type=int, help="default: as declared, else the widest line")
     watch.add_argument("--source", choices=_SPECS_BY_NAME, required=True)
     watch.add_argument("--interval", help="keep running, with a batch this often: '1 minute'")
     sql.add_argument(
@@ -119,6 +133,11 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", help="where a job that stores tables of its own puts them")
     for run in (consolidate, export_all):
         run.add_argument("--single-file", action="store_true", help="one CSV file per data set")
+    for run in (consolidate, export_all, ask):
+        run.epilog = "The input is a folder of CSV extracts, or a .json file that lists the inputs."
+        run.add_argument("--escape", choices=_ESCAPES, default="quote", help="of a quote in a cell")
+        run.add_argument("--one-line", action="store_true", help="cells hold no line breaks")
+        run.add_argument("--encoding", choices=("UTF-8", "ISO-8859-1"), default="UTF-8")
         run.add_argument(
             "--stems",
             nargs=len(SPECS),
@@ -129,7 +148,12 @@ def _parser() -> argparse.ArgumentParser:
     for stamping in (export_all, ingest):
         stamping.add_argument("--date", type=datetime.date.fromisoformat, help="default: today")
     for query in (sql, job):
-        query.add_argument("--save", help="replace this Parquet table by the result")
+        query.add_argument("--save", help="replace this folder by the result")
+    for query in (sql, job, ask):
+        query.add_argument("--format", choices=FILE_FORMATS, default=FILE_FORMATS[0])
+        query.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
+        query.add_argument("--many-files", action="store_true", help="instead of a single file")
+    ask.add_argument("--run-output", help="where the run publishes; default: the shared folder")
     return parser
 
 
@@ -142,4 +166,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("firmfold").setLevel(logging.INFO)
     result = args.run(build_session(), args)
-    (write_parquet(result, args.save) if args.save else result).show()
+    if args.save:
+        layout = args.format, args.partition_by
+        result = save_result(result, args.save, *layout, many_files=args.many_files)
+    result.show()

@@ -12,13 +12,9 @@ from pyspark.sql import functions as F
 
 from firmfold.functions.text import Text, as_column, filled
 
-# Extracts hold one record per line and escape quotes and backslashes with a backslash.
-_ESCAPED_CELL = r'"(?:[^"\\]++|\\.)*+"'
-
-# RFC 4180 files double their quotes and may hold line breaks within quoted cells.
-_DOUBLED_CELL = r'"(?:[^"]++|"")*+"'
-_RFC_CELL = rf'(?>{_DOUBLED_CELL}|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
-_RFC_RECORD = f"{_RFC_CELL}(?:,{_RFC_CELL})*+"
+# What may stand between the quotes of a cell, by escape character: a plain character, and an
+# escaped one. Extracts escape with a backslash; RFC 4180 doubles its quotes.
+_QUOTED_PARTS = {"\\": (r'[^"\\]', r"\\."), '"': ('[^"]', '""')}
 
 
 def without_return(line: Text) -> Column:
@@ -32,70 +28,84 @@ def is_blank(line: Text) -> Column:
     return F.trim(line) == ""
 
 
-def is_badly_quoted(line: Text, delimiter: str) -> Column:
-    """Whether an extract line has a quoted cell that is unclosed or followed by other text."""
-    line, cell = as_column(line), _extract_cell(delimiter)
+def is_badly_quoted(line: Text, delimiter: str, escape: str = "\\") -> Column:
+    """Whether a record has a quoted cell that is unclosed or followed by other text."""
+    line, cell = as_column(line), _cell(delimiter, escape)
     return line.contains('"') & ~line.rlike(rf"(?s)\A{cell}(?:{re.escape(delimiter)}{cell})*+\z")
 
 
-def line_values(line: Text, delimiter: str) -> Column:
-    """The texts that a well-quoted extract line stands for; null for empty cells, quoted or not."""
+def line_cells(line: Text, delimiter: str, escape: str = "\\") -> Column:
+    """The cells of a well-quoted record, still in their quotes; see `cell_value`."""
+    line, separator = as_column(line), re.escape(delimiter)
+    pattern = F.lit(f"(?s)({_cell(delimiter, escape)}){separator}")
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), pattern, 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
+
 
-    def value(cell: Column) -> Column:
-        unescaped = F.regexp_replace(_inside_quotes(cell), r'\\(["\\])', "$1")
-        return F.when(~cell.startswith('"'), filled(cell)).when(cell != '""', unescaped)
+def cell_value(cell: Column, escape: str = "\\") -> Column:
+    """The text that a cell stands for; null if it is empty, quoted or not."""
+    inside = F.substring(cell, 2, F.length(cell) - 2)
+    if escape == '"':
+        unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    else:
+        unescaped = F.regexp_replace(inside, r'\\(["\\])', "$1")
+    return F.when(~cell.startswith('"'), filled(cell)).when(cell != '""', unescaped)
 
-    return F.transform(_line_cells(line, delimiter), value)
+
+def line_values(line: Text, delimiter: str) -> Column:
+    """The texts that a well-quoted extract line stands for."""
+    return F.transform(line_cells(line, delimiter), lambda cell: cell_value(cell))
 
 
 def cell_count(line: Text, delimiter: str) -> Column:
     """How many cells a well-quoted extract line has."""
-    return F.size(_line_cells(line, delimiter))
+    return F.size(line_cells(line, delimiter))
 
 
-def is_rfc_text(text: Text) -> Column:
+def is_rfc_text(text: Text, delimiter: str) -> Column:
     """Whether a whole file obeys the quoting rules of RFC 4180."""
-    return as_column(text).rlike(rf"\A{_RFC_RECORD}(?:\r?\n{_RFC_RECORD})*+\z")
+    record = _rfc_record(delimiter)
+    return as_column(text).rlike(rf"\A{record}(?:\r?\n{record})*+\z")
 
 
-def rfc_records(text: Text) -> Column:
+def rfc_records(text: Text, delimiter: str) -> Column:
     """The records of a well-quoted RFC 4180 file. Empty lines are no records."""
-    pattern = F.lit(rf"({_RFC_RECORD})(?:\r?\n|\z)")
+    pattern = F.lit(rf"({_rfc_record(delimiter)})(?:\r?\n|\z)")
     return F.array_remove(F.regexp_extract_all(text, pattern, 1), "")
 
 
-def has_paired_quotes(record: Text, delimiter: str) -> Column:
-    """Whether each quote in an RFC 4180 record opens a cell, closes one or is doubled in one."""
-    separator = re.escape(delimiter)
-    cell = f'(?>{_DOUBLED_CELL}|[^"{separator}]*+)'
-    return as_column(record).rlike(rf"\A{cell}(?:{separator}{cell})*+\z")
-
-
-def rfc_cells(record: Text, delimiter: str = ",") -> Column:
-    """The cells of a well-quoted RFC 4180 record, still in their quotes; see `rfc_value`."""
-    separator = re.escape(delimiter)
-    pattern = F.lit(f'((?>{_DOUBLED_CELL}|(?!")[^{separator}]*+)){separator}')
-    return F.regexp_extract_all(F.concat(record, F.lit(delimiter)), pattern, 1)
+def open_cell_patterns(delimiter: str, escape: str) -> tuple[str, str, str]:
+    """Patterns on bytes, for RE2, for the first, a middle and the last line of a longer record."""
+    if not delimiter.isascii():
+        raise ValueError("Cells with line breaks need an ASCII delimiter.")
+    inside, separator = "(?:{}|{})*".format(*_quoted_parts(escape)), rf"\x{ord(delimiter):02x}"
+    cell = f'(?:"{inside}"|[^"{separator}][^{separator}]*|)'
+    left_open = rf"{inside}\\?"
+    closing = f'{inside}"(?:{separator}{cell})*'
+    return (
+        rf'(?s)\A(?:{cell}{separator})*"{left_open}\z',
+        rf'(?s)\A(?:{closing}{separator}")?{left_open}\z',
+        rf"(?s)\A{closing}\r?\z",
+    )
 
 
-def rfc_value(cell: Column) -> Column:
-    """The text that an RFC 4180 cell stands for; null if it is empty, quoted or not."""
-    undoubled = F.replace(_inside_quotes(cell), F.lit('""'), F.lit('"'))
-    return F.when(~cell.startswith('"'), filled(cell)).when(cell != '""', undoubled)
+def _quoted_parts(escape: str) -> tuple[str, str]:
+    if escape not in _QUOTED_PARTS:
+        raise ValueError(f"The escape character must be a quote or a backslash, not {escape!r}.")
+    return _QUOTED_PARTS[escape]
 
 
-def _line_cells(line: Text, delimiter: str) -> Column:
-    line, separator = as_column(line), re.escape(delimiter)
-    pattern = F.lit(f"(?s)({_extract_cell(delimiter)}){separator}")
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), pattern, 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
+def _quoted_cell(escape: str) -> str:
+    return '"(?:{}++|{})*+"'.format(*_quoted_parts(escape))
 
 
-def _extract_cell(delimiter: str) -> str:
+def _cell(delimiter: str, escape: str) -> str:
     if len(delimiter) != 1 or delimiter in '"\\':
         raise ValueError(f"Not a usable delimiter: {delimiter!r}")
-    return f'(?>{_ESCAPED_CELL}|(?!")[^{re.escape(delimiter)}]*+)'
+    return f'(?>{_quoted_cell(escape)}|(?!")[^{re.escape(delimiter)}]*+)'
 
 
-def _inside_quotes(cell: Column) -> Column:
-    return F.substring(cell, 2, F.length(cell) - 2)
+def _rfc_record(delimiter: str) -> str:
+    separator, quoted = re.escape(delimiter), _quoted_cell('"')
+    cell = rf'(?>{quoted}|(?!")(?:[^{separator}\r\n]++|\r(?!\n))*+)'
+    return f"{cell}(?:{separator}{cell})*+"

@@ -33,6 +33,8 @@ ADDRESS_COLUMNS = (
     "category",
 )
 
+LISTING_COLUMNS = tuple(column for column in ADDRESS_COLUMNS if column != "category")
+
 # The resolved fields of an address, each with the common column that it is taken from.
 ADDRESS_FIELDS = {
     "region_name": "region_name",
@@ -137,17 +139,22 @@ def consolidate(sources: Sources) -> DataFrame:
 
 def enrich_listings(sources: Sources) -> DataFrame:
     """Every map listing, once per combination of its matches, with its gaps filled from them."""
-    fields = {field: column for field, column in ADDRESS_FIELDS.items() if field != "category"}
+    columns = [column for column in ADDRESS_FIELDS.values() if column != "category"]
+    return resolve_linked(
+        link(sources, BY_REGION, dict.fromkeys(sources, columns)), LISTING_COLUMNS
+    )
+
+
+def resolve_linked(linked: DataFrame, columns: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
+    """The address `columns` for each row of a table with the sources' values side by side."""
     resolved = {
         field: F.coalesce(*(_usable(field, tag, prefixed(tag, column)) for tag in PRIORITY[field]))
-        for field, column in fields.items()
+        for field, column in ADDRESS_FIELDS.items()
+        if field in columns
     }
-    return (
-        link(sources, BY_REGION, dict.fromkeys(sources, list(fields.values())))
-        .withColumns(resolved)
-        .select(*(column for column in ADDRESS_COLUMNS if column != "category"))
-        .fillna("", _NEVER_NULL)
-    )
+    own_names = {published: name for name, published in _PUBLISHED_NAMES.items()}
+    settled = linked.withColumnsRenamed(own_names).withColumns(resolved)
+    return settled.select(*columns).fillna("", _NEVER_NULL)
 
 
 def link_by_location(sources: Sources) -> DataFrame:
@@ -181,6 +188,12 @@ def compare_listings(sources: Sources) -> DataFrame:
     return scored.withColumnsRenamed(_PUBLISHED_NAMES).select(*_SIDE_BY_SIDE_LAYOUT)
 
 
+def enrich_compared(compared: DataFrame) -> DataFrame:
+    """The result of `enrich_listings` from that of `compare_listings`, without linking again."""
+    own_place = {prefixed(GG, column): column for column in ("country_name", "city")}
+    return resolve_linked(compared.withColumnsRenamed(own_place), LISTING_COLUMNS)
+
+
 def trace_provenance(sources: Sources) -> DataFrame:
     """Each distinct address record, with one source tag per row that reports it.
 

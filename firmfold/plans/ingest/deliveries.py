@@ -14,21 +14,25 @@ from firmfold.sources.catalog import (
     COMMON_COLUMNS,
     RECORD,
     SPECS,
+    TAGS,
     split_by_source,
     stack,
     text_schema,
 )
 from firmfold.sources.extracts import Extract, delivered_sources
-from firmfold.sources.landing import read_lines
+from firmfold.sources.landing import list_files, read_lines
 from firmfold.sources.sinks import write_parquet
 from firmfold.sources.tables import read_table
-from firmfold.workspace import new_folder
+from firmfold.workspace import SCRATCH, new_folder, stage
 
 log = logging.getLogger(__name__)
 
 # A column is suspect if its fill rate falls by more than this from one delivery to the next.
 MAX_FILL_DROP = 0.1
 
+# All columns are suspect if a source delivers no rows, or fewer than this share of its last count.
+MIN_ROWS_PERCENT = 80
+
 _CONTENT = ("region_name", "address", "phone", "category")
 
 
@@ -36,26 +40,43 @@ def reload_deliveries(spark: SparkSession, landing: str, output: str) -> DataFra
     """Consolidate each new full delivery below `landing`, oldest first, and return the last.
 
     Every delivery replaces the table `<output>/addresses` and is then noted in
-    `<output>/published`. A later run starts with the last delivery noted there, so it mends a
-    publication that was stopped halfway, and does not read the files of older deliveries.
+    `<output>/published`; its files are noted in `<output>/files`. A later run reads the deliveries
+    that have a new or changed file. It also repeats the last one, which mends a publication that
+    was stopped halfway. A delivery that lands after a newer one was published is checked for
+    broken lines, but replaces nothing. Files on whose path no date stands belong to no delivery,
+    and are listed in `<output>/undated`.
     """
+    stems, by_date = [spec.stem for spec in SPECS], ["delivered_on"]
+    files = stage(list_files(spark, landing, *stems))
+    undated = write_parquet(files.where(F.col("delivered_on").isNull()), f"{output}/undated")
+    if count := undated.count():
+        log.warning("%d files belong to no delivery; see %s/undated", count, output)
+
     published = BatchLog(spark, f"{output}/published", "addresses bigint")
-    resume_at = datetime.date.fromordinal(max(published.batches(), default=1))
-    lines = read_lines(spark, landing, *(spec.stem for spec in SPECS), since=resume_at)
-    extracts, by_date = Extract.by_stem(lines, *SPECS), ["delivered_on"]
+    processed = BatchLog(spark, f"{output}/files", files.schema)
+    new_files = files.dropna().join(processed.read(), files.columns, "left_anti")
+    new_dates = new_files.agg(F.collect_set("delivered_on")).first()[0]
+    last_published = [datetime.date.fromordinal(batch) for batch in published.batches()[-1:]]
+    lines = read_lines(spark, landing, *stems, dates=new_dates + last_published)
+    extracts = Extract.by_stem(lines, *SPECS)
 
     broken = union_all(extract.set_aside() for extract in extracts)
     write_parquet(broken, f"{output}/quarantine", partition_by=by_date, keep_other_partitions=True)
-    records = stack(delivered_sources(extracts), [*COMMON_COLUMNS, *by_date])
-    pending = write_parquet(records, new_folder(spark, "deliveries"), partition_by=by_date)
+    records = _dated_records(extracts)
+    pending = write_parquet(records, new_folder(spark, f"{SCRATCH}/dated"), partition_by=by_date)
     dates = pending.agg(F.sort_array(F.collect_set("delivered_on"))).first()[0]
 
     target, schema = f"{output}/addresses", text_schema(ADDRESS_COLUMNS)
     for date in dates:
+        if last_published and date < last_published[0]:
+            log.warning("The delivery of %s is older than the published one", date)
+            continue
         delivery = pending.where(F.col("delivered_on") == F.lit(date))
         table = write_parquet(consolidate(split_by_source(delivery)), target)
         published.commit(date.toordinal(), table.agg(F.count("*").alias("addresses")))
         log.info("Published the delivery of %s", date)
+    if new_dates:
+        processed.commit(max(processed.batches(), default=0) + 1, new_files)
     if not published.batches():
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(target)
@@ -103,35 +124,58 @@ def diff_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
-def track_fill_rates(records: DataFrame) -> DataFrame:
+def track_fill_rates(records: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each common column's fill rate in each delivery of a source, beside that in the one before.
 
+    `arrivals` has the `src` and `delivered_on` of all lines, readable or not. From its first
+    arrival on, a source is expected in every delivery; without records, its rates there are 0.
     The deliveries are counted first, so a window holds one row per delivery.
     """
+    delivery = ["src", "delivered_on"]
+    so_far = Window.partitionBy("src").orderBy("delivered_on")
+    expected = (
+        arrivals.groupBy("delivered_on")
+        .agg(F.collect_set("src").alias("arrived"))
+        .withColumn("src", F.explode(F.lit(list(TAGS))))
+        .withColumn("is_known", F.max(F.array_contains("arrived", F.col("src"))).over(so_far))
+        .where("is_known")
+    )
     rates = {column: F.count(column) / F.count("*") for column in COMMON_COLUMNS}
+    counted = records.groupBy(*delivery).agg(F.count("*").alias("row_count"), *named(rates))
+
     in_order = Window.partitionBy("src", "attribute").orderBy("delivered_on")
-    drop = F.col("previous_fill_rate") - F.col("fill_rate")
+    rows = F.col("row_count")
+    is_suspect = (
+        (F.col("previous_fill_rate") - F.col("fill_rate") > MAX_FILL_DROP)
+        | (100 * rows < MIN_ROWS_PERCENT * F.lag(rows).over(in_order))
+        | (rows == 0)
+    )
     return (
-        records.groupBy("src", "delivered_on")
-        .agg(F.count("*").alias("row_count"), *named(rates))
-        .unpivot(["src", "delivered_on", "row_count"], list(rates), "attribute", "fill_rate")
+        lookup(expected, counted, delivery, nulls_match=True)
+        .fillna(0)
+        .unpivot([*delivery, "row_count"], list(rates), "attribute", "fill_rate")
         .withColumn("previous_fill_rate", F.lag("fill_rate").over(in_order))
-        .withColumn("is_suspect", (drop > MAX_FILL_DROP).eqNullSafe(True))
+        .withColumn("is_suspect", is_suspect.eqNullSafe(True))
     )
 
 
-def _delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    extracts = Extract.by_stem(read_table(spark, data_dir, "extract_lines"), *SPECS)
+def _extracts(spark: SparkSession, data_dir: str) -> list[Extract]:
+    return Extract.by_stem(read_table(spark, data_dir, "extract_lines"), *SPECS)
+
+
+def _dated_records(extracts: list[Extract]) -> DataFrame:
     return stack(delivered_sources(extracts), [*COMMON_COLUMNS, "delivered_on"])
 
 
 def delivery_diff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Successive full extracts as deltas, stored in one folder per delivery date."""
-    deltas = diff_deliveries(_delivered_records(spark, data_dir))
+    deltas = diff_deliveries(_dated_records(_extracts(spark, data_dir)))
     output = output or new_folder(spark, "deltas")
     return write_parquet(deltas, output, partition_by=["delivered_on"])
 
 
 def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full each column is in each delivery, and where it has suddenly become emptier."""
-    return track_fill_rates(_delivered_records(spark, data_dir))
+    extracts = _extracts(spark, data_dir)
+    arrivals = union_all(each.lines.withColumn("src", F.lit(each.spec.tag)) for each in extracts)
+    return track_fill_rates(_dated_records(extracts), arrivals)

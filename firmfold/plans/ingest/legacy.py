@@ -18,6 +18,13 @@ def accept_records(parsed: DataFrame, quarantine: str) -> DataFrame:
     return parsed.where(~rejected).drop("record", "reason")
 
 
+def accepted_records(files: DataFrame) -> DataFrame:
+    """The readable records of files in either `layout`, without a word on the others."""
+    csv, fixed = (files.where(F.col("layout") == layout) for layout in ("csv", "fixed"))
+    parsed = parse_csv_files(csv).unionByName(parse_fixed_files(fixed))
+    return parsed.where(F.col("reason").isNull()).drop("record", "reason")
+
+
 def _files(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "legacy_files").where(F.col("layout") == layout))
 

@@ -7,7 +7,7 @@ from firmfold.functions.text import is_filled
 from firmfold.operators.frames import constant_rows, named, nth
 from firmfold.plans.directory.addresses import consolidate
 from firmfold.sources.catalog import MAP, stack
-from firmfold.sources.csv_folders import read_csv_folders, write_csv_folders
+from firmfold.sources.folders import read_csv_folders, write_csv_folders
 from firmfold.sources.sinks import write_parquet
 from firmfold.sources.tables import read_sources, read_table
 from firmfold.workspace import new_folder

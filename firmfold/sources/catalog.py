@@ -56,6 +56,11 @@ class SourceSpec:
     columns: tuple[str, ...]
     common_names: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def undeclared(cls, name: str, delimiter: str, columns: Iterable[str]) -> "SourceSpec":
+        """An extract that is none of the three sources, under one name for all purposes."""
+        return cls(name, name, name, name, name, delimiter, tuple(columns))
+
     @property
     def schema(self) -> StructType:
         """The declared columns, as text."""

@@ -45,20 +45,29 @@ def test_repair_stores_sound_sources_unchanged(spark, request, tmp_path, data):
 
 def test_phones_get_the_code_that_their_country_uses(spark):
     examples = {
-        "+99 15 550 100": ("international", "+9915550100"),
-        "(+99) 255-50101": ("international", "+9925550101"),
-        "009935550102": ("international", "+9935550102"),
-        "9945550103": ("bare", "+9945550103"),
-        "055.550.104": ("national", "+9955550104"),
+        "+44 20 7946 0091": ("international", "+442079460091"),
+        "(+44) 207-9460092": ("international", "+442079460092"),
+        "00442079460093": ("international", "+442079460093"),
+        "+44 (0)20 7946 0098": ("international", "+442079460098"),
+        "442079460094": ("bare", "+442079460094"),
+        "020 7946 0099": ("national", "+442079460099"),
+        "0161.496.0001": ("national", "+441614960001"),
         "65550105": ("ambiguous", None),
         "9.95550E+09": ("invalid", None),
         "0000000000": ("invalid", None),
     }
     listings = [{"country_name": "Norland", "phone": phone} for phone in [*examples, " ", None]]
     sites = [{"country_name": "elsewhere", "phone": "075550106"}]
-    rows = internationalise(sources_of(spark, GG=listings, WB=sites)).collect()
+    abroad = {
+        "+353 1 555 0100": ("international", "+35315550100"),
+        "01 555 0101": ("national", "+35315550101"),
+        "+39 06 555 0100": ("international", "+39065550100"),
+        "06 555 0101": ("national", "+39065550101"),
+    }
+    pages = [{"country_name": f"land {n // 2}", "phone": phone} for n, phone in enumerate(abroad)]
+    rows = internationalise(sources_of(spark, GG=listings, FB=pages, WB=sites)).collect()
     found = {row.phone: (row.notation, row.standard_phone) for row in rows}
-    assert found == examples | {"075550106": ("ambiguous", None)}
+    assert found == examples | abroad | {"075550106": ("ambiguous", None)}
 
 
 def test_places_are_inferred_only_from_clear_evidence(spark, tmp_path):
@@ -110,3 +119,23 @@ def test_a_column_that_goes_missing_makes_its_delivery_suspect(spark, tmp_path):
     ]
     health = delivery_health(spark, write_tables(tmp_path, extract_lines=lines))
     assert list(bag(health.where("is_suspect"))) == [("WB", second, 1, "phone", 0.0, 1.0, True)]
+
+
+def test_an_unreadable_missing_or_shrunken_delivery_is_suspect(spark, tmp_path):
+    deliveries = {
+        ("map", 1): ["name", *["Acme"] * 10],
+        ("map", 2): ["name", *["Acme"] * 8],
+        ("map", 3): ["name", *["Acme"] * 3],
+        ("site", 1): ["legal_name", "Acme"],
+        ("site", 2): ['"legal_name', "Acme"],
+    }
+    lines = [
+        (f"{day}/{source}_dataset.csv", number, datetime.date(2025, 2, day), text)
+        for (source, day), texts in deliveries.items()
+        for number, text in enumerate(texts, start=1)
+    ]
+    health = delivery_health(spark, write_tables(tmp_path, extract_lines=lines)).collect()
+    assert {(row.src, row.delivered_on.day, row.row_count, row.is_suspect) for row in health} == {
+        *(("GG", 1, 10, False), ("GG", 2, 8, False), ("GG", 3, 3, True)),
+        *(("WB", 1, 1, False), ("WB", 2, 0, True), ("WB", 3, 0, True)),
+    }

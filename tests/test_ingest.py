@@ -65,12 +65,27 @@ def test_ingest_takes_any_extract_and_stamps_it_with_today(spark, tmp_path):
 
 def test_headerless_files_get_columns_by_position(spark, tmp_path):
     path = write_file(tmp_path / "dump.csv", "01,b", "", "c", "d,e,f", '"g')
-    table = convert_headerless(spark, path, f"{tmp_path}/out")
+    table = convert_headerless(spark, path, f"{tmp_path}/out", width=2)
     assert table.columns == ["_c0", "_c1"]
     assert bag(table) == Counter([("01", "b"), ("c", None), ("d", "e")])
     assert spark.read.parquet(f"{tmp_path}/out/{QUARANTINE}").first().line_text == '"g'
 
 
+@pytest.mark.parametrize(("stem", "width"), [("other", 12), ("site_dump", 11)])
+def test_the_first_line_does_not_decide_the_width(spark, tmp_path, stem, width):
+    write_file(tmp_path / f"in/{stem}.csv", "", "a", ",".join("abcdefghijkl"), '"' + "," * 20)
+    table = convert_headerless(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert set(bag(table)) == {("a", *[None] * (width - 1)), tuple("abcdefghijkl"[:width])}
+
+
+def test_an_unknown_extract_gets_the_columns_of_all_its_headers(spark, tmp_path):
+    write_file(tmp_path / "in/prices.0.csv", "", "lost")
+    write_file(tmp_path / "in/prices.1.csv", "item", "tea")
+    write_file(tmp_path / "in/prices.2.csv", "price,item", "2,milk")
+    table = ingest_extract(spark, f"{tmp_path}/in/prices.*", f"{tmp_path}/out")
+    assert set(bag(table, *table.columns[:2])) == {("tea", None), ("milk", "2")}
+
+
 def test_sources_are_loaded_as_views_and_drift_is_reported(spark, tmp_path):
     delivery = tmp_path / "in/2025-02-14"
     write_file(delivery / "site_dataset.csv", "legal_name;tld", "A, Inc;test")
@@ -118,10 +133,31 @@ def test_reload_publishes_only_the_latest_delivery_and_mends_itself(spark, tmp_p
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1
 
 
+def test_reload_checks_a_late_delivery_once_and_reports_undated_files(spark, tmp_path):
+    def published():
+        table = reload_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        return list(bag(table, "company_name"))
+
+    write_file(tmp_path / "in/stray/map_dataset.csv", "name", "Undated")
+    assert published() == []
+    (undated,) = spark.read.parquet(f"{tmp_path}/out/undated").collect()
+    assert undated.file_path.endswith("stray/map_dataset.csv")
+    write_file(tmp_path / "in/2025-02-21/map_dataset.csv", "name", "New")
+    assert published() == [("New",)]
+    write_file(tmp_path / "in/2025-02-14/map_dataset.csv", "name", "Late", '"broken')
+    assert published() == [("New",)]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert list(bag(quarantine, "delivered_on", "line_text")) == [(DAY, '"broken')]
+
+    files = set(tmp_path.glob("out/quarantine/*/*"))
+    assert published() == [("New",)]
+    assert set(tmp_path.glob("out/quarantine/*/*")) == files
+
+
 def test_files_of_earlier_deliveries_are_not_opened(spark, tmp_path):
     write_file(tmp_path / "2025-02-07/unreadable.csv.gz", "not compressed")
     write_file(tmp_path / "2025-02-14/a.csv", "text")
-    assert list(bag(read_lines(spark, str(tmp_path), since=DAY), "line_text")) == [("text",)]
+    assert list(bag(read_lines(spark, str(tmp_path), dates=[DAY]), "line_text")) == [("text",)]
 
 
 def test_reloading_a_date_leaves_the_files_of_other_dates(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+import json
 import shutil
 
 import pytest
@@ -11,8 +12,9 @@ from firmfold.jobs import all_jobs
 from firmfold.plans.directory.explore import source_preview
 from firmfold.plans.directory.runs import run_all_datasets, run_consolidation
 from firmfold.sources.catalog import COMPANY, SPECS, stack
+from firmfold.sources.sinks import read_csv
 from firmfold.sources.tables import read_sources
-from tests.support import bag, write_tables
+from tests.support import bag, write_file, write_tables
 
 HERE = {"domain": "a.example", "country_code": "xa", "country_name": "norland", "city": "ely"}
 ROWS = {
@@ -67,7 +69,8 @@ def test_full_export_writes_ten_data_sets(spark, extracts, tmp_path):
         "adressesV2": (1, 9),
         "adressesV3": (2, 7),
     }
-    assert {folder.name for folder in (tmp_path / "out").iterdir()} == {*shapes, "checks"}
+    folders = {folder.name for folder in (tmp_path / "out").iterdir()}
+    assert folders == {*shapes, "checks", "quarantine"}
     assert (tmp_path / "out/map/version=0/ingestion_date=2025-03-01").is_dir()
 
 
@@ -94,6 +97,53 @@ def test_command_line_takes_extracts_with_other_names(spark, extracts, tmp_path,
     assert "Elsewhere" in capsys.readouterr().out
 
 
+def test_command_line_takes_a_dialect_and_quarantines_what_breaks_it(spark, extracts, tmp_path):
+    write_file(
+        tmp_path / "extracts/map_dataset.csv", ",".join(SPECS[0].columns), ',,,,,"\\"A\\""', '"b'
+    )
+    main(["consolidate", extracts, f"{tmp_path}/out", "--escape", "backslash", "--one-line"])
+    assert set(bag(spark.table("ADDR_DF"), "company_name")) == {('"A"',), ("Mill",)}
+    (reject,) = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert (reject.src, reject.record, reject.reason) == ("GG", '"b', "badly_quoted")
+    assert reject.file_path.endswith("map_dataset.csv")
+
+
+@pytest.mark.parametrize("command", ["consolidate", "export-all"])
+def test_command_line_takes_inputs_in_mixed_formats(spark, tmp_path, command):
+    write_tables(tmp_path, social_pages=[{"domain": "a.test", "name": "", "city": "ely"}])
+    (tmp_path / "old.csv").write_bytes('firm;town\n"Café\nZoë";ely\nshort'.encode("UTF-16LE"))
+    (tmp_path / "fixed.txt").write_bytes("b.test  Müller".encode("ISO-8859-1"))
+    old = {"format": "small_csv", "delimiter": ";", "encoding": "UTF-16LE"}
+    fixed = {"format": "small_fixed_width", "widths": [8, 9], "encoding": "ISO-8859-1"}
+    configuration = {
+        "map": [
+            old | {"path": f"{tmp_path}/old.csv", "columns": ["name", "city"]},
+            fixed | {"path": f"{tmp_path}/fixed.txt", "columns": ["domain", "name"]},
+            {
+                "path": write_file(tmp_path / "new.csv", "firm", "Oak"),
+                "columns": ["firm"],
+                "rename": {"firm": "name"},
+            },
+        ],
+        "social": [{"path": f"{tmp_path}/social_pages.parquet", "format": "parquet"}],
+        "site": [{"path": write_file(tmp_path / "s.csv", "tld", '"x'), "format": "drifting_csv"}],
+    }
+    main([command, write_file(tmp_path / "in.json", json.dumps(configuration)), f"{tmp_path}/out"])
+    names = bag(read_csv(spark, f"{tmp_path}/out/adressesV3"), "company_name")
+    assert set(names) == {("Café\nZoë",), ("Müller",), ("Oak",)}
+    rejects = bag(spark.read.parquet(f"{tmp_path}/out/quarantine"), "src", "record", "reason")
+    assert set(rejects) == {("GG", "short", "wrong_cell_count"), ("WB", '"x', "badly_quoted")}
+
+
+def test_command_line_answers_sql_over_a_run_and_saves_it(spark, extracts, tmp_path):
+    views = "map_dataset social_dataset site_dataset DOMAINS_DF COMPANIES_DF INIT_ADDR_DF ADDR_DF"
+    counts = (f"SELECT '{view}' AS name, count(*) AS size FROM {view}" for view in views.split())
+    layout = ["--format", "csv", "--partition-by", "size"]
+    main(["ask", extracts, " UNION ALL ".join(counts), f"{tmp_path}/out", *layout])
+    saved = {row.name: row["size"] for row in read_csv(spark, f"{tmp_path}/out").collect()}
+    assert [saved[view] for view in views.split()] == [2, 1, 1, 2, 3, 2, 2]
+
+
 def test_command_line_offers_jobs_as_views(spark, awkward_dir, capsys):
     main(["sql", awkward_dir, "SELECT max(company_name) FROM addresses", "--view", "addresses"])
     assert "Mart_1" in capsys.readouterr().out

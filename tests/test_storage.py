@@ -12,9 +12,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from firmfold.sources.batch_tables import BatchLog, KeyedTable
-from firmfold.sources.csv_folders import read_csv_folders, write_csv_folders
+from firmfold.sources.folders import read_csv_folders, save_result, write_csv_folders
 from firmfold.sources.sinks import read_csv, write_csv, write_ordered_csv, write_parquet
-from firmfold.workspace import new_folder, shared_root
+from firmfold.workspace import SCRATCH, new_folder, release, shared_root, stage, stage_result
 from tests.support import bag, frame, settings, write_file
 
 PAIRS = "a string, b string"
@@ -78,6 +78,17 @@ def test_parquet_replaces_all_folders_or_only_its_own(spark, tmp_path, keep, lef
     assert {row.a for row in table.collect()} == left
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_result_is_saved_in_folders_or_one_file_and_read_back(spark, tmp_path, file_format):
+    rows = [("a/b", 1, "ü" * 300, "x\ny"), (None, None, "007", None), ("ü" * 300, 2, " ", "z")]
+    result = frame(spark, rows, "a string, n bigint, b string, c string").repartition(3)
+    for partition_by, files in ((["a", "n", "b"], 3), ([], 1)):
+        saved = save_result(result, str(tmp_path), file_format, partition_by)
+        assert (saved.dtypes, bag(saved)) == (result.dtypes, Counter(rows))
+        assert len(list(tmp_path.glob("*/" * len(partition_by) + f"*.{file_format}"))) == files
+    assert not list(tmp_path.glob("a=*"))
+
+
 def test_single_parquet_file(spark, tmp_path):
     write_parquet(spark.range(100, numPartitions=5), str(tmp_path), single_file=True)
     assert len(list(tmp_path.glob("*.parquet"))) == 1
@@ -111,6 +122,32 @@ def test_keyed_table_replaces_and_removes_keys(spark, tmp_path, snapshot_every):
     assert bag(table.read()) == Counter(expected)
 
 
+def test_keyed_table_opens_and_compacts_only_the_parts_concerned(spark, tmp_path):
+    def keyed(count, value):
+        return frame(spark, [(str(number), value) for number in range(count)], PAIRS)
+
+    KeyedTable(spark, str(tmp_path), PAIRS, ["a"], parts=20).commit(0, keyed(1000, "old"))
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["a"], snapshot_every=1)
+    for batch in (1, 2):
+        table.commit(batch, keyed(1, "new"))
+    assert len(list(tmp_path.glob("snapshots/*/_part=*"))) == 1
+    near = table.read(around=keyed(1, None))
+    assert (list(bag(near)), len(near.inputFiles())) == ([("0", "new")], 1)
+    assert bag(table.read(around=keyed(400, None)), "b") == {("old",): 399, ("new",): 1}
+    assert len(table.read().inputFiles()) == 20
+
+
+def test_only_staged_tables_are_ever_released(spark, tmp_path):
+    def scratch():
+        return set(Path(shared_root(spark).removeprefix("file:")).glob(f"{SCRATCH}/*"))
+
+    before, own = scratch(), write_parquet(spark.range(3), str(tmp_path))
+    result = stage_result(lambda: stage(stage(own)))
+    assert (len(scratch() - before), result.count()) == (1, 3)
+    release(result, own)
+    assert (scratch(), own.count()) == (before, 3)
+
+
 def test_new_folders_lie_in_the_shared_folder(spark):
     first, second = new_folder(spark, "x"), new_folder(spark, "x")
     assert first != second
