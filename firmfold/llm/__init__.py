@@ -5,9 +5,10 @@ an empty one, every input row gets a result of its own, an empty table gives an
 a column that an operator adds replaces an input column of the same name.
 """
 
-from pyspark import cloudpickle
+import sys
 
-import firmfold
+from pyspark import cloudpickle
 
 # The array kernels travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(firmfold)
+# A kernel must therefore not refer to code outside this subpackage.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,12 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.llm.arrays import bounds_of, pack, run_bounds, slices_by_size
 from firmfold.llm.tasks import SLICE_BYTES, whole_text
-from firmfold.llm.tokens import Encoder, TokenLookup
+from firmfold.llm.tokens import TokenLookup
 from firmfold.session import shuffle_tasks
 
 _PIECES = """
@@ -72,15 +73,13 @@ class Packer:
         size = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
         lanes = math.ceil(size / self.lane_bytes)
         encoder = self.tokens.broadcast(rows, with_ids=True)
-
-        def pack_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lane, parts in groupby(_by_lane(batches), lambda part: part["lane"][0].as_py()):
-                yield from self._pack_lane(encoder.value, parts, lane, lanes)
-
+        kernel = _LanePacker(
+            self.capacity, self.end_id, self.top_up, lanes, self.lane_bytes, encoder
+        )
         lane = F.pmod(F.xxhash64("doc_id", "text"), F.lit(lanes)).cast("int")
         tasks = min(lanes, shuffle_tasks(docs.sparkSession))
         dealt = rows.withColumn("lane", lane).repartitionById(tasks, "lane")
-        return dealt.sortWithinPartitions("lane", "doc_id", "text").mapInArrow(pack_lanes, _PIECES)
+        return dealt.sortWithinPartitions("lane", "doc_id", "text").mapInArrow(kernel, _PIECES)
 
     def assemble(self, pieces: DataFrame, pad_id: int = 0) -> DataFrame:
         """One row per sequence: its id, `n_tokens`, the padded `ids` and its pieces' `offsets`."""
@@ -94,13 +93,27 @@ class Packer:
             ordered["offset"].alias("offsets"),
         )
 
-    def _pack_lane(
-        self, encoder: Encoder, parts: Iterator[pa.RecordBatch], lane: int, lanes: int
-    ) -> Iterator[pa.RecordBatch]:
+
+@dataclass(frozen=True)
+class _LanePacker:
+    """Packs batches of documents that are sorted by lane, within a task."""
+
+    capacity: int
+    end_id: int
+    top_up: bool
+    lanes: int
+    lane_bytes: int
+    encoder: Broadcast
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lane, parts in groupby(_by_lane(batches), lambda part: part["lane"][0].as_py()):
+            yield from self._pack_lane(parts, lane)
+
+    def _pack_lane(self, parts: Iterator[pa.RecordBatch], lane: int) -> Iterator[pa.RecordBatch]:
         done = 0
         # Only masses of identical rows overfill a lane, which is then packed in several turns.
         for docs in _turns(parts, 2 * self.lane_bytes):
-            ids, lengths = self._encode(encoder, docs["text"].combine_chunks())
+            ids, lengths = self._encode(docs["text"].combine_chunks())
             sequences = self._fill(lengths.tolist())
             document, start, length, sequence, offset = np.array(sorted(_placements(sequences))).T
             pieces = {
@@ -108,17 +121,17 @@ class Packer:
                 "start": start,
                 "length": length,
                 "doc_tokens": lengths[document],
-                "sequence_id": (done + sequence) * lanes + lane,
+                "sequence_id": (done + sequence) * self.lanes + lane,
                 "offset": offset,
                 "ids": pack(ids, bounds_of(length)),
             }
             done += len(sequences)
             yield from pa.table(pieces).to_batches(_PIECES_PER_BATCH)
 
-    def _encode(self, encoder: Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         all_ids, lengths = [], []
         for rows in slices_by_size(texts, SLICE_BYTES):
-            ids, bounds = encoder.encode(texts[rows])
+            ids, bounds = self.encoder.value.encode(texts[rows])
             all_ids.append(np.insert(ids, bounds[1:], self.end_id))
             lengths.append(np.diff(bounds) + 1)
         return np.concatenate(all_ids, dtype="<u4"), np.concatenate(lengths)

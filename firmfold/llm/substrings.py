@@ -14,30 +14,14 @@ formed by content, in a way that leaves only one block in which a given window c
 Words and windows compare by 64-bit hashes. Equal texts are parsed once.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.llm.arrays import (
-    bounds_of,
-    cover,
-    marked_runs,
-    pack,
-    ranges,
-    run_bounds,
-    struct_lists,
-    sums_within,
-    whole_groups,
-)
-from firmfold.llm.lempel_ziv import ReferenceBlock
-from firmfold.llm.panels import PANEL_BYTES, Counter, DistinctTexts
+from firmfold.llm.panels import PANEL_BYTES, DistinctTexts
+from firmfold.llm.segments import Segmenter
 from firmfold.llm.tasks import annotate, text_key, unused_name
-from firmfold.llm.words import Words, gram_hashes
 from firmfold.operators.frames import union_all
 from firmfold.operators.joins import lookup
 from firmfold.session import shuffle_tasks
@@ -87,18 +71,18 @@ class RepeatRemover:
         )
         listed = stage(listed).select(F.struct("*").alias(name))
         joined = docs.join(listed, text_key() == repeats["key"], "left")
-        return annotate(joined, self._cut_out, _ADDED, repeats["spans"]).drop(name)
+        return annotate(joined, self._kernel().cut_out, _ADDED, repeats["spans"]).drop(name)
 
     def _spans(self, docs: DataFrame) -> DataFrame:
         """The repeated spans of each distinct text. They may overlap, and reach beyond its end."""
-        texts = DistinctTexts(docs, self.panel_bytes)
-        segments = stage(texts.map_with_counts(self._anchors, self._segments, _SEGMENTS))
+        texts, kernel = DistinctTexts(docs, self.panel_bytes), self._kernel()
+        segments = stage(texts.map_with_counts(kernel.anchors, kernel.segments, _SEGMENTS))
         blocks = segments.where("NOT crowded").repartition(
             shuffle_tasks(docs.sparkSession), "anchor"
         )
         whole = F.lit(0).alias("start"), F.lit(_BEYOND_ANY_TEXT).alias("end")
         spans = [
-            blocks.sortWithinPartitions("anchor").mapInArrow(self._parse_blocks, _SPANS),
+            blocks.sortWithinPartitions("anchor").mapInArrow(kernel.parse_blocks, _SPANS),
             texts.classes.where("copies > 1").select("key", *whole),
         ]
         if not (crowded := segments.where("crowded")).isEmpty():
@@ -109,7 +93,8 @@ class RepeatRemover:
         texts = DistinctTexts(
             segments.withColumn("doc_id", F.xxhash64("key", "start")), self.panel_bytes
         )
-        within = texts.map_with_counts(self._windows, self._repeated_windows, _SPANS, exact=True)
+        kernel = self._kernel()
+        within = texts.map_with_counts(kernel.windows, kernel.repeated_windows, _SPANS, exact=True)
         copied = texts.classes.where("copies > 1").select("key", F.lit(0), F.lit(_BEYOND_ANY_TEXT))
         within = within.join(copied, "key", "left_anti").union(copied)
         within = within.toDF("segment", "first", "last")
@@ -121,96 +106,5 @@ class RepeatRemover:
             (start + F.least("last", F.col("end") - start)).alias("end"),
         )
 
-    def _window_anchors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word: whether a window starts there, its anchor, and the word's n-gram."""
-        grams = gram_hashes(words.hashes(), self.anchor_words)
-        fits = words.fits(self.window)
-        return fits, _sliding(np.minimum, grams, self._grams_per_window()) * fits, grams
-
-    def _grams_per_window(self) -> int:
-        return self.window - self.anchor_words + 1
-
-    def _anchors(self, texts: pa.Array) -> np.ndarray:
-        """The n-grams that are the anchor of some window, once for each place where they are."""
-        _, anchors, grams = self._window_anchors(Words(texts))
-        largest_around = _sliding(np.maximum, anchors[::-1], self._grams_per_window())[::-1]
-        return grams[grams == largest_around]
-
-    def _segments(self, keys: pa.Array, texts: pa.Array, count: Counter) -> dict:
-        words, longest = Words(texts), self._grams_per_window()
-        fits, anchors, _ = self._window_anchors(words)
-        runs = run_bounds(anchors, fits, words.owners)
-        firsts, stops = runs[:-1], runs[1:]
-        shared = fits[firsts] & (count(anchors[firsts]) > 1)
-        firsts, stops = firsts[shared], stops[shared]
-
-        # Only in a periodic text does one anchor outlast its window. Such a run is cut up.
-        parts = (stops - firsts + longest - 1) // longest
-        starts = np.repeat(firsts, parts) + longest * ranges(0, parts)
-        ends = np.minimum(starts + longest, np.repeat(stops, parts)) + self.window - 1
-        owners, data = words.owners[starts], words.data.tobytes()
-        extents = zip(words.starts[starts].tolist(), words.ends[ends - 1].tolist(), strict=True)
-        return {
-            "key": keys.take(owners),
-            "start": starts - words.bounds[owners],
-            "end": ends - words.bounds[owners],
-            "anchor": anchors[starts].view(np.int64),
-            "crowded": count(anchors[starts]) > self.block_segments,
-            "text": pa.array([data[first:last] for first, last in extents], pa.binary()),
-        }
-
-    def _parse_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in whole_groups(batches, "anchor", self.block_segments):
-            words = Words(block["text"])
-            repeated = ReferenceBlock(words).repeated_words(self.window)
-            segment, start, end = marked_runs(repeated, words.bounds)
-            offset = block["start"].to_numpy()[segment]
-            start, end = (offset + start).astype(np.int32), (offset + end).astype(np.int32)
-            spans = pa.table({"key": block["key"].take(segment), "start": start, "end": end})
-            yield from spans.to_batches()
-
-    def _windows(self, texts: pa.Array) -> np.ndarray:
-        words = Words(texts)
-        return gram_hashes(words.hashes(), self.window)[words.fits(self.window)]
-
-    def _repeated_windows(self, keys: pa.Array, texts: pa.Array, count: Counter) -> dict:
-        words = Words(texts)
-        starts = np.flatnonzero(words.fits(self.window))[count(self._windows(texts)) > 1]
-        text, start, end = marked_runs(
-            cover(len(words), starts, starts + self.window), words.bounds
-        )
-        return {"key": keys.take(text), "start": start, "end": end}
-
-    def _cut_out(self, texts: pa.Array, spans: pa.Array) -> dict:
-        words = Words(texts)
-        text = pc.list_parent_indices(spans).to_numpy()
-        starts, ends = (side.to_numpy() for side in spans.flatten().flatten())
-        ends = np.minimum(ends, words.counts[text])
-        long = ends - starts >= self.window
-        offsets = words.bounds[text[long]]
-        removed = cover(len(words), offsets + starts[long], offsets + ends[long])
-
-        text, starts, ends = marked_runs(removed, words.bounds)
-        runs = np.searchsorted(text, np.arange(len(texts) + 1))
-        line_feeds = words.text_bounds[1:] - 1
-        first_bytes = words.starts[words.bounds[text] + starts]
-        next_words = np.append(words.starts, len(words.data))[words.bounds[text] + ends]
-        lost_bytes = np.minimum(next_words, line_feeds[text]) - first_bytes
-        kept = np.delete(words.data, np.append(ranges(first_bytes, lost_bytes), line_feeds))
-        kept_bytes = np.diff(words.text_bounds) - 1 - sums_within(lost_bytes, runs)
-        return {
-            "n_words": words.counts,
-            "n_removed": sums_within(ends - starts, runs),
-            "removed_spans": struct_lists(runs, start=starts, end=ends),
-            "kept_text": pack(kept, bounds_of(kept_bytes)).view(pa.string()),
-        }
-
-
-def _sliding(choose: Callable, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of `width` values from each position on, or of those that are left."""
-    chosen, reach = values.copy(), 1
-    while reach < width:
-        step = min(reach, width - reach)
-        chosen[:-step] = choose(chosen[:-step], chosen[step:])
-        reach += step
-    return chosen
+    def _kernel(self) -> Segmenter:
+        return Segmenter(self.window, self.anchor_words, self.block_segments)
