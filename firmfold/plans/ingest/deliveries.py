@@ -23,7 +23,7 @@ from firmfold.sources.extracts import Extract, delivered_sources
 from firmfold.sources.landing import list_files, read_lines
 from firmfold.sources.sinks import write_parquet
 from firmfold.sources.tables import read_table
-from firmfold.workspace import SCRATCH, new_folder, stage
+from firmfold.workspace import SCRATCH, new_folder, releasing_stages, stage
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,7 @@ MIN_ROWS_PERCENT = 80
 _CONTENT = ("region_name", "address", "phone", "category")
 
 
+@releasing_stages()
 def reload_deliveries(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Consolidate each new full delivery below `landing`, oldest first, and return the last.
 

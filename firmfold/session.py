@@ -1,5 +1,6 @@
 """Session defaults and the library's own tuning settings."""
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,7 @@ TABLE_PARTS = "spark.firmfold.tableParts"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHUFFLED_ROW_BYTES = 32
 _MIN_TASK_BUDGET = 10_000
+_MAX_TASK_BYTES = 256 << 20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -58,9 +60,10 @@ def task_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BUDGET, str(default)))
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """How many tasks a shuffle starts out with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_tasks(spark: SparkSession, size: int = 0) -> int:
+    """How many tasks a shuffle starts out with; more than is set if `size` bytes need it."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(size / _MAX_TASK_BYTES))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

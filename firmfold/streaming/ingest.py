@@ -11,6 +11,7 @@ from firmfold.sources.files import exists
 from firmfold.sources.landing import number_lines, stream_lines
 from firmfold.sources.sinks import write_parquet
 from firmfold.streaming.runner import LiveTable, start_stream
+from firmfold.workspace import releasing_stages
 
 
 def ingest_as_landed(
@@ -30,6 +31,7 @@ def ingest_as_landed(
     table = f"{output}/table"
     schema = text_schema([*spec.columns, "version"]).add("ingestion_date", "date")
 
+    @releasing_stages()
     def write_batch(scanned: DataFrame, batch: int) -> None:
         extract = Extract.of(number_lines(scanned), spec)
         records = stamp(extract.records(), F.col("delivered_on")).select(*schema.names)

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 from weakref import WeakKeyDictionary
@@ -79,14 +80,20 @@ def release(*frames: DataFrame) -> None:
             file_system.delete(folder, True)
 
 
-def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
-    """Stage the frame that `build` returns, and release the tables that it staged on the way."""
-    on_the_way: list[DataFrame] = []
-    outer = _STAGED_ON_THE_WAY.set(on_the_way)
+@contextmanager
+def releasing_stages() -> Iterator[list[DataFrame]]:
+    """Release, at the end of the block, the tables that this thread stages into the given list."""
+    staged: list[DataFrame] = []
+    outer = _STAGED_ON_THE_WAY.set(staged)
     try:
-        frame = build()
+        yield staged
     finally:
         _STAGED_ON_THE_WAY.reset(outer)
-    result = stage(frame)
-    release(*on_the_way)
-    return result
+        release(*staged)
+
+
+def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the frame that `build` returns, and release the tables that it staged on the way."""
+    with releasing_stages() as staged:
+        stage(build())
+        return staged.pop()
