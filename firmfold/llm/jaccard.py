@@ -6,47 +6,38 @@ small, and lose no link:
 
 1. Columns with a single entry add nothing and go. So do rows with too few entries left.
 2. Rows are put into blocks of bounded size, likely partners together.
-3. Two rows can only link if their sizes are close and their rarest columns meet (Bayardo et al.,
-   2007). A row is sent only to the blocks in which it has such a partner.
+3. Two rows can only link if their rarest columns meet, early enough for their sizes (Xiao et al.,
+   2008). A row is sent only to the blocks in which it may have such a partner.
 4. Each pair of blocks is a tile, multiplied in one task. Overlaps that are too small for the two
    sizes are discarded there.
 
+Components need fewer tiles than that. The diagonal tiles go first, and the others only for rows
+that are not connected by then. So a large group of near copies is not compared pair by pair.
+
 Shingles compare by 64-bit hashes. Equal texts are one row, however many copies there are.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmfold.llm.arrays import (
-    bounds_of,
-    owners_of,
-    pack,
-    ranges,
-    run_bounds,
-    sums_within,
-    unpack,
-    whole_groups,
-)
+from firmfold.llm import tiles
+from firmfold.llm.arrays import bounds_of, owners_of, pack, ranges, struct_lists, sums_within
 from firmfold.llm.panels import PANEL_BYTES, Counter, DistinctTexts
 from firmfold.llm.tasks import text_key
 from firmfold.llm.words import Words
 from firmfold.operators.components import connected_components
 from firmfold.operators.joins import balanced_join, lookup
-from firmfold.session import shuffle_tasks
 from firmfold.workspace import stage
 
-# Turns rows of whole tiles and their links (left rows, right rows, overlaps) into output rows.
-_Emitter = Callable[[pa.Table, np.ndarray], pa.Table]
-
-_SLAB_COLUMNS = 2048
-_ROWS_AT_ONCE = 1024
+_MATRIX = """
+    key binary, size long, columns binary, family long,
+    rarest array<struct<column: long, reach: long>>"""
+_EDGES = "a binary, b binary"
 
 
 @dataclass(frozen=True)
@@ -63,7 +54,7 @@ class JaccardJoin:
 
     shingle_words: int = 5
     percent: int = 80
-    block_rows: int = 512
+    block_rows: int = 256
     block_entries: int = 1 << 18
     panel_bytes: int = PANEL_BYTES
 
@@ -77,22 +68,32 @@ class JaccardJoin:
         A text is named by its smallest doc_id, the `text_id` of `components`. A large group of
         near copies has very many links; prefer `components`, which never spells them out.
         """
-        texts = DistinctTexts(docs, self.panel_bytes)
-        schema = "a long, b long, overlap long, jaccard double"
-        links = self._multiply(texts, self._matrix(texts), _emit_pairs, schema)
-        ids = F.sort_array(F.array("a", "b"))
+        product = _Product(self, docs)
+        links = product.all_tiles(tiles.as_pairs, f"{_EDGES}, overlap long, jaccard double")
+        names = product.texts.classes.select("key", "first_id")
+        for end in ("a", "b"):
+            links = lookup(links, names.toDF(end, f"{end}_id"), [end])
+        ids = F.sort_array(F.array("a_id", "b_id"))
         return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", "jaccard")
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """Each row's doc_id, `n_shingles`, `component_id`, `n_links` and `text_id`.
+    def components(self, docs: DataFrame, *, count_links: bool = False) -> DataFrame:
+        """Each row's doc_id, `n_shingles`, `component_id` and `text_id`.
 
         The component_id is the smallest doc_id that links lead to, its own included, and the
-        text_id the smallest with the same text. `n_links` counts the other rows that the row links
-        with. Repeated rows are copies like any other. A null doc_id links, but names no component.
+        text_id the smallest with the same text. Repeated rows are copies like any other. A null
+        doc_id links, but names no component.
+
+        With `count_links`, `n_links` counts the other rows that the row links with. That takes all
+        tiles, whose number grows with the square of the largest group of near copies.
         """
-        return self._members(docs).select(
-            "doc_id", "n_shingles", "component_id", "n_links", "text_id"
-        )
+        product = _Product(self, docs)
+        members, columns = product.members(), ["doc_id", "n_shingles", "component_id", "text_id"]
+        if not count_links:
+            return members.select(*columns)
+        counts = product.all_tiles(tiles.as_counts, "key binary, links long")
+        counted = lookup(members, counts.groupBy("key").agg(F.sum("links").alias("links")), ["key"])
+        links = F.when(F.col("n_shingles") > 0, F.col("copies") - 1 + F.zeroifnull("links"))
+        return counted.select(*columns, links.otherwise(0).alias("n_links"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component, with all its columns: the row with the smallest doc_id.
@@ -107,170 +108,178 @@ class JaccardJoin:
 
         own = identity(F.col("key"))
         group = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(own)
-        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", own))
-        winners = self._members(docs).groupBy(group).agg(first["identity"].alias("identity"))
-        winners = stage(winners.select("identity"))
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", own)).alias("first")
+        groups = _Product(self, docs).members().groupBy(group)
+        winners = stage(groups.agg(first).select("first.identity"))
 
         rows = docs.select(F.struct("*").alias("row"), identity(text_key()))
         repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
         single = rows.withColumn("repeat", repeat).where("repeat = 1")
         return single.join(winners, "identity", "left_semi").select("row.*")
 
-    def _members(self, docs: DataFrame) -> DataFrame:
-        texts = DistinctTexts(docs, self.panel_bytes)
-        matrix = self._matrix(texts)
-        forest = stage(
-            self._multiply(texts, matrix, _emit_forest, "a binary, b binary, links long")
-        )
-        links = forest.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
-        linked = stage(connected_components(forest).toDF("key", "component").join(links, "key"))
-        names = linked.join(texts.classes, "key").groupBy("component").agg(
-            F.min("first_id").alias("name")
-        )
-        per_text = texts.classes.join(matrix.select("key", "size"), "key").join(
-            lookup(linked, names, ["component"]), "key", "left"
-        )
-        empty = F.col("size") == 0
-        component_id = F.when(empty, F.col("doc_id")).otherwise(F.coalesce("name", "first_id"))
-        n_links = F.when(empty, 0).otherwise(F.col("copies") - 1 + F.zeroifnull("links"))
-        return lookup(texts.members, per_text, ["key"], "inner").select(
-            "doc_id",
-            "key",
-            F.col("size").alias("n_shingles"),
+
+class _Product:
+    """The stored incidence matrix of some documents, and the ways to multiply it.
+
+    `entries` has a row for each of a text's rarest columns. Its `reach` is the largest size that a
+    partner can have if that column is the rarest that the two share.
+    """
+
+    def __init__(self, join: JaccardJoin, docs: DataFrame):
+        self._join, self.texts = join, DistinctTexts(docs, join.panel_bytes)
+        shingles = partial(_shingles, join.shingle_words)
+        rows = partial(_sparse_rows, join.shingle_words, join.percent)
+        self._matrix = stage(self.texts.map_with_counts(shingles, rows, _MATRIX))
+        self._rows = self._matrix.where(F.col("family").isNotNull())
+        entries = self._rows.select("key", "size", "family", F.inline("rarest"))
+        self._entries = self._in_blocks(_contested(entries.withColumn("label", F.col("key"))))
+
+    def all_tiles(self, summary: tiles.Summary, schema: str) -> DataFrame:
+        """The `summary` of all links, each of which is found in exactly one tile."""
+        routes = _routes(self._entries.withColumn("settled", F.lit(False)))
+        return self._multiply(routes, self._rows.join(self.texts.classes, "key"), summary, schema)
+
+    def members(self) -> DataFrame:
+        """Each document with its `key`, `copies` and `component`, and the published columns."""
+        linked, classes = self._components(), self.texts.classes
+        names = linked.join(classes, "key").groupBy("component")
+        named = lookup(linked, names.agg(F.min("first_id").alias("name")), ["component"])
+        sizes = self._matrix.select("key", "size")
+        per_text = classes.join(sizes, "key").join(named, "key", "left")
+        component_id = F.when(F.col("size") > 0, F.coalesce("name", "first_id"))
+        return lookup(self.texts.members, per_text, ["key"], "inner").select(
+            *("doc_id", "key", "copies"),
             F.coalesce("component", "key").alias("component"),
-            component_id.alias("component_id"),
-            n_links.alias("n_links"),
+            F.col("size").alias("n_shingles"),
+            component_id.otherwise(F.col("doc_id")).alias("component_id"),
             F.col("first_id").alias("text_id"),
         )
 
-    def _matrix(self, texts: DistinctTexts) -> DataFrame:
-        """Each text's `size` and, if it can link, its shared `columns` and the `rarest` of them."""
-        schema = "key binary, size long, columns binary, rarest array<long>, family long"
-        rows = texts.map_with_counts(lambda panel: self._sets(panel)[0], self._sparse_rows, schema)
-        return stage(rows)
-
-    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return Words(texts, fold_case=True).shingle_sets(self.shingle_words)
-
-    def _sparse_rows(self, keys: pa.Array, texts: pa.Array, count: Counter) -> dict:
-        shingles, bounds = self._sets(texts)
-        sizes, rows, holders = np.diff(bounds), owners_of(bounds), count(shingles)
-        shared = sums_within(holders > 1, bounds)
-        # A partner lacks at most `spare` of the shared columns, so it has one of any `spare + 1`.
-        spare = shared - (self.percent * sizes + 99) // 100
-        can_link = (spare >= 0) & (sizes > 0)
-        kept = (holders > 1) & can_link[rows]
-        columns, bounds = shingles[kept].view(np.int64), bounds_of(shared * can_link)
-
-        by_rarity = columns[np.lexsort((holders[kept], rows[kept]))]
-        lengths = (spare + 1) * can_link
-        rarest = by_rarity[ranges(bounds[:-1], lengths)]
-        return {
-            "key": keys,
-            "size": sizes,
-            "columns": pack(columns, bounds),
-            "rarest": pa.LargeListArray.from_arrays(bounds_of(lengths), rarest),
-            # Similar rows mostly agree in their column with the smallest hash.
-            "family": pa.array(np.append(columns, 0)[bounds[:-1]], mask=~can_link),
-        }
-
-    def _routes(self, matrix: DataFrame) -> DataFrame:
-        """Each row's `key` and `block`, with every `partner` block in which it may have a link."""
-        size = F.col("size")
-        rows = matrix.where(F.col("family").isNotNull())
-        fill = F.greatest(F.count("*") / self.block_rows, F.sum(size) / self.block_entries)
-        large = rows.groupBy("family").agg(F.ceil(fill).alias("blocks")).where("blocks > 1")
-        block = F.xxhash64("family", F.pmod(F.xxhash64("key"), F.col("blocks"))).alias("block")
-        entries = stage(
-            lookup(rows, large, ["family"]).select(
-                "key", size, block, F.explode("rarest").alias("column")
-            )
-        )
-        holders = entries.groupBy("column", F.col("block").alias("partner")).agg(
-            F.count("*").alias("rows"), F.min(size).alias("smallest"), F.max(size).alias("largest")
+    def _components(self) -> DataFrame:
+        """The `component` of each `key` that has a link."""
+
+        def connect(edges: DataFrame) -> DataFrame:
+            return connected_components(edges).toDF("key", "component")
+
+        # Each column's leading row visits all blocks with that column, and so joins them up.
+        visits = self._entries.select("block", F.explode(F.array("key", "leader")).alias("key"))
+        diagonal = visits.distinct().withColumn("partner", F.col("block"))
+        linked = stage(connect(self._multiply(diagonal, self._rows, tiles.as_forest, _EDGES)))
+
+        labelled = lookup(self._entries.drop("leader", "led"), linked, ["key"])
+        still_open = _contested(labelled.withColumn("label", F.coalesce("component", "key")))
+        # A large component is multiplied only with the other rows, and gets blocks of its own.
+        is_large = self._fill(F.col("led"), F.col("led") * F.col("size")) > 1
+        settled = (F.col("label") == F.col("leader")) & is_large
+        still_open = stage(still_open.withColumn("settled", settled))
+        if still_open.isEmpty():
+            return linked
+        large = still_open.where("settled").select("label", F.xxhash64("label").alias("own"))
+        regrouped = lookup(still_open, large.distinct(), ["label"])
+        routes = _routes(
+            self._in_blocks(regrouped.withColumn("family", F.coalesce("own", "family")))
         )
-        may_link = (
-            ((F.col("partner") != F.col("block")) | (F.col("rows") > 1))
-            & (100 * F.col("largest") >= self.percent * size)
-            & (100 * size >= self.percent * F.col("smallest"))
-        )
-        meetings = balanced_join(entries, stage(holders), ["column"]).where(may_link)
-        return meetings.select("key", "block", "partner").distinct()
+        edges = self._multiply(routes, self._rows, tiles.as_forest, _EDGES)
+        return connect(edges.union(linked))
+
+    def _fill(self, rows: Column, shingles: Column) -> Column:
+        """How many blocks so many rows with so many shingles fill."""
+        return F.greatest(rows / self._join.block_rows, shingles / self._join.block_entries)
+
+    def _in_blocks(self, entries: DataFrame) -> DataFrame:
+        """Store the entries with the `block` of their row: its family, or a part of a large one."""
+        entries = stage(entries)
+        families = entries.select("key", "size", "family").distinct().groupBy("family")
+        parts = families.agg(F.ceil(self._fill(F.count("*"), F.sum("size"))).alias("parts"))
+        block = F.xxhash64("family", F.pmod(F.xxhash64("key"), F.col("parts")))
+        split = lookup(entries, parts.where("parts > 1"), ["family"])
+        return stage(split.withColumn("block", block).drop("parts"))
 
     def _multiply(
-        self, texts: DistinctTexts, matrix: DataFrame, emit: _Emitter, schema: str
+        self, routes: DataFrame, rows: DataFrame, summary: tiles.Summary, schema: str
     ) -> DataFrame:
-        rows = matrix.where(F.col("family").isNotNull()).join(texts.classes, "key")
         blocks = F.col("block"), F.col("partner")
-        tiles = lookup(self._routes(matrix), rows, ["key"], "inner").select(
-            F.concat_ws(" ", F.least(*blocks), F.greatest(*blocks)).alias("tile"),
-            (blocks[0] <= blocks[1]).alias("is_left"),
-            (blocks[0] >= blocks[1]).alias("is_right"),
-            *("key", "first_id", "copies", "size", "columns"),
+        placed = lookup(routes, rows.drop("family", "rarest"), ["key"], "inner").withColumns(
+            {
+                "tile": F.concat_ws(" ", F.least(*blocks), F.greatest(*blocks)),
+                "is_left": blocks[0] <= blocks[1],
+                "is_right": blocks[0] >= blocks[1],
+            }
         )
         # A fixed count keeps adaptive execution from merging tiles that are small only as input.
-        dealt = tiles.repartition(shuffle_tasks(matrix.sparkSession), "tile")
-        multiply = partial(_multiply_tiles, self.percent, emit)
+        dealt = placed.drop(*blocks).repartition(self.texts.tasks, "tile")
+        multiply = partial(tiles.multiply_tiles, self._join.percent, summary)
         return dealt.sortWithinPartitions("tile").mapInArrow(multiply, schema)
 
 
-def _multiply_tiles(
-    percent: int, emit: _Emitter, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(batches, "tile", _ROWS_AT_ONCE):
-        columns, bounds = unpack(rows["columns"], np.int64)
-        sizes, is_left, is_right = (
-            rows[name].to_numpy() for name in ("size", "is_left", "is_right")
-        )
-        links = []
-        for start, end in pairwise(run_bounds(rows["tile"].to_numpy())):
-            left, right = np.flatnonzero(is_left[start:end]), np.flatnonzero(is_right[start:end])
-            entries = owners_of(bounds[start : end + 1]), columns[bounds[start] : bounds[end]]
-            overlaps = _overlaps(*entries, left, right)
-            left, right = left + start, right + start
-            linked = (100 + percent) * overlaps >= percent * (sizes[left, None] + sizes[right])
-            if is_left[start] and is_right[start]:
-                linked &= left[:, None] < right
-            lefts, rights = np.nonzero(linked)
-            links.append(np.stack([left[lefts], right[rights], overlaps[lefts, rights]]))
-        yield from emit(rows, np.concatenate(links, axis=1)).to_batches()
-
-
-def _overlaps(
-    rows: np.ndarray, columns: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """The product of the `left` and `right` rows of a sparse matrix, in slabs of columns."""
-    order = np.argsort(columns)
-    holders = np.diff(run_bounds(columns[order]))
-    height = rows[-1] + 1
-    rows, bounds = rows[order][np.repeat(holders > 1, holders)], bounds_of(holders[holders > 1])
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(bounds) - 1, _SLAB_COLUMNS):
-        part = bounds[first : first + _SLAB_COLUMNS + 1]
-        slab = np.zeros((height, len(part) - 1), np.float32)
-        slab[rows[part[0] : part[-1]], owners_of(part)] = 1
-        overlaps += (slab[left] @ slab[right].T).astype(np.int64)
-    return overlaps
-
-
-def _emit_pairs(rows: pa.Table, links: np.ndarray) -> pa.Table:
-    left, right, overlap = links
-    sizes, ids = rows["size"].to_numpy(), rows["first_id"].cast(pa.int64())
-    jaccard = overlap / (sizes[left] + sizes[right] - overlap)
-    return pa.table(
-        {"a": ids.take(left), "b": ids.take(right), "overlap": overlap, "jaccard": jaccard}
+def _contested(entries: DataFrame) -> DataFrame:
+    """The entries that are within reach of their column, if rows with another `label` have it too.
+
+    Each gets its column's `leader`, the label of most rows there, and their number `led`.
+    """
+    groups = entries.groupBy("column", "label").agg(F.count("*").alias("led"), *_extremes())
+    lead = F.struct(
+        "led", "farthest", F.xxhash64("column", "label"), F.col("label").alias("leader")
+    )
+    columns = groups.groupBy("column").agg(
+        F.count("*").alias("labels"), F.max(lead).alias("lead"), *_extremes("smallest", "farthest")
     )
+    shared = lookup(entries, columns.where("labels > 1"), ["column"], "inner")
+    return shared.where(_within_reach()).select(*entries.columns, "lead.leader", "lead.led")
+
 
+def _routes(entries: DataFrame) -> DataFrame:
+    """Each row's `key` and `block`, with every `partner` block in which it may have a link.
 
-def _emit_forest(rows: pa.Table, links: np.ndarray) -> pa.Table:
-    """For each linked row, an edge that keeps it connected, and its number of linked documents."""
-    ends = links[:2]
-    root = np.arange(len(rows))
-    while ((roots := root[ends])[0] != roots[1]).any():
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while ((higher := root[root]) != root).any():
-            root = higher
-    partners = np.zeros(len(rows), np.int64)
-    np.add.at(partners, ends.ravel(), rows["copies"].to_numpy()[ends[::-1].ravel()])
-    forest = pa.table({"a": rows["key"], "b": rows["key"].take(root), "links": partners})
-    return forest.filter(partners > 0)
+    Two `settled` entries of a column are connected already, and are no reason to meet.
+    """
+    holders = entries.groupBy("column", F.col("block").alias("partner")).agg(
+        F.count("*").alias("rows"), F.bool_and("settled").alias("all_settled"), *_extremes()
+    )
+    meets = F.when(F.col("all_settled"), F.lit([False])).otherwise(F.lit([False, True]))
+    holders = stage(holders.withColumn("settled", F.explode(meets)))
+    is_another = (F.col("partner") != F.col("block")) | (F.col("rows") > 1)
+    meetings = balanced_join(entries, holders, ["column", "settled"])
+    return meetings.where(is_another & _within_reach()).select("key", "block", "partner").distinct()
+
+
+def _extremes(size: str = "size", reach: str = "reach") -> tuple[Column, Column]:
+    return F.min(size).alias("smallest"), F.max(reach).alias("farthest")
+
+
+def _within_reach() -> Column:
+    """Whether an entry may link with any of the entries whose `_extremes` stand beside it."""
+    return (F.col("reach") >= F.col("smallest")) & (F.col("farthest") >= F.col("size"))
+
+
+def _shingles(shingle_words: int, texts: pa.Array) -> np.ndarray:
+    return Words(texts, fold_case=True).shingle_sets(shingle_words)[0]
+
+
+def _sparse_rows(
+    shingle_words: int, percent: int, keys: pa.Array, texts: pa.Array, count: Counter
+) -> dict:
+    """Each text's `size` and, if it can link, its shared `columns` and the `rarest` of them."""
+    shingles, bounds = Words(texts, fold_case=True).shingle_sets(shingle_words)
+    sizes, rows, holders = np.diff(bounds), owners_of(bounds), count(shingles)
+    shared = sums_within(holders > 1, bounds)
+    # A partner lacks at most `spare` of the shared columns, so it has one of any `spare + 1`.
+    spare = shared - (percent * sizes + 99) // 100
+    can_link = (spare >= 0) & (sizes > 0)
+    kept = (holders > 1) & can_link[rows]
+    columns, bounds = shingles[kept].view(np.int64), bounds_of(shared * can_link)
+
+    by_rarity = columns[np.lexsort((holders[kept], rows[kept]))]
+    lengths = (spare + 1) * can_link
+    row, rank = owners_of(bounds_of(lengths)), ranges(0, lengths)
+    reach = (100 + percent) * (shared[row] - rank) // percent - sizes[row]
+    return {
+        "key": keys,
+        "size": sizes,
+        "columns": pack(columns, bounds),
+        # Similar rows mostly agree in their column with the smallest hash.
+        "family": pa.array(np.append(columns, 0)[bounds[:-1]], mask=~can_link),
+        "rarest": struct_lists(
+            bounds_of(lengths), column=by_rarity[bounds[row] + rank], reach=reach
+        ),
+    }

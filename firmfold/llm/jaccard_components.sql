@@ -25,6 +25,5 @@ reached AS (
 )
 SELECT doc_id,
        (SELECT count(*) FROM shingles s WHERE s.row_no = t.row_no) AS n_shingles,
-       (SELECT min(id) FROM reached r WHERE r.row_no = t.row_no) AS component_id,
-       (SELECT count(*) FROM links l WHERE l.row_no = t.row_no) AS n_links
+       (SELECT min(id) FROM reached r WHERE r.row_no = t.row_no) AS component_id
 FROM texts t

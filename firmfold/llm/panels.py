@@ -34,7 +34,8 @@ class DistinctTexts:
     """The distinct texts of `docs`, each known by the digest `key`.
 
     `members` has the `doc_id` and `key` of every row. `classes` has one row per `key`, with its
-    number of `copies` and its smallest doc_id as `first_id`.
+    number of `copies` and its smallest doc_id as `first_id`. A shuffle of the texts takes so many
+    `tasks`.
     """
 
     def __init__(self, docs: DataFrame, panel_bytes: int = PANEL_BYTES):
@@ -48,8 +49,8 @@ class DistinctTexts:
             )
         )
         total = self.classes.agg(F.sum("bytes")).first()[0] or 0
-        self._tasks = shuffle_tasks(docs.sparkSession)
-        self._count = max(math.ceil(total / panel_bytes), self._tasks)
+        self.tasks = shuffle_tasks(docs.sparkSession, total)
+        self._count = max(math.ceil(total / panel_bytes), self.tasks)
 
         surplus = (F.col("copies") - 1) * F.col("bytes")
         heavy = self.classes.where(surplus > total / self._count / 16).orderBy(surplus.desc())
@@ -58,7 +59,7 @@ class DistinctTexts:
         self._panels = (
             rows.join(F.broadcast(heavy), is_surplus, "left_anti")
             .select(F.pmod(F.xxhash64("key"), F.lit(self._count)).alias("panel"), "key", "text")
-            .repartition(self._tasks, "panel")
+            .repartition(self.tasks, "panel")
         )
 
     def map_with_counts(
@@ -125,7 +126,7 @@ class DistinctTexts:
         reports = panels.applyInArrow(
             report, "panel long, bucket long, hashes binary, counts binary"
         )
-        by_bucket = reports.repartition(self._tasks, "bucket").groupBy("bucket")
+        by_bucket = reports.repartition(self.tasks, "bucket").groupBy("bucket")
         replies = by_bucket.applyInArrow(reply, "asker long, hashes binary, totals binary")
         return panels.cogroup(replies.groupBy("asker")).applyInArrow(apply, schema)
 

@@ -65,7 +65,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by 85 percent of their four-word shingles."""
     components = JaccardJoin(shingle_words=4, percent=85).components(_documents(spark, data_dir))
-    return components.select("doc_id", "n_shingles", "component_id", "n_links")
+    return components.select("doc_id", "n_shingles", "component_id")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +123,20 @@ def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return chats.withColumn("trained_spans", F.array_join(spans, ","))
 
 
+QUERIES = (
+    host_quality_rules,
+    minimax_shards,
+    personal_data_spans,
+    jaccard_components,
+    repeated_passages,
+    attention_quality_scores,
+    token_counts,
+    packed_sequences,
+    benchmark_leaks,
+    rendered_chats,
+)
+
+
 def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
     """The places of packed pieces and a checksum of their token ids, followed by `more` columns."""
     checksum = F.crc32("ids").alias("ids_crc32")

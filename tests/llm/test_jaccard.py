@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from firmfold.llm import jaccard
 from firmfold.llm.jaccard import JaccardJoin
 from tests.llm.support import (
     docs_frame,
@@ -71,17 +72,32 @@ def families():
 )
 def test_components_and_link_counts_equal_brute_force(spark, join):
     rows = families()
-    found = join.components(docs_frame(spark, rows))
+    found = join.components(docs_frame(spark, rows), count_links=True)
     assert bag(found.drop("text_id")) == slow_components(rows, join)
 
 
-def test_odd_rows(spark, either_route):
+def test_odd_rows(spark, tiny_budget):
     rows = [*odd_documents(), (99, edited(prose("long", 150_000), 0, 500))]
     join = JaccardJoin(4, 85)
-    found = join.components(with_clashes(docs_frame(spark, rows), "component_id", "first_id"))
+    docs = with_clashes(docs_frame(spark, rows), "component_id", "first_id")
+    found = join.components(docs, count_links=True)
     assert bag(found.drop("text_id")) == slow_components(rows, join)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def counting(product, routes, *rest):
+        sent.append(routes.count())
+        return multiply(product, routes, *rest)
+
+    sent, multiply, story = [], jaccard._Product._multiply, prose("story", 200)
+    monkeypatch.setattr(jaccard._Product, "_multiply", counting)
+    texts = [edited(story, n, 1) for n in range(3000)]
+    texts += [f"{story} {prose('tail', 30)} {n}" for n in range(2)] + [edited(story, 0, 9)]
+    found = JaccardJoin(4, 85, block_rows=32).components(docs_frame(spark, list(enumerate(texts))))
+    assert bag(found, "component_id") == {(0,): 3002, (3002,): 1}
+    assert sum(sent) < 5 * len(texts)
+
+
 def test_pairs_are_all_links_between_different_texts_also_exactly_at_the_threshold(spark):
     words = prose("edge", 23).split()
     rows = [*families(), *((1000 + size, " ".join(words[:size])) for size in (19, 20, 23))]
