@@ -77,7 +77,7 @@ class Packer:
             self.capacity, self.end_id, self.top_up, lanes, self.lane_bytes, encoder
         )
         lane = F.pmod(F.xxhash64("doc_id", "text"), F.lit(lanes)).cast("int")
-        tasks = min(lanes, shuffle_tasks(docs.sparkSession))
+        tasks = min(lanes, shuffle_tasks(docs.sparkSession, size))
         dealt = rows.withColumn("lane", lane).repartitionById(tasks, "lane")
         return dealt.sortWithinPartitions("lane", "doc_id", "text").mapInArrow(kernel, _PIECES)
 

@@ -24,7 +24,6 @@ from firmfold.llm.segments import Segmenter
 from firmfold.llm.tasks import annotate, text_key, unused_name
 from firmfold.operators.frames import union_all
 from firmfold.operators.joins import lookup
-from firmfold.session import shuffle_tasks
 from firmfold.workspace import stage
 
 _SPANS = "key binary, start int, end int"
@@ -77,9 +76,7 @@ class RepeatRemover:
         """The repeated spans of each distinct text. They may overlap, and reach beyond its end."""
         texts, kernel = DistinctTexts(docs, self.panel_bytes), self._kernel()
         segments = stage(texts.map_with_counts(kernel.anchors, kernel.segments, _SEGMENTS))
-        blocks = segments.where("NOT crowded").repartition(
-            shuffle_tasks(docs.sparkSession), "anchor"
-        )
+        blocks = segments.where("NOT crowded").repartition(texts.tasks, "anchor")
         whole = F.lit(0).alias("start"), F.lit(_BEYOND_ANY_TEXT).alias("end")
         spans = [
             blocks.sortWithinPartitions("anchor").mapInArrow(kernel.parse_blocks, _SPANS),

@@ -1,26 +1,19 @@
-"""The whole-table queries against their SQL definitions, and on empty tables."""
+"""The whole-table queries against their SQL definitions, on empty tables and under losses."""
 
 import pytest
 
 from firmfold.definitions import definition
 from firmfold.llm import queries
+from firmfold.llm.__main__ import main
 from tests.llm.support import as_documents, odd_documents, run_corpus_sql, write_corpus
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, bag
+from tests.test_lost_output import losing_shuffle_output
 
 DEFINED = {
     "text_measures": queries.host_quality_rules,
     "jaccard_components": queries.jaccard_components,
     "repeated_passages": queries.repeated_passages,
 }
-OTHERS = (
-    queries.minimax_shards,
-    queries.personal_data_spans,
-    queries.attention_quality_scores,
-    queries.token_counts,
-    queries.packed_sequences,
-    queries.benchmark_leaks,
-    queries.rendered_chats,
-)
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +30,22 @@ def test_a_query_meets_its_sql(spark, request, name, data):
     assert_same_rows(DEFINED[name](spark, data_dir).select(expected.column_names), expected)
 
 
-@pytest.mark.parametrize("query", [*DEFINED.values(), *OTHERS])
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "query", [queries.minimax_shards, queries.repeated_passages, queries.packed_sequences]
+)
+def test_lost_shuffle_output_changes_no_result(spark, odd_dir, query):
+    expected = bag(query(spark, odd_dir))
+    with losing_shuffle_output(spark, every=2) as hit:
+        assert bag(query(spark, odd_dir)) == expected
+    assert hit
+
+
+def test_the_command_line_writes_a_result(spark, odd_dir, tmp_path):
+    main(["benchmark_leaks", odd_dir, f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert bag(written) == bag(queries.benchmark_leaks(spark, odd_dir))
