@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from firmfold.llm.pii.candidates import CUES, KINDS, iban_remainder, passes_luhn
 from firmfold.llm.tasks import sample_texts
+from firmfold.workspace import stage
 
 ANNOTATED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -97,7 +98,7 @@ def planted_examples(
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     sample = sample_texts(docs, context_texts, _MAX_TEXT_BYTES)
-    return sample.coalesce(1).mapInArrow(plant, ANNOTATED)
+    return stage(sample.coalesce(1).mapInArrow(plant, ANNOTATED))
 
 
 def _example(random: Random, words: list[str]) -> dict:
