@@ -65,7 +65,7 @@ def score_crowded_groups(sides: Sides, keys: Sequence[str], min_score: int) -> D
     return route_by_crowding(
         forms,
         keys,
-        calm=lambda part: _join_and_score(part, keys, min_score, tiled_join),
+        calm=lambda part, _: _join_and_score(part, keys, min_score, tiled_join),
         crowded=lambda part: _score_segment_matches(part, keys, min_score),
         budgets=_TILES_WORTH_INDEXING,
     )
