@@ -118,9 +118,8 @@ def _prefix_hashes(parts: DataFrame, outline: DataFrame) -> DataFrame:
         .withColumns({half: F.xxhash64(position, half) for half in _HASH_HALVES})
     )
     totals = turns.groupBy(*_PART).agg(*(F.bit_xor(half).alias(half) for half in _HASH_HALVES))
-    earlier = Window.partitionBy("conv_id").orderBy("section").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    in_order = Window.partitionBy("conv_id").orderBy("section")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     starts = [
         F.zeroifnull(F.bit_xor(half).over(earlier)).alias(f"{half}_before") for half in _HASH_HALVES
     ]

@@ -65,10 +65,9 @@ class RepeatRemover:
         name = unused_name(docs, "repeats")
         repeats = F.col(name)
         # A text has no more spans than segments, so its own length bounds this list.
-        listed = self._spans(docs).groupBy("key").agg(
-            F.collect_list(F.struct("start", "end")).alias("spans")
-        )
-        listed = stage(listed).select(F.struct("*").alias(name))
+        spans = F.collect_list(F.struct("start", "end")).alias("spans")
+        by_text = stage(self._spans(docs).groupBy("key").agg(spans))
+        listed = by_text.select(F.struct("*").alias(name))
         joined = docs.join(listed, text_key() == repeats["key"], "left")
         return annotate(joined, self._kernel().cut_out, _ADDED, repeats["spans"]).drop(name)
 
@@ -87,10 +86,9 @@ class RepeatRemover:
         return union_all(spans)
 
     def _crowded_spans(self, segments: DataFrame) -> DataFrame:
-        texts = DistinctTexts(
-            segments.withColumn("doc_id", F.xxhash64("key", "start")), self.panel_bytes
-        )
-        kernel = self._kernel()
+        """The repeated spans among segments, each taken as a text, by counting their windows."""
+        as_docs = segments.withColumn("doc_id", F.xxhash64("key", "start"))
+        texts, kernel = DistinctTexts(as_docs, self.panel_bytes), self._kernel()
         within = texts.map_with_counts(kernel.windows, kernel.repeated_windows, _SPANS, exact=True)
         copied = texts.classes.where("copies > 1").select("key", F.lit(0), F.lit(_BEYOND_ANY_TEXT))
         within = within.join(copied, "key", "left_anti").union(copied)
