@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmfold.llm.tasks import whole_text
+from firmfold.operators.joins import broadcast_if_small
 from firmfold.workspace import stage
 
-_PART = ["conv_id", "section"]
+_SECTION = ["conv_id", "section"]
+_PART = [*_SECTION, "overflow"]
 _HASH_HALVES = ["high", "low"]
 _LAST_TURN = 2**63 - 1
 
@@ -34,21 +36,16 @@ def collapse_snapshots(log: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     numbers. Of equal ones the smallest conv_id stays, and `n_copies` counts them all. The result
     has conv_id, `part`, `n_turns` (of the whole conversation), `n_copies` and `turns`, an array of
     role and text. Each range of `turns_per_part` turn numbers is a part of its own, counted from
-    0, so that an endless conversation fills neither one cell nor one task.
+    0, and is cut further if ties give it more turns than that. So an endless conversation fills
+    neither one cell nor one task, even if all its turns have the same number or none.
 
     Repeated rows count once. Turns with the same number are ordered by role and text, and those
     without a number come last. A null role is 'unknown' and a null text is empty. Rows without a
     conv_id belong to no conversation and are left out. Other columns are ignored.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    role = F.coalesce("role", F.lit("unknown"))
-    turn = F.struct(number.alias("number"), role.alias("role"), whole_text().alias("text"))
-    ordered = F.transform(F.sort_array(F.collect_set(turn)), lambda each: each.dropFields("number"))
-    parts = stage(
-        log.where(F.col("conv_id").isNotNull())
-        .groupBy("conv_id", F.call_function("div", number, F.lit(turns_per_part)).alias("section"))
-        .agg(ordered.alias("turns"))
-    )
+    ordered = F.sort_array(F.collect_set("turn"))
+    turns = F.transform(ordered, lambda each: each.dropFields("number")).alias("turns")
+    parts = stage(_in_parts(log, turns_per_part).groupBy(*_PART).agg(turns))
     outline = _outline(parts)
     prefixes = stage(_prefix_hashes(parts, outline))
 
@@ -89,10 +86,43 @@ def render_chats(conversations: DataFrame, template: Template = Template()) -> D
     return conversations.withColumns(added).drop("turns")
 
 
+def _in_parts(log: DataFrame, size: int) -> DataFrame:
+    """Each `turn` with the columns that name its part, which has at most `size` distinct turns."""
+
+    def divided(value: Column | str) -> Column:
+        return F.call_function("div", value, F.lit(size))
+
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
+    role = F.coalesce("role", F.lit("unknown"))
+    turn = F.struct(number.alias("number"), role.alias("role"), whole_text().alias("text"))
+    turns = log.where(F.col("conv_id").isNotNull()).select(
+        "conv_id", divided(number).alias("section"), turn.alias("turn")
+    )
+    overfull = stage(turns.groupBy(*_SECTION).count().where(F.col("count") > size).drop("count"))
+    uncut = turns.withColumn("overflow", F.lit(0))
+    if overfull.isEmpty():
+        return uncut
+    overfull = broadcast_if_small(overfull)
+    ranked = _ranked(turns.join(overfull, _SECTION, "left_semi").distinct())
+    cut = ranked.withColumn("overflow", divided("rank")).drop("rank")
+    return uncut.join(overfull, _SECTION, "left_anti").unionByName(cut)
+
+
+def _ranked(turns: DataFrame) -> DataFrame:
+    """Add each distinct turn's `rank` in its section, which may span any number of tasks."""
+    ranges = turns.repartitionByRange(*_SECTION, "turn")
+    sliced, piece = stage(ranges.withColumn("slice", F.spark_partition_id())), [*_SECTION, "slice"]
+    # A section has one row per slice here, so the shuffle's partition count bounds this window.
+    so_far = F.sum("count").over(Window.partitionBy(*_SECTION).orderBy("slice"))
+    starts = sliced.groupBy(*piece).count().withColumn("start", so_far - F.col("count"))
+    rank = F.col("start") + F.row_number().over(Window.partitionBy(*piece).orderBy("turn")) - 1
+    return sliced.join(starts, piece).select(*turns.columns, rank.alias("rank"))
+
+
 def _outline(parts: DataFrame) -> DataFrame:
     """Each part's number, the turns `before` it and the `n_turns` of its conversation."""
     conversation = Window.partitionBy("conv_id")
-    in_order = conversation.orderBy("section")
+    in_order = conversation.orderBy("section", "overflow")
     return parts.select(*_PART, F.size("turns").alias("size")).select(
         *_PART,
         (F.row_number().over(in_order) - 1).alias("part"),
@@ -118,7 +148,7 @@ def _prefix_hashes(parts: DataFrame, outline: DataFrame) -> DataFrame:
         .withColumns({half: F.xxhash64(position, half) for half in _HASH_HALVES})
     )
     totals = turns.groupBy(*_PART).agg(*(F.bit_xor(half).alias(half) for half in _HASH_HALVES))
-    in_order = Window.partitionBy("conv_id").orderBy("section")
+    in_order = Window.partitionBy("conv_id").orderBy("section", "overflow")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     starts = [
         F.zeroifnull(F.bit_xor(half).over(earlier)).alias(f"{half}_before") for half in _HASH_HALVES

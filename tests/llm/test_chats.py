@@ -8,7 +8,7 @@ import pytest
 from firmfold.llm.chats import Template, collapse_snapshots, render_chats
 from firmfold.llm.tables import SCHEMAS
 from tests.llm.support import with_clashes
-from tests.support import final_plan, frame
+from tests.support import final_plan, frame, settings
 
 LOG = SCHEMAS["conversations"]
 
@@ -37,6 +37,22 @@ def test_only_maximal_conversations_stay(spark, turns_per_part):
     assert found == expected
 
 
+@pytest.mark.parametrize("number", [5, None])
+def test_masses_of_tied_turns_are_cut_into_bounded_parts(spark, number):
+    texts = [f"line {n:04}" for n in range(700)]
+    rows = [(1, number, "user", text) for text in texts] + [(1, number, "user", texts[3])] * 300
+    rows += [(2, at, "user", text) for at, text in enumerate(texts[:650])]
+    rows += [(3, at, "user", text) for at, text in enumerate(texts)]
+    rows += [(4, 0, "user", "alone")] * 100
+    Random(0).shuffle(rows)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        *parts, alone = sorted(collapse_snapshots(frame(spark, rows, LOG), 64).collect())
+    assert [part[:4] for part in parts] == [(1, at, 700, 2) for at in range(11)]
+    assert [len(part.turns) for part in parts] == [64] * 10 + [60]
+    assert [turn.text for part in parts for turn in part.turns] == texts
+    assert alone == (4, 0, 1, 1, [("user", "alone")])
+
+
 def test_odd_rows_are_rendered_in_the_jvm(spark):
     long = "x" * 500_000
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
