@@ -68,8 +68,9 @@ class QualityModel:
             annotate(texts, _packed_passages, "passages long, features binary").drop("text")
         )
 
-        # The sample bounds this window and broadcast.
+        # One id may have any number of texts, so it is this limit that bounds window and broadcast.
         sizes = bags.where(F.col("passages") <= max_passages).select("draw", "passages")
+        sizes = sizes.orderBy("draw").limit(max_documents)
         running = sizes.withColumn("so_far", F.sum("passages").over(Window.orderBy("draw")))
         affordable = F.broadcast(running.where(F.col("so_far") <= max_passages))
         sample = bags.join(affordable, "draw", "left_semi").toArrow().sort_by("draw")

@@ -84,3 +84,14 @@ def test_odd_rows_and_odd_labels(spark):
 def test_without_labels_every_score_is_one_half(spark):
     docs = docs_frame(spark, [(1, prose(1, 100)), (2, None)])
     assert bag(QualityModel.fit(docs, frame(spark, [], LABELS)).score(docs), "score") == {(0.5,): 2}
+
+
+def test_one_id_with_many_texts_does_not_widen_the_sample(spark, monkeypatch):
+    def recording(network, rows, bounds, labels, steps):
+        fitted.append(len(labels))
+
+    fitted = []
+    monkeypatch.setattr("firmfold.llm.attention.GatedAttention.fit", recording)
+    docs = docs_frame(spark, [(7, prose(n, 20)) for n in range(200)])
+    QualityModel.fit(docs, frame(spark, [(7, 1)], LABELS), max_documents=10)
+    assert fitted == [10]
