@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from firmfold.llm import tiles
 from firmfold.llm.arrays import bounds_of, owners_of, pack, ranges, struct_lists, sums_within
-from firmfold.llm.panels import PANEL_BYTES, Counter, DistinctTexts
+from firmfold.llm.panels import FAN_OUT, PANEL_BYTES, Counter, DistinctTexts
 from firmfold.llm.tasks import text_key
 from firmfold.llm.words import Words
 from firmfold.operators.components import connected_components
@@ -49,7 +49,7 @@ class JaccardJoin:
     shingle and links with nothing, not even its copies. Only doc_id and text are read.
 
     A block holds about `block_rows` rows or `block_entries` shingles, whichever is reached first.
-    These and `panel_bytes` size the tasks, and have no effect on the result.
+    These, `panel_bytes` and `fan_out` size the tasks, and have no effect on the result.
     """
 
     shingle_words: int = 5
@@ -57,6 +57,7 @@ class JaccardJoin:
     block_rows: int = 256
     block_entries: int = 1 << 18
     panel_bytes: int = PANEL_BYTES
+    fan_out: int = FAN_OUT
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
@@ -126,7 +127,7 @@ class _Product:
     """
 
     def __init__(self, join: JaccardJoin, docs: DataFrame):
-        self._join, self.texts = join, DistinctTexts(docs, join.panel_bytes)
+        self._join, self.texts = join, DistinctTexts(docs, join.panel_bytes, join.fan_out)
         shingles = partial(_shingles, join.shingle_words)
         rows = partial(_sparse_rows, join.shingle_words, join.percent)
         self._matrix = stage(self.texts.map_with_counts(shingles, rows, _MATRIX))

@@ -3,11 +3,15 @@
 Joining every shingle of a corpus to its count would shuffle a row per word several times over.
 Here the distinct texts are dealt into panels of a few megabytes instead. A panel sends its own
 counts, packed, to the buckets of the fingerprints, and gets back the totals above one. However
-frequent a fingerprint is, a bucket hears of it once per panel.
+frequent a fingerprint is, a bucket hears of it once per sender.
+
+There are as many buckets as panels, so in a large corpus a panel would have a single hash for each
+bucket, and packing would save nothing. A sender therefore has at most `fan_out` receivers, and the
+counts take as many hops through `relays` as that calls for.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmfold.llm.arrays import bounds_after, pack, run_bounds, totals_by_value, unpack
+from firmfold.llm.relays import REPLIES, REPORTS, Hop, totals_in
 from firmfold.llm.tasks import Kernel, text_key, whole_text
 from firmfold.session import shuffle_tasks
 from firmfold.workspace import stage
@@ -26,6 +30,10 @@ Counter = Callable[[np.ndarray], np.ndarray]
 
 PANEL_BYTES = 4 << 20
 
+# A panel has two or three words for each of so many buckets. Only below that do the rows cost more
+# than a second hop, which thus starts at a tebibyte of distinct text.
+FAN_OUT = 1 << 18
+
 # How many of the heaviest groups of copies are thinned out before the texts are shuffled.
 _MAX_HEAVY_GROUPS = 100_000
 
@@ -38,7 +46,7 @@ class DistinctTexts:
     `tasks`.
     """
 
-    def __init__(self, docs: DataFrame, panel_bytes: int = PANEL_BYTES):
+    def __init__(self, docs: DataFrame, panel_bytes: int = PANEL_BYTES, fan_out: int = FAN_OUT):
         rows = docs.select("doc_id", text_key().alias("key"), whole_text().alias("text"))
         self.members = stage(rows.select("doc_id", "key", F.octet_length("text").alias("bytes")))
         self.classes = stage(
@@ -50,7 +58,7 @@ class DistinctTexts:
         )
         total = self.classes.agg(F.sum("bytes")).first()[0] or 0
         self.tasks = shuffle_tasks(docs.sparkSession, total)
-        self._count = max(math.ceil(total / panel_bytes), self.tasks)
+        self._count, self._fan_out = max(math.ceil(total / panel_bytes), self.tasks), fan_out
 
         surplus = (F.col("copies") - 1) * F.col("bytes")
         heavy = self.classes.where(surplus > total / self._count / 16).orderBy(surplus.desc())
@@ -76,60 +84,32 @@ class DistinctTexts:
         Unless it has to be `exact`, only 32 bits of each are sent to its bucket. That halves the
         shuffle; about one count in 10,000 is then too high, and none is too low.
         """
-        buckets, width = self._count, np.uint64 if exact else np.uint32
+        route = Hop.route(self._count, self._fan_out, exact=exact)
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-        def bucket_of(hashes: np.ndarray) -> np.ndarray:
-            return (hashes >> 32) * buckets >> 32
-
-        def counted_as(hashes: np.ndarray) -> np.ndarray:
-            return hashes if exact else bucket_of(hashes) << 32 | hashes & 0xFFFFFFFF
-
         def report(panel: pa.Table) -> pa.Table:
-            hashes = np.sort(counted_as(fingerprints(_distinct(panel)[1])))
-            runs = run_bounds(hashes)
-            hashes = hashes[runs[:-1]]
-            bucket = (bucket_of(hashes) if exact else hashes >> 32).astype(np.int64)
-            cells = run_bounds(bucket)
-            return pa.table(
-                {
-                    "panel": pa.repeat(panel["panel"][0], len(cells) - 1),
-                    "bucket": bucket[cells[:-1]],
-                    "hashes": pack(hashes.astype(width), cells),
-                    "counts": pack(np.diff(runs).astype(np.uint32), cells),
-                }
-            )
-
-        def reply(reports: pa.Table) -> pa.Table:
-            hashes, cells = unpack(reports["hashes"], width)
-            totals = totals_by_value(hashes, unpack(reports["counts"], np.uint32)[0])
-            repeated = totals > 1
-            high_bits = np.uint64(0 if exact else reports["bucket"][0].as_py() << 32)
-            cells = bounds_after(repeated, cells)
-            replies = {
-                "asker": reports["panel"],
-                "hashes": pack(hashes[repeated] | high_bits, cells),
-                "totals": pack(totals[repeated], cells),
-            }
-            return pa.table(replies).filter(np.diff(cells) > 0)
+            return route[0].report(panel["panel"][0].as_py(), fingerprints(_distinct(panel)[1]))
 
         def apply(panel: pa.Table, replies: pa.Table) -> pa.Table:
-            repeated = pa.array(unpack(replies["hashes"], np.uint64)[0])
-            totals = np.append(unpack(replies["totals"], np.int64)[0], 1)
-
             def count(hashes: np.ndarray) -> np.ndarray:
-                return totals[pc.index_in(counted_as(hashes), repeated).fill_null(-1).to_numpy()]
+                return totals_in(replies, route[0].counted_as(hashes))
 
             return pa.table(kernel(*_distinct(panel), count)).cast(arrow_schema)
 
         panels = self._panels.groupBy("panel")
-        reports = panels.applyInArrow(
-            report, "panel long, bucket long, hashes binary, counts binary"
-        )
-        by_bucket = reports.repartition(self.tasks, "bucket").groupBy("bucket")
-        replies = by_bucket.applyInArrow(reply, "asker long, hashes binary, totals binary")
+        replies = self._replies(panels.applyInArrow(report, REPORTS), route)
         return panels.cogroup(replies.groupBy("asker")).applyInArrow(apply, schema)
 
+    def _replies(self, reports: DataFrame, route: Sequence[Hop]) -> DataFrame:
+        """The replies to reports that are about to take the first hop of the `route`."""
+        hop, *onward = route
+        received = reports.repartition(self.tasks, "receiver").groupBy("receiver")
+        if not onward:
+            return received.applyInArrow(lambda own: hop.answer(own), REPLIES)
+        passed_on = received.applyInArrow(lambda own: onward[0].pass_on(hop, own), REPORTS)
+        answered = received.cogroup(self._replies(passed_on, onward).groupBy("asker"))
+        return answered.applyInArrow(lambda own, replies: hop.answer(own, replies), REPLIES)
+
 
 def _distinct(panel: pa.Table) -> tuple[pa.Array, pa.Array]:
     keys = panel["key"].unique()

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.llm.panels import PANEL_BYTES, DistinctTexts
+from firmfold.llm.panels import FAN_OUT, PANEL_BYTES, DistinctTexts
 from firmfold.llm.segments import Segmenter
 from firmfold.llm.tasks import annotate, text_key, unused_name
 from firmfold.operators.frames import union_all
@@ -39,13 +39,15 @@ class RepeatRemover:
     """Removes every window of `window` words whose word sequence also starts anywhere else.
 
     Anchors have `anchor_words` words, and a reference block takes about `block_segments`
-    segments. These and `panel_bytes` size the tasks, and have no effect on the result.
+    segments. These, `panel_bytes` and `fan_out` size the tasks, and have no effect on the result.
     """
 
     window: int = 50
     anchor_words: int = 8
     block_segments: int = 2048
     panel_bytes: int = PANEL_BYTES
+    # Only about one word in sixteen starts an anchor.
+    fan_out: int = FAN_OUT // 16
 
     def __post_init__(self):
         if not 1 <= self.anchor_words <= self.window:
@@ -73,7 +75,7 @@ class RepeatRemover:
 
     def _spans(self, docs: DataFrame) -> DataFrame:
         """The repeated spans of each distinct text. They may overlap, and reach beyond its end."""
-        texts, kernel = DistinctTexts(docs, self.panel_bytes), self._kernel()
+        texts, kernel = DistinctTexts(docs, self.panel_bytes, self.fan_out), self._kernel()
         segments = stage(texts.map_with_counts(kernel.anchors, kernel.segments, _SEGMENTS))
         blocks = segments.where("NOT crowded").repartition(texts.tasks, "anchor")
         whole = F.lit(0).alias("start"), F.lit(_BEYOND_ANY_TEXT).alias("end")
@@ -88,7 +90,7 @@ class RepeatRemover:
     def _crowded_spans(self, segments: DataFrame) -> DataFrame:
         """The repeated spans among segments, each taken as a text, by counting their windows."""
         as_docs = segments.withColumn("doc_id", F.xxhash64("key", "start"))
-        texts, kernel = DistinctTexts(as_docs, self.panel_bytes), self._kernel()
+        texts, kernel = DistinctTexts(as_docs, self.panel_bytes, self.fan_out), self._kernel()
         within = texts.map_with_counts(kernel.windows, kernel.repeated_windows, _SPANS, exact=True)
         copied = texts.classes.where("copies > 1").select("key", F.lit(0), F.lit(_BEYOND_ANY_TEXT))
         within = within.join(copied, "key", "left_anti").union(copied)

@@ -68,6 +68,7 @@ def families():
         JaccardJoin(4, 85),
         JaccardJoin(5, 80, block_rows=7, panel_bytes=2000),
         JaccardJoin(1, 50, block_entries=900),
+        JaccardJoin(4, 85, panel_bytes=5000, fan_out=4),
     ],
 )
 def test_components_and_link_counts_equal_brute_force(spark, join):

@@ -93,6 +93,12 @@ def test_periodic_texts_and_tied_anchors(spark, block_segments):
     assert_equals_brute_force(docs_frame(spark, list(enumerate(texts))), remover)
 
 
+def test_counts_that_pass_through_relays_give_the_same_result(spark):
+    texts = [f"{prose(n, 30)} {prose(f'shared{n % 7 // 2}', 45)} end{n}" for n in range(30)]
+    remover = RepeatRemover(35, block_segments=5, panel_bytes=2000, fan_out=4)
+    assert_equals_brute_force(docs_frame(spark, list(enumerate(texts))), remover)
+
+
 def test_odd_rows(spark):
     docs = with_clashes(docs_frame(spark, odd_documents()), "repeats", "spans", "n_words")
     assert_equals_brute_force(docs, RepeatRemover(35))
