@@ -35,13 +35,19 @@ def is_badly_quoted(line: Text, delimiter: str, escape: str = "\\") -> Column:
 
 
 def line_cells(line: Text, delimiter: str, escape: str = "\\") -> Column:
-    """The cells of a well-quoted record, still in their quotes; see `cell_value`."""
+    """A record's cells before the first badly quoted one, still in quotes; see `cell_value`."""
     line, separator = as_column(line), re.escape(delimiter)
-    pattern = F.lit(f"(?s)({_cell(delimiter, escape)}){separator}")
+    pattern = F.lit(rf"(?s)\G({_cell(delimiter, escape)}){separator}")
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), pattern, 1)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
 
 
+def stops_short(cells: Column | str, line: Text, delimiter: str) -> Column:
+    """`is_badly_quoted` without a second match, for a record whose `line_cells` are at hand."""
+    line = as_column(line)
+    return line.contains('"') & (F.concat_ws(delimiter, cells) != line)
+
+
 def cell_value(cell: Column, escape: str = "\\") -> Column:
     """The text that a cell stands for; null if it is empty, quoted or not."""
     inside = F.substring(cell, 2, F.length(cell) - 2)
