@@ -96,6 +96,24 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled(rows, metric="shuffleRecordsWritten"):
+    """Compute the rows, and list a figure of each shuffle in their plan; `dataSize` is in bytes."""
+
+    def figures(node):
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            yield from figures(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from figures(node.plan())
+        elif name == "Exchange":
+            yield node.metrics().apply(metric).value()
+        for at in range(children.size()):
+            yield from figures(children.apply(at))
+
+    rows.collect()
+    return list(figures(rows._jdf.queryExecution().executedPlan()))
+
+
 def slow_token_form(text):
     kept = (c if c == "_" or unicodedata.category(c)[0] in "LN" else " " for c in text or "")
     return " ".join(sorted(token.lower() for token in "".join(kept).split()))

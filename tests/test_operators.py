@@ -22,6 +22,7 @@ from tests.support import (
     final_plan,
     frame,
     settings,
+    shuffled,
     slow_similarity,
     slow_typo_variants,
     table_rows,
@@ -223,3 +224,24 @@ def test_the_branches_of_a_chain_do_not_all_meet(spark):
     )
     rules = [Rule(frozenset({"domain", "city"})), Rule(frozenset({"domain"}), frozenset({"city"}))]
     assert bag(candidate_pairs(nodes, rules)) == Counter((n, n + 1) for n in range(0, 400, 2))
+
+
+def test_a_node_is_not_shuffled_once_for_each_rule(spark):
+    others = ("phone", "city", "name", "domain")
+    values = dict.fromkeys(["address", *others], F.floor(F.col("id") / 2).cast("string"))
+    nodes = spark.range(400).withColumns(values).withColumnRenamed("id", "node")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pairs = candidate_pairs(nodes, [Rule(frozenset({"address", other})) for other in others])
+        assert 400 <= sum(shuffled(pairs)) < 3 * 400
+    assert bag(pairs) == Counter((n, n + 1) for n in range(0, 400, 2))
+
+
+def test_large_and_small_blocks_give_exactly_the_pairs_of_their_rules(spark):
+    rows = [(n, "ab"[n > 200], str(n % 50) if n % 7 else None) for n in range(260)]
+    rules = [Rule(frozenset({"domain", "town"})), Rule(frozenset({"domain"}), frozenset({"town"}))]
+    nodes = frame(spark, rows, "node int, domain string, town string")
+    assert bag(candidate_pairs(nodes, rules)) == Counter(
+        (a[0], b[0])
+        for a, b in combinations(rows, 2)
+        if a[1] == b[1] and (a[2] == b[2] or None in (a[2], b[2]))
+    )
