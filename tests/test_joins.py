@@ -13,6 +13,7 @@ from firmfold.operators.joins import (
     key_filter,
     lookup,
 )
+from firmfold.operators.trigram_join import trigram_jaccard_join
 from firmfold.session import BROADCAST_BYTES, TASK_BUDGET, task_budget
 from tests.support import bag, final_plan, frame, settings
 
@@ -99,3 +100,24 @@ def test_the_task_budget_follows_the_partition_size_unless_it_is_set(spark):
         assert task_budget(spark) == 2**22
     with settings(spark, {TASK_BUDGET: 5}):
         assert task_budget(spark) == 5
+
+
+def test_the_number_of_tasks_does_not_keep_growing_with_the_pairs(spark):
+    keys = max(64 * spark.sparkContext.defaultParallelism, 1024)
+
+    def tasks(rows_per_key):
+        side = spark.range(keys * rows_per_key).select((F.col("id") % keys).alias("key"))
+        return balanced_join(side, side, ["key"]).rdd.getNumPartitions()
+
+    with settings(spark, NO_BROADCAST | {TASK_BUDGET: 200 * 200}):
+        assert tasks(100) <= 2 * tasks(50)
+
+
+def test_the_keys_of_a_trigram_join_are_never_broadcast(spark):
+    left, right = (
+        frame(spark, [(f"old mill bakery {side[0]}",)], f"{side}_text string")
+        for side in ("left", "right")
+    )
+    pairs = trigram_jaccard_join(left, right, 0.7)
+    assert "BroadcastExchange" not in final_plan(pairs)
+    assert pairs.count() == 1
