@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.operators.frames import named
+from firmfold.operators.frames import complete, named
 from firmfold.operators.joins import (
     Join,
     Sides,
@@ -17,7 +17,7 @@ from firmfold.operators.joins import (
     route_by_crowding,
     tiled_join,
 )
-from firmfold.operators.linking import LinkRule
+from firmfold.operators.linking import MAX_LISTED_ROWS, LinkRule
 
 _OFFER_TYPE = "struct<rank: int, value: string>"
 
@@ -54,7 +54,13 @@ def merge_sources(
     }
 
     def merge_calm(calm: Sides, tasks: int | None) -> DataFrame:
-        return rule.chain(calm, partial(_merge, fields, partial(plain_join, tasks=tasks)))
+        if not rule.anchored:
+            return rule.chain(calm, partial(_merge, fields, partial(plain_join, tasks=tasks)))
+        merged = {name: F.least(nothing, *(F.col(tag)[name] for tag in calm)) for name in fields}
+        merged["sources"] = F.concat_ws("-", *(F.when(complete(tag), tag) for tag in calm))
+        merged["combinations"] = F.lit(1).cast("long")
+        bids = {tag: rows.drop("sources", "combinations") for tag, rows in calm.items()}
+        return rule.meet(bids, tasks).withColumns(merged).drop(*calm)
 
     merged = route_by_crowding(
         rule.linkable(sides),
@@ -62,6 +68,7 @@ def merge_sources(
         calm=merge_calm,
         crowded=partial(_merge_crowded, rule, fields),
         saves_work=True,
+        max_rows=MAX_LISTED_ROWS,
     )
     return rule.with_unlinkable(merged, sides).withColumns(
         {name: F.col(name)["value"] for name in fields}
