@@ -1,6 +1,6 @@
 """Merge linked rows into one record in which the best-ranked value of each field survives."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -28,7 +28,10 @@ def offer(value: Column, rank: Column | int) -> Column:
 
 
 def merge_sources(
-    sources: Sides, rule: LinkRule, offers: Mapping[str, Mapping[str, Column]]
+    sources: Sides,
+    rule: LinkRule,
+    offers: Mapping[str, Mapping[str, Column]],
+    per_key: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> DataFrame:
     """Link the sources and resolve every combination of rows to one record.
 
@@ -40,6 +43,9 @@ def merge_sources(
     Crowded keys never have their combinations spelled out: values that are bound to lose are
     erased before the joins, and rows that have become equal are counted. The work for such a
     key therefore follows the size of its result.
+
+    `per_key` is applied to parts of the result that each have all records of their keys. It may
+    group by the rule's keys and more, which for most keys then takes no further shuffle.
     """
     fields = list(offers)
     keys = rule.key_columns(list(sources))
@@ -62,18 +68,20 @@ def merge_sources(
         bids = {tag: rows.drop("sources", "combinations") for tag, rows in calm.items()}
         return rule.meet(bids, tasks).withColumns(merged).drop(*calm)
 
-    merged = route_by_crowding(
+    def finish(records: DataFrame) -> DataFrame:
+        values = {name: F.col(name)["value"] for name in fields}
+        ranks = {f"{name}_rank": F.col(name)["rank"] for name in fields}
+        return per_key(records.withColumns(values | ranks))
+
+    linked = route_by_crowding(
         rule.linkable(sides),
         rule.keys,
-        calm=merge_calm,
-        crowded=partial(_merge_crowded, rule, fields),
+        calm=lambda calm, tasks: finish(merge_calm(calm, tasks)),
+        crowded=lambda crowded: finish(_merge_crowded(rule, fields, crowded)),
         saves_work=True,
         max_rows=MAX_LISTED_ROWS,
     )
-    return rule.with_unlinkable(merged, sides).withColumns(
-        {name: F.col(name)["value"] for name in fields}
-        | {f"{name}_rank": F.col(name)["rank"] for name in fields}
-    )
+    return linked.unionByName(finish(rule.unlinkable(sides)))
 
 
 def _merge(

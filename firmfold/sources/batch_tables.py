@@ -37,7 +37,8 @@ class BatchLog:
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store the rows as the given batch."""
         folder = f"{self.path}/batch={batch}"
-        self._writer(rows.select(*self.schema.names)).mode("overwrite").parquet(folder)
+        writer = self._writer(rows.select(*self.schema.names))
+        writer.parquet(folder, mode="overwrite", compression="zstd")
         touch(self.spark, f"{folder}/{_MARKER}")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
