@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.text import is_filled
-from firmfold.operators.frames import constant_rows, named, nth
+from firmfold.operators.frames import fan_out, named, union_all
 from firmfold.plans.directory.addresses import consolidate
 from firmfold.sources.catalog import MAP, stack
 from firmfold.sources.folders import read_csv_folders, write_csv_folders
@@ -17,25 +17,32 @@ GEO_LEVELS = ("city", "region", "country", "total")
 
 
 def total_by_geography(addresses: DataFrame) -> DataFrame:
-    """The size and reachability of the directory at each of `GEO_LEVELS`."""
-    figures = {
-        "address_count": F.count("*"),
-        "domain_count": F.count_distinct("domain"),
-        "name_count": F.count_distinct("folded_name"),
-        "with_phone": F.count_if("has_phone"),
-        "with_address": F.count_if("has_address"),
-    }
-    measured = {
-        "folded_name": F.lower("company_name"),
-        "has_phone": is_filled("phone"),
-        "has_address": is_filled("address"),
+    """The size and reachability of the directory at each of `GEO_LEVELS`.
+
+    Each level's distinct domains and names come from those of the level below. A rollup with two
+    distinct counts would instead make twelve rows of every address, all in the same task.
+    """
+    counted = {
+        "address_count": F.lit(1),
+        "with_phone": is_filled("phone").cast("int"),
+        "with_address": is_filled("address").cast("int"),
     }
-    level = nth(GEO_LEVELS, F.bit_count(F.grouping_id())).alias("geo_level")
-    totals = addresses.withColumns(measured).rollup(*GEOGRAPHY).agg(level, *named(figures))
-    # A rollup of no rows has no grand total, so one without figures is added to it.
-    no_total = constant_rows(addresses.sparkSession, [{"geo_level": "total"}])
-    padded = totals.unionByName(no_total, allowMissingColumns=True).groupBy("geo_level", *GEOGRAPHY)
-    return padded.agg(*named({name: F.coalesce(F.max(name), F.lit(0)) for name in figures}))
+    absent = F.lit(None).cast("string")
+    as_domain = {"domain": F.col("domain"), "name": absent} | counted
+    as_name = {"domain": absent, "name": F.lower("company_name")} | dict.fromkeys(counted, 0)
+    sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in counted}
+    figures = {
+        "address_count": sums["address_count"],
+        "domain_count": F.count("domain"),
+        "name_count": F.count("name"),
+    } | sums
+
+    values, levels = addresses.select(*GEOGRAPHY, fan_out([as_domain, as_name])), []
+    for dropped, level in enumerate(GEO_LEVELS):
+        place = GEOGRAPHY[: len(GEOGRAPHY) - dropped]
+        values = values.groupBy(*place, "domain", "name").agg(*named(sums))
+        levels.append(values.groupBy(*place).agg(*named({"geo_level": level} | figures)))
+    return union_all(levels, pad=True).select("geo_level", *GEOGRAPHY, *figures)
 
 
 def company_geography_totals(spark: SparkSession, data_dir: str) -> DataFrame:

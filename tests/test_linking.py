@@ -42,3 +42,10 @@ def test_a_key_with_very_many_rows_is_never_held_as_a_list(spark):
     linked = link(sources, RULE, dict.fromkeys(sources, ["id"]))
     assert "collect_list" not in final_plan(linked)
     assert linked.count() == MAX_LISTED_ROWS
+
+
+def test_more_rows_are_linked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("firmfold.operators.linking._ROWS_PER_TASK", 30)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(10 * tasks).withColumns(dict.fromkeys(["key", "code", "area"], F.col("id")))
+    assert RULE.meet(dict.fromkeys(KEYS, rows), None).rdd.getNumPartitions() == tasks
