@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmfold.functions.text import fingerprint, is_filled, phone_number
 from firmfold.operators.components import connected_components
 from firmfold.operators.frames import complete, named
-from firmfold.operators.joins import broadcast_if_small, lookup
+from firmfold.operators.joins import broadcast_if_small, gather, lookup, route_by_crowding
 from firmfold.operators.votes import vote_on_fields
 from firmfold.sources.catalog import COMPANY, TAGS, stack
 from firmfold.sources.sinks import write_parquet
@@ -28,12 +28,14 @@ GOLDEN_FIELDS = {
 }
 
 
-def with_cluster(records: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+def with_cluster(
+    records: DataFrame, max_holders: int = MAX_HOLDERS, *, companies_only: bool = False
+) -> DataFrame:
     """The named records with their `cluster`, following shared domains and phones.
 
     The companies of one domain start out as one node of the graph, unless it is a platform. That
     leaves as edges only the phones that several nodes share, and each of their holders is tied to
-    just one of the others.
+    just one of the others. With `companies_only`, the result is cut down to distinct companies.
     """
     records = records.where(complete("name")).withColumn("company", fingerprint(*COMPANY))
     sightings = checkpoint(
@@ -47,16 +49,33 @@ def with_cluster(records: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFram
         return lookup(rows, platforms, ["domain"]).withColumn("node", node)
 
     components = connected_components(_phone_ties(with_node(sightings), max_holders))
-    return (
-        lookup(with_node(records), components, ["node"])
-        .withColumn("cluster", F.coalesce("component", "node"))
-        .drop("company", "is_platform", "node", "component")
+    if companies_only:
+        # A node has at most `max_holders` companies, so this join has no skew to be split.
+        companies = _distinct_by_node(with_node(records).select(*COMPANY, "node"))
+        labelled = companies.join(components, "node", "left")
+    else:
+        labelled = lookup(with_node(records), components, ["node"])
+    clustered = labelled.withColumn("cluster", F.coalesce("component", "node"))
+    return clustered.drop("company", "is_platform", "node", "component")
+
+
+def _distinct_by_node(rows: DataFrame) -> DataFrame:
+    """The distinct rows. Unless a `node` is crowded, a join on it needs no further shuffle."""
+    return route_by_crowding(
+        {"rows": rows},
+        ["node"],
+        calm=lambda sides, tasks: gather(sides["rows"], ["node"], tasks).distinct(),
+        crowded=lambda sides: sides["rows"].distinct(),
     )
 
 
 def _platforms(sightings: DataFrame, max_holders: int) -> DataFrame:
+    # Few domains have enough sightings, and only theirs are shuffled to tell the companies apart.
+    sizes = sightings.groupBy(F.hash("domain").alias("_busy")).count()
+    busy = broadcast_if_small(sizes.where(F.col("count") > max_holders).select("_busy"))
+    candidates = sightings.join(busy, F.hash("domain") == F.col("_busy"), "left_semi")
     is_platform = (F.count_distinct("company") > max_holders).alias("is_platform")
-    return sightings.groupBy("domain").agg(is_platform).where("is_platform")
+    return candidates.groupBy("domain").agg(is_platform).where("is_platform")
 
 
 def _phone_ties(sightings: DataFrame, max_holders: int) -> DataFrame:
@@ -71,7 +90,7 @@ def _phone_ties(sightings: DataFrame, max_holders: int) -> DataFrame:
 
 def assign_clusters(records: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Each distinct named company with its `cluster`."""
-    return with_cluster(records, max_holders).select(*COMPANY, "cluster").distinct()
+    return with_cluster(records, max_holders, companies_only=True)
 
 
 def describe_clusters(members: DataFrame) -> DataFrame:

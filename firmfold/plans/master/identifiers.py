@@ -1,9 +1,9 @@
 """Company ids that last while clusters grow, merge and split."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmfold.operators.frames import fresh_ids
+from firmfold.operators.frames import fresh_ids, union_all
 from firmfold.operators.joins import lookup
 from firmfold.operators.votes import count_votes, elect
 from firmfold.plans.master.clusters import assign_clusters
@@ -24,9 +24,11 @@ def update_register(members: DataFrame, path: str) -> DataFrame:
     """
     register = _open_register(members.sparkSession, path)
     runs = register.batches()
-    last_id = F.max_by("company_id", "batch").alias("old_id")
-    known = register.read_batches(runs).groupBy(*COMPANY).agg(last_id)
-    members = checkpoint(lookup(members, known, COMPANY, nulls_match=True))
+    if runs:
+        members = _with_old_ids(members, register.read_batches(runs))
+    else:
+        members = members.withColumn("old_id", F.lit(None).cast("long"))
+    members = checkpoint(members)
 
     overlaps = count_votes(members, "cluster", "old_id")
     heirs = elect(overlaps.dropna(subset="old_id"), ["old_id"], ["cluster"])
@@ -49,6 +51,13 @@ def update_register(members: DataFrame, path: str) -> DataFrame:
     return register.read_batches([run]).drop("batch")
 
 
+def _with_old_ids(members: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each member's last id in one shuffle. A window holds one company's entry of each run."""
+    both = union_all([members, entries.select(*COMPANY, "company_id", "batch")], pad=True)
+    last_id = F.max_by("company_id", "batch").over(Window.partitionBy(*COMPANY))
+    return both.withColumn("old_id", last_id).where("batch IS NULL").drop("company_id", "batch")
+
+
 def _open_register(spark: SparkSession, path: str) -> BatchLog:
     schema = text_schema([*COMPANY, "status"]).add("old_id", "long").add("company_id", "long")
     return BatchLog(spark, path, schema)
